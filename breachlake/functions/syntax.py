@@ -1,0 +1,46 @@
+"""Writing names and Python values into SQL text safely."""
+
+from __future__ import annotations
+
+import math
+import re
+from collections.abc import Iterable
+
+Scalar = str | int | float | bool | None
+
+# Everything but plain printable ASCII. The dollar sign could start a variable substitution.
+_NEEDS_ESCAPE = re.compile(r"[^ -~]|['\\$]")
+
+
+def quote(name: str) -> str:
+    """A column name as an identifier, whatever characters it holds."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def literal(value: Scalar) -> str:
+    """A constant. Doubles keep every bit, and text from the data can't break out of its quotes."""
+    if value is None:
+        return "NULL"
+    if isinstance(value, str):
+        return "'" + _NEEDS_ESCAPE.sub(lambda match: f"\\U{ord(match.group()):08X}", value) + "'"
+    if isinstance(value, float):
+        return f"({float(value)!r}D)" if math.isfinite(value) else f"double('{value}')"
+    return str(value)
+
+
+def literals(values: Iterable[Scalar]) -> str:
+    """Comma-separated constants, for ``IN (...)`` and ``array(...)``."""
+    return ", ".join(map(literal, values))
+
+
+def array(elements: Iterable[str]) -> str:
+    return f"array({', '.join(elements)})"
+
+
+def struct(**fields: str) -> str:
+    return "named_struct(" + ", ".join(f"{literal(name)}, {value}" for name, value in fields.items()) + ")"
+
+
+def rows(structs: Iterable[str]) -> str:
+    """A generator that turns each input row into one row per struct."""
+    return f"inline({array(structs)})"

@@ -1,0 +1,192 @@
+"""Exact quantiles of whole columns, without sorting them.
+
+Spark's exact ``percentile`` gathers every distinct value of a column in one task. Here one scan counts the
+values in coarse slices of the number line. The counts show which slices hold the wanted ranks, and the next
+scan cuts only those finer. A scan shuffles nothing but counts and serves all columns at once. Two scans are
+usual, and five always suffice, because by then a slice is a single double.
+"""
+
+from __future__ import annotations
+
+import math
+from bisect import bisect_right
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from dataclasses import dataclass
+from itertools import accumulate
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame
+
+from breachlake.functions.numeric import DOUBLE_BITS, leading_bits, nan_to_null
+from breachlake.functions.syntax import array, literal, quote
+from breachlake.operators.frames import aggregate
+
+QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
+
+# Significant bits of a slice in each scan: 64 slices per power of two, then 4096 parts of a slice.
+_SCAN_BITS = (7, 19, 31, 43, DOUBLE_BITS)
+
+# Once the slices still to be cut hold no more rows than this, the next scan counts single values.
+FEW_ROWS = 50_000
+
+
+class Slice(NamedTuple):
+    """A run of neighbouring values of a column."""
+
+    low: float
+    high: float
+    rows: int
+
+
+class SlicedColumn:
+    """What is known about a column: its nulls, and its values as ordered slices. Ranks count from 0."""
+
+    def __init__(self, slices: Iterable[Slice], nulls: int):
+        self.slices = sorted(slices)
+        self.nulls = nulls
+        self._ends = list(accumulate(part.rows for part in self.slices))
+        self.count = self._ends[-1] if self._ends else 0
+
+    def slice_at(self, rank: int) -> Slice:
+        return self.slices[bisect_right(self._ends, rank)]
+
+    def value_at(self, rank: int) -> float | None:
+        """The value of that rank, or None while it is hidden inside a slice."""
+        index = bisect_right(self._ends, rank)
+        part, end = self.slices[index], self._ends[index]
+        if part.low == part.high or rank == end - part.rows:
+            return part.low
+        return part.high if rank == end - 1 else None
+
+
+@dataclass(frozen=True)
+class SortedColumn:
+    """A column as if sorted, for reading off the quantiles that it was prepared for."""
+
+    count: int
+    nulls: int
+    value_at: Callable[[int], float]
+
+    def quantile(self, fraction: float) -> float | None:
+        """The exact quantile, interpolated linearly; None for a column without values."""
+        if self.count == 0:
+            return None
+        position = (self.count - 1) * fraction
+        below, above = self.value_at(math.floor(position)), self.value_at(math.ceil(position))
+        weight = position - math.floor(position)
+        return below if below == above else below * (1 - weight) + above * weight
+
+    def clipped(self, lower: float, upper: float) -> SortedColumn:
+        """The column after clipping, which keeps its order and so needs no new scan."""
+        return SortedColumn(self.count, self.nulls, lambda rank: min(max(self.value_at(rank), lower), upper))
+
+    def filled(self, value: float) -> SortedColumn:
+        """The column after its nulls became ``value``: larger values move up by the number of nulls."""
+
+        def value_at(rank: int) -> float:
+            if_moved = self.value_at(rank - self.nulls) if rank >= self.nulls else -math.inf
+            if_unmoved = self.value_at(rank) if rank < self.count else math.inf
+            return min(max(value, if_moved), if_unmoved)
+
+        return SortedColumn(self.count + self.nulls, 0, value_at)
+
+
+def sorted_columns(
+    df: DataFrame, columns: Sequence[str], fractions: Iterable[float], *, fillable: bool = False
+) -> dict[str, SortedColumn]:
+    """Find the values behind the given quantiles; if ``fillable``, also those needed after ``filled``."""
+    fractions = list(fractions)
+
+    def ranks_among(count: int) -> set[int]:
+        return {bound((count - 1) * fraction) for fraction in fractions for bound in (math.floor, math.ceil)}
+
+    def hiding_a_rank(column: SlicedColumn) -> set[Slice]:
+        ranks = ranks_among(column.count)
+        if fillable:
+            after_fill = ranks_among(column.count + column.nulls)
+            ranks |= after_fill | {rank - column.nulls for rank in after_fill}
+        return {column.slice_at(rank) for rank in ranks if 0 <= rank < column.count and column.value_at(rank) is None}
+
+    sliced = slice_columns(df, columns, hiding_a_rank)
+    return {name: SortedColumn(column.count, column.nulls, column.value_at) for name, column in sliced.items()}
+
+
+def medians(df: DataFrame, columns: Sequence[str]) -> dict[str, float | None]:
+    """The exact median of each column's non-null values: the mean of the middle two for an even count."""
+    return {name: column.quantile(0.5) for name, column in sorted_columns(df, columns, [0.5]).items()}
+
+
+def medians_from_guess(df: DataFrame, guesses: Mapping[str, float | None]) -> dict[str, float | None]:
+    """Exact medians, in a single scan where the guess is right, as it nearly always is for an imputed column."""
+
+    def is_median(name: str) -> str:
+        column, guess = quote(name), literal(guesses[name])
+        return f"2 * least(count_if({column} <= {guess}), count_if({column} >= {guess})) > count({column})"
+
+    confirmed = aggregate(df, [], {name: is_median(name) for name in guesses}).first()
+    return {**guesses, **medians(df, [name for name in guesses if not confirmed[name]])}
+
+
+def bin_thresholds(df: DataFrame, columns: Sequence[str], bins: int) -> dict[str, list[float]]:
+    """Midpoints that cut each column into bins of about 1 / ``bins`` of its rows, and around commoner values.
+
+    They come from exact counts and not from a sample, so they don't depend on how the rows are stored.
+    """
+
+    def larger_than_a_bin(column: SlicedColumn) -> set[Slice]:
+        return {part for part in column.slices if part.low < part.high and part.rows * bins > column.count}
+
+    def thresholds(column: SlicedColumn) -> list[float]:
+        found, in_bin = [], 0
+        for part, following in zip(column.slices, column.slices[1:]):
+            in_bin += part.rows
+            if len(column.slices) <= bins or (in_bin + following.rows) * bins > column.count:
+                found.append(midpoint(part.high, following.low))
+                in_bin = 0
+        return found
+
+    return {name: thresholds(column) for name, column in slice_columns(df, columns, larger_than_a_bin).items()}
+
+
+def midpoint(lower: float, upper: float) -> float:
+    """A threshold with ``lower`` at or below it and ``upper`` above, even if no double lies between them."""
+    middle = (lower + upper) / 2
+    return middle if lower <= middle < upper else lower
+
+
+def slice_columns(
+    df: DataFrame, columns: Sequence[str], too_coarse: Callable[[SlicedColumn], set[Slice]]
+) -> dict[str, SlicedColumn]:
+    """Slice the columns, and scan again for as long as ``too_coarse`` names slices to cut finer."""
+    values = {name: nan_to_null(f"double({quote(name)})") for name in columns}
+    known = _scan(df, values, _SCAN_BITS[0]) if values else {}
+    for bits in _SCAN_BITS[1:]:
+        pending = {name: parts for name, column in known.items() if (parts := too_coarse(column))}
+        if not pending:
+            break
+        few_left = sum(part.rows for parts in pending.values() for part in parts) <= FEW_ROWS
+        inside = {name: _null_outside(values[name], parts) for name, parts in pending.items()}
+        for name, finer in _scan(df, inside, DOUBLE_BITS if few_left else bits).items():
+            settled = [part for part in known[name].slices if part not in pending[name]]
+            known[name] = SlicedColumn(settled + finer.slices, known[name].nulls)
+    return known
+
+
+def _null_outside(value: str, parts: Iterable[Slice]) -> str:
+    tests = (f"{value} >= {literal(part.low)} AND {value} <= {literal(part.high)}" for part in sorted(parts))
+    return f"if({' OR '.join(tests)}, {value}, NULL)"
+
+
+def _scan(df: DataFrame, values: Mapping[str, str], bits: int) -> dict[str, SlicedColumn]:
+    """Count the values per slice. The result's size is limited by ``bits``, not by the number of rows."""
+    stacked = df.selectExpr(f"posexplode({array(values.values())}) AS (position, value)")
+    sliced = stacked.selectExpr("*", f"if(value IS NULL, NULL, {leading_bits('value', bits)}) AS slice")
+    counts = aggregate(sliced, ["position", "slice"], {"low": "min(value)", "high": "max(value)", "n": "count(*)"})
+    slices: list[list[Slice]] = [[] for _ in values]
+    nulls = [0] * len(values)
+    for position, _, low, high, count in counts.collect():
+        if low is None:
+            nulls[position] = count
+        else:
+            slices[position].append(Slice(low, high, count))
+    return dict(zip(values, map(SlicedColumn, slices, nulls)))

@@ -1,0 +1,177 @@
+"""Two ways to grow a tree for a 0/1 label. Neither depends on how the rows are partitioned or ordered.
+
+``fit_binned_trees`` trains with MLlib on binned features and shuffles only histograms; it is the one for large
+tables. ``fit_exact_tree`` weighs every possible threshold, at the price of shuffling each feature's distinct
+values once per level.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Collection, Iterator, Mapping, Sequence
+from functools import partial
+
+from py4j.java_gateway import JavaObject
+from pyspark.ml.classification import DecisionTreeClassifier
+from pyspark.ml.feature import Bucketizer
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
+
+from breachlake.functions.syntax import array, literals, quote, struct
+from breachlake.operators.frames import aggregate, project
+from breachlake.operators.order_statistics import bin_thresholds, midpoint
+from breachlake.operators.preprocessing import column_names
+from breachlake.operators.ranks import ValueCounts
+from breachlake.operators.trees import ROOT, DecisionTree, Node, TreeSettings, feature_value
+from breachlake.session import checkpointed, in_parallel
+
+# A numeric feature is cut into bins of about this fraction of the rows.
+BINS = 64
+
+# MLlib looks for thresholds in a sample of this many rows squared, which is large enough to hold every bin.
+_MLLIB_MAX_BINS = 1024
+
+
+def fit_binned_trees(
+    train: DataFrame,
+    features: Sequence[str],
+    label: str,
+    settings: Sequence[TreeSettings],
+    seed: int,
+    indicators: Collection[str] = (),
+) -> list[DecisionTree]:
+    """One tree per entry of ``settings``, on shared bins. Features named in ``indicators`` are 0/1 and never null."""
+    columns = dict(zip(features, column_names(features)))
+    slots = {f"f{position}": name for position, name in enumerate(features)}
+    values = project(train, {**{slot: feature_value(columns[name]) for slot, name in slots.items()}, "label": quote(label)})
+    found = bin_thresholds(values, [slot for slot, name in slots.items() if name not in indicators], BINS)
+    thresholds = {slot: cuts for slot, cuts in found.items() if cuts}
+    binary = [slot for slot, name in slots.items() if name in indicators]
+    if not thresholds and not binary:
+        return [DecisionTree(each, features, {ROOT: _root(train, label)}) for each in settings]
+    vectors = checkpointed(_bin_vectors(values, thresholds, binary))
+    tests = [(slots[slot], thresholds.get(slot, [0.5])) for slot in [*thresholds, *binary]]
+
+    def fit(each: TreeSettings) -> DecisionTree:
+        model = DecisionTreeClassifier(
+            impurity=each.criterion,
+            maxDepth=each.max_depth,
+            minInstancesPerNode=each.min_samples_leaf,
+            maxBins=_MLLIB_MAX_BINS,
+            seed=seed,
+        ).fit(vectors)
+        # The Python wrapper shows a tree's nodes only as text, and without their row counts.
+        return DecisionTree(each, features, dict(_read_nodes(model._java_obj.rootNode(), ROOT, tests)))
+
+    return in_parallel(train.sparkSession, *(partial(fit, each) for each in settings))
+
+
+def fit_exact_tree(train: DataFrame, features: Sequence[str], label: str, settings: TreeSettings) -> DecisionTree:
+    """Split each node at the best midpoint between neighbouring values of any feature, a level at a time.
+
+    Ties go to the feature name first in code point order, and then to the lowest threshold.
+    """
+    nodes = {ROOT: _root(train, label)}
+    candidates = dict(sorted(zip(features, column_names(features))))
+    names = list(candidates)
+    for depth in range(settings.max_depth):
+        growing = [
+            node_id
+            for node_id, node in nodes.items()
+            if node_id >= 2**depth and node.rows >= 2 * settings.min_samples_leaf and 0 < node.positives < node.rows
+        ]
+        if not growing:
+            break
+        placed = train.selectExpr("*", f"{DecisionTree(settings, features, nodes).leaf_id()} AS _node")
+        stacked = placed.where(f"_node IN ({literals(growing)})").selectExpr(
+            "_node AS node",
+            f"{quote(label)} AS label",
+            f"posexplode({array(map(feature_value, candidates.values()))}) AS (feature, value)",
+        )
+        for node_id, left, right in _best_cuts(stacked, settings):
+            parent = nodes[node_id]
+            # Impurity falls exactly if the children's shares of positives differ from the parent's.
+            if left and left.positives * parent.rows != parent.positives * left.rows:
+                nodes[node_id] = parent._replace(feature=names[left.feature], threshold=midpoint(left.value, right.value))
+                nodes[2 * node_id] = Node(left.rows, left.positives)
+                nodes[2 * node_id + 1] = Node(parent.rows - left.rows, parent.positives - left.positives)
+    return DecisionTree(settings, features, nodes)
+
+
+def _root(train: DataFrame, label: str) -> Node:
+    return Node(*aggregate(train, [], {"rows": "count(*)", "positives": f"count_if({quote(label)} = 1)"}).first())
+
+
+def _bin_vectors(values: DataFrame, thresholds: Mapping[str, Sequence[float]], binary: Sequence[str]) -> DataFrame:
+    """MLlib's input: the label, and a vector of bin numbers followed by the 0/1 features."""
+    bins = [f"{slot}_bin" for slot in thresholds]
+    if thresholds:
+        # A bucket leaves out its upper edge, but a value equal to a threshold belongs below it.
+        edges = [[-math.inf, *(math.nextafter(cut, math.inf) for cut in cuts), math.inf] for cuts in thresholds.values()]
+        values = Bucketizer(splitsArray=edges, inputCols=list(thresholds), outputCols=bins).transform(values)
+    width = len(bins) + len(binary)
+    attributes = {
+        "numeric": [{"idx": position} for position in range(len(bins))],
+        "binary": [{"idx": position} for position in range(len(bins), width)],
+    }
+    described = {"attrs": {kind: listed for kind, listed in attributes.items() if listed}, "num_attrs": width}
+    return values.select(
+        array_to_vector(F.expr(array([*bins, *binary]))).alias("features", metadata={"ml_attr": described}),
+        F.expr("double(label)").alias("label", metadata={"ml_attr": {"type": "nominal", "num_vals": 2}}),
+    )
+
+
+def _read_nodes(node: JavaObject, node_id: int, tests: Sequence[tuple[str, Sequence[float]]]) -> Iterator[tuple[int, Node]]:
+    """An MLlib subtree, with its tests on bin numbers turned back into thresholds on feature values."""
+    negatives, positives = map(round, node.impurityStats().stats())
+    if node.subtreeDepth() == 0:
+        yield node_id, Node(negatives + positives, positives)
+        return
+    split, low, high = node.split(), node.leftChild(), node.rightChild()
+    feature, thresholds = tests[split.featureIndex()]
+    if split.getClass().getSimpleName() == "ContinuousSplit":
+        threshold = thresholds[math.floor(split.threshold())]
+    else:
+        threshold = thresholds[0]
+        if split.leftCategories()[0] == 1:
+            low, high = high, low
+    yield node_id, Node(negatives + positives, positives, feature, threshold)
+    yield from _read_nodes(low, 2 * node_id, tests)
+    yield from _read_nodes(high, 2 * node_id + 1, tests)
+
+
+def _best_cuts(stacked: DataFrame, settings: TreeSettings) -> list[Row]:
+    """Per node, its best cut seen from both sides: from the last value left of it and the first value right."""
+
+    def best(rows: str, positives: str) -> str:
+        cut = struct(
+            impurity=_children_impurity(settings.criterion, rows, positives),
+            feature="feature",
+            value="value",
+            rows=rows,
+            positives=positives,
+        )
+        return f"min({cut}) FILTER (WHERE least({rows}, n_total - {rows}) >= {settings.min_samples_leaf})"
+
+    ranked = ValueCounts(stacked, ["node", "feature"], "value", sums={"p": "label"}).ranked()
+    sides = {"left": best("(n_before + n)", "(p_before + p)"), "right": best("n_before", "p_before")}
+    return aggregate(ranked, ["node"], sides).collect()
+
+
+def _children_impurity(criterion: str, left_rows: str, left_positives: str) -> str:
+    """The row-weighted impurity of both children, up to a factor that is constant within a node."""
+    left = f"double({left_rows})", f"double({left_positives})"
+    right = f"double(n_total - {left_rows})", f"double(p_total - {left_positives})"
+
+    def mixed_pairs(rows: str, positives: str) -> str:
+        return f"({positives} * ({rows} - {positives}))"
+
+    def information(rows: str, positives: str) -> str:
+        classes = (f"if({count} > 0, {count} * ln({rows} / {count}), 0D)" for count in (positives, f"({rows} - {positives})"))
+        return f"({' + '.join(classes)})"
+
+    if criterion == "gini":
+        # With a single division, cuts that are equally good give the very same double, and so tie.
+        return f"({mixed_pairs(*left)} * {right[0]} + {mixed_pairs(*right)} * {left[0]}) / ({left[0]} * {right[0]})"
+    return f"{information(*left)} + {information(*right)}"
