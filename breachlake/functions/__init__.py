@@ -1,6 +1 @@
-"""Scalar expressions, all made of Spark's built-in functions.
-
-Each helper takes and returns Spark SQL text, so helpers nest and their results go straight into
-``selectExpr``, ``where`` or ``functions.expr``. A projection of forty columns then reaches the JVM in one
-call, instead of one call for every operator in it.
-"""
+"""Column expressions, all made of Spark's built-in functions. None of them runs Python on the executors."""

@@ -2,32 +2,37 @@
 
 from __future__ import annotations
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from breachlake.functions.columns import ColumnOrName
 from breachlake.functions.text import matches_fully
 
 # The two accepted forms, yyyy-MM-dd and yyyy-MM-ddTHH:mm:ssZ. There is no year zero.
 _ISO_FORMS = r"(?!0000)\d{4}-\d\d-\d\d(?:T\d\d:\d\d:\d\dZ)?"
+_MIDNIGHT = "T00:00:00Z"
+_FULL_LENGTH = 20
 _MICROS_PER_DAY = 86_400_000_000
 
 
-def parsed_timestamp(text: str) -> str:
+def parsed_timestamp(text: ColumnOrName) -> Column:
     """The instant that the text names; a plain day is midnight. Anything else is null, never an error."""
-    with_time = f"rpad({text}, 20, 'T00:00:00Z')"
-    return f"if({matches_fully(text, _ISO_FORMS)}, try_cast({with_time} AS timestamp), NULL)"
+    return F.when(matches_fully(text, _ISO_FORMS), F.rpad(text, _FULL_LENGTH, _MIDNIGHT).try_cast("timestamp"))
 
 
-def utc_date(timestamp: str) -> str:
-    return f"date_from_unix_date({_whole_days(f'unix_micros({timestamp})')})"
+def utc_date(timestamp: ColumnOrName) -> Column:
+    return F.date_from_unix_date(_whole_days(F.unix_micros(timestamp)))
 
 
-def elapsed_days(start: str, end: str) -> str:
+def elapsed_days(start: ColumnOrName, end: ColumnOrName) -> Column:
     """Whole 24-hour days from ``start`` to ``end``: 23:00 to 01:00 is 0, and minus one hour is -1."""
-    return _whole_days(f"unix_micros({end}) - unix_micros({start})")
+    return _whole_days(F.unix_micros(end) - F.unix_micros(start))
 
 
-def weekday_name(date: str) -> str:
+def weekday_name(date: ColumnOrName) -> Column:
     """The English name of the day, such as 'Monday'."""
-    return f"date_format({date}, 'EEEE')"
+    return F.date_format(date, "EEEE")
 
 
-def _whole_days(micros: str) -> str:
-    return f"int(floor(({micros}) / {_MICROS_PER_DAY}))"
+def _whole_days(micros: Column) -> Column:
+    return F.floor(micros / _MICROS_PER_DAY).cast("int")

@@ -4,57 +4,67 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from breachlake.functions.syntax import literal, literals
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from breachlake.functions.columns import ColumnOrName, column
 
 DOUBLE_BITS = 53
 
 # Larger magnitudes would overflow inside ``leading_bits``.
 _LARGEST_SLICED = 1e290
 
+Limit = Column | float | None
+
 
-def nan_to_null(number: str) -> str:
-    return f"nanvl({number}, NULL)"
+def nan_to_null(number: ColumnOrName) -> Column:
+    return F.nanvl(column(number), F.lit(None))
 
 
-def flag(condition: str) -> str:
+def flag(condition: Column) -> Column:
     """1 where the condition holds, and 0 where it is false or unknown."""
-    return f"if({condition}, 1, 0)"
+    return F.when(condition, 1).otherwise(0)
 
 
-def ratio_or_zero(numerator: str, denominator: str) -> str:
+def ratio_or_zero(numerator: ColumnOrName, denominator: ColumnOrName) -> Column:
     """The quotient, or 0 where a side is null or the denominator is zero."""
-    return f"coalesce(try_divide({numerator}, {denominator}), 0D)"
+    return F.coalesce(F.try_divide(numerator, denominator), F.lit(0.0))
 
 
-def clipped(number: str, lower: str, upper: str) -> str:
+def clipped(number: ColumnOrName, lower: Limit, upper: Limit) -> Column:
     """The number held within its limits. Null stays null, and a null limit does not apply."""
-    return f"CASE WHEN {number} < {lower} THEN {lower} WHEN {number} > {upper} THEN {upper} ELSE {number} END"
+    value = column(number)
+    return F.when(value < lower, lower).when(value > upper, upper).otherwise(value)
 
 
-def outside(number: str, lower: str, upper: str) -> str:
+def outside(number: ColumnOrName, lower: Limit, upper: Limit) -> Column:
     """Whether the number lies strictly beyond a limit; false, not null, for null."""
-    return f"coalesce({number} < {lower} OR {number} > {upper}, false)"
+    value = column(number)
+    return F.coalesce((value < lower) | (value > upper), F.lit(False))
 
 
-def band(number: str, limits: Sequence[float], names: Sequence[str], unknown: str) -> str:
+def band(number: ColumnOrName, limits: Sequence[float], names: Sequence[str], unknown: str) -> Column:
     """The name of the first band whose limit the number is below; the last band has no limit."""
-    steps = " ".join(f"WHEN {number} < {limit} THEN {literal(name)}" for limit, name in zip(limits, names))
-    return f"CASE WHEN {number} IS NULL THEN {literal(unknown)} {steps} ELSE {literal(names[-1])} END"
+    value = column(number)
+    bands = F.when(value.isNull(), unknown)
+    for limit, name in zip(limits, names):
+        bands = bands.when(value < limit, name)
+    return bands.otherwise(names[-1])
 
 
-def ordinal(category: str, order: Sequence[str]) -> str:
+def ordinal(category: ColumnOrName, order: Sequence[str]) -> Column:
     """The category's place in ``order``, from 0; -1 for null and for anything not listed."""
-    return f"int(coalesce(array_position(array({literals(order)}), {category}), 0)) - 1"
+    return F.coalesce(F.array_position(F.lit(list(order)), column(category)).cast("int"), F.lit(0)) - 1
 
 
-def leading_bits(number: str, bits: int) -> str:
-    """The nearest double with only ``bits`` significant bits (Veltkamp's splitting), for a non-null number.
+def leading_bits(number: Column, bits: int) -> Column:
+    """The nearest double with only ``bits`` significant bits, by Veltkamp's splitting.
 
     Equal results mark a run of neighbouring values, and results sort as the values do. So this cuts the
     number line into ordered slices without knowing anything about the data.
     """
     if bits >= DOUBLE_BITS:
         return number
-    bounded = f"least(greatest({number}, {literal(-_LARGEST_SLICED)}), {literal(_LARGEST_SLICED)})"
-    magnified = f"({bounded} * {literal(2.0 ** (DOUBLE_BITS - bits) + 1)})"
-    return f"({magnified} - ({magnified} - {bounded}))"
+    bounded = clipped(number, -_LARGEST_SLICED, _LARGEST_SLICED)
+    magnified = bounded * (2.0 ** (DOUBLE_BITS - bits) + 1)
+    return magnified - (magnified - bounded)

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-import re
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-from breachlake.functions.syntax import literal
+from breachlake.functions.columns import ColumnOrName, column
 
 # The characters with the Unicode property White_Space.
 WHITE_SPACE = (
@@ -18,38 +19,32 @@ _NOISE = f"[^a-z0-9{_SEPARATORS}]"
 _WORD = "[a-z0-9]+"
 
 
-def standardized(text: str) -> str:
+def standardized(text: ColumnOrName) -> Column:
     """Lower case without white space at either end. Blank text becomes empty, not null."""
-    return f"lower(btrim({text}, {literal(WHITE_SPACE)}))"
+    return F.lower(F.btrim(text, F.lit(WHITE_SPACE)))
 
 
-def snake_case(text: str) -> str:
+def snake_case(text: ColumnOrName) -> Column:
     """The words of a header field joined by underscores: 'Direct Loss (USD)' gives direct_loss_usd."""
-    readable = f"regexp_replace(lower({text}), {literal(_NOISE)}, '')"
-    return f"array_join(regexp_extract_all({readable}, {literal(_WORD)}, 0), '_')"
+    readable = F.regexp_replace(F.lower(text), _NOISE, "")
+    return F.array_join(F.regexp_extract_all(readable, F.lit(_WORD), 0), "_")
 
 
-def snake_case_name(name: str) -> str:
-    """What ``snake_case`` computes, for a name held in Python."""
-    return "_".join(re.findall(_WORD, re.sub(_NOISE, "", name.lower())))
+def matches_fully(text: ColumnOrName, pattern: str) -> Column:
+    """Whether the pattern covers all of the text. Unlike with ``^...$``, a trailing line break fails."""
+    return column(text).rlike(rf"\A(?:{pattern})\z")
 
 
-def matches_fully(text: str, pattern: str) -> str:
-    """Whether the pattern covers all of the text. Unlike ``^...$``, a trailing line break fails."""
-    anchored = rf"\A(?:{pattern})\z"
-    return f"({text} RLIKE {literal(anchored)})"
-
-
-def dollar_label(amount: str) -> str:
+def dollar_label(amount: ColumnOrName) -> Column:
     """Whole dollars (halves to even) with thousands separators, such as '$1,234' or '$-50'."""
-    return f"concat({literal('$')}, format_number({_whole(amount)}, 0))"
+    return F.concat(F.lit("$"), F.format_number(_whole(amount), 0))
 
 
-def unit_label(amount: str, unit: str) -> str:
+def unit_label(amount: ColumnOrName, unit: str) -> Column:
     """A whole number (halves to even) followed by ``unit``, such as '8 dias' or '12%'."""
-    return f"concat(format_number({_whole(amount)}, '0'), {literal(unit)})"
+    return F.concat(F.translate(F.format_number(_whole(amount), 0), ",", ""), F.lit(unit))
 
 
-def _whole(amount: str) -> str:
+def _whole(amount: ColumnOrName) -> Column:
     # Adding zero turns -0.0 into 0.0, which would otherwise print with a sign.
-    return f"(rint({amount}) + 0D)"
+    return F.rint(amount) + 0.0

@@ -1,0 +1,107 @@
+"""Training decision trees for a 0/1 label with MLlib, which shuffles only histograms.
+
+MLlib would pick its candidate thresholds from a sample, so the tree would change with the partitioning of the
+input. Here features are first cut into bins by exact counts, and MLlib sees only the bin numbers.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Collection, Iterator, Mapping, Sequence
+from functools import partial
+
+from py4j.java_gateway import JavaObject
+from pyspark.ml.classification import DecisionTreeClassifier
+from pyspark.ml.feature import Bucketizer
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from breachlake.operators.preprocessing import feature_columns
+from breachlake.operators.quantiles import bin_thresholds
+from breachlake.operators.trees import ROOT, DecisionTree, Node, TreeSettings, feature_value, root_node
+from breachlake.session import in_parallel
+
+# A numeric feature is cut into bins that hold about one in this many rows.
+BINS = 64
+
+# MLlib looks for the bin numbers in a sample of this many rows squared, which misses only vanishingly rare bins.
+_MLLIB_MAX_BINS = 512
+
+_INDICATOR_THRESHOLDS = (0.5,)
+
+# A feature's name, and the thresholds between its bins.
+_Bins = tuple[str, Sequence[float]]
+
+
+def fit_binned_trees(
+    train: DataFrame,
+    features: Sequence[str],
+    label: str,
+    settings: Sequence[TreeSettings],
+    seed: int,
+    indicators: Collection[str] = (),
+) -> list[DecisionTree]:
+    """One tree per entry of ``settings``, on shared bins. Features named in ``indicators`` are 0/1 and never null."""
+    columns = feature_columns(features)
+    # MLlib can't quote column names, and feature names may hold any character.
+    slots = {f"f{position}": name for position, name in enumerate(features)}
+    values = train.select(*(feature_value(columns[name]) for name in features), label).toDF(*slots, "label")
+    binary = [slot for slot, name in slots.items() if name in indicators]
+    found = bin_thresholds(values, [slot for slot in slots if slot not in binary], BINS)
+    thresholds = {slot: cuts for slot, cuts in found.items() if cuts}
+    if not thresholds and not binary:
+        return [DecisionTree(each, features, {ROOT: root_node(train, label)}) for each in settings]
+    vectors = _bin_vectors(values, thresholds, binary)
+    bins = [(slots[slot], thresholds.get(slot, _INDICATOR_THRESHOLDS)) for slot in [*thresholds, *binary]]
+
+    def fit(each: TreeSettings) -> DecisionTree:
+        model = DecisionTreeClassifier(
+            impurity=each.criterion,
+            maxDepth=each.max_depth,
+            minInstancesPerNode=each.min_samples_leaf,
+            maxBins=_MLLIB_MAX_BINS,
+            seed=seed,
+        ).fit(vectors)
+        # The Python wrapper shows a tree's nodes only as text, and without their row counts.
+        return DecisionTree(each, features, dict(_read_nodes(model._java_obj.rootNode(), ROOT, bins)))
+
+    return in_parallel(train.sparkSession, *(partial(fit, each) for each in settings))
+
+
+def _bin_vectors(values: DataFrame, thresholds: Mapping[str, Sequence[float]], binary: Sequence[str]) -> DataFrame:
+    """MLlib's input: the label, and a vector of bin numbers followed by the 0/1 features."""
+    numbers = [f"{slot}_bin" for slot in thresholds]
+    if thresholds:
+        # A bucket leaves out its upper edge, but a value equal to a threshold belongs below it.
+        edges = [[-math.inf, *(math.nextafter(cut, math.inf) for cut in cuts), math.inf] for cuts in thresholds.values()]
+        values = Bucketizer(splitsArray=edges, inputCols=list(thresholds), outputCols=numbers).transform(values)
+    width = len(numbers) + len(binary)
+    attributes = {
+        "numeric": [{"idx": position} for position in range(len(numbers))],
+        "binary": [{"idx": position} for position in range(len(numbers), width)],
+    }
+    described = {"attrs": {kind: listed for kind, listed in attributes.items() if listed}, "num_attrs": width}
+    return values.select(
+        array_to_vector(F.array(*numbers, *binary)).alias("features", metadata={"ml_attr": described}),
+        F.col("label").cast("double").alias("label", metadata={"ml_attr": {"type": "nominal", "num_vals": 2}}),
+    )
+
+
+def _read_nodes(node: JavaObject, node_id: int, bins: Sequence[_Bins]) -> Iterator[tuple[int, Node]]:
+    """An MLlib subtree, with its tests on bin numbers turned back into thresholds on feature values."""
+    negatives, positives = map(round, node.impurityStats().stats())
+    if node.subtreeDepth() == 0:
+        yield node_id, Node(negatives + positives, positives)
+        return
+    split, low, high = node.split(), node.leftChild(), node.rightChild()
+    feature, thresholds = bins[split.featureIndex()]
+    if thresholds is _INDICATOR_THRESHOLDS:
+        threshold = thresholds[0]
+        if split.leftCategories()[0] == 1:
+            low, high = high, low
+    else:
+        threshold = thresholds[math.floor(split.threshold())]
+    yield node_id, Node(negatives + positives, positives, feature, threshold)
+    yield from _read_nodes(low, 2 * node_id, bins)
+    yield from _read_nodes(high, 2 * node_id + 1, bins)

@@ -4,28 +4,28 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from breachlake.functions.syntax import array, literal, literals, quote, rows, struct
-from breachlake.operators.frames import aggregate, derive
+from breachlake.operators.frames import constant_table
 
 # Summing in floating point leaves the r of a perfect line about this far from 1.
 _PERFECT_FIT_TOLERANCE = 1e-14
 
-# Pearson's r of columns x and y, null if either is constant. Spark's ``corr`` raises an error there.
-_PEARSON = "if(min(x) < max(x) AND min(y) < max(y), try_divide(covar_pop(x, y), stddev_pop(x) * stddev_pop(y)), NULL)"
-
 
 def pairwise_correlations(df: DataFrame, variables: Sequence[str]) -> DataFrame:
-    """The lower triangle of the correlation matrix, each pair over the ``n`` rows that have both values."""
-    pairs = (
-        struct(a=str(a), b=str(b), x=f"measures[{a}]", y=f"measures[{b}]") for a in range(len(variables)) for b in range(a)
-    )
-    measures = df.selectExpr(f"{array(f'double({quote(name)})' for name in variables)} AS measures")
-    names = f"array({literals(variables)})"
-    return _correlate(measures.selectExpr(rows(pairs)), ["a", "b"]).selectExpr(
-        f"{names}[a] AS variable_a", f"{names}[b] AS variable_b", "n", "r"
-    )
+    """The lower triangle of the correlation matrix, each pair over the ``n`` rows that have both values.
+
+    ``r`` is null if there are fewer than two such rows or either variable is constant among them.
+    """
+    pairs = [(later, earlier) for position, later in enumerate(variables) for earlier in variables[:position]]
+    as_x = {name: F.col(name).cast("double").alias("x") for name in variables}
+    as_y = {name: F.col(name).cast("double").alias("y") for name in variables}
+    points = F.array(*(F.struct(as_x[a], as_y[b]) for a, b in pairs))
+    measured = _correlate(df.select(F.posexplode(points).alias("pair", "point")).select("pair", "point.*"), ["pair"])
+    numbered = [(number, *pair) for number, pair in enumerate(pairs)]
+    names = constant_table(df.sparkSession, numbered, "pair int, variable_a string, variable_b string")
+    return names.join(measured, "pair", "left").drop("pair").fillna({"n": 0})
 
 
 def pearson_test(df: DataFrame, x: str, y: str) -> DataFrame:
@@ -33,34 +33,48 @@ def pearson_test(df: DataFrame, x: str, y: str) -> DataFrame:
 
     A perfect line has no t statistic and a p-value of 0.
     """
-    tested = derive(_correlate(_as_x_y(df, x, y), []), {"r": "if(n >= 3, r, NULL)"})
-    # The two tails of Student's t are an incomplete beta function, which comes with Spark in Commons Math.
-    tails = "java_method('org.apache.commons.math3.special.Beta', 'regularizedBeta', 1 - r * r, (n - 2) / 2, 0.5D)"
-    return derive(
-        tested,
+    r, freedom = F.col("r"), F.col("n") - 2
+    tested = _correlate(_as_x_y(df, x, y), []).withColumn("r", F.when(freedom > 0, r))
+    return tested.withColumns(
         {
-            "t_statistic": "r * sqrt(try_divide(n - 2, 1 - r * r))",
-            "p_value": f"CASE WHEN abs(r) = 1 THEN 0D WHEN r IS NOT NULL THEN double({tails}) END",
-        },
+            "t_statistic": r * F.sqrt(F.try_divide(freedom, 1 - r * r)),
+            "p_value": F.when(F.abs(r) == 1, 0.0).when(r.isNotNull(), _two_sided_p_value(r, freedom)),
+        }
     )
 
 
 def trend_line(df: DataFrame, x: str, y: str, points: int) -> DataFrame:
     """The least-squares line of ``y`` on ``x`` at evenly spaced points; no rows if ``x`` is constant."""
-    line = aggregate(
-        _as_x_y(df, x, y).dropna(),
-        [],
-        {"low": "min(x)", "high": "max(x)", "slope": "regr_slope(y, x)", "intercept": "regr_intercept(y, x)"},
+    line = (
+        _as_x_y(df, x, y)
+        .dropna()
+        .agg(
+            F.min("x").alias("low"),
+            F.max("x").alias("high"),
+            F.regr_slope("y", "x").alias("slope"),
+            F.regr_intercept("y", "x").alias("intercept"),
+        )
     )
-    grid = line.where("low < high").selectExpr("*", f"explode(sequence(0, {points - 1})) AS point")
-    along = f"low + point * (high - low) / {points - 1}"
-    return grid.selectExpr("point", f"{along} AS x", f"intercept + slope * ({along}) AS y", "slope", "intercept")
+    low, high = F.col("low"), F.col("high")
+    grid = line.where(low < high).withColumn("point", F.explode(F.sequence(F.lit(0), F.lit(points - 1))))
+    along = low + F.col("point") * (high - low) / (points - 1)
+    fitted = F.col("intercept") + F.col("slope") * along
+    return grid.select("point", along.alias("x"), fitted.alias("y"), "slope", "intercept")
 
 
 def _as_x_y(df: DataFrame, x: str, y: str) -> DataFrame:
-    return df.selectExpr(f"double({quote(x)}) AS x", f"double({quote(y)}) AS y")
+    return df.select(F.col(x).cast("double").alias("x"), F.col(y).cast("double").alias("y"))
 
 
 def _correlate(points: DataFrame, keys: Sequence[str]) -> DataFrame:
-    measured = aggregate(points.where("x IS NOT NULL AND y IS NOT NULL"), keys, {"n": "count(*)", "r": _PEARSON})
-    return derive(measured, {"r": f"if(1 - abs(r) < {literal(_PERFECT_FIT_TOLERANCE)}, sign(r), r)"})
+    # For a constant column Spark's ``corr`` raises an error, or returns rounding noise.
+    both_vary = (F.min("x") < F.max("x")) & (F.min("y") < F.max("y"))
+    r = F.when(both_vary, F.try_divide(F.covar_pop("x", "y"), F.stddev_pop("x") * F.stddev_pop("y")))
+    snapped = F.when(1 - F.abs(r) < _PERFECT_FIT_TOLERANCE, F.signum(r)).otherwise(r)
+    return points.dropna(subset=["x", "y"]).groupBy(*keys).agg(F.count("*").alias("n"), snapped.alias("r"))
+
+
+def _two_sided_p_value(r: Column, freedom: Column) -> Column:
+    """The two tails of Student's t are an incomplete beta function, which comes with Spark in Commons Math."""
+    beta = F.lit("org.apache.commons.math3.special.Beta")
+    return 1 - F.java_method(beta, F.lit("regularizedBeta"), r * r, F.lit(0.5), freedom / 2).cast("double")

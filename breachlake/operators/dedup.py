@@ -4,64 +4,78 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from breachlake.functions.syntax import array, literal, quote
-from breachlake.operators.frames import aggregate
+from breachlake.functions.columns import ColumnOrName, column, names_where
+from breachlake.operators.joins import look_up
+from breachlake.session import materialized
 
 
-def keep_first(df: DataFrame, key: str, order: str) -> DataFrame:
-    """Each key's first row by the SQL sort order ``order``. Null is a key too.
+def keep_first(df: DataFrame, keys: Sequence[str], *order: ColumnOrName) -> DataFrame:
+    """Each key's first row in that order. Null is a key too.
 
     Spark applies the rank limit before the shuffle as well (a partial ``WindowGroupLimit``), so a key with a
-    third of all rows sends one row per input task. Text keys are partitioned in the form that Spark gives to
-    null-safe join keys, so joining two results on the key needs no further shuffle or sort.
+    third of all rows sends one row per input task. Unlike ``min_by`` over a struct, this also lets unused
+    columns be pruned from the scan.
     """
-    column = quote(key)
-    partition = f"coalesce({column}, ''), isnull({column})" if dict(df.dtypes)[key] == "string" else column
-    placed = df.selectExpr("*", f"row_number() OVER (PARTITION BY {partition} ORDER BY {order}) AS _place")
-    return placed.where("_place = 1").drop("_place")
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return df.withColumn("_place", place).where(F.col("_place") == 1).drop("_place")
 
 
-def distinct_rows(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The different rows over ``columns``, nulls equal to each other, each with its number of ``copies``."""
-    return aggregate(df, columns, {"copies": "count(*)"})
+def drop_copies(df: DataFrame, order: str) -> DataFrame:
+    """Of rows that are equal in everything but ``order``, the first. Nulls equal each other."""
+    content = [column(name) for name in df.columns if name != order]
+    return df.groupBy(*content).agg(F.min(order).alias(order)).select(*map(column, df.columns))
+
+
+def row_fingerprint(columns: Sequence[str]) -> list[Column]:
+    """Two 64-bit hashes that stand for a row's content, so that comparing rows shuffles 16 bytes of each.
+
+    Among a trillion different rows, the chance that any two share both hashes is about 1e-15.
+    """
+    values = [column(name) for name in columns]
+    # Hashing skips nulls, which would make (null, 'a') and ('a', null) alike.
+    nulls = F.array(*(value.isNull() for value in values))
+    content = F.struct(nulls, *values)
+    return [F.xxhash64(F.lit(half), content).alias(f"_fingerprint_{half}") for half in (1, 2)]
+
+
+def versions_per_key(df: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
+    """Per key, null included: its ``num_rows``, and how many different ``versions`` of ``columns`` they hold."""
+    copies = df.groupBy(key, *row_fingerprint(columns)).count()
+    return copies.groupBy(key).agg(F.sum("count").alias("num_rows"), F.count("*").alias("versions"))
 
 
 def removal_counts(df: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
     """One row: the size of the table before and after removing whole-row copies, and then repeated keys."""
-    per_key = aggregate(distinct_rows(df, columns), [key], {"copies": "sum(copies)", "versions": "count(*)"})
-    sizes = {
-        "rows_before": "coalesce(sum(copies), 0)",
-        "distinct_rows": "coalesce(sum(versions), 0)",
-        "rows_after": "count(*)",
-    }
-    return aggregate(per_key, [], sizes).selectExpr(
-        "*", "rows_before - distinct_rows AS removed_copies", "distinct_rows - rows_after AS removed_versions"
+    sizes = versions_per_key(df, key, columns).agg(
+        F.sum("num_rows").alias("rows_before"),
+        F.sum("versions").alias("distinct_rows"),
+        F.count("*").alias("rows_after"),
+    )
+    return sizes.fillna(0).withColumns(
+        {
+            "removed_copies": F.col("rows_before") - F.col("distinct_rows"),
+            "removed_versions": F.col("distinct_rows") - F.col("rows_after"),
+        }
     )
 
 
 def conflicting_versions(df: DataFrame, key: str, order: str) -> DataFrame:
     """Non-null keys whose rows differ in anything but ``order``, and the columns in which they do.
 
-    A column differs if its extremes do, or if it is null in some versions only. Both can be aggregated in
-    parts, so versions are never compared in pairs or gathered in a list.
+    Fingerprints find those keys, and only their rows are compared in full. A column differs if its extremes do,
+    or if it is null in some rows only. Both can be aggregated in parts, so versions are never compared in pairs
+    or gathered in a list.
     """
-    compared = sorted(set(df.columns) - {key, order})
-    versions = aggregate(
-        df.where(f"{quote(key)} IS NOT NULL"),
-        [key, *compared],
-        {"copies": "count(*)", "first_order": f"min({quote(order)})"},
+    compared = [name for name in df.columns if name not in (key, order)]
+    keyed = df.dropna(subset=[key])
+    conflicts = materialized(versions_per_key(keyed, key, compared).where(F.col("versions") > 1))
+    num_rows = F.col("num_rows")
+    differs = {name: (F.min(name) != F.max(name)) | ~F.count(name).isin(0, num_rows) for name in compared}
+    return (
+        look_up(keyed, conflicts, [key], spread_by=order, how="inner")
+        .groupBy(key, "num_rows", "versions")
+        .agg(F.min(order).alias(f"kept_{order}"), names_where(differs).alias("differing_columns"))
     )
-
-    def name_if_differing(name: str) -> str:
-        column = quote(name)
-        return f"if(min({column}) <> max({column}) OR count({column}) NOT IN (0, count(*)), {literal(name)}, NULL)"
-
-    per_key = {
-        "num_rows": "sum(copies)",
-        "versions": "count(*)",
-        f"kept_{order}": "min(first_order)",
-        "differing_columns": f"array_compact({array(map(name_if_differing, compared))})",
-    }
-    return aggregate(versions, [key], per_key).where("versions > 1")

@@ -1,49 +1,44 @@
-"""Exact per-group distributions: quantiles, box plots, cumulative curves and histograms."""
+"""Exact per-group distributions: medians, box plots, cumulative curves and histograms.
+
+Rows are first reduced to each group's distinct values with their counts, so a common value is shuffled once per
+task. Spark's own ``median`` is not used, as it gathers all of a group's values in the memory of one task.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from breachlake.functions.columns import ColumnOrName, any_of, column, named
 from breachlake.functions.numeric import outside, ratio_or_zero
-from breachlake.functions.syntax import array, literal, quote
-from breachlake.operators.frames import aggregate, derive
-from breachlake.operators.joins import broadcast_if_small
-from breachlake.operators.order_statistics import QUARTILES
-from breachlake.operators.ranks import ValueCounts
-from breachlake.session import checkpointed
-
-# A value is an outlier if it lies more than this many interquartile ranges outside the quartiles.
-FENCE_FACTOR = 1.5
+from breachlake.operators.joins import look_up
+from breachlake.operators.quantiles import FENCE_FACTOR, QUARTILES
+from breachlake.operators.ranks import running_totals
+from breachlake.session import materialized, parallelism
 
 # Equal values are numbered in runs of this length, so that a very common value is shared among tasks.
 POSITIONS_PER_RUN = 100_000
 
 
-def group_quantiles(counts: ValueCounts, fractions: Mapping[str, float]) -> DataFrame:
-    """Per group that has values, the named exact quantiles, interpolated linearly."""
-    columns = {name: _quantile(fraction) for name, fraction in fractions.items()}
-    wanted = " OR ".join(map(_adjoins_quantile, fractions.values()))
-    return aggregate(counts.ranked(keep=wanted), counts.keys, columns)
-
-
-def group_summaries(df: DataFrame, keys: Sequence[str], measures: Mapping[str, str]) -> DataFrame:
+def group_summaries(df: DataFrame, keys: Sequence[str], **measures: ColumnOrName) -> DataFrame:
     """Per group: ``num_rows``, and for each measure ``<name>_count``, ``<name>_sum`` and an exact ``<name>_median``.
 
     Nulls are ignored; without values the count is 0 and the other two are null. The input is read once.
     """
-    values = array(f"double({measure})" for measure in ["1", *measures.values()])
-    stacked = df.selectExpr(*map(quote, keys), f"posexplode({values}) AS (measure, value)")
-    counts = ValueCounts(stacked, [*keys, "measure"], "value", sums={"amount": "value"})
-    columns = {"num_rows": "max(if(measure = 0, n_total, NULL))"}
+    # The first measure is a constant, which counts the rows and keeps groups that have no values at all.
+    values = F.array(F.lit(1.0), *map(column, measures.values()))
+    stacked = df.select(*keys, F.posexplode(values).alias("measure", "value"))
+    counts = _value_counts(stacked, [*keys, "measure"], "value").withColumn("amount", F.col("value") * F.col("n"))
+    middle = running_totals(counts, [*keys, "measure"], ["value"], ["n", "amount"], keep=_adjoins_quantile(0.5))
+    summaries = {"num_rows": F.max(F.when(F.col("measure") == 0, F.col("n_total")))}
     for position, name in enumerate(measures, 1):
-        own = f"measure = {position}"
-        columns[f"{name}_count"] = f"max(if({own}, n_total, 0))"
-        columns[f"{name}_sum"] = f"max(if({own}, amount_total, NULL))"
-        columns[f"{name}_median"] = _quantile(0.5, among=own)
-    return aggregate(counts.ranked(keep=_adjoins_quantile(0.5)), keys, columns)
+        own = F.col("measure") == position
+        summaries[f"{name}_count"] = F.max(F.when(own, F.col("n_total")).otherwise(0))
+        summaries[f"{name}_sum"] = F.max(F.when(own, F.col("amount_total")))
+        summaries[f"{name}_median"] = _interpolated(0.5, own)
+    return middle.groupBy(*keys).agg(*named(summaries))
 
 
 def box_statistics(df: DataFrame, key: str, value: str) -> DataFrame:
@@ -51,42 +46,44 @@ def box_statistics(df: DataFrame, key: str, value: str) -> DataFrame:
 
     A whisker is the furthest value on or within its fence, or the quartile where that reaches further.
     """
-    counts = ValueCounts(df.where(f"{quote(key)} IS NOT NULL"), [key], quote(value))
-    is_outlier = outside("value", "lower_fence", "upper_fence")
-    return aggregate(
-        counts.frame.join(_fences(counts), key),
-        [key],
-        {
-            "n": "sum(n)",
-            **{name: f"max({name})" for name in QUARTILES},
-            "whisker_low": f"least(min(if({is_outlier}, NULL, value)), max(q1))",
-            "whisker_high": f"greatest(max(if({is_outlier}, NULL, value)), max(q3))",
-            "outliers": f"sum(if({is_outlier}, n, 0))",
-        },
+    counts = _value_counts(df.dropna(subset=[key]), [key], value)
+    is_outlier = outside("value", F.col("lower_fence"), F.col("upper_fence"))
+    inlier = F.when(~is_outlier, F.col("value"))
+    return (
+        look_up(counts, _fences(counts, key), [key], spread_by="value")
+        .groupBy(key)
+        .agg(
+            F.sum("n").alias("n"),
+            *(F.max(name).alias(name) for name in QUARTILES),
+            F.least(F.min(inlier), F.max("q1")).alias("whisker_low"),
+            F.greatest(F.max(inlier), F.max("q3")).alias("whisker_high"),
+            F.sum(F.when(is_outlier, F.col("n")).otherwise(0)).alias("outliers"),
+        )
     )
 
 
 def outlier_rows(df: DataFrame, key: str, value: str) -> DataFrame:
     """The rows strictly beyond a fence of their non-null group, with both fences and the ``side``."""
-    rows = checkpointed(df.dropna(subset=[key, value]))
-    fenced = rows.join(_fences(ValueCounts(rows, [key], quote(value))), key)
-    return fenced.where(outside(quote(value), "lower_fence", "upper_fence")).selectExpr(
-        *map(quote, df.columns), "lower_fence", "upper_fence", f"if({quote(value)} < lower_fence, 'low', 'high') AS side"
-    )
+    rows = materialized(df.dropna(subset=[key, value]).withColumn("_row", F.monotonically_increasing_id()))
+    fenced = look_up(rows, _fences(_value_counts(rows, [key], value), key), [key], spread_by="_row")
+    lower, upper = F.col("lower_fence"), F.col("upper_fence")
+    side = F.when(F.col(value) < lower, "low").otherwise("high")
+    return fenced.where(outside(value, lower, upper)).select(*df.columns, lower, upper, side.alias("side"))
 
 
 def cumulative_distribution(df: DataFrame, key: str, value: str) -> DataFrame:
     """One row per non-null value: its ``sorted_position`` in its group, and a ``cumulative_share`` from 0 to 1."""
-    ranked = ValueCounts(df, [key], quote(value)).ranked()
-    runs = ranked.selectExpr("*", f"explode(sequence(n_before + 1, n_before + n, {POSITIONS_PER_RUN})) AS run_start")
+    ranked = running_totals(_value_counts(df, [key], value), [key], ["value"], ["n"])
+    first, last, start = F.col("n_before") + 1, F.col("n_before") + F.col("n"), F.col("run_start")
+    runs = ranked.withColumn("run_start", F.explode(F.sequence(first, last, F.lit(POSITIONS_PER_RUN))))
     # The partition count is explicit, because runs are tiny until they are expanded and would be merged again.
-    shared = runs.repartition(df.sparkSession.sparkContext.defaultParallelism, key, "run_start")
-    run_end = f"least(run_start + {POSITIONS_PER_RUN - 1}, n_before + n)"
-    return shared.selectExpr("*", f"explode(sequence(run_start, {run_end})) AS sorted_position").selectExpr(
-        quote(key),
+    shared = runs.repartition(parallelism(df.sparkSession), key, start)
+    positions = F.sequence(start, F.least(start + (POSITIONS_PER_RUN - 1), last))
+    return shared.withColumn("sorted_position", F.explode(positions)).select(
+        key,
         "sorted_position",
-        f"value AS {quote(value)}",
-        f"{ratio_or_zero('sorted_position - 1', 'n_total - 1')} AS cumulative_share",
+        F.col("value").alias(value),
+        ratio_or_zero(F.col("sorted_position") - 1, F.col("n_total") - 1).alias("cumulative_share"),
     )
 
 
@@ -95,47 +92,54 @@ def histogram(df: DataFrame, key: str, value: str, bins: int) -> DataFrame:
 
     The largest value falls into the last bin. A group of equal values is centred in a range of width 1.
     """
-    counts = ValueCounts(df.where(f"{quote(key)} IS NOT NULL"), [key], quote(value)).frame
-    margin = "if(min(value) = max(value), 0.5D, 0D)"
-    ranges = aggregate(counts, [key], {"low": f"min(value) - {margin}", "high": f"max(value) + {margin}"})
-    bin_of_value = f"least(floor({bins} * (value - low) / (high - low)), {bins - 1})"
-    binned = derive(counts.join(_for_joining_back(ranges), key), {"bin": bin_of_value})
-    heights = array(f"sum(if(bin = {position}, n, 0))" for position in range(bins))
-    per_group = aggregate(binned, [key, "low", "high"], {"heights": heights})
-    return per_group.select("*", F.posexplode("heights").alias("bin", "n")).selectExpr(
-        quote(key),
+    counts = _value_counts(df.dropna(subset=[key]), [key], value)
+    smallest, largest = F.min("value"), F.max("value")
+    margin = F.when(smallest == largest, 0.5).otherwise(0.0)
+    ranges = materialized(counts.groupBy(key).agg((smallest - margin).alias("low"), (largest + margin).alias("high")))
+    low, extent, number, n = F.col("low"), F.col("high") - F.col("low"), F.col("bin"), F.col("n")
+    binned = look_up(counts, ranges, [key], spread_by="value").withColumn(
+        "bin", F.least(F.floor(bins * (F.col("value") - low) / extent), F.lit(bins - 1))
+    )
+    heights = F.array(*(F.sum(F.when(number == position, n).otherwise(0)) for position in range(bins)))
+    per_group = binned.groupBy(key, "low", "high").agg(heights.alias("heights"))
+    return per_group.select("*", F.posexplode("heights").alias("bin", "n")).select(
+        key,
         "bin",
-        f"low + bin * (high - low) / {bins} AS bin_low",
-        f"low + (bin + 1) * (high - low) / {bins} AS bin_high",
+        (low + number * extent / bins).alias("bin_low"),
+        (low + (number + 1) * extent / bins).alias("bin_high"),
         "n",
     )
 
 
-def _fences(counts: ValueCounts) -> DataFrame:
-    reach = f"{literal(FENCE_FACTOR)} * (q3 - q1)"
-    quartiles = group_quantiles(counts, QUARTILES)
-    return _for_joining_back(derive(quartiles, {"lower_fence": f"q1 - {reach}", "upper_fence": f"q3 + {reach}"}))
+def _value_counts(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """A stored table of each group's distinct non-null values: the keys, ``value`` and its row count ``n``."""
+    counts = df.groupBy(*keys, F.col(value).cast("double").alias("value")).agg(F.count(value).alias("n"))
+    return materialized(counts.where(F.col("n") > 0))
 
 
-def _for_joining_back(per_group: DataFrame) -> DataFrame:
-    """Broadcast one row per group if there are few. Otherwise the join is a plain one, whose skew Spark splits."""
-    stored = checkpointed(per_group)
-    return broadcast_if_small(stored, stored.count())
+def _fences(counts: DataFrame, key: str) -> DataFrame:
+    """A stored table of each group's quartiles and the fences around them."""
+    adjoins = {name: _adjoins_quantile(fraction) for name, fraction in QUARTILES.items()}
+    neighbours = running_totals(counts, [key], ["value"], ["n"], keep=any_of(adjoins.values()))
+    quartiles = neighbours.groupBy(key).agg(*(_interpolated(QUARTILES[name], adjoins[name]).alias(name) for name in QUARTILES))
+    q1, q3 = F.col("q1"), F.col("q3")
+    reach = FENCE_FACTOR * (q3 - q1)
+    return materialized(quartiles.withColumns({"lower_fence": q1 - reach, "upper_fence": q3 + reach}))
 
 
-def _position(fraction: float) -> str:
-    return f"(n_total - 1) * {literal(float(fraction))}"
+def _rank(fraction: float) -> Column:
+    """Where the quantile lies among its group's sorted rows, counted from 0."""
+    return (F.col("n_total") - 1) * fraction
 
 
-def _adjoins_quantile(fraction: float) -> str:
-    """Whether a value or slice holds one of the two ranks between which the quantile lies."""
-    position = _position(fraction)
-    return f"(n_before <= ceil({position}) AND n_before + n > floor({position}))"
+def _adjoins_quantile(fraction: float) -> Column:
+    """Whether a value holds one of the two rows between which the quantile lies."""
+    rank, before = _rank(fraction), F.col("n_before")
+    return (before <= F.ceil(rank)) & (before + F.col("n") > F.floor(rank))
 
 
-def _quantile(fraction: float, among: str = "true") -> str:
-    """An aggregate over ranked values that interpolates between the quantile's two neighbours."""
-    adjoins = f"{among} AND {_adjoins_quantile(fraction)}"
-    below, above = f"min(if({adjoins}, value, NULL))", f"max(if({adjoins}, value, NULL))"
-    weight = f"max(if({among}, {_position(fraction)} % 1, NULL))"
-    return f"if({below} = {above}, {below}, {below} * (1 - {weight}) + {above} * {weight})"
+def _interpolated(fraction: float, is_neighbour: Column) -> Column:
+    """An aggregate that interpolates linearly between the one or two values that adjoin the quantile."""
+    neighbour = F.when(is_neighbour, F.col("value"))
+    below, above, weight = F.min(neighbour), F.max(neighbour), F.max(F.when(is_neighbour, _rank(fraction) % 1))
+    return F.when(below == above, below).otherwise(below * (1 - weight) + above * weight)

@@ -1,0 +1,77 @@
+"""Growing a decision tree for a 0/1 label with exact best splits, so that it is the same on any cluster.
+
+Every threshold of every feature is weighed, at the price of shuffling each feature's distinct values once per
+level. Only each node's best cut comes back to the application.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import functions as F
+
+from breachlake.operators.preprocessing import feature_columns
+from breachlake.operators.quantiles import midpoint
+from breachlake.operators.ranks import running_totals
+from breachlake.operators.trees import ROOT, DecisionTree, Node, TreeSettings, feature_value, root_node
+from breachlake.session import materialized
+
+
+def fit_exact_tree(train: DataFrame, features: Sequence[str], label: str, settings: TreeSettings) -> DecisionTree:
+    """Split each node at the best midpoint between neighbouring values of any feature, a level at a time.
+
+    Ties go to the feature name first in code point order, and then to the lowest threshold.
+    """
+    columns, names = feature_columns(features), sorted(features)
+    cells = F.posexplode(F.array(*(feature_value(columns[name]) for name in names))).alias("feature", "value")
+    nodes = {ROOT: root_node(train, label)}
+    for depth in range(settings.max_depth):
+        growing = [node_id for node_id, node in nodes.items() if node_id >= 2**depth and _can_split(node, settings)]
+        if not growing:
+            break
+        placed = train.withColumn("_node", DecisionTree(settings, features, nodes).leaf_id())
+        stacked = placed.where(F.col("_node").isin(growing)).select("_node", F.col(label).alias("label"), cells)
+        for node_id, left, right in _best_cuts(stacked, settings):
+            parent = nodes[node_id]
+            # Impurity falls exactly if the children's shares of positives differ from the parent's.
+            if left and left.positives * parent.rows != parent.positives * left.rows:
+                nodes[node_id] = parent._replace(feature=names[left.feature], threshold=midpoint(left.value, right.value))
+                nodes[2 * node_id] = Node(left.rows, left.positives)
+                nodes[2 * node_id + 1] = Node(parent.rows - left.rows, parent.positives - left.positives)
+    return DecisionTree(settings, features, nodes)
+
+
+def _can_split(node: Node, settings: TreeSettings) -> bool:
+    return node.rows >= 2 * settings.min_samples_leaf and 0 < node.positives < node.rows
+
+
+def _best_cuts(stacked: DataFrame, settings: TreeSettings) -> list[Row]:
+    """Per node, its best cut seen from both sides: from the last value left of it and the first value right."""
+
+    def best(rows: Column, positives: Column) -> Column:
+        impurity = _children_impurity(settings.criterion, rows, positives)
+        cut = F.struct(impurity.alias("impurity"), "feature", "value", rows.alias("rows"), positives.alias("positives"))
+        return F.min(F.when(F.least(rows, F.col("n_total") - rows) >= settings.min_samples_leaf, cut))
+
+    counts = stacked.groupBy("_node", "feature", "value").agg(F.count("*").alias("n"), F.sum("label").alias("p"))
+    ranked = running_totals(materialized(counts), ["_node", "feature"], ["value"], ["n", "p"])
+    rows_before, positives_before = F.col("n_before"), F.col("p_before")
+    left, right = best(rows_before + F.col("n"), positives_before + F.col("p")), best(rows_before, positives_before)
+    return ranked.groupBy("_node").agg(left.alias("left"), right.alias("right")).collect()
+
+
+def _children_impurity(criterion: str, rows: Column, positives: Column) -> Column:
+    """The row-weighted impurity of both children, from the left one's counts, up to a factor fixed per node."""
+    left_rows, left_positives = rows.cast("double"), positives.cast("double")
+    right_rows, right_positives = F.col("n_total") - left_rows, F.col("p_total") - left_positives
+    if criterion == "entropy":
+        return _information(left_rows, left_positives) + _information(right_rows, right_positives)
+    left_pairs = left_positives * (left_rows - left_positives)
+    right_pairs = right_positives * (right_rows - right_positives)
+    # With a single division, cuts that are equally good give the very same double, and so tie.
+    return F.try_divide(left_pairs * right_rows + right_pairs * left_rows, left_rows * right_rows)
+
+
+def _information(rows: Column, positives: Column) -> Column:
+    return sum(F.when(count > 0, count * F.ln(rows / count)).otherwise(0.0) for count in (positives, rows - positives))

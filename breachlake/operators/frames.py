@@ -1,35 +1,28 @@
-"""Small conveniences for shaping DataFrames with SQL expressions."""
+"""Small conveniences for shaping DataFrames."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
+from breachlake.functions.columns import Scalar, as_rows, named
 from breachlake.functions.numeric import nan_to_null
-from breachlake.functions.syntax import Scalar, literal, literals, quote
-
-
-def derive(df: DataFrame, expressions: Mapping[str, str]) -> DataFrame:
-    """Replace the named columns in place, and append those that are new."""
-    return project(df, {**{name: quote(name) for name in df.columns}, **expressions})
-
-
-def project(df: DataFrame, expressions: Mapping[str, str]) -> DataFrame:
-    """Exactly the named columns, in order."""
-    return df.selectExpr(*_named(expressions))
-
-
-def aggregate(df: DataFrame, keys: Sequence[str], aggregates: Mapping[str, str]) -> DataFrame:
-    """One row per group, or one row in all if there are no keys. Null is a group too."""
-    return df.groupBy(*(F.expr(quote(key)) for key in keys)).agg(*map(F.expr, _named(aggregates)))
 
 
 def without_nan(df: DataFrame) -> DataFrame:
     """Make null the only marker of a missing number."""
-    return derive(df, {name: nan_to_null(quote(name)) for name in columns_of_type(df, "double", "float")})
+    return df.withColumns({name: nan_to_null(name) for name in columns_of_type(df, "double", "float")})
+
+
+def fill_nulls(df: DataFrame, values: Mapping[str, Scalar]) -> DataFrame:
+    """Put each column's value in place of its nulls. A column whose value is None stays as it is."""
+    return df.fillna({name: value for name, value in values.items() if value is not None})
 
 
 def columns_of_type(df: DataFrame, *sql_types: str) -> list[str]:
@@ -37,22 +30,29 @@ def columns_of_type(df: DataFrame, *sql_types: str) -> list[str]:
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    return reduce(DataFrame.unionByName, frames)
+    return reduce(lambda upper, lower: upper.unionByName(lower), frames)
 
 
-def union_labelled(frames: Mapping[str, DataFrame], column: str) -> DataFrame:
+def union_labelled(frames: Mapping[str, DataFrame], label: str) -> DataFrame:
     """Stack like tables, with each one's name in a new first column."""
-    return union_all(df.selectExpr(f"{literal(name)} AS {quote(column)}", "*") for name, df in frames.items())
+    return union_all(df.select(F.lit(name).alias(label), "*") for name, df in frames.items())
+
+
+def side_by_side(*single_rows: DataFrame) -> DataFrame:
+    """One row with the columns of several one-row aggregates, which Spark then computes at the same time."""
+    stacked = reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), single_rows)
+    return stacked.agg(*(F.first(name, ignorenulls=True).alias(name) for name in stacked.columns))
 
 
-def constant_table(spark: SparkSession, records: Sequence[Sequence[Scalar]], columns: Mapping[str, str]) -> DataFrame:
-    """A table of settings or fitted values, with the given column names and types."""
-    values = ", ".join(f"({literals(record)})" for record in records or [[None] * len(columns)])
-    typed = ", ".join(
-        f"CAST(col{place} AS {sql_type}) AS {quote(name)}" for place, (name, sql_type) in enumerate(columns.items(), 1)
-    )
-    return spark.sql(f"SELECT {typed} FROM VALUES {values} LIMIT {len(records)}")
+def per_column(df: DataFrame, columns: Sequence[str], statistics: Callable[[str], Mapping[str, Column]]) -> DataFrame:
+    """One row per column, from one scan: ``column_name`` and the aggregates that ``statistics`` gives for it."""
+    slots = {f"_{position}": F.struct(*named(statistics(name))) for position, name in enumerate(columns)}
+    described = df.agg(*named(slots)).select(as_rows(column_name=columns, statistics=map(F.col, slots)))
+    return described.select("column_name", "statistics.*")
 
 
-def _named(expressions: Mapping[str, str]) -> list[str]:
-    return [sql if sql == quote(name) else f"{sql} AS {quote(name)}" for name, sql in expressions.items()]
+def constant_table(spark: SparkSession, records: Iterable[Sequence[Scalar]], schema: str) -> DataFrame:
+    """A table of settings or fitted values. Passing it through Arrow spares starting Python on the executors."""
+    struct = StructType.fromDDL(schema)
+    rows = [dict(zip(struct.names, record)) for record in records]
+    return spark.createDataFrame(pa.Table.from_pylist(rows, to_arrow_schema(struct)), struct)

@@ -1,49 +1,96 @@
-"""Joins on a business key. In all of them a null key matches a null key."""
+"""Joins that no single key can overload. Unless said otherwise, a null key matches a null key."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from breachlake.functions.syntax import literals, quote
+from breachlake.functions.columns import all_of
+from breachlake.operators.frames import columns_of_type
+from breachlake.session import parallelism
 
-# The most rows of keys, or of rows as narrow as keys, that may be sent to every executor.
-BROADCAST_ROWS = 500_000
+# The most data that may be sent to every executor.
+BROADCAST_BYTES = 64 * 1024 * 1024
 
 # A key with more than this share of the rows is spread over several tasks. At most 1 / share keys can be.
 HOT_KEY_SHARE = 0.001
 
+# A text key in a form that is never null. See ``with_match_key``.
+MATCH_KEY = ("_key_hash", "_key_text")
 
-def join_one_to_one(left: DataFrame, right: DataFrame, key: str, suffix: str = "_right", how: str = "left") -> DataFrame:
-    """Join tables that have one row per key. Right-hand columns whose names are taken get ``suffix``."""
-    taken = set(left.columns)
-    names = ["_key" if name == key else name + suffix if name in taken else name for name in right.columns]
-    return left.join(right.toDF(*names), F.expr(f"{quote(key)} <=> _key"), how).drop("_key")
+_BYTES_PER_FIELD = 16
 
 
-def look_up(rows: DataFrame, table: DataFrame, key: str, spread_by: str) -> DataFrame:
-    """Left-join ``rows``, in which a key may repeat without limit, to a ``table`` with one row per key.
+def with_match_key(df: DataFrame, key: str) -> DataFrame:
+    """Add the ``MATCH_KEY`` columns, which are equal exactly where the text ``key`` is, null included.
 
-    A scan without shuffle finds the hot keys. Their rows are salted by the column ``spread_by``, and only
-    their entries in ``table`` are copied, once per salt. The salt is a function of the row, so a repeated
-    task sends every row to the same place.
+    Spark reshuffles for a null-safe join even if both sides were just grouped by the key. Grouping and joining
+    by these columns instead shares one shuffle and one sort. The hash comes first because it tells null from
+    empty text, and because it sorts much faster than ids that all begin alike.
     """
-    hashed = f"xxhash64({quote(key)})"
-    hot_hashes = rows.selectExpr(f"{hashed} AS hashed").freqItems(["hashed"], HOT_KEY_SHARE).first()[0]
-    is_hot = f"{hashed} IN ({literals(hot_hashes)})" if hot_hashes else "false"
-    salts = rows.sparkSession.sparkContext.defaultParallelism
-    salted = rows.selectExpr("*", f"if({is_hot}, int(pmod(xxhash64({quote(spread_by)}), {salts})), 0) AS _salt")
-    copied = table.selectExpr("*", f"explode(sequence(0, if({is_hot}, {salts - 1}, 0))) AS _copy")
-    matching = F.expr(f"{quote(key)} <=> _key AND _salt = _copy")
-    return salted.join(copied.withColumnRenamed(key, "_key"), matching, "left").drop("_key", "_salt", "_copy")
+    if MATCH_KEY[0] in df.columns:
+        return df
+    return df.withColumns(dict(zip(MATCH_KEY, (F.xxhash64(key), F.coalesce(key, F.lit(""))))))
+
+
+def join_one_to_one(left: DataFrame, right: DataFrame, key: str, suffix: str, how: str = "left") -> DataFrame:
+    """Join tables that have one row per text key. Right-hand columns whose names are taken get ``suffix``."""
+    additions = with_match_key(right, key).drop(key)
+    taken = [name for name in additions.columns if name in left.columns and name not in MATCH_KEY]
+    additions = additions.withColumnsRenamed({name: name + suffix for name in taken})
+    joined = with_match_key(left, key).join(additions, list(MATCH_KEY), how)
+    return joined if MATCH_KEY[0] in left.columns else joined.drop(*MATCH_KEY)
+
+
+def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """Like joining on a list of names, except that null matches null."""
+    renamed = {key: f"_right_{key}" for key in keys}
+    matching = all_of(F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items())
+    return left.join(right.withColumnsRenamed(renamed), matching, how).drop(*renamed.values())
+
+
+def without_known_keys(df: DataFrame, known: DataFrame, key: str) -> DataFrame:
+    """Of a table with one row per key, the rows whose key is not in ``known``. Here null matches nothing.
+
+    ``known`` may repeat a key without limit, so it is reduced to one row per key before the shuffle. That takes
+    an outer join: in front of an anti join, the optimizer would remove the reduction as needless.
+    """
+    occurrences = known.groupBy(key).agg(F.count("*").alias("_occurrences"))
+    return df.join(occurrences, key, "left").where(F.isnull("_occurrences")).select(*df.columns)
+
+
+def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: str, how: str = "left") -> DataFrame:
+    """Join ``rows``, in which a key may repeat without limit, to a stored ``table`` with one row per key.
+
+    A table that is measured to be small is broadcast. Otherwise a scan without shuffle finds the hot keys.
+    Their rows are salted by the column ``spread_by``, and only their entries in ``table`` are copied, once per
+    salt. The salt is a function of the row, so a repeated task sends every row to the same place.
+    """
+    if fits_broadcast(table):
+        return join_null_safe(rows, F.broadcast(table), keys, how)
+    hashed = F.xxhash64(*keys)
+    is_hot = hashed.isin(rows.select(hashed.alias("hashed")).freqItems(["hashed"], HOT_KEY_SHARE).first()[0])
+    salts = F.when(is_hot, parallelism(rows.sparkSession)).otherwise(1)
+    salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), salts))
+    copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return join_null_safe(salted, copied, [*keys, "_salt"], how).drop("_salt")
+
+
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether a flat table, measured with all its text, stays within ``BROADCAST_BYTES``."""
+    fixed = F.count("*") * (_BYTES_PER_FIELD * len(table.columns))
+    sizes = table.agg(fixed, *(F.sum(F.octet_length(name)) for name in columns_of_type(table, "string"))).first()
+    return sum(size or 0 for size in sizes) <= BROADCAST_BYTES
 
 
-def broadcast_if_small(df: DataFrame, num_rows: int) -> DataFrame:
-    """Mark a narrow table of ``num_rows`` rows for broadcast if it fits; a larger one is joined by shuffle."""
-    return F.broadcast(df) if num_rows <= BROADCAST_ROWS else df
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Mark a stored table for broadcast if it fits; a larger one is joined by shuffle."""
+    return F.broadcast(table) if fits_broadcast(table) else table
 
 
 def with_display_name(df: DataFrame, code: str, names: DataFrame, output: str) -> DataFrame:
     """Add the name that the two-column table ``names`` (code, name) gives to ``code``, or else the code."""
-    joined = df.join(names.toDF("_code", "_name"), F.expr(f"{quote(code)} = _code"), "left")
-    return joined.withColumn(output, F.coalesce("_name", code)).drop("_code", "_name")
+    joined = df.join(names.toDF(code, "_name"), code, "left")
+    return joined.withColumn(output, F.coalesce("_name", code)).drop("_name")

@@ -11,14 +11,13 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from breachlake.functions.numeric import clipped, flag, ordinal, outside
-from breachlake.functions.syntax import array, literal, literals, quote
-from breachlake.operators.distributions import FENCE_FACTOR
-from breachlake.operators.frames import project
+from breachlake.functions.columns import named
+from breachlake.functions.numeric import clipped, ordinal, outside
 from breachlake.operators.frequencies import value_counts
-from breachlake.operators.order_statistics import QUARTILES, SortedColumn, sorted_columns
+from breachlake.operators.quantiles import FENCE_FACTOR, QUARTILES, SortedColumn, sorted_columns
 from breachlake.session import in_parallel
 
 # Every category becomes a column, so more than this means that a column is not categorical at all.
@@ -37,21 +36,21 @@ class OutlierLimits(NamedTuple):
     upper_cap: float | None = None
 
     @classmethod
-    def of(cls, column: SortedColumn) -> OutlierLimits:
-        if column.count == 0:
+    def of(cls, ordered: SortedColumn) -> OutlierLimits:
+        if ordered.count == 0:
             return cls()
-        q1, q3 = column.quantile(0.25), column.quantile(0.75)
+        q1, q3 = ordered.quantile(0.25), ordered.quantile(0.75)
         return cls(q1, q3, q1 - FENCE_FACTOR * (q3 - q1), q3 + FENCE_FACTOR * (q3 - q1))
 
-    def capped(self, number: str) -> str:
-        return clipped(number, literal(self.lower_cap), literal(self.upper_cap))
+    def capped(self, name: str) -> Column:
+        return clipped(name, self.lower_cap, self.upper_cap)
 
-    def exceeded_by(self, number: str) -> str:
-        return outside(number, literal(self.lower_cap), literal(self.upper_cap))
+    def exceeded_by(self, name: str) -> Column:
+        return outside(name, self.lower_cap, self.upper_cap)
 
 
 def fit_outlier_limits(train: DataFrame, columns: Sequence[str]) -> dict[str, OutlierLimits]:
-    return {name: OutlierLimits.of(column) for name, column in sorted_columns(train, columns, [0.25, 0.75]).items()}
+    return {name: OutlierLimits.of(ordered) for name, ordered in sorted_columns(train, columns, [0.25, 0.75]).items()}
 
 
 @dataclass(frozen=True)
@@ -83,6 +82,7 @@ class Recipe:
         return [*self.ordinals, *self.nominals, *self.numbers, *self.booleans, *self.unchanged]
 
     def fit(self, train: DataFrame) -> Preprocessor:
+        """Learn the statistics in a few scans of ``train`` that shuffle only counts."""
         numeric, counts = in_parallel(train.sparkSession, lambda: self._fit_numbers(train), lambda: self._count(train))
         modes = {
             (name, "mode"): float(counts[name].get("1", 0) > counts[name].get("0", 0)) if counts[name] else None
@@ -90,31 +90,31 @@ class Recipe:
         }
         return Preprocessor(self, {**numeric, **modes}, {name: sorted(counts[name]) for name in self.nominals})
 
-    def category(self, name: str) -> str:
-        return f"coalesce({quote(name)}, {literal(self.missing_category)})"
+    def category(self, name: str) -> Column:
+        return F.coalesce(name, F.lit(self.missing_category))
 
     def _fit_numbers(self, train: DataFrame) -> Statistics:
         """Each step is fitted on the output of the one before, yet all share the same scans."""
         fitted: Statistics = {}
         fractions = QUARTILES.values() if self.capped or self.scaled else [0.5]
-        for name, column in sorted_columns(train, self.numbers, fractions, fillable=self.scaled).items():
+        for name, ordered in sorted_columns(train, self.numbers, fractions, fillable=self.scaled).items():
             if name in self.capped:
-                limits = OutlierLimits.of(column)
+                limits = OutlierLimits.of(ordered)
                 fitted[name, "lower_cap"], fitted[name, "upper_cap"] = limits.lower_cap, limits.upper_cap
-                column = column.clipped(limits.lower_cap, limits.upper_cap)
-            median = fitted[name, "median"] = column.quantile(0.5)
+                ordered = ordered.clipped(limits.lower_cap, limits.upper_cap)
+            median = fitted[name, "median"] = ordered.quantile(0.5)
             if self.scaled:
-                filled = column.filled(median)
-                fitted[name, "scale"] = None if median is None else filled.quantile(0.75) - filled.quantile(0.25) or 1.0
+                fitted[name, "scale"] = None if median is None else _divisor(ordered.filled(median))
         return fitted
 
     def _count(self, train: DataFrame) -> dict[str, dict[str, int]]:
         """How often each value of the nominal and boolean columns occurs."""
         values = {name: self.category(name) for name in self.nominals}
-        values.update({name: f"int({quote(name)})" for name in self.booleans})
+        values.update({name: F.col(name).cast("int") for name in self.booleans})
         counts: dict[str, dict[str, int]] = {name: {} for name in values}
         if values:
-            found = value_counts(project(train, values), list(values)).dropna().take(MAX_CATEGORIES + 1)
+            cells = value_counts(train.select(*named(values)), list(values)).dropna()
+            found = cells.orderBy("column_name", "category").take(MAX_CATEGORIES + 1)
             if len(found) > MAX_CATEGORIES:
                 raise ValueError(f"{list(self.nominals)} have over {MAX_CATEGORIES} values, too many for a column each.")
             for name, category, num_rows in found:
@@ -130,89 +130,100 @@ class Preprocessor:
     statistics: Statistics
     categories: Mapping[str, Sequence[str]]
 
-    @property
-    def indicators(self) -> list[tuple[str, str]]:
-        """The column and the value of each indicator, in feature order."""
-        skipped = 1 if self.recipe.drop_first else 0
-        return [(name, value) for name in self.recipe.nominals for value in self.categories[name][skipped:]]
-
     @property
     def indicator_names(self) -> list[str]:
-        return [f"{name}_{value}" for name, value in self.indicators]
+        return [f"{name}_{value}" for name in self.recipe.nominals for value in self._indicated(name)]
 
     @property
     def feature_names(self) -> list[str]:
-        return [*self._ordinals(), *self.indicator_names, *self._measures()]
-
-    def features(self) -> dict[str, str]:
-        """One numeric column per feature, as a model needs them: expressions by column name."""
-        indicators = (flag(f"{self.recipe.category(name)} = {literal(value)}") for name, value in self.indicators)
+        recipe = self.recipe
+        return [*recipe.ordinals, *self.indicator_names, *recipe.numbers, *recipe.booleans, *recipe.unchanged]
+
+    def features(self) -> list[Column]:
+        """One numeric column per feature, as a model needs them."""
+        indicators = []
+        for name in self.recipe.nominals:
+            category = self.recipe.category(name)
+            indicators += [(category == value).cast("int") for value in self._indicated(name)]
         expressions = [*self._ordinals().values(), *indicators, *self._measures().values()]
-        return dict(zip(column_names(self.feature_names), expressions))
+        return named(dict(zip(feature_columns(self.feature_names).values(), expressions, strict=True)))
 
-    def compact_features(self) -> dict[str, str]:
+    def compact_features(self) -> list[Column]:
         """Like ``features`` but with fixed columns: ``one_hot`` lists the names of the indicators that are 1."""
-        return {**self._ordinals(), "one_hot": self.active_names(), **self._measures()}
-
-    def active_indexes(self) -> str:
-        """The numbers of a row's indicators that are 1, ascending."""
-        return f"array_compact({array(map(self._indicator_index, self.recipe.nominals))})"
-
-    def active_names(self) -> str:
-        names = f"CAST(array({literals(self.indicator_names)}) AS array<string>)"
-        return f"transform({self.active_indexes()}, index -> {names}[index])"
-
-    def imputed(self) -> dict[str, str]:
+        return named({**self._ordinals(), "one_hot": self.active_names(), **self._measures()})
+
+    def active_names(self) -> Column:
+        """The names of a row's indicators that are 1, in feature order."""
+        names = (
+            F.when(self._place(name) >= 0, F.concat(F.lit(f"{name}_"), self.recipe.category(name)))
+            for name in self.recipe.nominals
+        )
+        return F.array_compact(F.array(*names))
+
+    def active_indexes(self) -> Column:
+        """The same indicators by their numbers, which run from 0 through all nominal columns."""
+        indexes, first = [], 0
+        for name in self.recipe.nominals:
+            place = self._place(name)
+            indexes.append(F.when(place >= 0, place + first))
+            first += len(self._indicated(name))
+        return F.array_compact(F.array(*indexes))
+
+    def imputed(self) -> list[Column]:
         """The number, boolean and nominal columns with their nulls filled and nothing else done."""
         recipe = self.recipe
-        return {
-            **{name: f"coalesce({quote(name)}, {self._fitted(name, 'median')})" for name in recipe.numbers},
-            **{name: f"boolean({self._boolean(name)})" for name in recipe.booleans},
-            **{name: recipe.category(name) for name in recipe.nominals},
-        }
+        return named(
+            {
+                **{name: F.coalesce(name, F.lit(self.statistics[name, "median"])) for name in recipe.numbers},
+                **{name: self._boolean(name).cast("boolean") for name in recipe.booleans},
+                **{name: recipe.category(name) for name in recipe.nominals},
+            }
+        )
+
+    def _indicated(self, name: str) -> Sequence[str]:
+        """The values of a nominal column that have an indicator."""
+        return self.categories[name][1:] if self.recipe.drop_first else self.categories[name]
 
-    def _ordinals(self) -> dict[str, str]:
-        return {name: ordinal(quote(name), order) for name, order in self.recipe.ordinals.items()}
+    def _place(self, name: str) -> Column:
+        return ordinal(self.recipe.category(name), self._indicated(name))
 
-    def _measures(self) -> dict[str, str]:
+    def _ordinals(self) -> dict[str, Column]:
+        return {name: ordinal(name, order) for name, order in self.recipe.ordinals.items()}
+
+    def _measures(self) -> dict[str, Column]:
         return {
             **{name: self._number(name) for name in self.recipe.numbers},
             **{name: self._boolean(name) for name in self.recipe.booleans},
-            **{name: quote(name) for name in self.recipe.unchanged},
+            **{name: F.col(name) for name in self.recipe.unchanged},
         }
 
-    def _number(self, name: str) -> str:
-        value, median = f"double({quote(name)})", self._fitted(name, "median")
+    def _number(self, name: str) -> Column:
+        value, median = F.col(name).cast("double"), F.lit(self.statistics[name, "median"])
         if name in self.recipe.capped:
-            value = clipped(value, self._fitted(name, "lower_cap"), self._fitted(name, "upper_cap"))
-        value = f"coalesce({value}, {median})"
-        return f"({value} - {median}) / {self._fitted(name, 'scale')}" if self.recipe.scaled else value
-
-    def _boolean(self, name: str) -> str:
-        return f"coalesce(int({quote(name)}), int({self._fitted(name, 'mode')}))"
+            value = clipped(value, self.statistics[name, "lower_cap"], self.statistics[name, "upper_cap"])
+        value = F.coalesce(value, median)
+        return (value - median) / self.statistics[name, "scale"] if self.recipe.scaled else value
 
-    def _indicator_index(self, name: str) -> str:
-        own = {value: index for index, (column, value) in enumerate(self.indicators) if column == name}
-        if not own:
-            return "int(NULL)"
-        return f"try_element_at(map({literals(item for entry in own.items() for item in entry)}), {self.recipe.category(name)})"
+    def _boolean(self, name: str) -> Column:
+        return F.coalesce(F.col(name).cast("int"), F.lit(self.statistics[name, "mode"]).cast("int"))
 
-    def _fitted(self, name: str, statistic: str) -> str:
-        return literal(self.statistics[name, statistic])
 
-
-def column_names(feature_names: Sequence[str]) -> list[str]:
+def feature_columns(feature_names: Sequence[str]) -> dict[str, str]:
     """The column that holds each feature: its name, with a number added if Spark would take it for an earlier one.
 
     Spark ignores case in column names, so the indicators of 'Retail' and 'retail' can't both keep theirs.
     """
-    columns: dict[str, str] = {}
+    columns, taken = {}, set()
     for name in feature_names:
-        # In SQL text, even in quotes, this pair of characters would start a variable substitution.
-        base = column = name.replace("${", "$_{")
-        attempt = 1
-        while column.casefold() in columns:
+        candidate, attempt = name, 1
+        while candidate.upper().lower() in taken:
             attempt += 1
-            column = f"{base}__{attempt}"
-        columns[column.casefold()] = column
-    return list(columns.values())
+            candidate = f"{name}__{attempt}"
+        taken.add(candidate.upper().lower())
+        columns[name] = candidate
+    return columns
+
+
+def _divisor(ordered: SortedColumn) -> float:
+    """The interquartile range, or 1 if that is zero."""
+    return (ordered.quantile(0.75) - ordered.quantile(0.25)) or 1.0

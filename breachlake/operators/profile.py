@@ -2,98 +2,112 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from breachlake.functions.syntax import array, literal, literals, quote, rows, struct
-from breachlake.operators.frames import aggregate, union_labelled
-from breachlake.operators.frequencies import top, with_place
-from breachlake.operators.order_statistics import QUARTILES, sorted_columns
+from breachlake.functions.columns import column
+from breachlake.operators.frames import per_column, union_labelled
+from breachlake.operators.frequencies import top
+from breachlake.operators.quantiles import QUARTILES, sorted_columns
 
 # An approximate quantile is off by at most 1 / accuracy of the ranks.
 QUANTILE_ACCURACY = 10_000
 
-# A distinct-count sketch of 2**15 registers has a standard error of about 0.6%.
-_SKETCH_BITS = 15
+# A distinct-count sketch of 2**14 registers has a standard error of about 0.8%.
+_SKETCH_BITS = 14
 
+# Every value of these types is held exactly by a double.
+_NUMERIC_TYPES = ("double", "float", "int", "smallint", "tinyint", "boolean")
 
-def per_column(df: DataFrame, columns: Sequence[str], statistics: Callable[[str], Mapping[str, str]]) -> DataFrame:
-    """One row per column, from one scan: ``column_name`` and the aggregates that ``statistics`` gives for it."""
-    described = array(struct(column_name=literal(name), **statistics(name)) for name in columns)
-    return aggregate(df, [], {"described": described}).selectExpr("inline(described)")
+
+def null_count_list(columns: Sequence[str]) -> Column:
+    """An aggregate: an array with the ``column_name`` and the ``nulls`` of each column."""
+    present = F.array(*(F.count(column(name)) for name in columns))
+    nulls = F.transform(present, lambda count: F.count("*") - count)
+    return F.arrays_zip(F.lit(list(columns)), nulls).cast("array<struct<column_name string, nulls bigint>>")
 
 
 def null_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Per column: the table's ``num_rows`` and the column's ``nulls``."""
-    return per_column(df, columns, _null_statistics)
+    """Per column, from one scan: ``column_name``, its ``nulls`` and the table's ``num_rows``."""
+    counted = df.agg(null_count_list(columns).alias("null_counts"), F.count("*").alias("num_rows"))
+    return counted.select(F.inline("null_counts"), "num_rows")
 
 
 def missingness(counts: DataFrame) -> DataFrame:
     """From ``null_counts``, the columns that have nulls, with ``null_pct`` and whether they are mostly empty."""
-    return counts.where("nulls > 0").selectExpr(
-        "*", "bround(100 * nulls / num_rows, 2) AS null_pct", "2 * nulls > num_rows AS high_missing"
+    nulls, num_rows = F.col("nulls"), F.col("num_rows")
+    return counts.where(nulls > 0).withColumns(
+        {"null_pct": F.bround(100 * nulls / num_rows, 2), "high_missing": 2 * nulls > num_rows}
     )
 
 
 def exact_profile(df: DataFrame, columns: Sequence[str], order: str) -> DataFrame:
     """Per column: type, rows, nulls, distinct values and, for text, the first value by ``order``."""
     types = dict(df.dtypes)
+    num_rows, position, no_text = F.count("*"), F.col(order), F.lit(None).cast("string")
 
-    def cell(position: int, name: str) -> str:
-        # A slot per kind of value spares turning every number into text.
-        slots = {"text": "string(NULL)", "number": "double(NULL)"}
-        if types[name] in ("double", "float", "int", "boolean"):
-            slots["number"] = f"double({quote(name)})"
-        else:
-            slots["text"] = f"string({quote(name)})"
-        return struct(position=str(position), **slots)
-
-    cells = df.selectExpr(f"{quote(order)} AS seen_at", rows(map(cell, range(len(columns)), columns)))
-    values = aggregate(
-        cells.where("text IS NOT NULL OR number IS NOT NULL"), ["position", "text", "number"], {"seen_at": "min(seen_at)"}
-    )
-    distinct = aggregate(values, ["position"], {"found": "count(*)", "first_text": "min_by(text, seen_at)"})
-    named = distinct.selectExpr(f"array({literals(columns)})[position] AS column_name", "found", "first_text")
-    type_of = f"map({literals(item for name in columns for item in (name, types[name]))})[column_name]"
-    return (
-        null_counts(df, columns)
-        .join(named, "column_name", "left")
-        .selectExpr(
-            "column_name",
-            f"{type_of} AS column_type",
-            "num_rows",
-            "nulls",
-            "coalesce(found, 0) AS distinct_values",
-            f"if({type_of} = 'string', first_text, NULL) AS example",
-        )
+    def statistics(name: str) -> dict[str, Column]:
+        value = column(name)
+        return {
+            "column_type": F.lit(types[name]),
+            "num_rows": num_rows,
+            "nulls": num_rows - F.count(value),
+            "example": F.min_by(value, F.when(value.isNotNull(), position)) if types[name] == "string" else no_text,
+        }
+
+    profile = per_column(df, columns, statistics).join(distinct_counts(df, columns), "column_name", "left")
+    return profile.fillna({"distinct_values": 0}).select(
+        "column_name", "column_type", "num_rows", "nulls", "distinct_values", "example"
     )
 
 
+def distinct_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The exact number of ``distinct_values`` of each column that has any.
+
+    Several ``count_distinct`` in one aggregation would shuffle a slot for every column along with each value.
+    Here a value travels with two slots, one for text and one for numbers.
+    """
+    types = dict(df.dtypes)
+    no_text, no_number = F.lit(None).cast("string").alias("text"), F.lit(None).cast("double").alias("number")
+
+    def cell(name: str) -> Column:
+        if types[name] in _NUMERIC_TYPES:
+            return F.struct(no_text, column(name).cast("double").alias("number"))
+        return F.struct(column(name).cast("string").alias("text"), no_number)
+
+    cells = df.select(F.posexplode(F.array(*map(cell, columns))).alias("position", "cell")).select("position", "cell.*")
+    counts = cells.dropna(how="all", subset=["text", "number"]).distinct().groupBy("position").count()
+    names = F.lit(list(columns))
+    return counts.select(names[F.col("position")].alias("column_name"), F.col("count").alias("distinct_values"))
+
+
 def approximate_profile(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Per column: exact rows and nulls, and an estimate of the distinct values. Only sketches are shuffled."""
-    hashes = array(f"if({quote(name)} IS NULL, NULL, xxhash64({quote(name)}))" for name in columns)
-    estimate = f"hll_sketch_estimate(hll_sketch_agg(hashed, {_SKETCH_BITS}))"
-    cells = df.selectExpr(f"posexplode({hashes}) AS (position, hashed)").where("hashed IS NOT NULL")
-    sketched = aggregate(cells, ["position"], {"distinct_estimate": estimate})
-    named = sketched.selectExpr(f"array({literals(columns)})[position] AS column_name", "distinct_estimate")
-    return null_counts(df, columns).join(named, "column_name", "left").fillna(0, ["distinct_estimate"])
+    """Per column, from one scan: exact rows and nulls, and an estimate of the number of distinct values."""
+    num_rows = F.count("*")
+
+    def statistics(name: str) -> dict[str, Column]:
+        value = column(name)
+        sketch = F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), _SKETCH_BITS)
+        return {"num_rows": num_rows, "nulls": num_rows - F.count(value), "distinct_estimate": F.hll_sketch_estimate(sketch)}
+
+    return per_column(df, columns, statistics)
 
 
 def describe(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Per column: count, mean, sample standard deviation, extremes and exact quartiles of its values."""
+    """Per column of a stored table: count, mean, sample standard deviation, extremes and exact quartiles."""
     ordered = sorted_columns(df, columns, QUARTILES.values())
 
-    def statistics(name: str) -> dict[str, str]:
-        value = f"double({quote(name)})"
+    def statistics(name: str) -> dict[str, Column]:
+        value = column(name).cast("double")
         return {
-            "n": f"count({value})",
-            "mean": f"avg({value})",
-            "std": f"stddev_samp({value})",
-            "minimum": f"min({value})",
-            **{label: f"double({literal(ordered[name].quantile(at))})" for label, at in QUARTILES.items()},
-            "maximum": f"max({value})",
+            "n": F.count(value),
+            "mean": F.avg(value),
+            "std": F.stddev_samp(value),
+            "minimum": F.min(value),
+            **{label: F.lit(ordered[name].quantile(at)).cast("double") for label, at in QUARTILES.items()},
+            "maximum": F.max(value),
         }
 
     return per_column(df, columns, statistics)
@@ -102,14 +116,14 @@ def describe(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 def approximate_quartiles(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per column, from a single scan: exact count and extremes, and approximate quartiles."""
 
-    def statistics(name: str) -> dict[str, str]:
-        value = f"double({quote(name)})"
-        sketch = f"percentile_approx({value}, array({literals(QUARTILES.values())}), {QUANTILE_ACCURACY})"
+    def statistics(name: str) -> dict[str, Column]:
+        value = column(name).cast("double")
+        sketch = F.percentile_approx(value, list(QUARTILES.values()), QUANTILE_ACCURACY)
         return {
-            "n": f"count({value})",
-            "minimum": f"min({value})",
-            **{label: f"{sketch}[{position}]" for position, label in enumerate(QUARTILES)},
-            "maximum": f"max({value})",
+            "n": F.count(value),
+            "minimum": F.min(value),
+            **{label: sketch[position] for position, label in enumerate(QUARTILES)},
+            "maximum": F.max(value),
         }
 
     return per_column(df, columns, statistics)
@@ -117,9 +131,6 @@ def approximate_quartiles(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def preview(df: DataFrame, order: str, head: int, tail: int) -> DataFrame:
     """The first and the last rows by ``order``, marked by ``edge`` and numbered by ``line`` within each."""
-    edges = {"head": top(df, head, order), "tail": with_place(df.orderBy(F.desc(order)).limit(tail), order)}
+    last_rows = df.orderBy(F.desc(order)).limit(tail)
+    edges = {"head": top(df, head, order), "tail": top(last_rows, tail, order)}
     return union_labelled(edges, "edge").withColumnRenamed("place", "line")
-
-
-def _null_statistics(name: str) -> dict[str, str]:
-    return {"num_rows": "count(*)", "nulls": f"count(*) - count({quote(name)})"}

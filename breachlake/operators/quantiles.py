@@ -12,17 +12,20 @@ import math
 from bisect import bisect_right
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
-from itertools import accumulate
+from itertools import accumulate, pairwise
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from breachlake.functions.columns import any_of, column
 from breachlake.functions.numeric import DOUBLE_BITS, leading_bits, nan_to_null
-from breachlake.functions.syntax import array, literal, quote
-from breachlake.operators.frames import aggregate
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
+# A value is an outlier if it lies more than this many interquartile ranges outside the quartiles.
+FENCE_FACTOR = 1.5
+
 # Significant bits of a slice in each scan: 64 slices per power of two, then 4096 parts of a slice.
 _SCAN_BITS = (7, 19, 31, 43, DOUBLE_BITS)
 
@@ -100,31 +103,31 @@ def sorted_columns(
     def ranks_among(count: int) -> set[int]:
         return {bound((count - 1) * fraction) for fraction in fractions for bound in (math.floor, math.ceil)}
 
-    def hiding_a_rank(column: SlicedColumn) -> set[Slice]:
-        ranks = ranks_among(column.count)
+    def hiding_a_rank(known: SlicedColumn) -> set[Slice]:
+        ranks = ranks_among(known.count)
         if fillable:
-            after_fill = ranks_among(column.count + column.nulls)
-            ranks |= after_fill | {rank - column.nulls for rank in after_fill}
-        return {column.slice_at(rank) for rank in ranks if 0 <= rank < column.count and column.value_at(rank) is None}
+            after_fill = ranks_among(known.count + known.nulls)
+            ranks |= after_fill | {rank - known.nulls for rank in after_fill}
+        return {known.slice_at(rank) for rank in ranks if 0 <= rank < known.count and known.value_at(rank) is None}
 
-    sliced = slice_columns(df, columns, hiding_a_rank)
-    return {name: SortedColumn(column.count, column.nulls, column.value_at) for name, column in sliced.items()}
+    sliced = _slice_columns(df, columns, hiding_a_rank)
+    return {name: SortedColumn(known.count, known.nulls, known.value_at) for name, known in sliced.items()}
 
 
 def medians(df: DataFrame, columns: Sequence[str]) -> dict[str, float | None]:
     """The exact median of each column's non-null values: the mean of the middle two for an even count."""
-    return {name: column.quantile(0.5) for name, column in sorted_columns(df, columns, [0.5]).items()}
+    return {name: ordered.quantile(0.5) for name, ordered in sorted_columns(df, columns, [0.5]).items()}
 
 
 def medians_from_guess(df: DataFrame, guesses: Mapping[str, float | None]) -> dict[str, float | None]:
     """Exact medians, in a single scan where the guess is right, as it nearly always is for an imputed column."""
 
-    def is_median(name: str) -> str:
-        column, guess = quote(name), literal(guesses[name])
-        return f"2 * least(count_if({column} <= {guess}), count_if({column} >= {guess})) > count({column})"
+    def is_median(name: str) -> Column:
+        value, guess = column(name), guesses[name]
+        return 2 * F.least(F.count_if(value <= guess), F.count_if(value >= guess)) > F.count(value)
 
-    confirmed = aggregate(df, [], {name: is_median(name) for name in guesses}).first()
-    return {**guesses, **medians(df, [name for name in guesses if not confirmed[name]])}
+    confirmed = df.agg(*map(is_median, guesses)).first()
+    return {**guesses, **medians(df, [name for name, is_right in zip(guesses, confirmed) if not is_right])}
 
 
 def bin_thresholds(df: DataFrame, columns: Sequence[str], bins: int) -> dict[str, list[float]]:
@@ -133,19 +136,19 @@ def bin_thresholds(df: DataFrame, columns: Sequence[str], bins: int) -> dict[str
     They come from exact counts and not from a sample, so they don't depend on how the rows are stored.
     """
 
-    def larger_than_a_bin(column: SlicedColumn) -> set[Slice]:
-        return {part for part in column.slices if part.low < part.high and part.rows * bins > column.count}
+    def larger_than_a_bin(known: SlicedColumn) -> set[Slice]:
+        return {part for part in known.slices if part.low < part.high and part.rows * bins > known.count}
 
-    def thresholds(column: SlicedColumn) -> list[float]:
+    def thresholds(known: SlicedColumn) -> list[float]:
         found, in_bin = [], 0
-        for part, following in zip(column.slices, column.slices[1:]):
+        for part, following in pairwise(known.slices):
             in_bin += part.rows
-            if len(column.slices) <= bins or (in_bin + following.rows) * bins > column.count:
+            if len(known.slices) <= bins or (in_bin + following.rows) * bins > known.count:
                 found.append(midpoint(part.high, following.low))
                 in_bin = 0
         return found
 
-    return {name: thresholds(column) for name, column in slice_columns(df, columns, larger_than_a_bin).items()}
+    return {name: thresholds(known) for name, known in _slice_columns(df, columns, larger_than_a_bin).items()}
 
 
 def midpoint(lower: float, upper: float) -> float:
@@ -154,14 +157,14 @@ def midpoint(lower: float, upper: float) -> float:
     return middle if lower <= middle < upper else lower
 
 
-def slice_columns(
+def _slice_columns(
     df: DataFrame, columns: Sequence[str], too_coarse: Callable[[SlicedColumn], set[Slice]]
 ) -> dict[str, SlicedColumn]:
     """Slice the columns, and scan again for as long as ``too_coarse`` names slices to cut finer."""
-    values = {name: nan_to_null(f"double({quote(name)})") for name in columns}
+    values = {name: column(name).cast("double") for name in columns}
     known = _scan(df, values, _SCAN_BITS[0]) if values else {}
     for bits in _SCAN_BITS[1:]:
-        pending = {name: parts for name, column in known.items() if (parts := too_coarse(column))}
+        pending = {name: parts for name in known if (parts := too_coarse(known[name]))}
         if not pending:
             break
         few_left = sum(part.rows for parts in pending.values() for part in parts) <= FEW_ROWS
@@ -172,16 +175,15 @@ def slice_columns(
     return known
 
 
-def _null_outside(value: str, parts: Iterable[Slice]) -> str:
-    tests = (f"{value} >= {literal(part.low)} AND {value} <= {literal(part.high)}" for part in sorted(parts))
-    return f"if({' OR '.join(tests)}, {value}, NULL)"
+def _null_outside(value: Column, parts: Iterable[Slice]) -> Column:
+    return F.when(any_of(value.between(part.low, part.high) for part in sorted(parts)), value)
 
 
-def _scan(df: DataFrame, values: Mapping[str, str], bits: int) -> dict[str, SlicedColumn]:
+def _scan(df: DataFrame, values: Mapping[str, Column], bits: int) -> dict[str, SlicedColumn]:
     """Count the values per slice. The result's size is limited by ``bits``, not by the number of rows."""
-    stacked = df.selectExpr(f"posexplode({array(values.values())}) AS (position, value)")
-    sliced = stacked.selectExpr("*", f"if(value IS NULL, NULL, {leading_bits('value', bits)}) AS slice")
-    counts = aggregate(sliced, ["position", "slice"], {"low": "min(value)", "high": "max(value)", "n": "count(*)"})
+    stacked = df.select(F.posexplode(F.array(*values.values())).alias("position", "value"))
+    value = nan_to_null("value")
+    counts = stacked.groupBy("position", leading_bits(value, bits)).agg(F.min(value), F.max(value), F.count("*"))
     slices: list[list[Slice]] = [[] for _ in values]
     nulls = [0] * len(values)
     for position, _, low, high, count in counts.collect():

@@ -1,74 +1,79 @@
-"""Running totals over each group's sorted values, without sorting a large group in one task.
+"""Running totals and places within groups, without sorting a large group in one task.
 
-A window partitioned by group hands the whole group to one task. Here rows are first reduced to distinct
-values with their counts. If those are still many, they are arranged in coarse slices of the number line, fine
-slices within these, and values within those. A value's running total is then the sum of three short running
-totals. There are only so many doubles, so no window partition exceeds about four million narrow rows,
-whatever the size and the distribution of the data.
+A window partitioned by group hands the whole group to one task. That is fine for small groups, so their size
+is checked. If any is large, the rows are cut into ordered blocks of similar size. A row's running total is then
+the total of its group's earlier blocks plus a window over its own block.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+import math
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from breachlake.functions.numeric import leading_bits
-from breachlake.functions.syntax import quote
-from breachlake.operators.frames import aggregate, derive
-from breachlake.session import checkpointed
+from breachlake.functions.columns import ColumnOrName
+from breachlake.operators.joins import join_null_safe
+from breachlake.session import materialized, parallelism
 
-# With no more distinct values than this in all groups together, slicing costs more than it saves.
-UNSLICED_VALUES = 200_000
+# The most rows of one group that a single task is asked to sort.
+WINDOW_ROWS = 1_000_000
 
-# Significant bits of the slices. The three levels divide the 64 bits of a double about evenly.
-_SLICE_BITS = {"_coarse": 10, "_fine": 31}
 
+def running_totals(
+    table: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[ColumnOrName],
+    weights: Sequence[str],
+    keep: Column | None = None,
+) -> DataFrame:
+    """Add ``<weight>_before``, the sum over the group's earlier rows, and ``<weight>_total`` for each weight.
 
-class ValueCounts:
-    """The distinct non-null values of a double expression per group, computed once.
-
-    ``frame`` holds the keys, ``value``, the row count ``n``, and one column for each entry of ``sums``, which
-    names further expressions to add up.
+    ``table`` should be stored, as it is read more than once, and no two rows of a group may tie in ``order``.
+    Only rows that meet ``keep`` are returned. It is tried on whole blocks first, which spares sorting those
+    that fail, so it must hold for a block's sums whenever it holds for a row inside.
     """
+    keep = F.lit(True) if keep is None else keep
+    num_rows = table.count()
+    if num_rows <= WINDOW_ROWS or table.groupBy(*keys).count().where(F.col("count") > WINDOW_ROWS).isEmpty():
+        return _accumulate(table, keys, order, weights).where(keep)
+    num_blocks = max(math.ceil(num_rows / WINDOW_ROWS), parallelism(table.sparkSession))
+    # Block limits come from a sample, so the blocks are stored before anything relies on them.
+    blocks = materialized(table.repartitionByRange(num_blocks, *keys, *order).withColumn("_block", F.spark_partition_id()))
+    return _accumulate_blocks(blocks, keys, order, weights, keep).where(keep)
+
+
+def with_place(table: DataFrame, keys: Sequence[str], *order: ColumnOrName) -> DataFrame:
+    """Number each group's rows from 1 as ``place``, under the same conditions as ``running_totals``."""
+    counted = running_totals(table.withColumn("place", F.lit(1)), keys, order, ["place"])
+    return counted.select(*table.columns, (F.col("place_before") + 1).cast("int").alias("place"))
 
-    def __init__(self, df: DataFrame, keys: Sequence[str], value: str, sums: Mapping[str, str] | None = None):
-        weights = {"n": "count(*)", **{name: f"sum({summand})" for name, summand in (sums or {}).items()}}
-        present = derive(df, {"value": f"double({value})"}).where("value IS NOT NULL")
-        self.keys = list(keys)
-        self.weights = list(weights)
-        self.frame = checkpointed(aggregate(present, [*keys, "value"], weights))
 
-    def ranked(self, keep: str = "true") -> DataFrame:
-        """``frame`` with two more columns per weight: its sum over smaller values and over the whole group.
+def _accumulate(df: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], weights: Sequence[str]) -> DataFrame:
+    group = Window.partitionBy(*keys).orderBy(*order)
+    so_far = group.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    totals = {}
+    for name in weights:
+        totals[f"{name}_before"] = F.sum(name).over(so_far) - F.col(name)
+        totals[f"{name}_total"] = F.sum(name).over(whole)
+    return df.withColumns(totals)
 
-        For ``n`` they are ``n_before`` and ``n_total``. Only values that meet the condition ``keep`` are
-        returned. It is tried on whole slices first, which spares ranking the values in those that fail, so
-        it must hold for a slice whenever it holds for a value inside.
-        """
-        slices = _SLICE_BITS if self.frame.count() > UNSLICED_VALUES else {}
-        values = self.frame.selectExpr(
-            f"struct({', '.join(map(quote, self.keys))}) AS _group",
-            *(f"{leading_bits('value', bits)} AS {name}" for name, bits in slices.items()),
-            "value",
-            *self.weights,
-        )
-        parent, path = None, ["_group"]
-        for level in slices:
-            cells = aggregate(values, [*path, level], {name: f"sum({name})" for name in self.weights})
-            parent = self._place(cells, parent, path, level, keep).drop(*self.weights)
-            path = [*path, level]
-        return self._place(values, parent, path, "value", keep).select("_group.*", "*").drop(*path)
 
-    def _place(self, cells: DataFrame, parent: DataFrame | None, path: list[str], level: str, keep: str) -> DataFrame:
-        """Give each cell its running totals: those of its parent slice, plus its smaller siblings."""
-        siblings = f"PARTITION BY {', '.join(path)} ORDER BY {level} ROWS BETWEEN UNBOUNDED PRECEDING AND"
-        totals = {}
-        for name in self.weights:
-            smaller_siblings = f"sum({name}) OVER ({siblings} CURRENT ROW) - {name}"
-            if parent is None:
-                totals[f"{name}_before"] = smaller_siblings
-                totals[f"{name}_total"] = f"sum({name}) OVER ({siblings} UNBOUNDED FOLLOWING)"
-            else:
-                totals[f"{name}_before"] = f"{name}_before + {smaller_siblings}"
-        return derive(cells if parent is None else cells.join(parent, path), totals).where(keep)
+def _accumulate_blocks(
+    blocks: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], weights: Sequence[str], keep: Column
+) -> DataFrame:
+    part = [*keys, "_block"]
+    sums = blocks.groupBy(*part).agg(F.lit(1).alias("_parts"), *(F.sum(name).alias(name) for name in weights))
+    spanning = _accumulate(sums, keys, ["_block"], ["_parts", *weights]).where(F.col("_parts_total") > 1)
+    totals = [f"{name}_{kind}" for name in weights for kind in ("before", "total")]
+    offsets = spanning.select(*part, F.struct(*totals, keep.alias("wanted")).alias("_offset"))
+    # Only the first and the last group of a block can reach beyond it, so there are at most two offsets per block.
+    placed = join_null_safe(blocks, F.broadcast(offsets), part, "left")
+    within = _accumulate(placed.where(F.coalesce("_offset.wanted", F.lit(True))), part, order, weights)
+    overall = {}
+    for name in weights:
+        overall[f"{name}_before"] = F.col(f"{name}_before") + F.coalesce(f"_offset.{name}_before", F.lit(0))
+        overall[f"{name}_total"] = F.coalesce(f"_offset.{name}_total", f"{name}_total")
+    return within.withColumns(overall).drop("_block", "_offset")

@@ -11,14 +11,14 @@ from collections import defaultdict
 from collections.abc import Mapping
 from typing import Any, NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import functions as F
 
-from breachlake.functions.syntax import Scalar, literal, quote, struct
-from breachlake.operators.frames import aggregate, derive
+from breachlake.functions.columns import Scalar, any_of
 
 SPLIT = "split"
-IS_TRAIN = "split = 'train'"
-IS_TEST = "split = 'test'"
+TRAIN = "train"
+TEST = "test"
 
 # Once no more rows than this share the prefix of a class's last test row, they are compared one by one.
 FEW_ROWS = 10_000
@@ -36,45 +36,57 @@ class _Cut(NamedTuple):
 
 
 def with_split(df: DataFrame, key: str, label: str, test_share: float, seed: int, order: str | None = None) -> DataFrame:
-    """Add ``split`` to a table with one row per key: 'test' for ``test_share`` of each class, else 'train'.
+    """Add ``split`` to a stored table with one row per key: 'test' for ``test_share`` of each class, else 'train'.
 
     The hash is the MD5 of ``<key>:<seed>``. A null key hashes like an empty one; the integer column ``order``
     decides between the two, and without it null comes first.
     """
-    digest = f"md5(concat(coalesce(string({quote(key)}), ''), ':{seed}'))"
-    position = struct(digest=digest, tie=f"bigint({quote(order) if order else f'{quote(key)} IS NOT NULL'})")
-    hashed = df.selectExpr(f"{quote(label)} AS class", f"{position} AS position")
-    tests = (
-        f"WHEN {quote(label)} <=> {literal(value)} THEN {struct(digest=literal(last.digest), tie=f'{last.tie}L')}"
-        for value, last in _last_test_rows(hashed, test_share).items()
+    digest = F.md5(F.concat_ws("", key, F.lit(f":{seed}")))
+    position = _position(digest, F.col(order) if order else F.col(key).isNotNull())
+    last_rows = _last_test_rows(df.select(F.col(label).alias("class"), position.alias("position")), test_share)
+    is_test = any_of(
+        F.col(label).eqNullSafe(value) & (position <= _position(F.lit(last.digest), F.lit(last.tie)))
+        for value, last in last_rows.items()
     )
-    branches = " ".join(tests)
-    return derive(df, {SPLIT: f"if({position} <= CASE {branches} END, 'test', 'train')" if branches else "'train'"})
+    return df.withColumn(SPLIT, F.when(is_test, TEST).otherwise(TRAIN))
 
 
-def _last_test_rows(hashed: DataFrame, test_share: float) -> dict[Scalar, Any]:
+def part(df: DataFrame, name: str) -> DataFrame:
+    """The train rows or the test rows of a table ``with_split``."""
+    return df.where(F.col(SPLIT) == name)
+
+
+def _position(digest: Column, tie: Column) -> Column:
+    return F.struct(digest.alias("digest"), tie.cast("bigint").alias("tie"))
+
+
+def _last_test_rows(hashed: DataFrame, test_share: float) -> dict[Scalar, Row]:
     digits = _DIGITS_PER_SCAN
     cuts = {}
-    for value, cells in _count(hashed, f"left(position.digest, {digits})").items():
+    for value, cells in _count(hashed, _prefix(digits)).items():
         if wanted := round(test_share * sum(rows for _, rows in cells)):
             cuts[value] = _cut(cells, wanted)
     while digits < _HASH_DIGITS and any(cut.rows > FEW_ROWS for cut in cuts.values()):
         digits += _DIGITS_PER_SCAN
-        cuts = _narrow(hashed, cuts, f"left(position.digest, {digits})")
-    return {value: cut.cell for value, cut in _narrow(hashed, cuts, "position").items()} if cuts else {}
+        cuts = _narrow(hashed, cuts, _prefix(digits))
+    return {value: cut.cell for value, cut in _narrow(hashed, cuts, F.col("position")).items()} if cuts else {}
+
+
+def _prefix(digits: int) -> Column:
+    return F.substring("position.digest", 1, digits)
 
 
-def _narrow(hashed: DataFrame, cuts: Mapping[Scalar, _Cut], cell: str) -> dict[Scalar, _Cut]:
-    inside = " OR ".join(
-        f"class <=> {literal(value)} AND startswith(position.digest, {literal(cut.cell)})" for value, cut in cuts.items()
+def _narrow(hashed: DataFrame, cuts: Mapping[Scalar, _Cut], cell: Column) -> dict[Scalar, _Cut]:
+    inside = any_of(
+        F.col("class").eqNullSafe(value) & F.col("position.digest").startswith(cut.cell) for value, cut in cuts.items()
     )
     return {value: _cut(cells, cuts[value].wanted) for value, cells in _count(hashed.where(inside), cell).items()}
 
 
-def _count(hashed: DataFrame, cell: str) -> dict[Scalar, list[tuple[Any, int]]]:
-    """Each class's cells with their sizes: at most 4096 prefixes, or a few single rows."""
+def _count(hashed: DataFrame, cell: Column) -> dict[Scalar, list[tuple[Any, int]]]:
+    """Each class's cells with their sizes: at most 4096 prefixes, or at most ``FEW_ROWS`` single rows."""
     cells = defaultdict(list)
-    for value, found, rows in aggregate(derive(hashed, {"cell": cell}), ["class", "cell"], {"n": "count(*)"}).collect():
+    for value, found, rows in hashed.groupBy("class", cell.alias("cell")).count().collect():
         cells[value].append((found, rows))
     return cells
 

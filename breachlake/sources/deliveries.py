@@ -6,87 +6,135 @@ counts. A short record is padded with nulls; one with more fields than its heade
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from breachlake.datasets import DELIVERIES, ROW_ORDER
 from breachlake.functions import csv_text
-from breachlake.functions.coercion import coerced
-from breachlake.functions.syntax import literals
+from breachlake.functions.coercion import BOOLEAN_NAMES, coerced, to_boolean
 from breachlake.functions.text import snake_case
-from breachlake.operators.frames import derive, project
-from breachlake.sources.extracts import audit_values
+from breachlake.sources.audit import audit_columns
+from breachlake.sources.tables import read_table
 
-IS_LOADED = "size(fields) <= size(names)"
+# More than a file can hold, since its text is a single value of at most 2 GB.
+_RECORDS_PER_FILE = 10**10
+
+
+def read_deliveries(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The deliveries, for parsing. If few files store them, they are first ``dealt_out``."""
+    files = read_table(spark, source_dir, DELIVERIES)
+    return dealt_out(files) if len(files.inputFiles()) < spark.sparkContext.defaultParallelism else files
+
+
+def dealt_out(files: DataFrame) -> DataFrame:
+    """The files spread evenly over the cores. Moving text costs far less than parsing it in a few tasks."""
+    return files.repartition(files.sparkSession.sparkContext.defaultParallelism, "file_id")
 
 
 def with_fingerprint(files: DataFrame) -> DataFrame:
     """Add the SHA-256 and the number of the file's bytes."""
-    return derive(files, {"file_hash_sha256": "sha2(csv_text, 256)", "file_size_bytes": "bigint(octet_length(csv_text))"})
+    return files.withColumns(
+        {"file_hash_sha256": F.sha2("csv_text", 256), "file_size_bytes": F.octet_length("csv_text").cast("bigint")}
+    )
+
+
+def earliest_file() -> Column:
+    """An aggregate: the id of a group's first delivery, which on a tie in time is the lowest id."""
+    return F.min(F.struct("delivered_at", "file_id"))["file_id"]
 
 
 def with_header(files: DataFrame) -> DataFrame:
     """Add the ``header`` as written, and its cleaned ``names`` in the same order."""
     written = _evaluated_once(files, "header", csv_text.header_fields("csv_text"))
-    return _evaluated_once(written, "names", f"transform(header, written -> {snake_case('written')})")
+    return _evaluated_once(written, "names", F.transform("header", snake_case))
 
 
 def with_record_counts(files: DataFrame) -> DataFrame:
     """To files ``with_header``, add how many of their records load (``num_rows``) and how many are rejected."""
-    widths = f"transform({csv_text.data_records('csv_text')}, record -> size({csv_text.fields('record')}))"
-    counts = {
-        "num_rows": "bigint(size(filter(widths, width -> width <= size(names))))",
-        "rejected_rows": "bigint(size(filter(widths, width -> width > size(names))))",
-    }
-    return derive(_evaluated_once(files, "widths", widths), counts).drop("widths")
-
+    measured = _evaluated_once(files, "widths", F.transform(csv_text.data_records("csv_text"), csv_text.field_count))
+    rejected = F.size(F.filter("widths", lambda width: width > F.size("names"))).cast("bigint")
+    return measured.withColumns({"num_rows": F.size("widths") - rejected, "rejected_rows": rejected}).drop("widths")
 
-def records(files: DataFrame) -> DataFrame:
-    """From files ``with_header``, one row per record, rejected or not: ``record_no``, ``record`` and ``fields``."""
-    split = files.selectExpr("*", f"posexplode({csv_text.data_records('csv_text')}) AS (record_no, record)")
-    numbered = derive(split.drop("csv_text"), {"record_no": "record_no + 1"})
-    return _evaluated_once(numbered, "fields", csv_text.fields("record"))
 
+def rejected_records(files: DataFrame) -> DataFrame:
+    """The records that have more fields than their header, as written, with their files and positions."""
+    rejected = _records(with_header(files)).where(~_is_loaded())
+    widths = F.size("names").alias("header_fields"), F.size("fields").alias("record_fields")
+    return rejected.select("file_id", "dataset", "file_name", "record_no", *widths, "record")
 
-def typed_rows(files: DataFrame, columns: Mapping[str, str], loaded_at: datetime) -> DataFrame:
-    """One Bronze row per loaded record: the given columns, matched by name, and the audit columns."""
-    places = f"transform(array({literals(columns)}), name -> int(array_position(names, name)) - 1)"
-    located = derive(with_header(with_fingerprint(files)), {"places": places})
-    texts = {name: f"nullif(get(fields, places[{position}]), '')" for position, name in enumerate(columns)}
-    picked = project(records(located).where(IS_LOADED), {**texts, **_audit_values(loaded_at)})
-    return derive(picked, {name: coerced(f"`{name}`", sql_type) for name, sql_type in columns.items()})
 
+def bronze_rows(files: DataFrame, columns: Mapping[str, str], loaded_at: datetime) -> DataFrame:
+    """From files ``with_fingerprint``, one row per loaded record, with the declared ``columns`` matched by name.
 
-def untyped_rows(files: DataFrame, loaded_at: datetime) -> DataFrame:
-    """Bronze rows for datasets without a declared schema: each record as a map from column name to text."""
-    text_of_name = "nullif(get(fields, int(array_position(names, name)) - 1), '')"
-    record = f"map_from_entries(transform(array_distinct(names), name -> struct(name, {text_of_name})))"
-    loaded = records(with_header(with_fingerprint(files))).where(IS_LOADED)
-    return project(loaded, {"record": record, **_audit_values(loaded_at), "dataset": "dataset"})
+    ``row_no`` orders the rows by file and record. What a file holds beyond the declared columns is kept by name
+    in two maps, so that no delivery can change the table's schema: ``extra_flags`` for columns named like
+    booleans, and ``extra_text`` for the others. The audit columns and the file's ``dataset`` come last.
+    """
+    declared = F.lit(list(columns)).cast("array<string>")
+    located = with_header(files).withColumns(
+        {"places": F.transform(declared, _place_of), "extras": F.array_except("names", declared)}
+    )
+    picked = _records(located).where(_is_loaded()).withColumn("texts", F.transform("places", _text_at))
+    texts = F.col("texts")
+    return picked.select(
+        (F.col("file_id").cast("decimal(19, 0)") * _RECORDS_PER_FILE + F.col("record_no")).alias(ROW_ORDER),
+        *(coerced(texts[position], sql_type).alias(name) for position, (name, sql_type) in enumerate(columns.items())),
+        F.transform_values(_extras(_is_flag), lambda _, text: to_boolean(text)).alias("extra_flags"),
+        _extras(lambda name: ~_is_flag(name)).alias("extra_text"),
+        *audit_columns(loaded_at),
+        "dataset",
+    )
 
 
-def cells(files: DataFrame, name_filter: str = "true") -> DataFrame:
+def cells(files: DataFrame, *, flags_only: bool = False) -> DataFrame:
     """One row per loaded record and column: ``dataset``, ``column_name`` and ``text``, which is empty if absent.
 
-    ``name_filter`` is a condition on ``name`` that selects columns. Each header adds a row with null text per
-    column, so that columns without any record still appear.
+    Each header adds a row with null text per column, so that columns without any record still appear. With
+    ``flags_only``, only the columns that are named like booleans are listed.
     """
-    chosen = f"filter(array_distinct(names), name -> {name_filter})"
-    columns = f"transform({chosen}, name -> struct(name AS column_name, int(array_position(names, name)) - 1 AS place))"
-    with_null = f"concat(array(string(NULL)), {csv_text.data_records('csv_text')})"
-    split = with_header(files).selectExpr("dataset", "size(names) AS width", f"{columns} AS columns", "csv_text")
-    exploded = split.selectExpr("dataset", "width", "columns", f"explode({with_null}) AS record")
-    loaded = _evaluated_once(exploded, "fields", csv_text.fields("record")).where("fields IS NULL OR size(fields) <= width")
-    return loaded.selectExpr("dataset", "fields", "inline(columns)").selectExpr(
-        "dataset", "column_name", "if(fields IS NULL, NULL, coalesce(get(fields, place), '')) AS text"
-    )
+    names = F.filter(F.array_distinct("names"), _is_flag) if flags_only else F.array_distinct("names")
+    wanted = F.transform(names, lambda name: F.struct(name.alias("column_name"), _place_of(name).alias("place")))
+    chosen = _evaluated_once(with_header(files), "wanted", wanted).where(F.size("wanted") > 0)
+    records = F.array_prepend(csv_text.data_records("csv_text"), F.lit(None).cast("string"))
+    split = _evaluated_once(chosen.withColumn("record", F.explode(records)), "fields", csv_text.fields(F.col("record")))
+    text = F.when(F.col("fields").isNotNull(), F.coalesce(F.get("fields", "place"), F.lit("")))
+    listed = split.where(F.col("fields").isNull() | _is_loaded()).select("dataset", "fields", F.inline("wanted"))
+    return listed.select("dataset", "column_name", text.alias("text"))
+
+
+def _records(files: DataFrame) -> DataFrame:
+    """From files ``with_header``, one row per record, rejected or not: ``record_no``, ``record`` and ``fields``."""
+    split = files.select("*", F.posexplode(csv_text.data_records("csv_text")).alias("record_no", "record"))
+    numbered = split.drop("csv_text").withColumn("record_no", F.col("record_no") + 1)
+    return _evaluated_once(numbered, "fields", csv_text.fields(F.col("record")))
+
+
+def _is_loaded() -> Column:
+    return F.size("fields") <= F.size("names")
+
+
+def _is_flag(name: Column) -> Column:
+    return name.rlike(BOOLEAN_NAMES)
+
+
+def _place_of(name: Column) -> Column:
+    """Where a name first occurs in the header, from 0; -1 if it doesn't."""
+    return F.array_position("names", name).cast("int") - 1
+
+
+def _text_at(place: Column) -> Column:
+    text = F.get("fields", place)
+    return F.when(text != "", text)
 
 
-def _audit_values(loaded_at: datetime) -> dict[str, str]:
-    return audit_values(loaded_at, "file_name", "file_hash_sha256", "file_size_bytes")
+def _extras(is_wanted: Callable[[Column], Column]) -> Column:
+    names = F.filter("extras", is_wanted)
+    return F.map_from_arrays(names, F.transform(names, lambda name: _text_at(_place_of(name))))
 
 
-def _evaluated_once(df: DataFrame, name: str, expression: str) -> DataFrame:
-    """Add a costly column through a one-element generator, so that later filters don't get copies of it."""
-    return df.selectExpr("*", f"explode(array({expression})) AS {name}")
+def _evaluated_once(df: DataFrame, name: str, costly: Column) -> DataFrame:
+    """Add a column through a one-element generator. Added plainly, each later filter would get a copy of it."""
+    return df.withColumn(name, F.explode(F.array(costly)))

@@ -1,28 +1,35 @@
-"""Files as such, on any file system that Spark can reach: listing, fingerprinting and small text documents."""
+"""Files as such, on any file system that Spark can reach: listing them, and small text documents.
+
+PySpark has no file-system interface of its own, so this module is where Hadoop's is called.
+"""
 
 from __future__ import annotations
 
+from contextlib import closing
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 
+def whole_files(spark: SparkSession, path: str, name_pattern: str = "*") -> DataFrame:
+    """``path``, ``modificationTime``, ``length`` and ``content`` of the data files at any depth.
+
+    Marker and checksum files are left out, and a file is opened only if ``content`` is used.
+    """
+    return spark.read.load(path, format="binaryFile", recursiveFileLookup=True, pathGlobFilter=name_pattern)
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write one small document, such as a manifest or a report, replacing the last."""
     file_system, location = _resolve(spark, path)
-    stream = file_system.create(location, True)
-    try:
+    with closing(file_system.create(location, True)) as stream:
         stream.write(text.encode("utf-8"))
-    finally:
-        stream.close()
 
 
 def read_text(spark: SparkSession, path: str) -> str:
     file_system, location = _resolve(spark, path)
-    stream = file_system.open(location)
-    try:
+    with closing(file_system.open(location)) as stream:
         return bytes(stream.readAllBytes()).decode("utf-8")
-    finally:
-        stream.close()
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -38,36 +45,30 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in file_system.listStatus(location)]
 
 
-def list_files(spark: SparkSession, path: str, name_pattern: str = "*") -> DataFrame:
-    """``path``, ``modificationTime`` and ``length`` of the data files at any depth, without reading them."""
-    return _whole_files(spark, path, name_pattern).drop("content")
-
-
-def fingerprints(spark: SparkSession, path: str) -> DataFrame:
-    """``file_path`` and ``file_hash_sha256`` of each data file. Files are hashed in parallel, each by one task."""
-    return _whole_files(spark, path, "*").selectExpr("_metadata.file_path", "sha2(content, 256) AS file_hash_sha256")
+def make_temporary_folder(spark: SparkSession, path: str) -> str:
+    """Create a folder that is removed when the application ends. It must be new, so that nothing else is lost."""
+    file_system, location = _resolve(spark, path)
+    if file_system.exists(location):
+        raise FileExistsError(path)
+    file_system.mkdirs(location)
+    file_system.deleteOnExit(location)
+    return path
 
 
-def parquet_fields(spark: SparkSession, file: str) -> dict[str, str]:
+def parquet_fields(spark: SparkSession, file_uri: str) -> dict[str, str]:
     """Each top-level field of a Parquet file with its logical type as stored, such as 'TIMESTAMP(NANOS,true)'."""
     parquet = spark._jvm.org.apache.parquet.hadoop
-    _, location = _resolve(spark, file)
-    reader = parquet.ParquetFileReader.open(parquet.util.HadoopInputFile.fromPath(location, _configuration(spark)))
-    try:
+    _, location = _resolve(spark, spark._jvm.java.net.URI(file_uri))
+    file = parquet.util.HadoopInputFile.fromPath(location, _configuration(spark))
+    with closing(parquet.ParquetFileReader.open(file)) as reader:
         fields = reader.getFileMetaData().getSchema().getFields()
         return {field.getName(): str(field.getLogicalTypeAnnotation()) for field in fields}
-    finally:
-        reader.close()
-
-
-def _whole_files(spark: SparkSession, path: str, name_pattern: str) -> DataFrame:
-    return spark.read.load(path, format="binaryFile", recursiveFileLookup=True, pathGlobFilter=name_pattern)
 
 
 def _configuration(spark: SparkSession) -> JavaObject:
     return spark.sparkContext._jsc.hadoopConfiguration()
 
 
-def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+def _resolve(spark: SparkSession, path: str | JavaObject) -> tuple[JavaObject, JavaObject]:
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(_configuration(spark)), location

@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-from uuid import uuid4
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from breachlake.functions.syntax import literal, rows, struct
-from breachlake.operators.frames import aggregate, union_all
-from breachlake.session import shared_folder
+from breachlake.functions.columns import ColumnOrName, as_rows
+from breachlake.operators.frames import union_all
+from breachlake.session import scratch_folder
 from breachlake.sources.files import write_text
 
 BRONZE = "bronze"
@@ -18,31 +18,30 @@ SILVER = "silver"
 GOLD = "gold"
 MODELS = "models"
 REPORTS = "reports"
+META = "meta"
 
 # RFC 4180 as Spark's CSV reader and writer spell it: quotes are doubled, and padding is part of a value.
 CSV_DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
 class Lake:
-    """Every write replaces the table of that name, so running a job again never doubles its output."""
+    """Every write replaces the table of that name, so running a job again never doubles its output.
 
-    def __init__(self, spark: SparkSession, root: str):
+    Without a ``root``, the lake is a new scratch folder that lasts until the application ends.
+    """
+
+    def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
-        self.root = str(root).rstrip("/")
+        self.root = str(root).rstrip("/") if root else scratch_folder(spark)
         self._written_schemas: dict[str, StructType] = {}
 
-    @classmethod
-    def for_job(cls, spark: SparkSession, output_dir: str | None, job: str) -> Lake:
-        """The lake at ``output_dir``, or else a new one in the cluster's shared folder."""
-        return cls(spark, output_dir or f"{shared_folder(spark)}/breachlake/{job}-{uuid4().hex}")
-
     def path(self, layer: str, name: str) -> str:
         return f"{self.root}/{layer}/{name}"
 
     def write(self, df: DataFrame, layer: str, name: str, partition_by: str | None = None) -> DataFrame:
         """Store a table as Parquet, and return it as stored."""
         path = self.path(layer, name)
-        df.write.parquet(path, mode="overwrite", partitionBy=partition_by)
+        df.write.option("partitionOverwriteMode", "static").parquet(path, mode="overwrite", partitionBy=partition_by)
         self._written_schemas[path] = df.schema
         return self.read(layer, name)
 
@@ -51,28 +50,27 @@ class Lake:
         known = self._written_schemas.get(path)
         return (self.spark.read.schema(known) if known else self.spark.read).parquet(path)
 
-    def write_json(self, df: DataFrame, layer: str, name: str) -> None:
-        df.write.option("timeZone", "UTC").json(self.path(layer, name), mode="overwrite", ignoreNullFields=False)
+    def write_json(self, df: DataFrame, name: str) -> None:
+        """Store metadata as JSON lines, with times in UTC."""
+        df.write.option("timeZone", "UTC").json(self.path(META, name), mode="overwrite", ignoreNullFields=False)
+
+    def read_json(self, name: str) -> DataFrame:
+        return self.spark.read.json(self.path(META, name))
 
-    def write_csv(self, summary: DataFrame, name: str, *order: Column | str) -> None:
-        """Store a report table as one ordered CSV file, for people to open. It is not for row-level data."""
-        ordered = summary.repartition(1).sortWithinPartitions(*order)
+    def write_csv(self, summary: DataFrame, name: str, *order: ColumnOrName) -> None:
+        """Store a computed report table as one ordered CSV file, for people to open. It is not for row-level data."""
+        ordered = summary.coalesce(1).sortWithinPartitions(*order)
         ordered.write.csv(self.path(REPORTS, name), mode="overwrite", **CSV_DIALECT)
 
     def read_csv(self, name: str) -> DataFrame:
-        return self.spark.read.csv(self.path(REPORTS, name), multiLine=True, **CSV_DIALECT)
+        return self.spark.read.csv(self.path(REPORTS, name), multiLine=True, inferSchema=True, **CSV_DIALECT)
 
     def write_document(self, name: str, text: str) -> None:
         write_text(self.spark, self.path(REPORTS, name), text)
 
 
-def row_counts(tables: Iterable[tuple[dict[str, str], DataFrame]]) -> DataFrame:
-    """One row per table, from a single job: the constants that describe it, and its ``num_rows``."""
-    labels, frames = zip(*tables)
-    numbered = union_all(df.selectExpr(f"{position} AS position") for position, df in enumerate(frames))
-    counts = aggregate(numbered, [], {f"n{position}": f"count_if(position = {position})" for position in range(len(frames))})
-    described = (
-        struct(**{column: literal(value) for column, value in label.items()}, num_rows=f"n{position}")
-        for position, label in enumerate(labels)
-    )
-    return counts.selectExpr(rows(described))
+def row_counts(tables: Mapping[tuple[str, ...], DataFrame], labels: Sequence[str]) -> DataFrame:
+    """One row per table, from a single job: the parts of its key in the columns ``labels``, and its ``num_rows``."""
+    numbered = union_all(df.select(F.lit(position).alias("position")) for position, df in enumerate(tables.values()))
+    counts = numbered.agg(*(F.count_if(F.col("position") == each).alias(f"_{each}") for each in range(len(tables))))
+    return counts.select(as_rows(**dict(zip(labels, zip(*tables))), num_rows=map(F.col, counts.columns)))

@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from breachlake.functions.syntax import quote
-from breachlake.operators.frames import derive
-from breachlake.sources.files import list_files, parquet_fields
+from breachlake.functions.columns import column
+from breachlake.session import session_with
+from breachlake.sources.files import parquet_fields
 
-# Parquet's two nanosecond types, instants and local times, and how each is rebuilt from microseconds.
-_FROM_MICROS = {
-    "TIMESTAMP(NANOS,true)": "timestamp_micros({})",
-    "TIMESTAMP(NANOS,false)": "timestampadd(MICROSECOND, {}, timestamp_ntz'1970-01-01 00:00:00')",
+# Parquet's two nanosecond types, instants and local times, with the Spark type of each.
+_NANOSECOND_TYPES = {"TIMESTAMP(NANOS,true)": "timestamp", "TIMESTAMP(NANOS,false)": "timestamp_ntz"}
+
+_CONVERSION_SETTINGS = {
+    "spark.sql.legacy.parquet.nanosAsLong": "true",
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    "spark.sql.session.timeZone": "UTC",
 }
 
 
@@ -23,20 +27,17 @@ def rewrite_with_microseconds(spark: SparkSession, source: str, target: str) ->
     source_folder, target_folder = (f"{path.rstrip('/')}/" for path in (source, target))
     if source_folder.startswith(target_folder) or target_folder.startswith(source_folder):
         raise ValueError("The copy needs a folder apart from the source.")
-    # A session of its own keeps these two settings from reaching the caller's other work.
-    session = spark.newSession()
-    session.conf.set("spark.sql.legacy.parquet.nanosAsLong", "true")
-    session.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
-    stored = session.read.parquet(source)
-    fields = parquet_fields(session, list_files(session, source).first().path)
-    converted = derive(
-        stored,
-        {name: _FROM_MICROS[kind].format(_whole_micros(quote(name))) for name, kind in fields.items() if kind in _FROM_MICROS},
-    )
+    stored = session_with(spark, _CONVERSION_SETTINGS).read.parquet(source)
+    conversions = {
+        name: F.timestamp_micros(_whole_micros(column(name))).cast(_NANOSECOND_TYPES[logical_type])
+        for name, logical_type in parquet_fields(spark, stored.inputFiles()[0]).items()
+        if logical_type in _NANOSECOND_TYPES
+    }
+    converted = stored.withColumns(conversions)
     converted.write.parquet(target, mode="overwrite")
     return spark.read.schema(converted.schema).parquet(target)
 
 
-def _whole_micros(nanos: str) -> str:
+def _whole_micros(nanos: Column) -> Column:
     """Division towards minus infinity, in integers, since a double can't hold 19 digits."""
-    return f"({nanos} div 1000 - if({nanos} % 1000 < 0, 1, 0))"
+    return F.call_function("div", nanos, F.lit(1000)) - (nanos % 1000 < 0).cast("int")

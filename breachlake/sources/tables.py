@@ -9,9 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from breachlake.datasets import Dataset
 from breachlake.operators.frames import without_nan
 
-
-def table_path(source_dir: str, dataset: Dataset) -> str:
-    return f"{str(source_dir).rstrip('/')}/{dataset.name}.parquet"
+_GLOB_CHARACTERS = r"[\\*?\[\]{}]"
 
 
 def read_table(spark: SparkSession, source_dir: str, dataset: Dataset) -> DataFrame:
@@ -19,11 +17,13 @@ def read_table(spark: SparkSession, source_dir: str, dataset: Dataset) -> DataFr
     return without_nan(spark.read.schema(dataset.schema).parquet(table_path(source_dir, dataset)))
 
 
-def stream_table(spark: SparkSession, source_dir: str, dataset: Dataset, files_per_batch: int | None = None) -> DataFrame:
+def stream_table(spark: SparkSession, source_dir: str, dataset: Dataset, files_per_batch: int) -> DataFrame:
     """The same table as a stream, which picks up each file once as it appears."""
-    reader = spark.readStream.schema(dataset.schema)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(dataset.schema).option("maxFilesPerTrigger", files_per_batch)
     # A file stream takes a plain path for a folder, but a pattern may match a single file too.
-    pattern = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", table_path(source_dir, dataset).removesuffix(".parquet"))
-    return without_nan(reader.parquet(pattern + "[.]parquet"))
+    stem = re.sub(_GLOB_CHARACTERS, r"\\\g<0>", table_path(source_dir, dataset).removesuffix(".parquet"))
+    return without_nan(reader.parquet(stem + "[.]parquet"))
+
+
+def table_path(source_dir: str, dataset: Dataset) -> str:
+    return f"{str(source_dir).rstrip('/')}/{dataset.name}.parquet"

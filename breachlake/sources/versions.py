@@ -6,81 +6,101 @@ import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from breachlake.operators.dedup import keep_first
-from breachlake.sources.files import child_names, write_text
+from breachlake.operators.joins import broadcast_if_small
+from breachlake.sources.files import child_names, exists, write_text
 
 # A keyed table gets a new snapshot once this many sets of changes have come after the last.
-CHANGES_PER_SNAPSHOT = 20
+CHANGES_PER_SNAPSHOT = 100
+
+STORED = "stored"
 
 
 class Versions:
     """Folders ``version=<n>``, each of which counts only once a marker says that it was written to the end.
 
-    Writing a version again replaces it. So a step that is stopped leaves no trace, and one that is repeated
-    leaves no double.
+    A step that is stopped therefore leaves no trace, and one that is repeated leaves no double.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str):
+    def __init__(self, spark: SparkSession, path: str, schema: StructType):
         self.spark = spark
         self.path = path
         self.schema = schema
 
     def committed(self, before: float = math.inf) -> list[int]:
-        numbers = map(int, child_names(self.spark, f"{self.path}/_commits"))
+        numbers = (int(name) for name in child_names(self.spark, f"{self.path}/_commits") if name.isdigit())
         return sorted(number for number in numbers if number < before)
 
-    def write(self, df: DataFrame, version: int) -> DataFrame:
-        """Store a version, and return it as stored."""
-        df.write.parquet(self.folder(version), mode="overwrite")
-        write_text(self.spark, f"{self.path}/_commits/{version}", "")
-        return self.read([version])
-
-    def read(self, versions: Sequence[int] | None = None) -> DataFrame:
-        """The rows of those versions together, or of all."""
-        return self.read_numbered(self.committed() if versions is None else versions).drop("version")
+    def write(self, df: DataFrame, version: int) -> None:
+        """Store a version, unless an earlier attempt at the same step already did."""
+        marker = f"{self.path}/_commits/{version}"
+        if not exists(self.spark, marker):
+            df.select(*self.schema.names).write.parquet(self._folder(version), mode="overwrite")
+            write_text(self.spark, marker, "")
 
     def read_latest(self, before: float = math.inf) -> DataFrame:
-        return self.read(self.committed(before)[-1:])
+        """The table, if each version replaces the last."""
+        return self.read_numbered(self.committed(before)[-1:]).drop("version")
 
     def read_numbered(self, versions: Sequence[int]) -> DataFrame:
-        """Like ``read``, with each row's ``version``."""
+        """The rows of those versions, each with its ``version``."""
         if not versions:
-            return self.spark.createDataFrame([], self.schema).limit(0).selectExpr("*", "0 AS version")
-        return self.spark.read.schema(self.schema).option("basePath", self.path).parquet(*map(self.folder, versions))
+            return self.spark.createDataFrame([], self.schema).limit(0).withColumn("version", F.lit(0))
+        return self.spark.read.schema(self.schema).option("basePath", self.path).parquet(*map(self._folder, versions))
 
-    def folder(self, version: int) -> str:
+    def _folder(self, version: int) -> str:
         return f"{self.path}/version={version}"
 
 
 class KeyedTable:
-    """One row per key, stored as a snapshot and the rows changed since, so that a step writes only its changes."""
+    """One row per non-null key, stored as a snapshot and the rows changed since, so a step writes only its changes."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str, key: str):
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, key: str):
         self.key = key
         self.snapshots = Versions(spark, f"{path}/snapshots", schema)
         self.changes = Versions(spark, f"{path}/changes", schema)
 
-    def read(self, before: float = math.inf, keys: DataFrame | None = None) -> DataFrame:
-        """The table as it stood before that version. With ``keys``, others are left out before any shuffle."""
-        snapshot, changes = self._current_versions(before)
+    def start_from(self, rows: DataFrame) -> None:
+        """Store the first rows as version 0. A table that has them already is left as it is."""
+        self.snapshots.write(rows, 0)
+
+    def next_version(self) -> int:
+        return max([0, *self.changes.committed()]) + 1
+
+    def read(self) -> DataFrame:
+        """The current rows. While the changes are small, Spark takes their keys out of the snapshot unshuffled."""
+        snapshot, changes = self._current_versions(math.inf)
+        changed = self.changes.read_numbered(changes)
+        untouched = self.snapshots.read_numbered(snapshot).join(changed.select(self.key), self.key, "left_anti")
+        latest = self._latest(changed) if len(changes) > 1 else changed
+        return latest.unionByName(untouched).drop("version")
+
+    def with_stored(self, rows: DataFrame, version: int) -> DataFrame:
+        """Add the struct ``stored``: the key's row as it stood before that version, or null if there was none.
+
+        ``rows`` must have one row per key, and should be cached or stored. If their keys are few enough to
+        broadcast, the table is only scanned and not shuffled.
+        """
+        snapshot, changes = self._current_versions(version)
         history = self.snapshots.read_numbered(snapshot).unionByName(self.changes.read_numbered(changes))
-        if keys is not None:
-            history = history.join(keys, self.key, "left_semi")
-        return (keep_first(history, self.key, "version DESC") if changes else history).drop("version")
+        if snapshot or changes:
+            history = history.join(broadcast_if_small(rows.select(self.key)), self.key, "left_semi")
+        current = self._latest(history) if changes else history
+        return rows.join(current.select(self.key, F.struct("*").alias(STORED)), self.key, "left")
 
     def upsert(self, rows: DataFrame, version: int) -> None:
         """Insert or replace rows, at most one per key."""
         self.changes.write(rows, version)
-        if len(self._current_versions(math.inf)[1]) >= CHANGES_PER_SNAPSHOT:
-            self.compact()
-
-    def compact(self) -> DataFrame:
-        """Fold all changes into a new snapshot, and return it."""
         _, changes = self._current_versions(math.inf)
-        return self.snapshots.write(self.read(), changes[-1]) if changes else self.snapshots.read_latest()
+        if len(changes) >= CHANGES_PER_SNAPSHOT:
+            self.snapshots.write(self.read(), changes[-1])
+
+    def _latest(self, history: DataFrame) -> DataFrame:
+        return keep_first(history, [self.key], F.desc("version"))
 
     def _current_versions(self, before: float) -> tuple[list[int], list[int]]:
         snapshot = self.snapshots.committed(before)[-1:]
-        return snapshot, [version for version in self.changes.committed(before) if version > max(snapshot, default=-1)]
+        return snapshot, [version for version in self.changes.committed(before) if version > max(snapshot, default=0)]
