@@ -14,6 +14,10 @@ from pathlib import Path
 _FILES = {path.stem: path for path in Path(__file__).parent.rglob("*.sql")}
 
 
+def defined_names() -> set[str]:
+    return set(_FILES)
+
+
 def sql_definition(name: str) -> str:
     """One self-contained statement: the query of that name, preceded by those that it builds on."""
     uses, pending = {}, [name]

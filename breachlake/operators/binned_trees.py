@@ -12,15 +12,15 @@ from functools import partial
 
 from py4j.java_gateway import JavaObject
 from pyspark.ml.classification import DecisionTreeClassifier
-from pyspark.ml.feature import Bucketizer
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.feature import Bucketizer, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from breachlake.functions.columns import column
 from breachlake.operators.preprocessing import feature_columns
 from breachlake.operators.quantiles import bin_thresholds
 from breachlake.operators.trees import ROOT, DecisionTree, Node, TreeSettings, feature_value, root_node
-from breachlake.session import in_parallel
+from breachlake.session import cached, in_parallel
 
 # A numeric feature is cut into bins that hold about one in this many rows.
 BINS = 64
@@ -46,16 +46,16 @@ def fit_binned_trees(
     columns = feature_columns(features)
     # MLlib can't quote column names, and feature names may hold any character.
     slots = {f"f{position}": name for position, name in enumerate(features)}
-    values = train.select(*(feature_value(columns[name]) for name in features), label).toDF(*slots, "label")
     binary = [slot for slot, name in slots.items() if name in indicators]
+    filled = (column(columns[name]) if name in indicators else feature_value(columns[name]) for name in features)
+    values = train.select(*filled, label).toDF(*slots, "label")
     found = bin_thresholds(values, [slot for slot in slots if slot not in binary], BINS)
     thresholds = {slot: cuts for slot, cuts in found.items() if cuts}
     if not thresholds and not binary:
         return [DecisionTree(each, features, {ROOT: root_node(train, label)}) for each in settings]
-    vectors = _bin_vectors(values, thresholds, binary)
     bins = [(slots[slot], thresholds.get(slot, _INDICATOR_THRESHOLDS)) for slot in [*thresholds, *binary]]
 
-    def fit(each: TreeSettings) -> DecisionTree:
+    def fit(vectors: DataFrame, each: TreeSettings) -> DecisionTree:
         model = DecisionTreeClassifier(
             impurity=each.criterion,
             maxDepth=each.max_depth,
@@ -66,28 +66,33 @@ def fit_binned_trees(
         # The Python wrapper shows a tree's nodes only as text, and without their row counts.
         return DecisionTree(each, features, dict(_read_nodes(model._java_obj.rootNode(), ROOT, bins)))
 
-    return in_parallel(train.sparkSession, *(partial(fit, each) for each in settings))
+    # MLlib reads its input three times per tree.
+    with cached(_bin_vectors(values, thresholds, binary)) as vectors:
+        return in_parallel(train.sparkSession, *(partial(fit, vectors, each) for each in settings))
 
 
 def _bin_vectors(values: DataFrame, thresholds: Mapping[str, Sequence[float]], binary: Sequence[str]) -> DataFrame:
     """MLlib's input: the label, and a vector of bin numbers followed by the 0/1 features."""
     numbers = [f"{slot}_bin" for slot in thresholds]
     if thresholds:
-        # A bucket leaves out its upper edge, but a value equal to a threshold belongs below it.
-        edges = [[-math.inf, *(math.nextafter(cut, math.inf) for cut in cuts), math.inf] for cuts in thresholds.values()]
+        edges = [_bucket_edges(cuts) for cuts in thresholds.values()]
         values = Bucketizer(splitsArray=edges, inputCols=list(thresholds), outputCols=numbers).transform(values)
+    assembled = VectorAssembler(inputCols=[*numbers, *binary], outputCol="vector").transform(values)
+    # Bucketizer marks its bins as unordered categories. This marks them as numbers, so that tests are thresholds.
     width = len(numbers) + len(binary)
-    attributes = {
-        "numeric": [{"idx": position} for position in range(len(numbers))],
-        "binary": [{"idx": position} for position in range(len(numbers), width)],
-    }
-    described = {"attrs": {kind: listed for kind, listed in attributes.items() if listed}, "num_attrs": width}
-    return values.select(
-        array_to_vector(F.array(*numbers, *binary)).alias("features", metadata={"ml_attr": described}),
+    positions = {"numeric": range(len(numbers)), "binary": range(len(numbers), width)}
+    attributes = {kind: [{"idx": position} for position in listed] for kind, listed in positions.items() if listed}
+    return assembled.select(
+        F.col("vector").alias("features", metadata={"ml_attr": {"attrs": attributes, "num_attrs": width}}),
         F.col("label").cast("double").alias("label", metadata={"ml_attr": {"type": "nominal", "num_vals": 2}}),
     )
 
 
+def _bucket_edges(thresholds: Sequence[float]) -> list[float]:
+    """A bucket leaves out its upper edge, but a value equal to a threshold belongs below it."""
+    return [-math.inf, *(math.nextafter(threshold, math.inf) for threshold in thresholds), math.inf]
+
+
 def _read_nodes(node: JavaObject, node_id: int, bins: Sequence[_Bins]) -> Iterator[tuple[int, Node]]:
     """An MLlib subtree, with its tests on bin numbers turned back into thresholds on feature values."""
     negatives, positives = map(round, node.impurityStats().stats())

@@ -8,6 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from breachlake.datasets import FINANCIAL, INCIDENTS, LABEL, SECTORS, VECTOR
+from breachlake.operators.frames import constant_table
 from breachlake.plans.exploration import discovery, losses, overview, severity
 from breachlake.plans.silver.tables import store_tables
 from breachlake.plans.silver.views import with_financial
@@ -23,8 +24,10 @@ def exploration_report(spark: SparkSession, source_dir: str, output_dir: str | N
     return publish_exploration(lake, read_table(spark, source_dir, SECTORS))
 
 
-def publish_exploration(lake: Lake, sector_names: DataFrame) -> DataFrame:
+def publish_exploration(lake: Lake, sector_names: DataFrame | None = None) -> DataFrame:
     """Write the twelve tables behind the overview and the three hypotheses, and return the size of each."""
+    if sector_names is None:
+        sector_names = constant_table(lake.spark, severity.NAICS_SECTORS.items(), SECTORS.schema)
     incidents = lake.read(SILVER, INCIDENTS.name)
     joined = with_financial(incidents, lake.read(SILVER, FINANCIAL.name))
     # Five analyses need losses, so the join is done once, for the columns that they use.

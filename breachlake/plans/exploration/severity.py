@@ -14,6 +14,30 @@ from breachlake.sources.tables import read_table
 
 TOP_SECTORS = 10
 
+# The two-digit sectors of the North American Industry Classification System, for lakes without their own names.
+NAICS_SECTORS = {
+    "11": "Agriculture",
+    "21": "Mining",
+    "22": "Utilities",
+    "23": "Construction",
+    "31-33": "Manufacturing",
+    "42": "Wholesale Trade",
+    "44-45": "Retail Trade",
+    "48-49": "Transportation",
+    "51": "Information",
+    "52": "Finance and Insurance",
+    "53": "Real Estate",
+    "54": "Professional Services",
+    "55": "Management of Companies",
+    "56": "Administrative Support",
+    "61": "Education",
+    "62": "Health Care",
+    "71": "Arts and Recreation",
+    "72": "Accommodation and Food",
+    "81": "Other Services",
+    "92": "Public Administration",
+}
+
 # The measures that are correlated with each other and with the label, in the order of the matrix.
 KEY_MEASURES = (
     "downtime_hours",

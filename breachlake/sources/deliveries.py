@@ -16,7 +16,10 @@ from breachlake.datasets import DELIVERIES, ROW_ORDER
 from breachlake.functions import csv_text
 from breachlake.functions.coercion import BOOLEAN_NAMES, coerced, to_boolean
 from breachlake.functions.text import snake_case
+from breachlake.operators.joins import broadcast_if_small
+from breachlake.operators.ranks import with_place
 from breachlake.sources.audit import audit_columns
+from breachlake.sources.files import whole_files
 from breachlake.sources.tables import read_table
 
 # More than a file can hold, since its text is a single value of at most 2 GB.
@@ -29,6 +32,19 @@ def read_deliveries(spark: SparkSession, source_dir: str) -> DataFrame:
     return dealt_out(files) if len(files.inputFiles()) < spark.sparkContext.defaultParallelism else files
 
 
+def read_landing_folder(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Files ``<input_dir>/<dataset>/<name>.csv`` as deliveries, numbered in the order in which they were written."""
+    files = whole_files(spark, input_dir, "*.csv")
+    numbers = with_place(files.select("path", "modificationTime"), [], "modificationTime", "path")
+    return files.join(broadcast_if_small(numbers.select("path", "place")), "path").select(
+        F.col("place").cast("bigint").alias("file_id"),
+        F.element_at(F.split("path", "/"), -2).alias("dataset"),
+        F.substring_index("path", "/", -1).alias("file_name"),
+        F.col("modificationTime").alias("delivered_at"),
+        F.col("content").cast("string").alias("csv_text"),
+    )
+
+
 def dealt_out(files: DataFrame) -> DataFrame:
     """The files spread evenly over the cores. Moving text costs far less than parsing it in a few tasks."""
     return files.repartition(files.sparkSession.sparkContext.defaultParallelism, "file_id")

@@ -19,23 +19,23 @@ _CONVERSION_SETTINGS = {
 }
 
 
-def rewrite_with_microseconds(spark: SparkSession, source: str, target: str) -> DataFrame:
-    """Copy a Parquet table to ``target`` with its nanosecond columns cut down to microseconds, and return the copy.
+def rewrite_with_microseconds(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
+    """Copy a Parquet table with its nanosecond columns cut down to microseconds, and return the copy.
 
     The copy replaces the last one, and the source stays as it is.
     """
-    source_folder, target_folder = (f"{path.rstrip('/')}/" for path in (source, target))
+    source_folder, target_folder = (f"{path.rstrip('/')}/" for path in (input_dir, output_dir))
     if source_folder.startswith(target_folder) or target_folder.startswith(source_folder):
         raise ValueError("The copy needs a folder apart from the source.")
-    stored = session_with(spark, _CONVERSION_SETTINGS).read.parquet(source)
+    stored = session_with(spark, _CONVERSION_SETTINGS).read.parquet(input_dir)
     conversions = {
         name: F.timestamp_micros(_whole_micros(column(name))).cast(_NANOSECOND_TYPES[logical_type])
         for name, logical_type in parquet_fields(spark, stored.inputFiles()[0]).items()
         if logical_type in _NANOSECOND_TYPES
     }
     converted = stored.withColumns(conversions)
-    converted.write.parquet(target, mode="overwrite")
-    return spark.read.schema(converted.schema).parquet(target)
+    converted.write.parquet(output_dir, mode="overwrite")
+    return spark.read.schema(converted.schema).parquet(output_dir)
 
 
 def _whole_micros(nanos: Column) -> Column:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from breachlake.datasets import DELIVERIES, EXTRACTS, Dataset
+from breachlake.operators.frames import constant_table
 from breachlake.operators.joins import broadcast_if_small
 from breachlake.plans.bronze.ingest import delivered_rows, undeclared_rows
 from breachlake.plans.bronze.load_records import UNDECLARED
@@ -67,6 +68,17 @@ def delivery_ledger(lake: Lake) -> KeyedTable:
     return KeyedTable(lake.spark, lake.path(META, LEDGER.name), StructType.fromDDL(LEDGER.schema), "content")
 
 
+def read_streamed(lake: Lake, dataset: Dataset) -> DataFrame:
+    """The Bronze rows that finished batches have appended for a dataset. Silver can be built from them."""
+    no_files = deliveries.with_fingerprint(constant_table(lake.spark, [], DELIVERIES.schema))
+    table = _streamed_table(lake, dataset.name, delivered_rows(no_files, dataset, datetime.now(UTC)).schema)
+    return table.read_numbered(table.committed())
+
+
+def _streamed_table(lake: Lake, name: str, schema: StructType) -> Versions:
+    return Versions(lake.spark, lake.path(BRONZE, f"{STREAMED}/{name}"), schema)
+
+
 def _load_batch(lake: Lake, ledger: KeyedTable, files: DataFrame, version: int) -> None:
     """Repeats are recognised by their fingerprints alone, so only the text of new files is ever moved or parsed."""
     content = F.concat_ws("/", "dataset", "file_hash_sha256").alias("content")
@@ -86,7 +98,7 @@ def _append_rows(lake: Lake, files: DataFrame, version: int) -> None:
     loaded_at = datetime.now(UTC)
 
     def append(name: str, rows: DataFrame) -> None:
-        Versions(lake.spark, lake.path(BRONZE, f"{STREAMED}/{name}"), rows.schema).write(rows, version)
+        _streamed_table(lake, name, rows.schema).write(rows, version)
 
     tables = {dataset.name: delivered_rows(files, dataset, loaded_at) for dataset in EXTRACTS}
     tables[UNDECLARED] = undeclared_rows(files, loaded_at)
