@@ -22,21 +22,26 @@ from breachlake.session import materialized, parallelism
 POSITIONS_PER_RUN = 100_000
 
 
-def group_summaries(df: DataFrame, keys: Sequence[str], **measures: ColumnOrName) -> DataFrame:
-    """Per group: ``num_rows``, and for each measure ``<name>_count``, ``<name>_sum`` and an exact ``<name>_median``.
+def group_summaries(
+    df: DataFrame, keys: Sequence[str], medians: Mapping[str, ColumnOrName], **sums: ColumnOrName
+) -> DataFrame:
+    """Per group: ``num_rows``, a ``<name>_count`` and an exact ``<name>_median`` for each of ``medians``, and ``sums``.
 
-    Nulls are ignored; without values the count is 0 and the other two are null. The input is read once.
+    Nulls are ignored; without values a count is 0, and a median or sum is null. The input is read once.
     """
-    # The first measure is a constant, which counts the rows and keeps groups that have no values at all.
-    values = F.array(F.lit(1.0), *map(column, measures.values()))
-    stacked = df.select(*keys, F.posexplode(values).alias("measure", "value"))
-    counts = _value_counts(stacked, [*keys, "measure"], "value").withColumn("amount", F.col("value") * F.col("n"))
-    middle = running_totals(counts, [*keys, "measure"], ["value"], ["n", "amount"], keep=_adjoins_quantile(0.5))
-    summaries = {"num_rows": F.max(F.when(F.col("measure") == 0, F.col("n_total")))}
-    for position, name in enumerate(measures, 1):
+    values = F.array(*(column(measure).cast("double") for measure in medians.values()))
+    summands = {"num_rows": F.lit(1), **{name: column(summand) for name, summand in sums.items()}}
+    stacked = df.select(*keys, *named(summands), F.posexplode(values).alias("measure", "value"))
+    counts = stacked.groupBy(*keys, "measure", "value").agg(
+        F.count("value").alias("n"), *(F.sum(name).alias(name) for name in summands)
+    )
+    # A measure without values keeps its one row of nulls, which carries the group's totals.
+    wanted = _adjoins_quantile(0.5) | (F.col("n_total") == 0)
+    middle = running_totals(materialized(counts), [*keys, "measure"], ["value"], ["n", *summands], keep=wanted)
+    summaries = {name: F.max(f"{name}_total") for name in summands}
+    for position, name in enumerate(medians):
         own = F.col("measure") == position
-        summaries[f"{name}_count"] = F.max(F.when(own, F.col("n_total")).otherwise(0))
-        summaries[f"{name}_sum"] = F.max(F.when(own, F.col("amount_total")))
+        summaries[f"{name}_count"] = F.max(F.when(own, F.col("n_total")))
         summaries[f"{name}_median"] = _interpolated(0.5, own)
     return middle.groupBy(*keys).agg(*named(summaries))
 
@@ -62,10 +67,10 @@ def box_statistics(df: DataFrame, key: str, value: str) -> DataFrame:
     )
 
 
-def outlier_rows(df: DataFrame, key: str, value: str) -> DataFrame:
+def outlier_rows(df: DataFrame, key: str, value: str, row_id: str) -> DataFrame:
     """The rows strictly beyond a fence of their non-null group, with both fences and the ``side``."""
-    rows = materialized(df.dropna(subset=[key, value]).withColumn("_row", F.monotonically_increasing_id()))
-    fenced = look_up(rows, _fences(_value_counts(rows, [key], value), key), [key], spread_by="_row")
+    rows = materialized(df.dropna(subset=[key, value]))
+    fenced = look_up(rows, _fences(_value_counts(rows, [key], value), key), [key], spread_by=row_id)
     lower, upper = F.col("lower_fence"), F.col("upper_fence")
     side = F.when(F.col(value) < lower, "low").otherwise("high")
     return fenced.where(outside(value, lower, upper)).select(*df.columns, lower, upper, side.alias("side"))
@@ -121,7 +126,8 @@ def _fences(counts: DataFrame, key: str) -> DataFrame:
     """A stored table of each group's quartiles and the fences around them."""
     adjoins = {name: _adjoins_quantile(fraction) for name, fraction in QUARTILES.items()}
     neighbours = running_totals(counts, [key], ["value"], ["n"], keep=any_of(adjoins.values()))
-    quartiles = neighbours.groupBy(key).agg(*(_interpolated(QUARTILES[name], adjoins[name]).alias(name) for name in QUARTILES))
+    interpolated = {name: _interpolated(fraction, adjoins[name]) for name, fraction in QUARTILES.items()}
+    quartiles = neighbours.groupBy(key).agg(*named(interpolated))
     q1, q3 = F.col("q1"), F.col("q3")
     reach = FENCE_FACTOR * (q3 - q1)
     return materialized(quartiles.withColumns({"lower_fence": q1 - reach, "upper_fence": q3 + reach}))

@@ -36,7 +36,8 @@ def fit_exact_tree(train: DataFrame, features: Sequence[str], label: str, settin
             parent = nodes[node_id]
             # Impurity falls exactly if the children's shares of positives differ from the parent's.
             if left and left.positives * parent.rows != parent.positives * left.rows:
-                nodes[node_id] = parent._replace(feature=names[left.feature], threshold=midpoint(left.value, right.value))
+                threshold = midpoint(left.value, right.value)
+                nodes[node_id] = parent._replace(feature=names[left.feature], threshold=threshold)
                 nodes[2 * node_id] = Node(left.rows, left.positives)
                 nodes[2 * node_id + 1] = Node(parent.rows - left.rows, parent.positives - left.positives)
     return DecisionTree(settings, features, nodes)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from breachlake.functions.columns import all_of
@@ -78,11 +78,21 @@ def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: s
     return join_null_safe(salted, copied, [*keys, "_salt"], how).drop("_salt")
 
 
+def narrowed_to(batch: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """Prepare a large stored ``table`` for a join with a cached ``batch``, by dropping rows that can't match.
+
+    Files outside the batch's range of keys are skipped, which for rising ids is nearly all of them. If the keys
+    are few enough to broadcast, only the rows that have them are left. Nothing is shuffled, and null keys go.
+    """
+    keys = batch.select(key)
+    size, lowest, highest = keys.agg(_size_in_bytes(keys), F.min(key), F.max(key)).first()
+    in_range = table.where(F.col(key).between(lowest, highest))
+    return in_range.join(F.broadcast(keys), key, "left_semi") if size <= BROADCAST_BYTES else in_range
+
+
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether a flat table, measured with all its text, stays within ``BROADCAST_BYTES``."""
-    fixed = F.count("*") * (_BYTES_PER_FIELD * len(table.columns))
-    sizes = table.agg(fixed, *(F.sum(F.octet_length(name)) for name in columns_of_type(table, "string"))).first()
-    return sum(size or 0 for size in sizes) <= BROADCAST_BYTES
+    return table.agg(_size_in_bytes(table)).first()[0] <= BROADCAST_BYTES
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
@@ -94,3 +104,8 @@ def with_display_name(df: DataFrame, code: str, names: DataFrame, output: str) -
     """Add the name that the two-column table ``names`` (code, name) gives to ``code``, or else the code."""
     joined = df.join(names.toDF(code, "_name"), code, "left")
     return joined.withColumn(output, F.coalesce("_name", code)).drop("_name")
+
+
+def _size_in_bytes(table: DataFrame) -> Column:
+    texts = (F.zeroifnull(F.sum(F.octet_length(name))) for name in columns_of_type(table, "string"))
+    return sum(texts, F.count("*") * (_BYTES_PER_FIELD * len(table.columns)))

@@ -116,7 +116,7 @@ class Recipe:
             cells = value_counts(train.select(*named(values)), list(values)).dropna()
             found = cells.orderBy("column_name", "category").take(MAX_CATEGORIES + 1)
             if len(found) > MAX_CATEGORIES:
-                raise ValueError(f"{list(self.nominals)} have over {MAX_CATEGORIES} values, too many for a column each.")
+                raise ValueError(f"{list(self.nominals)} have over {MAX_CATEGORIES} values, too many to encode.")
             for name, category, num_rows in found:
                 counts[name][category] = num_rows
         return counts
@@ -170,15 +170,9 @@ class Preprocessor:
         return F.array_compact(F.array(*indexes))
 
     def imputed(self) -> list[Column]:
-        """The number, boolean and nominal columns with their nulls filled and nothing else done."""
-        recipe = self.recipe
-        return named(
-            {
-                **{name: F.coalesce(name, F.lit(self.statistics[name, "median"])) for name in recipe.numbers},
-                **{name: self._boolean(name).cast("boolean") for name in recipe.booleans},
-                **{name: recipe.category(name) for name in recipe.nominals},
-            }
-        )
+        """The number and boolean columns with their nulls filled and nothing else done."""
+        numbers = {name: F.coalesce(name, F.lit(self.statistics[name, "median"])) for name in self.recipe.numbers}
+        return named({**numbers, **{name: self._boolean(name).cast("boolean") for name in self.recipe.booleans}})
 
     def _indicated(self, name: str) -> Sequence[str]:
         """The values of a nominal column that have an indicator."""

@@ -8,9 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from breachlake.functions.columns import column
-from breachlake.operators.frames import per_column, union_labelled
-from breachlake.operators.frequencies import top
+from breachlake.operators.frames import constant_table, per_column
 from breachlake.operators.quantiles import QUARTILES, sorted_columns
+from breachlake.session import in_parallel
 
 # An approximate quantile is off by at most 1 / accuracy of the ranks.
 QUANTILE_ACCURACY = 10_000
@@ -89,8 +89,8 @@ def approximate_profile(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     def statistics(name: str) -> dict[str, Column]:
         value = column(name)
-        sketch = F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), _SKETCH_BITS)
-        return {"num_rows": num_rows, "nulls": num_rows - F.count(value), "distinct_estimate": F.hll_sketch_estimate(sketch)}
+        estimate = F.hll_sketch_estimate(F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), _SKETCH_BITS))
+        return {"num_rows": num_rows, "nulls": num_rows - F.count(value), "distinct_estimate": estimate}
 
     return per_column(df, columns, statistics)
 
@@ -130,7 +130,18 @@ def approximate_quartiles(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def preview(df: DataFrame, order: str, head: int, tail: int) -> DataFrame:
-    """The first and the last rows by ``order``, marked by ``edge`` and numbered by ``line`` within each."""
-    last_rows = df.orderBy(F.desc(order)).limit(tail)
-    edges = {"head": top(df, head, order), "tail": top(last_rows, tail, order)}
-    return union_labelled(edges, "edge").withColumnRenamed("place", "line")
+    """The first and the last rows by the unique ``order``, marked by ``edge`` and numbered by ``line`` within each.
+
+    Their positions are found from that column alone. Being its extremes, they then rule out nearly all row groups.
+    """
+    positions = df.select(order)
+    first, last = in_parallel(
+        df.sparkSession,
+        lambda: positions.orderBy(order).take(head),
+        lambda: positions.orderBy(F.desc(order)).take(tail),
+    )
+    edges = {"head": first, "tail": reversed(last)}
+    lines = [(edge, line, row[order]) for edge, rows in edges.items() for line, row in enumerate(rows, 1)]
+    wanted = constant_table(df.sparkSession, lines, f"edge string, line int, {positions.schema.toDDL()}")
+    rows = df.where(F.col(order).isin([position for *_, position in lines]))
+    return wanted.join(rows, order).select("edge", "line", *df.columns)

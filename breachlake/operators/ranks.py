@@ -39,8 +39,9 @@ def running_totals(
     if num_rows <= WINDOW_ROWS or table.groupBy(*keys).count().where(F.col("count") > WINDOW_ROWS).isEmpty():
         return _accumulate(table, keys, order, weights).where(keep)
     num_blocks = max(math.ceil(num_rows / WINDOW_ROWS), parallelism(table.sparkSession))
+    ranges = table.repartitionByRange(num_blocks, *keys, *order)
     # Block limits come from a sample, so the blocks are stored before anything relies on them.
-    blocks = materialized(table.repartitionByRange(num_blocks, *keys, *order).withColumn("_block", F.spark_partition_id()))
+    blocks = materialized(ranges.withColumn("_block", F.spark_partition_id()))
     return _accumulate_blocks(blocks, keys, order, weights, keep).where(keep)
 
 

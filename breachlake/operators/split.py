@@ -35,7 +35,9 @@ class _Cut(NamedTuple):
     wanted: int
 
 
-def with_split(df: DataFrame, key: str, label: str, test_share: float, seed: int, order: str | None = None) -> DataFrame:
+def with_split(
+    df: DataFrame, key: str, label: str, test_share: float, seed: int, order: str | None = None
+) -> DataFrame:
     """Add ``split`` to a stored table with one row per key: 'test' for ``test_share`` of each class, else 'train'.
 
     The hash is the MD5 of ``<key>:<seed>``. A null key hashes like an empty one; the integer column ``order``

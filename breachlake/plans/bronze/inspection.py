@@ -20,7 +20,8 @@ def source_file_fingerprints(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each delivery's hash and size, and whether it repeats an earlier one of its dataset byte for byte."""
     content = ["dataset", "file_hash_sha256"]
     files = materialized(deliveries.with_fingerprint(read_table(spark, source_dir, DELIVERIES)).drop("csv_text"))
-    groups = files.groupBy(*content).agg(F.count("*").alias("copies"), deliveries.earliest_file().alias("first_file_id"))
+    earliest = deliveries.earliest_file().alias("first_file_id")
+    groups = files.groupBy(*content).agg(F.count("*").alias("copies"), earliest)
     repeated = materialized(groups.where(F.col("copies") > 1))
     first_file_id = F.coalesce("first_file_id", "file_id")
     return look_up(files, repeated, content, spread_by="file_id").select(

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from breachlake.datasets import SECTORS, VECTOR
+from breachlake.datasets import LOSS, SECTORS, VECTOR
+from breachlake.functions.numeric import flag
 from breachlake.operators.distributions import group_summaries
 from breachlake.operators.joins import with_display_name
-from breachlake.plans.exploration.losses import LOSS
 from breachlake.plans.silver.views import SilverViews, with_financial, with_market
 from breachlake.session import materialized
 from breachlake.sources.tables import read_table
@@ -27,11 +27,11 @@ def company_loss_profile(spark: SparkSession, source_dir: str) -> DataFrame:
         .groupBy(COMPANY)
         .agg(F.count(VECTOR).alias("vectors"), commonest.alias("top_vector"))
     )
-    losses = group_summaries(costs, [COMPANY], loss=LOSS).select(
+    losses = group_summaries(costs, [COMPANY], {"loss": LOSS}, perda_total_usd=LOSS).select(
         COMPANY,
         F.col("num_rows").alias("incidentes"),
         F.col("loss_count").alias("with_loss"),
-        F.col("loss_sum").alias("perda_total_usd"),
+        "perda_total_usd",
         F.col("loss_median").alias("perda_mediana_usd"),
     )
     return losses.join(vectors, COMPANY)
@@ -45,16 +45,16 @@ def market_reaction_by_vector(spark: SparkSession, source_dir: str) -> DataFrame
     summaries = group_summaries(
         listed,
         [VECTOR],
-        drop="flag_queda_acentuada",
-        first_day="abnormal_return_1d",
-        volatility="aumento_volatilidade",
-        recovery=F.when(days >= 0, days),
+        {"first_day": "abnormal_return_1d", "recovery": F.when(days >= 0, days)},
+        sharp_drops="flag_queda_acentuada",
+        volatility_sum="aumento_volatilidade",
+        volatility_count=flag(F.col("aumento_volatilidade").isNotNull()),
     )
     return summaries.select(
         VECTOR,
         F.col("num_rows").alias("incidentes"),
-        F.col("drop_sum").cast("bigint").alias("sharp_drops"),
-        (F.col("drop_sum") / F.col("num_rows")).alias("sharp_drop_share"),
+        "sharp_drops",
+        (F.col("sharp_drops") / F.col("num_rows")).alias("sharp_drop_share"),
         F.col("first_day_median").alias("median_return_1d"),
         F.try_divide("volatility_sum", "volatility_count").alias("mean_volatility_change"),
         F.col("recovery_median").alias("median_recovery_days"),

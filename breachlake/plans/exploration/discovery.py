@@ -47,7 +47,7 @@ def discovery_histogram_by_size(spark: SparkSession, source_dir: str) -> DataFra
 
 def discovery_median_by_size(spark: SparkSession, source_dir: str) -> DataFrame:
     """The median days until discovery of each of the four company sizes, from small to large."""
-    medians = group_summaries(_of_known_size(SilverViews(spark, source_dir).incidents()), [SIZE], delay=DELAY)
+    medians = group_summaries(_of_known_size(SilverViews(spark, source_dir).incidents()), [SIZE], {"delay": DELAY})
     return reindexed(medians, SIZE, SIZE_BANDS).select(
         SIZE,
         "place",

@@ -5,13 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from breachlake.datasets import KEY, VECTOR
+from breachlake.datasets import KEY, LOSS, VECTOR
 from breachlake.operators.distributions import cumulative_distribution, group_summaries, outlier_rows
 from breachlake.plans.exploration.overview import boxes_by_vector
 from breachlake.plans.silver.views import SilverViews
 
-LOSS = "direct_loss_usd"
-
 
 def loss_box_stats(spark: SparkSession, source_dir: str) -> DataFrame:
     """The box plot of direct loss for each attack vector."""
@@ -20,7 +18,8 @@ def loss_box_stats(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def loss_outlier_incidents(spark: SparkSession, source_dir: str) -> DataFrame:
     """The incidents whose direct loss lies beyond the fences of their vector's box plot."""
-    return outlier_rows(SilverViews(spark, source_dir).incident_costs().select(KEY, VECTOR, LOSS), VECTOR, LOSS)
+    losses = SilverViews(spark, source_dir).incident_costs().select(KEY, VECTOR, LOSS)
+    return outlier_rows(losses, VECTOR, LOSS, row_id=KEY)
 
 
 def loss_ecdf(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -43,7 +42,7 @@ def loss_curves(costs: DataFrame) -> DataFrame:
 
 def median_loss_gap(costs: DataFrame) -> DataFrame:
     is_ransomware, count, median = F.col("flag_ransomware") == 1, F.col("loss_count"), F.col("loss_median")
-    both = group_summaries(costs, ["flag_ransomware"], loss=LOSS).agg(
+    both = group_summaries(costs, ["flag_ransomware"], {"loss": LOSS}).agg(
         F.zeroifnull(F.max(F.when(is_ransomware, count))).alias("n_ransomware"),
         F.zeroifnull(F.max(F.when(~is_ransomware, count))).alias("n_other"),
         F.max(F.when(is_ransomware, median)).alias("median_ransomware"),

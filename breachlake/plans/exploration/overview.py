@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from breachlake.datasets import ATTACK_VECTORS, LABEL, VECTOR
+from breachlake.datasets import ATTACK_VECTORS, LABEL, LOSS, VECTOR
 from breachlake.functions.columns import as_rows
 from breachlake.functions.text import dollar_label
 from breachlake.operators.distributions import box_statistics, group_summaries
@@ -73,7 +73,7 @@ def class_shares(incidents: DataFrame) -> DataFrame:
 
 
 def medians_by_vector(costs: DataFrame) -> DataFrame:
-    return group_summaries(costs.dropna(subset=[VECTOR]), [VECTOR], downtime=DOWNTIME, loss="direct_loss_usd").select(
+    return group_summaries(costs.dropna(subset=[VECTOR]), [VECTOR], {"downtime": DOWNTIME, "loss": LOSS}).select(
         VECTOR,
         F.col("num_rows").alias("incidentes"),
         F.col("loss_count").alias("with_loss"),

@@ -7,10 +7,10 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from breachlake.datasets import FINANCIAL, INCIDENTS, KEY, VECTOR
+from breachlake.datasets import FINANCIAL, INCIDENTS, KEY, LOSS, VECTOR
+from breachlake.functions.numeric import flag
 from breachlake.operators.distributions import group_summaries
 from breachlake.operators.profile import QUANTILE_ACCURACY
-from breachlake.plans.exploration.losses import LOSS
 from breachlake.plans.silver.label import DOWNTIME
 from breachlake.plans.silver.tables import store_tables
 from breachlake.plans.silver.views import SilverViews, with_financial
@@ -56,11 +56,11 @@ def rank_approximately(costs: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> D
 
 
 def rank_exactly(costs: DataFrame) -> DataFrame:
-    identified = F.when(F.col(KEY).isNotNull(), 1)
-    groups = group_summaries(costs, [SECTOR, VECTOR], identified=identified, loss=LOSS, downtime=DOWNTIME).select(
+    measures, has_id = {"loss": LOSS, "downtime": DOWNTIME}, flag(F.col(KEY).isNotNull())
+    groups = group_summaries(costs, [SECTOR, VECTOR], measures, incidentes=has_id).select(
         SECTOR,
         VECTOR,
-        F.col("identified_count").alias("incidentes"),
+        "incidentes",
         F.col("loss_median").alias(MEDIAN_LOSS),
         F.col("downtime_median").alias("downtime_mediano_horas"),
     )

@@ -24,6 +24,9 @@ from breachlake.plans.silver.views import SilverViews, with_market
 SEED = 42
 TEST_SHARE = 0.2
 
+# What every saved state records about the rows that it was fitted on.
+SPLIT_SETTINGS = {"target": LABEL, "seed": SEED, "test_share": TEST_SHARE}
+
 ORDERED_CATEGORIES = {VECTOR: ATTACK_VECTORS, "attribution_confidence": ATTRIBUTION_LEVELS, "porte_empresa": SIZE_BANDS}
 UNORDERED_CATEGORIES = ("industry_primary", "data_source_type", "data_type")
 COMPANY_SIZES = ("company_revenue_usd", "employee_count")

@@ -49,9 +49,8 @@ def winsorized_features(spark: SparkSession, source_dir: str) -> DataFrame:
 def train_fitted_imputation(spark: SparkSession, source_dir: str) -> DataFrame:
     """Features without nulls: numbers take the median, booleans the commoner value and categories a constant."""
     categories = ("industry_primary", "data_source_type")
-    recipe = Recipe(numbers=MEASURES, booleans=BOOLEANS, nominals=categories, missing_category=NOT_INFORMED)
-    rows, fitted = _fit(spark, source_dir, recipe)
-    return rows.select(KEY, SPLIT, *fitted.imputed())
+    rows, fitted = _fit(spark, source_dir, Recipe(numbers=MEASURES, booleans=BOOLEANS), *categories)
+    return rows.select(KEY, SPLIT, *fitted.imputed(), *categories).fillna(NOT_INFORMED, categories)
 
 
 def ordinal_encoding(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -100,6 +99,6 @@ def outlier_summary(rows: DataFrame) -> DataFrame:
     return per_column(rows, COMPANY_SIZES, statistics)
 
 
-def _fit(spark: SparkSession, source_dir: str, recipe: Recipe) -> tuple[DataFrame, Preprocessor]:
-    rows = split_incidents(spark, source_dir, recipe.inputs)
+def _fit(spark: SparkSession, source_dir: str, recipe: Recipe, *other_columns: str) -> tuple[DataFrame, Preprocessor]:
+    rows = split_incidents(spark, source_dir, [*recipe.inputs, *other_columns])
     return rows, recipe.fit(part(rows, TRAIN))

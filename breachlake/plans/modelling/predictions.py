@@ -9,33 +9,40 @@ from breachlake.datasets import KEY, LABEL, SIZE_BANDS
 from breachlake.functions.numeric import flag
 from breachlake.operators.exact_trees import fit_exact_tree
 from breachlake.operators.metrics import evaluate
-from breachlake.operators.preprocessing import Preprocessor
+from breachlake.operators.preprocessing import Recipe
 from breachlake.operators.split import SPLIT
-from breachlake.operators.trees import DecisionTree, TreeSettings
+from breachlake.operators.trees import Model, TreeSettings
 from breachlake.plans.gold.recipes import BASELINE_RECIPE, GOLD_RECIPE, split_incidents
 from breachlake.plans.gold.tables import FeatureTables
-from breachlake.plans.modelling.training import BASELINE_TREE, ENTROPY_TREE, GINI_TREE, fit_trees, save_baseline
+from breachlake.plans.modelling.training import (
+    BASELINE_MODEL,
+    BASELINE_TREE,
+    ENTROPY_TREE,
+    GINI_TREE,
+    fit_models,
+    save_as,
+)
 from breachlake.plans.silver.views import SilverViews
 from breachlake.sources.lake import Lake
 
 
 def gini_tree_predictions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Train the shallow, readable tree on Gold features, and predict high impact for every incident."""
-    return _gold_predictions(spark, source_dir, GINI_TREE)
+    _, predictions = _train_and_predict(spark, source_dir, GOLD_RECIPE, GINI_TREE)
+    return predictions
 
 
 def entropy_tree_predictions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Train the deeper tree on Gold features, and predict high impact for every incident."""
-    return _gold_predictions(spark, source_dir, ENTROPY_TREE)
+    _, predictions = _train_and_predict(spark, source_dir, GOLD_RECIPE, ENTROPY_TREE)
+    return predictions
 
 
 def baseline_tree_predictions(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Train the baseline tree, save it with its preprocessing, and predict high impact for every incident."""
-    rows = split_incidents(spark, source_dir, BASELINE_RECIPE.inputs)
-    baseline = FeatureTables.fit(rows, BASELINE_RECIPE)
-    (tree,) = fit_trees(baseline, BASELINE_TREE)
-    save_baseline(Lake(spark, output_dir), tree, baseline.preprocessor)
-    return predict(rows, baseline.preprocessor, tree)
+    model, predictions = _train_and_predict(spark, source_dir, BASELINE_RECIPE, BASELINE_TREE)
+    save_as(Lake(spark, output_dir), BASELINE_MODEL, model)
+    return predictions
 
 
 def exact_gini_tree(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -56,14 +63,9 @@ def classification_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
     return evaluate(silver.labelled(silver.incidents(), ["flag_ransomware", "porte_empresa"]), LABEL, rules_of_thumb)
 
 
-def predict(rows: DataFrame, preprocessor: Preprocessor, tree: DecisionTree) -> DataFrame:
-    """Each split modelling row's leaf, that leaf's share of high-impact train rows, and the predicted class."""
-    scored = tree.score(rows.select(KEY, SPLIT, LABEL, *preprocessor.features()))
-    return scored.select(KEY, SPLIT, LABEL, "leaf_id", "probability", "prediction")
-
-
-def _gold_predictions(spark: SparkSession, source_dir: str, settings: TreeSettings) -> DataFrame:
-    rows = split_incidents(spark, source_dir, GOLD_RECIPE.inputs)
-    gold = FeatureTables.fit(rows, GOLD_RECIPE)
-    (tree,) = fit_trees(gold, settings)
-    return predict(rows, gold.preprocessor, tree)
+def _train_and_predict(
+    spark: SparkSession, source_dir: str, recipe: Recipe, settings: TreeSettings
+) -> tuple[Model, DataFrame]:
+    rows = split_incidents(spark, source_dir, recipe.inputs)
+    (model,) = fit_models(FeatureTables.fit(rows, recipe), settings)
+    return model, model.score(rows, KEY, SPLIT, LABEL)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from breachlake.operators.dedup import keep_first
-from breachlake.operators.joins import broadcast_if_small
+from breachlake.operators.joins import narrowed_to
 from breachlake.sources.files import child_names, exists, write_text
 
 # A keyed table gets a new snapshot once this many sets of changes have come after the last.
@@ -81,13 +81,12 @@ class KeyedTable:
     def with_stored(self, rows: DataFrame, version: int) -> DataFrame:
         """Add the struct ``stored``: the key's row as it stood before that version, or null if there was none.
 
-        ``rows`` must have one row per key, and should be cached or stored. If their keys are few enough to
-        broadcast, the table is only scanned and not shuffled.
+        ``rows`` must have one row per key, and should be cached or stored.
         """
         snapshot, changes = self._current_versions(version)
         history = self.snapshots.read_numbered(snapshot).unionByName(self.changes.read_numbered(changes))
         if snapshot or changes:
-            history = history.join(broadcast_if_small(rows.select(self.key)), self.key, "left_semi")
+            history = narrowed_to(rows, history, self.key)
         current = self._latest(history) if changes else history
         return rows.join(current.select(self.key, F.struct("*").alias(STORED)), self.key, "left")
 

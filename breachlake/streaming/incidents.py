@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from breachlake.datasets import INCIDENTS, KEY, UPDATES, VECTOR
 from breachlake.functions.columns import as_rows
 from breachlake.operators.dedup import keep_first
-from breachlake.operators.joins import broadcast_if_small, without_known_keys
+from breachlake.operators.joins import narrowed_to, without_known_keys
 from breachlake.plans.silver.cleaning import clean_incidents, first_reports
 from breachlake.plans.silver.revisions import recency
 from breachlake.session import cached, in_parallel
@@ -69,7 +69,7 @@ def stream_year_vector_counts(
     start = _cells(extract.withColumn("update_id", F.lit(None).cast("bigint")))
     cells = KeyedTable(spark, lake.path(SILVER, INCIDENT_CELLS), start.schema, KEY)
     cells.start_from(start)
-    start_counts = cells.snapshots.read_numbered([0]).groupBy(*_CELL).agg(F.count("*").alias("incidentes"))
+    start_counts = cells.snapshots.read_latest().groupBy(*_CELL).agg(F.count("*").alias("incidentes"))
     counts = Versions(spark, lake.path(REPORTS, CELL_COUNTS), start_counts.schema)
     counts.write(start_counts, 0)
     feed = stream_table(spark, source_dir, UPDATES, pace.files_per_batch)
@@ -79,8 +79,7 @@ def stream_year_vector_counts(
 
 def _add_new_incidents(table: KeyedTable, extract: DataFrame, reports: DataFrame, version: int) -> None:
     with cached(keep_first(reports, [KEY], "update_id")) as earliest:
-        # Narrowing the extract to the batch's ids first spares shuffling all its ids for every batch.
-        known = extract.join(broadcast_if_small(earliest.select(KEY)), KEY, "left_semi")
+        known = narrowed_to(earliest, extract, KEY)
         is_earliest = F.coalesce(F.col("update_id") < F.col(STORED)["update_id"], F.lit(True))
         improved = table.with_stored(earliest, version).where(is_earliest).drop(STORED)
         table.upsert(without_known_keys(improved, known, KEY), version)

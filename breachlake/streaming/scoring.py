@@ -10,8 +10,7 @@ from breachlake.datasets import KEY, UPDATES, Dataset
 from breachlake.operators.dedup import keep_first
 from breachlake.operators.joins import look_up
 from breachlake.plans.gold.recipes import GOLD_RECIPE, MARKET_INPUTS, split_incidents
-from breachlake.plans.gold.tables import load_state
-from breachlake.plans.modelling.training import load_best_tree, train_best_from
+from breachlake.plans.modelling.training import load_best_model, train_best_from
 from breachlake.plans.silver.cleaning import clean_incidents
 from breachlake.plans.silver.views import SilverViews
 from breachlake.session import cached, in_parallel, materialized
@@ -38,14 +37,8 @@ def stream_incident_scoring(
 def score_feed(lake: Lake, source_dir: str, pace: Pace = CATCH_UP) -> DataFrame:
     """Append one score per message to a stored table, and return that table. Nothing is fitted on the feed."""
     spark = lake.spark
-    preprocessor, tree, market = in_parallel(
-        spark,
-        lambda: load_state(lake),
-        lambda: load_best_tree(lake),
-        lambda: materialized(SilverViews(spark, source_dir).market().select(KEY, *MARKET_INPUTS)),
-    )
-    if list(tree.features) != preprocessor.feature_names:
-        raise ValueError("The saved tree was trained on other features than the saved Gold state makes. Train again.")
+    market_inputs = SilverViews(spark, source_dir).market().select(KEY, *MARKET_INPUTS)
+    model, market = in_parallel(spark, lambda: load_best_model(lake), lambda: materialized(market_inputs))
     scores = KeyedTable(spark, lake.path(GOLD, SCORES.name), StructType.fromDDL(SCORES.schema), "update_id")
 
     def score_batch(reports: DataFrame, version: int) -> None:
@@ -53,10 +46,9 @@ def score_feed(lake: Lake, source_dir: str, pace: Pace = CATCH_UP) -> DataFrame:
         with cached(keep_first(reports, ["update_id"], KEY)) as messages:
             unscored = scores.with_stored(messages, version).where(F.col(STORED)["update_id"].isNull())
             rows = look_up(unscored.drop(STORED), market, [KEY], spread_by="update_id")
-            scored = tree.score(rows.select("update_id", KEY, *preprocessor.features()))
-            scores.upsert(scored.withColumn("model", F.lit(tree.settings.name)), version)
+            scores.upsert(model.score(rows, "update_id", KEY).withColumn("model", F.lit(model.name)), version)
 
     feed = clean_incidents(stream_table(spark, source_dir, UPDATES, pace.files_per_batch))
-    reported_inputs = [name for name in preprocessor.recipe.inputs if name not in MARKET_INPUTS]
+    reported_inputs = [name for name in model.preprocessor.recipe.inputs if name not in MARKET_INPUTS]
     follow(feed.select("update_id", KEY, *reported_inputs), lake, SCORES.name, pace, score_batch)
     return scores.read()

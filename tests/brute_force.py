@@ -25,7 +25,7 @@ class Delivery:
     def __init__(self, file: Record):
         self.file = file
         self.content = file["csv_text"].encode()
-        lines = [line for line in csv.reader(io.StringIO(file["csv_text"].removeprefix("﻿"), newline="")) if line]
+        lines = [line for line in csv.reader(io.StringIO(file["csv_text"].removeprefix("\ufeff"), newline="")) if line]
         self.header, *self.records = lines or [[]]
         self.names = [clean_name(field) for field in self.header]
         self.rows = [self._by_name(record) for record in self.records if len(record) <= len(self.header)]

@@ -46,9 +46,9 @@ _CATEGORIES = {
     "company_name": ("Acme", "Acme", "Acme", "ACME", "Borel", "Çedilla", "", None),
     "country_hq": ("US", "US", "NA", "BR", "us", "USA", "BR\n", "DE", "FR", "GB", "JP", "IN", "", None),
     "industry_primary": ("52", "52", "62", "31-33", "Retail", "retail", "a.b`c", "Banks", "", None),
-    "attack_vector_primary": ("ransomware", "ransomware", " RansomWare\t", "apt", "ddos", "worm", " ", None),
+    "attack_vector_primary": ("ransomware", "ransomware", "\u00a0RansomWare\t", "apt", "ddos", "worm", " ", None),
     "attribution_confidence": ("confirmed", "Probable ", "suspected", "unknown", "likely", "", None),
-    "data_type": ("personal", "PERSONAL", "saúde", "it's ${x}", "\U0001f600", "～", None),
+    "data_type": ("personal", "PERSONAL", "saúde", "it's ${x}", "\U0001f600", "\uff5e", None),
     "data_source_type": ("press", " Press", "filing", None),
 }
 
@@ -140,9 +140,9 @@ def _deliveries(rng: random.Random) -> list[Record]:
     files += [
         (INCIDENTS.name, ""),
         (FINANCIAL.name, ""),
-        (INCIDENTS.name, "﻿\r\n\n"),
+        (INCIDENTS.name, "\ufeff\r\n\n"),
         (MARKET.name, "Incident ID,Is Halted?,only in header"),
-        (INCIDENTS.name, '﻿"incident,id",Notes,NOTES,Notes,*,\r\n\r\nA,x,y\n""\n,,,,,,\nB,5" disk,"open""'),
+        (INCIDENTS.name, '\ufeff"incident,id",Notes,NOTES,Notes,*,\r\n\r\nA,x,y\n""\n,,,,,,\nB,5" disk,"open""'),
         (INCIDENTS.name, f'\n\nincident_id,notes,employee.count\nL,"{long_note}",1e3\nM,," 12 "\nN,,30d\nO,,NaN\n'),
         ("other/feed", "id,is_new\n1,TRUE\n2,maybe,3\n"),
     ]
@@ -162,5 +162,6 @@ def _csv_text(rng: random.Random, dataset: Dataset) -> str:
     for _ in range(12):
         row = _row(rng, dataset)
         fields = [rng.choices([row[name], "n/a", "1,200", "1"], [20, 1, 1, 1])[0] for name in names]
-        writer.writerow([*fields, rng.choice(("TRUE", "0", " true", "")), "7", "extra"][: len(names) + rng.randint(-2, 3)])
+        fields += [rng.choice(("TRUE", "0", " true", "")), "7", "one too many"]
+        writer.writerow(fields[: len(names) + rng.randint(-2, 3)])
     return text.getvalue()

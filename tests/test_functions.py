@@ -19,7 +19,7 @@ def apply(spark):
 
 
 def test_standardizing_strips_unicode_white_space_and_keeps_blank_text_empty(apply):
-    raw = [" \tData Breach　\n", "SAÚDE", " \t", None]
+    raw = ["\u00a0\tData Breach\u3000\n", "SAÚDE", " \t", None]
     assert apply(text.standardized, raw) == ["data breach", "saúde", "", None]
 
 

@@ -111,7 +111,7 @@ def test_predictions_follow_their_leaves_and_are_as_good_as_exact_ones(spark, sa
 def test_saved_models_account_for_their_metrics_and_their_nodes(spark, awkward_dir, tmp_path):
     metrics = {row["model"]: row for row in records(training.gold_model_training(spark, awkward_dir, str(tmp_path)))}
     lake = Lake(spark, str(tmp_path))
-    best = training.load_best_tree(lake).settings
+    best = training.load_best_model(lake).tree.settings
     gold = [row for row in metrics.values() if row["dataset"] == "Ouro"]
     assert [name for name, row in metrics.items() if row["is_best"]] == [best.name]
     assert max(gold, key=lambda row: (row["f1"], -row["max_depth"]))["model"] == best.name

@@ -98,7 +98,7 @@ def test_group_summaries(spark, skewed_rows, either_scale):
         for group, values in values_by_group(skewed_rows).items()
     ]
     table = constant_table(spark, skewed_rows, "g string, x double")
-    assert_same_rows(distributions.group_summaries(table, ["g"], x="x"), expected)
+    assert_same_rows(distributions.group_summaries(table, ["g"], {"x": "x"}, x_sum="x"), expected)
 
 
 def test_box_statistics_and_outliers(spark, skewed_rows, either_scale):
@@ -112,7 +112,7 @@ def test_box_statistics_and_outliers(spark, skewed_rows, either_scale):
         outliers += [{"g": group, "x": value} for value in values if value not in inside]
     table = constant_table(spark, skewed_rows, "g string, x double")
     assert_same_rows(distributions.box_statistics(table, "g", "x"), boxes)
-    assert_same_rows(distributions.outlier_rows(table, "g", "x").select("g", "x"), outliers)
+    assert_same_rows(distributions.outlier_rows(table, "g", "x", row_id="x").select("g", "x"), outliers)
 
 
 def test_cumulative_distribution_gives_equal_values_consecutive_positions(spark, skewed_rows, either_scale):

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from breachlake import session
 from breachlake.datasets import FINANCIAL
 from breachlake.operators.frames import constant_table
-from breachlake.sources import extracts, versions
+from breachlake.sources import audit, extracts, versions
 from breachlake.sources.nanoseconds import rewrite_with_microseconds
 from tests.comparison import records
 
@@ -25,16 +25,19 @@ def read_parts(spark, folder, *texts):
     return extracts.read_extract(parts, str(folder), FINANCIAL, datetime.now(UTC)).orderBy("row_no")
 
 
-def test_an_extract_is_typed_by_its_cleaned_header(spark, tmp_path):
-    text = '﻿"Incident ID",Direct Loss (USD),Notes,NOTES,Is Final\r\nA,1.5,"x, ""y""\nz",no,TRUE\r\n\r\nB,n/a,""\r\nC'
+@pytest.mark.parametrize("whole_file_bytes", [audit.WHOLE_FILE_BYTES, 10], ids=["read whole", "streamed"])
+def test_an_extract_is_typed_by_its_cleaned_header(spark, tmp_path, monkeypatch, whole_file_bytes):
+    monkeypatch.setattr(audit, "WHOLE_FILE_BYTES", whole_file_bytes)
+    text = '\ufeff"Incident ID",Direct Loss (USD),Notes,NOTES,Is Final\r\n'
+    text += 'A,1.5,"x, ""y""\nz",no,TRUE\r\n\r\nB,n/a,""\r\nC'
     rows = read_parts(spark, tmp_path, text)
     assert rows.select("incident_id", "direct_loss_usd", "notes", "is_final", "total_loss_usd").collect() == [
         ("A", 1.5, 'x, "y"\nz', True, None),
         ("B", None, "", None, None),
         ("C", None, None, None, None),
     ]
-    audit = rows.select("_source_file", "_file_hash_sha256", "_file_size_bytes").distinct().collect()
-    assert audit == [("part 0.csv", hashlib.sha256(text.encode()).hexdigest(), len(text.encode()))]
+    origins = rows.select("_source_file", "_file_hash_sha256", "_file_size_bytes").distinct().collect()
+    assert origins == [("part 0.csv", hashlib.sha256(text.encode()).hexdigest(), len(text.encode()))]
 
 
 def test_row_order_follows_file_names_and_then_records(spark, tmp_path):

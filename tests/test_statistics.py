@@ -80,7 +80,8 @@ def test_the_approximate_ranking_follows_its_own_medians(spark, source_dir):
 
 
 def test_pearson_agrees_with_numpy_and_the_t_density(spark, source_dir):
-    points = [(row["dias_ate_descoberta"], row["downtime_hours"]) for row in by_definition("delay_and_downtime", source_dir)]
+    incidents = by_definition("delay_and_downtime", source_dir)
+    points = [(row["dias_ate_descoberta"], row["downtime_hours"]) for row in incidents]
     r = np.corrcoef(np.array(points).T)[0, 1]
     t = r * math.sqrt((len(points) - 2) / (1 - r * r))
     expected = (len(points), r, t, round(two_sided_p_value(t, len(points) - 2), 4))
@@ -115,4 +116,4 @@ def test_undefined_scores_are_zero_and_the_confusion_matrix_is_complete(spark):
     labels = constant_table(spark, [(0,), (0,), (0,), (1,)], "y int")
     scores = metrics.evaluate(labels, "y", {"never": F.lit(0)})
     assert tuple(scores.first()) == ("never", 3, 0, 1, 0, 0.75, 0.0, 0.0, 0.0)
-    assert [tuple(row) for row in metrics.confusion_matrix(scores).collect()] == [("never", 0, 3, 0), ("never", 1, 1, 0)]
+    assert metrics.confusion_matrix(scores).collect() == [("never", 0, 3, 0), ("never", 1, 1, 0)]
