@@ -51,24 +51,28 @@ def fit_binned_trees(
     values = train.select(*filled, label).toDF(*slots, "label")
     found = bin_thresholds(values, [slot for slot in slots if slot not in binary], BINS)
     thresholds = {slot: cuts for slot, cuts in found.items() if cuts}
-    if not thresholds and not binary:
-        return [DecisionTree(each, features, {ROOT: root_node(train, label)}) for each in settings]
     bins = [(slots[slot], thresholds.get(slot, _INDICATOR_THRESHOLDS)) for slot in [*thresholds, *binary]]
-
-    def fit(vectors: DataFrame, each: TreeSettings) -> DecisionTree:
-        model = DecisionTreeClassifier(
-            impurity=each.criterion,
-            maxDepth=each.max_depth,
-            minInstancesPerNode=each.min_samples_leaf,
-            maxBins=_MLLIB_MAX_BINS,
-            seed=seed,
-        ).fit(vectors)
-        # The Python wrapper shows a tree's nodes only as text, and without their row counts.
-        return DecisionTree(each, features, dict(_read_nodes(model._java_obj.rootNode(), ROOT, bins)))
-
-    # MLlib reads its input three times per tree.
-    with cached(_bin_vectors(values, thresholds, binary)) as vectors:
-        return in_parallel(train.sparkSession, *(partial(fit, vectors, each) for each in settings))
+    if bins:
+        # MLlib reads its input three times per tree.
+        with cached(_bin_vectors(values, thresholds, binary)) as vectors:
+            if vectors.count() > 1:
+                fits = (partial(_grow, vectors, bins, each, seed) for each in settings)
+                grown = in_parallel(train.sparkSession, *fits)
+                return [DecisionTree(each, features, nodes) for each, nodes in zip(settings, grown)]
+    # There is nothing to split, and MLlib would refuse such input.
+    return [DecisionTree(each, features, {ROOT: root_node(train, label)}) for each in settings]
+
+
+def _grow(vectors: DataFrame, bins: Sequence[_Bins], settings: TreeSettings, seed: int) -> dict[int, Node]:
+    model = DecisionTreeClassifier(
+        impurity=settings.criterion,
+        maxDepth=settings.max_depth,
+        minInstancesPerNode=settings.min_samples_leaf,
+        maxBins=_MLLIB_MAX_BINS,
+        seed=seed,
+    ).fit(vectors)
+    # The Python wrapper shows a tree's nodes only as text, and without their row counts.
+    return dict(_read_nodes(model._java_obj.rootNode(), ROOT, bins))
 
 
 def _bin_vectors(values: DataFrame, thresholds: Mapping[str, Sequence[float]], binary: Sequence[str]) -> DataFrame:

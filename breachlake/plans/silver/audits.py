@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,12 +12,13 @@ from breachlake.datasets import INCIDENTS, KEY, LABEL, ROW_ORDER
 from breachlake.functions.columns import Scalar, named
 from breachlake.functions.text import standardized
 from breachlake.operators.frames import per_column, union_labelled
-from breachlake.operators.frequencies import value_counts
-from breachlake.operators.profile import describe
+from breachlake.operators.frequencies import frequency_table, value_counts
+from breachlake.operators.profile import describe, missingness, null_counts
 from breachlake.operators.quantiles import medians
 from breachlake.plans.silver.cleaning import calendar_features, with_parsed_dates
 from breachlake.plans.silver.conventions import STANDARD
 from breachlake.plans.silver.label import DOWNTIME, IMPACT_MEASURES, RECORDS
+from breachlake.plans.silver.tables import master_table
 from breachlake.plans.silver.views import FINANCIAL_SUFFIX, MARKET_SUFFIX, SilverViews, with_market
 from breachlake.session import materialized
 from breachlake.sources.tables import read_table
@@ -38,6 +40,17 @@ def category_standardization(spark: SparkSession, source_dir: str) -> DataFrame:
     return merged.select("dataset", "column_name", "raw_value", "clean_value", "num_rows", "spellings")
 
 
+def silver_category_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many Silver incidents have each clean category, which shows the odd values that cleaning leaves."""
+    return frequency_table(SilverViews(spark, source_dir).incidents(), STANDARD.incidents.categories)
+
+
+def silver_master_missingness(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The master's columns that still have nulls, from values that aren't filled or from joins without a match."""
+    master = master_table(partial(read_table, spark, source_dir))
+    return missingness(null_counts(master, master.columns)).drop("num_rows")
+
+
 def null_fill_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     """The label, zero, sentinel or median that Silver puts into each filled column, and its nulls before and after."""
     audits = {}

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from breachlake.operators.dedup import keep_first
-from breachlake.operators.joins import narrowed_to
+from breachlake.operators.joins import broadcast_if_small, narrowed_to
 from breachlake.sources.files import child_names, exists, write_text
 
 # A keyed table gets a new snapshot once this many sets of changes have come after the last.
@@ -71,10 +71,11 @@ class KeyedTable:
         return max([0, *self.changes.committed()]) + 1
 
     def read(self) -> DataFrame:
-        """The current rows. While the changes are small, Spark takes their keys out of the snapshot unshuffled."""
+        """The current rows. As long as the changed keys can be broadcast, the snapshot is not shuffled."""
         snapshot, changes = self._current_versions(math.inf)
-        changed = self.changes.read_numbered(changes)
-        untouched = self.snapshots.read_numbered(snapshot).join(changed.select(self.key), self.key, "left_anti")
+        untouched, changed = self.snapshots.read_numbered(snapshot), self.changes.read_numbered(changes)
+        if snapshot and changes:
+            untouched = untouched.join(broadcast_if_small(changed.select(self.key)), self.key, "left_anti")
         latest = self._latest(changed) if len(changes) > 1 else changed
         return latest.unionByName(untouched).drop("version")
 

@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from breachlake.datasets import KEY, UPDATES, Dataset
 from breachlake.operators.dedup import keep_first
-from breachlake.operators.joins import look_up
+from breachlake.operators.joins import look_up, narrowed_to
 from breachlake.plans.gold.recipes import GOLD_RECIPE, MARKET_INPUTS, split_incidents
 from breachlake.plans.modelling.training import load_best_model, train_best_from
 from breachlake.plans.silver.cleaning import clean_incidents
@@ -43,9 +43,12 @@ def score_feed(lake: Lake, source_dir: str, pace: Pace = CATCH_UP) -> DataFrame:
 
     def score_batch(reports: DataFrame, version: int) -> None:
         # Rows that share an update_id are copies, so it doesn't matter which is kept.
-        with cached(keep_first(reports, ["update_id"], KEY)) as messages:
+        with (
+            cached(keep_first(reports, ["update_id"], KEY)) as messages,
+            cached(narrowed_to(messages, market, KEY)) as their_market,
+        ):
             unscored = scores.with_stored(messages, version).where(F.col(STORED)["update_id"].isNull())
-            rows = look_up(unscored.drop(STORED), market, [KEY], spread_by="update_id")
+            rows = look_up(unscored.drop(STORED), their_market, [KEY], spread_by="update_id")
             scores.upsert(model.score(rows, "update_id", KEY).withColumn("model", F.lit(model.name)), version)
 
     feed = clean_incidents(stream_table(spark, source_dir, UPDATES, pace.files_per_batch))

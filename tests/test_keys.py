@@ -61,6 +61,12 @@ def test_the_broadcast_check_counts_text(spark, monkeypatch):
     assert not joins.fits_broadcast(constant_table(spark, [("long" * 300,)], "k string"))
 
 
+def test_narrowing_keeps_every_row_that_could_match(spark, either_scale):
+    table = constant_table(spark, [(key,) for key in (None, 1, 2, 3, 4, 5)], "k int")
+    narrowed = {row.k for row in joins.narrowed_to(table.where("k IN (2, 4) OR k IS NULL"), table, "k").collect()}
+    assert {None, 2, 4} <= narrowed <= {None, 2, 3, 4}
+
+
 def test_known_keys_are_removed_but_null_is_never_known(spark):
     keys = constant_table(spark, [("a",), ("b",), (None,)], "k string")
     known = constant_table(spark, [("a",), ("a",), (None,)], "k string")
