@@ -22,7 +22,8 @@ def pairwise_correlations(df: DataFrame, variables: Sequence[str]) -> DataFrame:
     as_x = {name: F.col(name).cast("double").alias("x") for name in variables}
     as_y = {name: F.col(name).cast("double").alias("y") for name in variables}
     points = F.array(*(F.struct(as_x[a], as_y[b]) for a, b in pairs))
-    measured = _correlate(df.select(F.posexplode(points).alias("pair", "point")).select("pair", "point.*"), ["pair"])
+    stacked = df.select(F.posexplode(points).alias("pair", "point")).select("pair", "point.*")
+    measured = _correlate(stacked.dropna(), ["pair"])
     numbered = [(number, *pair) for number, pair in enumerate(pairs)]
     names = constant_table(df.sparkSession, numbered, "pair int, variable_a string, variable_b string")
     return names.join(measured, "pair", "left").drop("pair").fillna({"n": 0})
@@ -45,15 +46,11 @@ def pearson_test(df: DataFrame, x: str, y: str) -> DataFrame:
 
 def trend_line(df: DataFrame, x: str, y: str, points: int) -> DataFrame:
     """The least-squares line of ``y`` on ``x`` at evenly spaced points; no rows if ``x`` is constant."""
-    line = (
-        _as_x_y(df, x, y)
-        .dropna()
-        .agg(
-            F.min("x").alias("low"),
-            F.max("x").alias("high"),
-            F.regr_slope("y", "x").alias("slope"),
-            F.regr_intercept("y", "x").alias("intercept"),
-        )
+    line = _as_x_y(df, x, y).agg(
+        F.min("x").alias("low"),
+        F.max("x").alias("high"),
+        F.regr_slope("y", "x").alias("slope"),
+        F.regr_intercept("y", "x").alias("intercept"),
     )
     low, high = F.col("low"), F.col("high")
     grid = line.where(low < high).withColumn("point", F.explode(F.sequence(F.lit(0), F.lit(points - 1))))
@@ -63,15 +60,18 @@ def trend_line(df: DataFrame, x: str, y: str, points: int) -> DataFrame:
 
 
 def _as_x_y(df: DataFrame, x: str, y: str) -> DataFrame:
-    return df.select(F.col(x).cast("double").alias("x"), F.col(y).cast("double").alias("y"))
+    """Both columns, null where either is. A filter would be pushed down and compute derived columns twice."""
+    complete = F.col(x).isNotNull() & F.col(y).isNotNull()
+    return df.select(*(F.when(complete, F.col(name).cast("double")) for name in (x, y))).toDF("x", "y")
 
 
 def _correlate(points: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``n`` and ``r`` of points that have both coordinates or neither."""
     # For a constant column Spark's ``corr`` raises an error, or returns rounding noise.
     both_vary = (F.min("x") < F.max("x")) & (F.min("y") < F.max("y"))
     r = F.when(both_vary, F.try_divide(F.covar_pop("x", "y"), F.stddev_pop("x") * F.stddev_pop("y")))
     snapped = F.when(1 - F.abs(r) < _PERFECT_FIT_TOLERANCE, F.signum(r)).otherwise(r)
-    return points.dropna(subset=["x", "y"]).groupBy(*keys).agg(F.count("*").alias("n"), snapped.alias("r"))
+    return points.groupBy(*keys).agg(F.count("x").alias("n"), snapped.alias("r"))
 
 
 def _two_sided_p_value(r: Column, freedom: Column) -> Column:

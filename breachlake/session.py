@@ -45,6 +45,19 @@ def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSessi
     return session
 
 
+@contextmanager
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """For the length of a block, apply those of the settings that the session hasn't chosen itself."""
+    missing = {name: value for name, value in settings.items() if spark.conf.get(name, None) is None}
+    try:
+        for name, value in missing.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name in missing:
+            spark.conf.unset(name)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 

@@ -37,6 +37,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def overlap(spark: SparkSession, first: str, second: str) -> bool:
+    """Whether two paths are the same or one lies inside the other, however each is spelled."""
+    resolved = (_resolve(spark, path) for path in (first, second))
+    outer, inner = sorted(f"{system.makeQualified(location).toString().rstrip('/')}/" for system, location in resolved)
+    return inner.startswith(outer)
+
+
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """The names in a folder; none if it does not exist."""
     file_system, location = _resolve(spark, folder)

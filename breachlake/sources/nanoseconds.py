@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from breachlake.functions.columns import column
 from breachlake.session import session_with
-from breachlake.sources.files import parquet_fields
+from breachlake.sources.files import overlap, parquet_fields
 
 # Parquet's two nanosecond types, instants and local times, with the Spark type of each.
 _NANOSECOND_TYPES = {"TIMESTAMP(NANOS,true)": "timestamp", "TIMESTAMP(NANOS,false)": "timestamp_ntz"}
@@ -24,8 +24,7 @@ def rewrite_with_microseconds(spark: SparkSession, input_dir: str, output_dir: s
 
     The copy replaces the last one, and the source stays as it is.
     """
-    source_folder, target_folder = (f"{path.rstrip('/')}/" for path in (input_dir, output_dir))
-    if source_folder.startswith(target_folder) or target_folder.startswith(source_folder):
+    if overlap(spark, input_dir, output_dir):
         raise ValueError("The copy needs a folder apart from the source.")
     stored = session_with(spark, _CONVERSION_SETTINGS).read.parquet(input_dir)
     conversions = {

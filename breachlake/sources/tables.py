@@ -11,6 +11,9 @@ from breachlake.operators.frames import without_nan
 
 _GLOB_CHARACTERS = r"[\\*?\[\]{}]"
 
+# By default a stream silently skips a file that is dated a week before the newest, as a restored one may be.
+_ANY_AGE = "36500d"
+
 
 def read_table(spark: SparkSession, source_dir: str, dataset: Dataset) -> DataFrame:
     """The dataset's declared columns, with NaN as null. A column that the files lack is null."""
@@ -19,7 +22,7 @@ def read_table(spark: SparkSession, source_dir: str, dataset: Dataset) -> DataFr
 
 def stream_table(spark: SparkSession, source_dir: str, dataset: Dataset, files_per_batch: int) -> DataFrame:
     """The same table as a stream, which picks up each file once as it appears."""
-    reader = spark.readStream.schema(dataset.schema).option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(dataset.schema).options(maxFilesPerTrigger=files_per_batch, maxFileAge=_ANY_AGE)
     # A file stream takes a plain path for a folder, but a pattern may match a single file too.
     stem = re.sub(_GLOB_CHARACTERS, r"\\\g<0>", table_path(source_dir, dataset).removesuffix(".parquet"))
     return without_nan(reader.parquet(stem + "[.]parquet"))

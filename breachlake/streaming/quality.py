@@ -10,7 +10,6 @@ from breachlake.datasets import INCIDENTS, UPDATES
 from breachlake.functions.dates import utc_date
 from breachlake.operators.rules import CRITICAL, status
 from breachlake.plans.quality.rulebook import rules_for
-from breachlake.session import session_with
 from breachlake.sources.lake import REPORTS, Lake
 from breachlake.sources.tables import stream_table
 from breachlake.sources.versions import Versions
@@ -28,14 +27,6 @@ MONITORED_RULES = (
 
 DAILY_TOTALS = "feed_quality"
 
-# A repeat may come at any time, so the state holds an entry per message. RocksDB keeps it off the heap.
-_STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
 
 def stream_quality_rules(
     spark: SparkSession, source_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
@@ -53,7 +44,7 @@ def stream_quality_rules(
         else:
             add_to_totals(totals, messages.drop("update_id").withColumn("messages", F.lit(1)), ["sent_day"], version)
 
-    feed = stream_table(session_with(spark, _STATE_SETTINGS), source_dir, UPDATES, pace.files_per_batch)
+    feed = stream_table(spark, source_dir, UPDATES, pace.files_per_batch)
     follow(_first_arrivals(_judged(feed)), lake, DAILY_TOTALS, pace, add_batch, output_mode="update")
     by_rule = totals.read_latest().unpivot(["sent_day", "messages"], MONITORED_RULES, "rule_id", "affected_records")
     outcome = status(F.col("affected_records"), F.lit(CRITICAL)).alias("status")
@@ -71,6 +62,7 @@ def _first_arrivals(messages: DataFrame) -> DataFrame:
 
     ``dropDuplicates`` would send all copies of a message to one task. An aggregation merges them before the
     shuffle. A message is new if all its arrivals so far have the same batch time, which a repeated batch keeps.
+    A repeat may come at any time, so the state keeps one small entry per message for good.
     """
     content = (F.max(name).alias(name) for name in messages.columns if name != "update_id")
     return (

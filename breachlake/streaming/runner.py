@@ -8,9 +8,18 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from breachlake.session import default_settings
 from breachlake.sources.lake import META, Lake
 from breachlake.sources.versions import Versions
 
+# Without a watermark, state grows with the feed. RocksDB keeps it off the heap, and saves only what changes.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -37,13 +46,15 @@ def follow(
     and versioned tables ignore a version that they already have.
     """
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
-    query = (
+    writer = (
         stream.writeStream.foreachBatch(lambda batch, batch_id: handle(batch, batch_id + 1))
         .outputMode(output_mode)
         .option("checkpointLocation", lake.path(META, f"streams/{name}"))
         .trigger(**trigger)
-        .start()
     )
+    # A query takes a copy of the session's settings as it starts.
+    with default_settings(stream.sparkSession, _STATE_SETTINGS):
+        query = writer.start()
     try:
         query.awaitTermination()
     finally:

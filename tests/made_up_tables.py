@@ -62,12 +62,13 @@ def write_tables(folder: Path, tables: Mapping[str, Sequence[Record]], files: in
     return str(folder)
 
 
-def write_part(folder: Path, dataset: Dataset, rows: Sequence[Record], number: int) -> None:
+def write_part(folder: Path, dataset: Dataset, rows: Sequence[Record], number: int) -> Path:
     columns = {"row_no": "bigint", **dataset.columns} if dataset.extract else dataset.columns
     schema = pa.schema({name: _ARROW_TYPES[sql_type] for name, sql_type in columns.items()})
-    table = folder / f"{dataset.name}.parquet"
-    table.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.Table.from_pylist(list(rows), schema), table / f"part-{number}.parquet")
+    file = folder / f"{dataset.name}.parquet" / f"part-{number}.parquet"
+    file.parent.mkdir(parents=True, exist_ok=True)
+    pq.write_table(pa.Table.from_pylist(list(rows), schema), file)
+    return file
 
 
 def awkward_tables(seed: int = 7) -> dict[str, list[Record]]:

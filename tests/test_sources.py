@@ -73,9 +73,10 @@ def test_nanoseconds_are_cut_down_exactly_and_the_source_is_kept(spark, tmp_path
     assert spark.conf.get("spark.sql.legacy.parquet.nanosAsLong") == "false"
 
 
-def test_a_copy_may_not_overwrite_its_source(spark, tmp_path):
+@pytest.mark.parametrize("target", ["{}", "{}/table/inner", "file://{}/other/../table/"])
+def test_a_copy_may_not_overwrite_its_source(spark, tmp_path, target):
     with pytest.raises(ValueError, match="apart from the source"):
-        rewrite_with_microseconds(spark, str(tmp_path / "table"), str(tmp_path))
+        rewrite_with_microseconds(spark, str(tmp_path / "table"), target.format(tmp_path))
 
 
 @pytest.fixture

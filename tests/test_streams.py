@@ -1,5 +1,6 @@
 """Streams and merges give the same result in several batches, and after being stopped at their worst moments."""
 
+import os
 from collections import defaultdict
 from unittest import mock
 
@@ -50,15 +51,23 @@ def test_feed_jobs_survive_stops(spark, awkward_dir, tmp_path, monkeypatch, job)
 
 
 @pytest.mark.parametrize("job", [stream_new_incidents, stream_year_vector_counts, incident_revision_upsert])
-def test_earlier_messages_may_arrive_in_a_later_run(spark, tmp_path, no_broadcasts, job):
+def test_earlier_messages_may_arrive_in_a_later_run_and_an_old_file(spark, tmp_path, no_broadcasts, job):
     tables = awkward_tables()
     feed = sorted(tables[UPDATES.name], key=lambda message: -message["update_id"])
     source_dir = write_tables(tmp_path / "raw", {**tables, UPDATES.name: feed[:150]}, files=1)
     job(spark, source_dir, str(tmp_path / "lake"))
-    write_part(tmp_path / "raw", UPDATES, feed[100:], number=1)
+    late_file = write_part(tmp_path / "raw", UPDATES, feed[100:], number=1)
+    os.utime(late_file, (0, 0))
     assert_same_rows(job(spark, source_dir, str(tmp_path / "lake")), by_definition(job.__name__, source_dir))
 
 
+def test_state_is_kept_in_rocksdb_and_the_session_is_left_as_it_was(spark, awkward_dir, tmp_path):
+    settings = spark.conf.getAll
+    stream_quality_rules(spark, awkward_dir, str(tmp_path))
+    assert any(tmp_path.rglob("*.changelog"))
+    assert spark.conf.getAll == settings
+
+
 def test_a_stopped_merge_leaves_the_old_table_and_a_repeated_one_changes_nothing(spark, awkward_dir, tmp_path):
     def merge():
         return incident_revision_upsert(spark, awkward_dir, str(tmp_path))
