@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from breachlake.functions.columns import Scalar, as_rows, named
+from breachlake.functions.columns import Scalar, named
 from breachlake.functions.numeric import nan_to_null
 
 
@@ -46,9 +46,10 @@ def side_by_side(*single_rows: DataFrame) -> DataFrame:
 
 def per_column(df: DataFrame, columns: Sequence[str], statistics: Callable[[str], Mapping[str, Column]]) -> DataFrame:
     """One row per column, from one scan: ``column_name`` and the aggregates that ``statistics`` gives for it."""
-    slots = {f"_{position}": F.struct(*named(statistics(name))) for position, name in enumerate(columns)}
-    described = df.agg(*named(slots)).select(as_rows(column_name=columns, statistics=map(F.col, slots)))
-    return described.select("column_name", "statistics.*")
+    described = [statistics(name) for name in columns]
+    lists = {statistic: F.array(*(each[statistic] for each in described)) for statistic in described[0]}
+    zipped = F.arrays_zip(F.lit(list(columns)), *lists)
+    return df.agg(*named(lists)).select(F.inline(zipped).alias("column_name", *lists))
 
 
 def constant_table(spark: SparkSession, records: Iterable[Sequence[Scalar]], schema: str) -> DataFrame:

@@ -154,20 +154,21 @@ class Preprocessor:
 
     def active_names(self) -> Column:
         """The names of a row's indicators that are 1, in feature order."""
-        names = (
-            F.when(self._place(name) >= 0, F.concat(F.lit(f"{name}_"), self.recipe.category(name)))
-            for name in self.recipe.nominals
-        )
-        return F.array_compact(F.array(*names))
+        names = []
+        for name in self.recipe.nominals:
+            category = self.recipe.category(name)
+            is_indicated = category.isin(list(self._indicated(name)))
+            names.append(F.when(is_indicated, F.concat(F.lit(f"{name}_"), category)).otherwise(""))
+        return F.array_remove(F.array(*names), "")
 
     def active_indexes(self) -> Column:
         """The same indicators by their numbers, which run from 0 through all nominal columns."""
         indexes, first = [], 0
         for name in self.recipe.nominals:
-            place = self._place(name)
-            indexes.append(F.when(place >= 0, place + first))
+            place = ordinal(self.recipe.category(name), self._indicated(name))
+            indexes.append(F.when(place >= 0, place + first).otherwise(-1))
             first += len(self._indicated(name))
-        return F.array_compact(F.array(*indexes))
+        return F.array_remove(F.array(*indexes), -1)
 
     def imputed(self) -> list[Column]:
         """The number and boolean columns with their nulls filled and nothing else done."""
@@ -178,9 +179,6 @@ class Preprocessor:
         """The values of a nominal column that have an indicator."""
         return self.categories[name][1:] if self.recipe.drop_first else self.categories[name]
 
-    def _place(self, name: str) -> Column:
-        return ordinal(self.recipe.category(name), self._indicated(name))
-
     def _ordinals(self) -> dict[str, Column]:
         return {name: ordinal(name, order) for name, order in self.recipe.ordinals.items()}
 
