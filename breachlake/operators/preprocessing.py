@@ -27,6 +27,10 @@ MAX_CATEGORIES = 10_000
 Statistics = dict[tuple[str, str], float | None]
 
 
+class TooManyCategoriesError(ValueError):
+    """The nominal columns have more values than a table can have columns."""
+
+
 class OutlierLimits(NamedTuple):
     """A column's quartiles and the fences around them. All are None if it has no values."""
 
@@ -116,7 +120,7 @@ class Recipe:
             cells = value_counts(train.select(*named(values)), list(values)).dropna()
             found = cells.orderBy("column_name", "category").take(MAX_CATEGORIES + 1)
             if len(found) > MAX_CATEGORIES:
-                raise ValueError(f"{list(self.nominals)} have over {MAX_CATEGORIES} values, too many to encode.")
+                raise TooManyCategoriesError(f"{list(self.nominals)} have over {MAX_CATEGORIES} values.")
             for name, category, num_rows in found:
                 counts[name][category] = num_rows
         return counts

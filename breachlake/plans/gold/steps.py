@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from breachlake.datasets import KEY, LABEL, NOT_INFORMED
 from breachlake.functions.numeric import ordinal
 from breachlake.operators.frames import per_column
+from breachlake.operators.one_hot import with_indicator_lists
 from breachlake.operators.preprocessing import Preprocessor, Recipe, fit_outlier_limits
 from breachlake.operators.split import SPLIT, TEST, TRAIN, part
 from breachlake.plans.gold.recipes import (
@@ -63,14 +66,9 @@ def ordinal_encoding(spark: SparkSession, source_dir: str) -> DataFrame:
 def one_hot_encoding(spark: SparkSession, source_dir: str) -> DataFrame:
     """The indicators that sector, source type and data type set, by name and by number."""
     recipe = Recipe(nominals=UNORDERED_CATEGORIES, missing_category=NOT_INFORMED, drop_first=True)
-    rows, fitted = _fit(spark, source_dir, recipe)
-    return rows.select(
-        KEY,
-        SPLIT,
-        F.lit(len(fitted.indicator_names)).alias("num_features"),
-        fitted.active_names().alias("feature_names"),
-        fitted.active_indexes().alias("feature_indexes"),
-    )
+    rows = split_incidents(spark, source_dir, recipe.inputs)
+    encoded = with_indicator_lists(rows, part(rows, TRAIN), recipe, row_id=KEY)
+    return encoded.select(KEY, SPLIT, "num_features", "feature_names", "feature_indexes")
 
 
 def robust_scaling(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -81,8 +79,9 @@ def robust_scaling(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def baseline_feature_table(spark: SparkSession, source_dir: str) -> DataFrame:
     """The baseline model's features: imputed and fully one-hot encoded, but neither capped nor scaled."""
-    rows, fitted = _fit(spark, source_dir, BASELINE_RECIPE)
-    features = rows.select(KEY, SPLIT, *fitted.compact_features(), LABEL)
+    rows, fitted = _fit(spark, source_dir, replace(BASELINE_RECIPE, nominals=()), *BASELINE_RECIPE.nominals)
+    encoded = with_indicator_lists(rows, part(rows, TRAIN), BASELINE_RECIPE, row_id=KEY)
+    features = encoded.select(KEY, SPLIT, F.col("feature_names").alias("one_hot"), *fitted.features(), LABEL)
     return features.select(KEY, SPLIT, "one_hot", *BOOLEANS, *FLAGS, *BASELINE_RECIPE.numbers, LABEL)
 
 

@@ -7,12 +7,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from breachlake.datasets import LABEL
+from breachlake.operators import preprocessing
 from breachlake.operators.binned_trees import fit_binned_trees
 from breachlake.operators.exact_trees import fit_exact_tree
 from breachlake.operators.frames import constant_table
 from breachlake.operators.preprocessing import Recipe
 from breachlake.operators.trees import TreeSettings
 from breachlake.plans.gold.recipes import GOLD_RECIPE, MEASURES, split_incidents
+from breachlake.plans.gold.steps import baseline_feature_table, one_hot_encoding
 from breachlake.plans.gold.tables import FeatureTables, load_state, save_state
 from breachlake.plans.modelling import predictions, training
 from breachlake.sources import models
@@ -30,6 +32,20 @@ def test_ties_constants_and_unseen_categories(spark):
     assert new.select(*fitted.features()).collect() == [(0, 1, 0, 2.0, None, 0), (0, 0, 0, 0.0, None, 1)]
 
 
+@pytest.mark.parametrize("job", [one_hot_encoding, baseline_feature_table])
+def test_indicator_lists_are_the_same_when_there_are_too_many_categories_for_columns(
+    spark, awkward_dir, either_scale, monkeypatch, job
+):
+    monkeypatch.setattr(preprocessing, "MAX_CATEGORIES", 6)
+    assert_same_rows(job(spark, awkward_dir), by_definition(job.__name__, awkward_dir))
+
+
+def test_too_many_categories_for_columns_are_refused_and_not_cut_off(spark, monkeypatch):
+    monkeypatch.setattr(preprocessing, "MAX_CATEGORIES", 2)
+    with pytest.raises(preprocessing.TooManyCategoriesError):
+        Recipe(nominals=["kind"]).fit(constant_table(spark, [("a",), ("b",), ("c",)], "kind string"))
+
+
 def test_test_rows_never_move_the_fitted_state_and_saving_loses_nothing(spark, awkward_dir, tmp_path):
     rows = split_incidents(spark, awkward_dir, GOLD_RECIPE.inputs)
     changes = {**dict.fromkeys(MEASURES, 1e12), "data_type": "only in test", "is_public_company": True}
