@@ -26,7 +26,7 @@ EXACT_RANKING = "sector_attack_rankings_exact"
 
 
 def sector_attack_rankings(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store the Silver incident and financial tables, and then ``publish_rankings`` from them."""
+    """Rank the attack vectors of each sector by approximate median loss, after storing the Silver tables for it."""
     lake = Lake(spark, output_dir)
     store_tables(lake, partial(read_table, spark, source_dir), [INCIDENTS, FINANCIAL])
     return publish_rankings(lake)
@@ -40,7 +40,7 @@ def sector_attack_rankings_exact(spark: SparkSession, source_dir: str, output_di
 
 
 def publish_rankings(lake: Lake) -> DataFrame:
-    """Rank by approximate medians from the stored Silver tables, which are only read, and store the result."""
+    """Rank each sector's attack vectors by approximate median loss from stored Silver, and store the ranking."""
     costs = with_financial(lake.read(SILVER, INCIDENTS.name), lake.read(SILVER, FINANCIAL.name))
     return lake.write(rank_approximately(costs), REPORTS, RANKING)
 

@@ -18,7 +18,7 @@ from breachlake.sources.tables import read_table
 
 
 def exploration_report(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store the Silver incident and financial tables, and then ``publish_exploration`` from them."""
+    """Publish the overview and the three hypotheses as twelve tables, after storing the Silver tables for them."""
     lake = Lake(spark, output_dir)
     store_tables(lake, partial(read_table, spark, source_dir), [INCIDENTS, FINANCIAL])
     return publish_exploration(lake, read_table(spark, source_dir, SECTORS))

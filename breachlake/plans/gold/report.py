@@ -28,7 +28,7 @@ _LAYER_OF = {MASTER: SILVER, ML_TABLE: SILVER, GOLD_TRAIN: GOLD, GOLD_TEST: GOLD
 
 
 def silver_gold_quality_report(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store the master, the modelling table and Gold, and then ``report_model_readiness``."""
+    """Build the master, the modelling table and Gold, and report their size, nulls, duplicates and class balance."""
     lake = Lake(spark, output_dir)
     store_ml_table(lake, lake.write(master_table(partial(read_table, spark, source_dir)), SILVER, MASTER))
     build_gold(lake)

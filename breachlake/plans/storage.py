@@ -16,7 +16,7 @@ _LAYERS = (BRONZE, SILVER)
 
 
 def layer_size_comparison(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store the three raw tables as Bronze and as Silver, and then ``compare_layers``."""
+    """Store the three raw tables as Bronze and as Silver, and compare their rows, columns and size on disk."""
     lake = Lake(spark, output_dir)
     load_raw_tables(lake, source_dir)
     store_tables(lake, lambda dataset: lake.read(BRONZE, dataset.name), EXTRACTS)

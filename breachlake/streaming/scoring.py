@@ -28,7 +28,7 @@ SCORES = Dataset(
 def stream_incident_scoring(
     spark: SparkSession, source_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Train and save the best Gold tree on the extracts, and then ``score_feed`` with it."""
+    """Train and save the best Gold model on the extracts, and score each message of the feed with it."""
     lake = Lake(spark, output_dir)
     train_best_from(lake, split_incidents(spark, source_dir, GOLD_RECIPE.inputs))
     return score_feed(lake, source_dir, pace)
