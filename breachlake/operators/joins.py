@@ -91,7 +91,7 @@ def narrowed_to(batch: DataFrame, table: DataFrame, key: str) -> DataFrame:
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Whether a flat table, measured with all its text, stays within ``BROADCAST_BYTES``."""
+    """Whether a table, measured with all its text and its lists of numbers, stays within ``BROADCAST_BYTES``."""
     return table.agg(_size_in_bytes(table)).first()[0] <= BROADCAST_BYTES
 
 
@@ -107,5 +107,6 @@ def with_display_name(df: DataFrame, code: str, names: DataFrame, output: str) -
 
 
 def _size_in_bytes(table: DataFrame) -> Column:
-    texts = (F.zeroifnull(F.sum(F.octet_length(name))) for name in columns_of_type(table, "string"))
-    return sum(texts, F.count("*") * (_BYTES_PER_FIELD * len(table.columns)))
+    sizes = [F.octet_length(name) for name in columns_of_type(table, "string", "binary")]
+    sizes += [F.array_size(name) * _BYTES_PER_FIELD for name, kind in table.dtypes if kind.startswith("array")]
+    return sum((F.zeroifnull(F.sum(size)) for size in sizes), F.count("*") * (_BYTES_PER_FIELD * len(table.columns)))

@@ -6,13 +6,14 @@ import tempfile
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import Any
 from uuid import uuid4
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from breachlake.sources.files import make_temporary_folder
+from breachlake.sources.files import make_temporary_folder, temporary_folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -28,6 +29,9 @@ RECOMMENDED_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# The folder of the innermost open ``scratch_scope``.
+_SCOPE: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the recommended settings. No job's result depends on them."""
@@ -75,15 +79,35 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new folder inside the shared one, which lasts until the application ends."""
-    return make_temporary_folder(spark, f"{shared_folder(spark)}/breachlake-{uuid4().hex}")
+    return make_temporary_folder(spark, shared_folder(spark))
 
 
 def materialized(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into a table in the shared folder, where it outlives any executor.
 
     Unlike a checkpoint, the table is columnar: later passes read only their columns, and counting reads none.
+    It lasts until the surrounding ``scratch_scope`` ends, or without one until the application does.
+    """
+    return _stored(df, _SCOPE.get())
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Free the tables that are materialized inside the block when it ends.
+
+    Yields a variant of ``materialized`` for the results that must outlast the block.
     """
-    folder = scratch_folder(df.sparkSession)
+    outer = _SCOPE.get()
+    with temporary_folder(spark, shared_folder(spark)) as folder:
+        token = _SCOPE.set(folder)
+        try:
+            yield lambda df: _stored(df, outer)
+        finally:
+            _SCOPE.reset(token)
+
+
+def _stored(df: DataFrame, scope: str | None) -> DataFrame:
+    folder = f"{scope}/{uuid4().hex}" if scope else scratch_folder(df.sparkSession)
     df.write.parquet(folder, mode="append")
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
@@ -105,5 +129,5 @@ def parallelism(spark: SparkSession) -> int:
 def in_parallel(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions together, so that one's last tasks don't leave the cluster idle."""
     with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]

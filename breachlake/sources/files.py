@@ -5,7 +5,9 @@ PySpark has no file-system interface of its own, so this module is where Hadoop'
 
 from __future__ import annotations
 
-from contextlib import closing
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
+from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
@@ -21,9 +23,13 @@ def whole_files(spark: SparkSession, path: str, name_pattern: str = "*") -> Data
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write one small document, such as a manifest or a report, replacing the last."""
+    write_bytes(spark, path, text.encode("utf-8"))
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     file_system, location = _resolve(spark, path)
     with closing(file_system.create(location, True)) as stream:
-        stream.write(text.encode("utf-8"))
+        stream.write(content)
 
 
 def read_text(spark: SparkSession, path: str) -> str:
@@ -52,8 +58,9 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in file_system.listStatus(location)]
 
 
-def make_temporary_folder(spark: SparkSession, path: str) -> str:
-    """Create a folder that is removed when the application ends. It must be new, so that nothing else is lost."""
+def make_temporary_folder(spark: SparkSession, parent: str) -> str:
+    """Create a new folder inside ``parent`` that is removed when the application ends."""
+    path = f"{parent}/breachlake-{uuid4().hex}"
     file_system, location = _resolve(spark, path)
     if file_system.exists(location):
         raise FileExistsError(path)
@@ -62,6 +69,18 @@ def make_temporary_folder(spark: SparkSession, path: str) -> str:
     return path
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Create a new folder inside ``parent``, and remove that folder again when the block ends."""
+    path = make_temporary_folder(spark, parent)
+    try:
+        yield path
+    finally:
+        file_system, location = _resolve(spark, path)
+        file_system.delete(location, True)
+        file_system.cancelDeleteOnExit(location)
+
+
 def parquet_fields(spark: SparkSession, file_uri: str) -> dict[str, str]:
     """Each top-level field of a Parquet file with its logical type as stored, such as 'TIMESTAMP(NANOS,true)'."""
     parquet = spark._jvm.org.apache.parquet.hadoop
