@@ -1,61 +1,70 @@
-"""One-hot encoding into lists, which unlike a column per indicator works for any number of categories."""
+"""The values that nominal columns have in training. They stay in a table, so there may be any number of them."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+from functools import cached_property
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from breachlake.functions.columns import named
 from breachlake.functions.numeric import ordinal
-from breachlake.operators.frequencies import value_counts
+from breachlake.operators.frames import constant_table
 from breachlake.operators.joins import look_up
-from breachlake.operators.preprocessing import Recipe, TooManyCategoriesError
 from breachlake.operators.ranks import with_place
 from breachlake.session import materialized
 
+# Up to this many categories become part of the plan. More are joined.
+INLINE_CATEGORIES = 1_000
+
+_SCHEMA = "column_name string, category string, place int"
+
 
-def with_indicator_lists(rows: DataFrame, train: DataFrame, recipe: Recipe, row_id: str) -> DataFrame:
-    """Encode the recipe's nominal columns by their values in ``train``.
+@dataclass(frozen=True)
+class Categories:
+    """``table`` has each ``column_name`` and ``category`` with its ``place`` in code point order, from 0.
 
-    Adds ``num_features``, and each row's indicators that are 1 as ``feature_names`` and ``feature_indexes``. Few
-    categories become part of the plan. Many stay in a table, and are joined.
+    ``inline`` has the same as lists, if there are few.
     """
-    nominal = Recipe(nominals=recipe.nominals, missing_category=recipe.missing_category, drop_first=recipe.drop_first)
-    try:
-        fitted = nominal.fit(train)
-    except TooManyCategoriesError:
-        return _encode_by_joins(rows, train, nominal, row_id)
-    return rows.withColumns(
-        {
-            "num_features": F.lit(len(fitted.indicator_names)),
-            "feature_names": fitted.active_names(),
-            "feature_indexes": fitted.active_indexes(),
-        }
-    )
-
-
-def _encode_by_joins(rows: DataFrame, train: DataFrame, recipe: Recipe, row_id: str) -> DataFrame:
-    indicators, encoded = _indicator_table(train, recipe), rows
-    for name in recipe.nominals:
-        own = indicators.where(F.col("column_name") == name).drop("column_name")
-        keyed = encoded.withColumn("_category", recipe.category(name))
-        encoded = look_up(keyed, own.toDF("_category", f"_name_{name}", f"_index_{name}"), ["_category"], row_id)
-    return encoded.select(
-        *rows.columns,
-        F.lit(indicators.count()).alias("num_features"),
-        F.array_compact(F.array(*(f"_name_{name}" for name in recipe.nominals))).alias("feature_names"),
-        F.array_compact(F.array(*(f"_index_{name}" for name in recipe.nominals))).alias("feature_indexes"),
-    )
-
-
-def _indicator_table(train: DataFrame, recipe: Recipe) -> DataFrame:
-    """A stored table with each indicator's ``column_name``, ``category``, ``name`` and ``index``."""
-    values = train.select(*named({name: recipe.category(name) for name in recipe.nominals}))
-    categories = materialized(value_counts(values, recipe.nominals).drop("num_rows"))
-    if recipe.drop_first:
-        # There is one first category per listed column.
-        firsts = F.broadcast(categories.groupBy("column_name").agg(F.min("category").alias("category")))
-        categories = categories.join(firsts, categories.columns, "left_anti")
-    placed = with_place(categories, [], ordinal("column_name", recipe.nominals), "category")
-    name, index = F.concat_ws("_", "column_name", "category"), F.col("place") - 1
-    return materialized(placed.select("column_name", "category", name.alias("name"), index.alias("index")))
+
+    table: DataFrame
+    inline: Mapping[str, Sequence[str]] | None
+
+    @classmethod
+    def of(cls, distinct: DataFrame) -> Categories:
+        """From a table with each ``column_name`` and ``category`` once."""
+        first = distinct.orderBy("column_name", "category").take(INLINE_CATEGORIES + 1)
+        if len(first) > INLINE_CATEGORIES:
+            placed = with_place(materialized(distinct), ["column_name"], "category")
+            return cls(materialized(placed.withColumn("place", F.col("place") - 1)), None)
+        inline: dict[str, list[str]] = {}
+        for name, category in first:
+            inline.setdefault(name, []).append(category)
+        return cls.listed(distinct.sparkSession, inline)
+
+    @classmethod
+    def listed(cls, spark: SparkSession, inline: Mapping[str, Sequence[str]]) -> Categories:
+        records = [(name, value, place) for name, values in inline.items() for place, value in enumerate(values)]
+        return cls(constant_table(spark, records, _SCHEMA), inline)
+
+    def count(self, name: str) -> int:
+        return self._summary.get(name, (0, None))[0]
+
+    def first(self, name: str) -> str | None:
+        return self._summary.get(name, (0, None))[1]
+
+    def with_place(self, rows: DataFrame, name: str, value: Column, output: str, spread_by: str) -> DataFrame:
+        """Add the place of ``value`` among the column's categories, or -1. See ``look_up`` for ``spread_by``."""
+        if self.inline is not None:
+            return rows.withColumn(output, ordinal(value, self.inline.get(name, [])))
+        own = self.table.where(F.col("column_name") == name).select("category", "place").toDF("_category", output)
+        joined = look_up(rows.withColumn("_category", value), own, ["_category"], spread_by)
+        return joined.drop("_category").fillna({output: -1})
+
+    @cached_property
+    def _summary(self) -> dict[str, tuple[int, str]]:
+        if self.inline is not None:
+            return {name: (len(values), values[0]) for name, values in self.inline.items()}
+        per_column = self.table.groupBy("column_name").agg(F.count("*"), F.min("category"))
+        return {name: (count, first) for name, count, first in per_column.collect()}

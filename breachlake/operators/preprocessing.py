@@ -1,14 +1,15 @@
 """Turning columns into model features, with every statistic learned from training rows only.
 
 A ``Recipe`` says what to do to which columns. Fitting it gives a ``Preprocessor``, which holds a few numbers
-and category lists and applies them as a plain projection, to a table or to a stream. MLlib's transformers are
-not used because their quantiles are approximate and its encoder drops the last category, not the first.
+and a table of categories. MLlib's transformers are not used because their quantiles are approximate and its
+encoder drops the last category, not the first.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from collections.abc import Collection, Mapping, Sequence
+from dataclasses import dataclass, field, replace
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -16,21 +17,15 @@ from pyspark.sql import functions as F
 
 from breachlake.functions.columns import named
 from breachlake.functions.numeric import clipped, ordinal, outside
-from breachlake.operators.frequencies import value_counts
+from breachlake.operators.frames import constant_table
+from breachlake.operators.one_hot import Categories
 from breachlake.operators.quantiles import FENCE_FACTOR, QUARTILES, SortedColumn, sorted_columns
 from breachlake.session import in_parallel
 
-# Every category becomes a column, so more than this means that a column is not categorical at all.
-MAX_CATEGORIES = 10_000
-
 # Fitted numbers by column and statistic; None where the column has no training values.
 Statistics = dict[tuple[str, str], float | None]
 
 
-class TooManyCategoriesError(ValueError):
-    """The nominal columns have more values than a table can have columns."""
-
-
 class OutlierLimits(NamedTuple):
     """A column's quartiles and the fences around them. All are None if it has no values."""
 
@@ -85,14 +80,17 @@ class Recipe:
     def inputs(self) -> list[str]:
         return [*self.ordinals, *self.nominals, *self.numbers, *self.booleans, *self.unchanged]
 
+    def restricted_to(self, columns: Collection[str]) -> Recipe:
+        """The same recipe for a table that has only those columns."""
+        groups = ("nominals", "numbers", "capped", "booleans", "unchanged")
+        present = {group: tuple(name for name in getattr(self, group) if name in columns) for group in groups}
+        return replace(self, ordinals={name: self.ordinals[name] for name in self.ordinals if name in columns}, **present)
+
     def fit(self, train: DataFrame) -> Preprocessor:
-        """Learn the statistics in a few scans of ``train`` that shuffle only counts."""
-        numeric, counts = in_parallel(train.sparkSession, lambda: self._fit_numbers(train), lambda: self._count(train))
-        modes = {
-            (name, "mode"): float(counts[name].get("1", 0) > counts[name].get("0", 0)) if counts[name] else None
-            for name in self.booleans
-        }
-        return Preprocessor(self, {**numeric, **modes}, {name: sorted(counts[name]) for name in self.nominals})
+        """Learn the statistics in a few scans of ``train`` that shuffle only counts and distinct categories."""
+        fits = (partial(fit, train) for fit in (self._fit_numbers, self._fit_modes, self._fit_categories))
+        numeric, modes, categories = in_parallel(train.sparkSession, *fits)
+        return Preprocessor(self, {**numeric, **modes}, categories)
 
     def category(self, name: str) -> Column:
         return F.coalesce(name, F.lit(self.missing_category))
@@ -111,77 +109,109 @@ class Recipe:
                 fitted[name, "scale"] = None if median is None else _divisor(ordered.filled(median))
         return fitted
 
-    def _count(self, train: DataFrame) -> dict[str, dict[str, int]]:
-        """How often each value of the nominal and boolean columns occurs."""
-        values = {name: self.category(name) for name in self.nominals}
-        values.update({name: F.col(name).cast("int") for name in self.booleans})
-        counts: dict[str, dict[str, int]] = {name: {} for name in values}
-        if values:
-            cells = value_counts(train.select(*named(values)), list(values)).dropna()
-            found = cells.orderBy("column_name", "category").take(MAX_CATEGORIES + 1)
-            if len(found) > MAX_CATEGORIES:
-                raise TooManyCategoriesError(f"{list(self.nominals)} have over {MAX_CATEGORIES} values.")
-            for name, category, num_rows in found:
-                counts[name][category] = num_rows
-        return counts
+    def _fit_modes(self, train: DataFrame) -> Statistics:
+        majorities = (2 * F.sum(F.col(name).cast("int")) > F.count(name) for name in self.booleans)
+        modes = train.agg(*(majority.cast("double") for majority in majorities)).first() if self.booleans else ()
+        return {(name, "mode"): mode for name, mode in zip(self.booleans, modes)}
+
+    def _fit_categories(self, train: DataFrame) -> Categories:
+        if not self.nominals:
+            return Categories.listed(train.sparkSession, {})
+        values = train.select(*named({name: self.category(name) for name in self.nominals}))
+        return Categories.of(values.unpivot([], list(self.nominals), "column_name", "category").distinct())
 
 
 @dataclass(frozen=True)
 class Preprocessor:
-    """A fitted recipe. ``categories`` holds each nominal column's training values in code point order."""
+    """A fitted recipe. Its features are, in order: ordinals, indicators, numbers, booleans and unchanged columns.
+
+    Where a method takes a ``row_id``, that column spreads the rows of a common category over the tasks of a join.
+    """
 
     recipe: Recipe
     statistics: Statistics
-    categories: Mapping[str, Sequence[str]]
+    categories: Categories
 
     @property
-    def indicator_names(self) -> list[str]:
-        return [f"{name}_{value}" for name in self.recipe.nominals for value in self._indicated(name)]
-
-    @property
-    def feature_names(self) -> list[str]:
-        recipe = self.recipe
-        return [*recipe.ordinals, *self.indicator_names, *recipe.numbers, *recipe.booleans, *recipe.unchanged]
-
-    def features(self) -> list[Column]:
-        """One numeric column per feature, as a model needs them."""
-        indicators = []
-        for name in self.recipe.nominals:
-            category = self.recipe.category(name)
-            indicators += [(category == value).cast("int") for value in self._indicated(name)]
-        expressions = [*self._ordinals().values(), *indicators, *self._measures().values()]
-        return named(dict(zip(feature_columns(self.feature_names).values(), expressions, strict=True)))
-
-    def compact_features(self) -> list[Column]:
-        """Like ``features`` but with fixed columns: ``one_hot`` lists the names of the indicators that are 1."""
-        return named({**self._ordinals(), "one_hot": self.active_names(), **self._measures()})
-
-    def active_names(self) -> Column:
-        """The names of a row's indicators that are 1, in feature order."""
-        names = []
-        for name in self.recipe.nominals:
-            category = self.recipe.category(name)
-            is_indicated = category.isin(list(self._indicated(name)))
-            names.append(F.when(is_indicated, F.concat(F.lit(f"{name}_"), category)).otherwise(""))
-        return F.array_remove(F.array(*names), "")
-
-    def active_indexes(self) -> Column:
-        """The same indicators by their numbers, which run from 0 through all nominal columns."""
-        indexes, first = [], 0
+    def num_indicators(self) -> int:
+        return sum(map(self._num_indicated, self.recipe.nominals))
+
+    def feature_names(self) -> DataFrame:
+        """Each ``feature`` with its ``position``, from 0."""
+        leading, trailing = self.recipe.ordinals, (*self.recipe.numbers, *self.recipe.booleans, *self.recipe.unchanged)
+        plain = [*enumerate(leading), *enumerate(trailing, len(leading) + self.num_indicators)]
+        names = constant_table(self.categories.table.sparkSession, plain, "position int, feature string")
         for name in self.recipe.nominals:
-            place = ordinal(self.recipe.category(name), self._indicated(name))
-            indexes.append(F.when(place >= 0, place + first).otherwise(-1))
-            first += len(self._indicated(name))
-        return F.array_remove(F.array(*indexes), -1)
+            index, feature = self._index(name, F.col("place")), F.concat(F.lit(f"{name}_"), "category")
+            own = self.categories.table.where((F.col("column_name") == name) & (index >= 0))
+            names = names.union(own.select(index + len(leading), feature))
+        return names
+
+    def numeric_features(self) -> dict[str, Column]:
+        """All features but the indicators."""
+        return {**self._ordinals(), **self._measures()}
+
+    def indicated_categories(self) -> dict[str, Column]:
+        """Each nominal column's value, or null for the first one if that goes without an indicator."""
+        categories = {name: self.recipe.category(name) for name in self.recipe.nominals}
+        if not self.recipe.drop_first:
+            return categories
+        return {name: F.when(value != self.categories.first(name), value) for name, value in categories.items()}
+
+    def with_indicator_lists(self, rows: DataFrame, row_id: str) -> DataFrame:
+        """Add a row's indicators that are 1 as ``feature_names``, and as ``feature_indexes`` among all indicators."""
+        rows, indexes = self._with_indexes(rows, row_id)
+        names = (
+            F.when(index >= 0, F.concat(F.lit(f"{name}_"), self.recipe.category(name))).otherwise("")
+            for name, index in indexes.items()
+        )
+        return rows.withColumns(
+            {
+                "feature_names": F.array_remove(F.array(*names).cast("array<string>"), ""),
+                "feature_indexes": F.array_remove(F.array(*indexes.values()).cast("array<int>"), -1),
+            }
+        )
+
+    def compact_table(self, rows: DataFrame, row_id: str, before: Sequence[str], after: Sequence[str] = ()) -> DataFrame:
+        """The id, ``before``, the features and ``after``. ``one_hot`` lists the names of the indicators that are 1."""
+        features = named({**self._ordinals(), "one_hot": F.col("feature_names"), **self._measures()})
+        return self.with_indicator_lists(rows, row_id).select(row_id, *before, *features, *after)
+
+    def wide_table(self, rows: DataFrame, row_id: str, after: Sequence[str] = ()) -> DataFrame:
+        """One column per feature, and ``after``. As a schema lives in the application, so must these names."""
+        rows, indexes = self._with_indexes(rows, row_id)
+        leading, trailing = self._ordinals(), {**self._measures(), **{name: F.col(name) for name in after}}
+        sources = {**leading, **indexes, **trailing}
+        slots = {name: f"c{position}" for position, name in enumerate(sources)}
+        # As text, thousands of expressions reach Spark in one call.
+        indicators = [f"int({slots[name]} = {index})" for name in indexes for index in self._indexes_of(name)]
+        expressions = [*map(slots.get, leading), *indicators, *map(slots.get, trailing)]
+        names = [row.feature for row in sorted(self.feature_names().collect())]
+        narrow = rows.select(*sources.values()).toDF(*slots.values())
+        return narrow.selectExpr(*expressions).toDF(*feature_columns(names), *after)
 
     def imputed(self) -> list[Column]:
         """The number and boolean columns with their nulls filled and nothing else done."""
         numbers = {name: F.coalesce(name, F.lit(self.statistics[name, "median"])) for name in self.recipe.numbers}
         return named({**numbers, **{name: self._boolean(name).cast("boolean") for name in self.recipe.booleans}})
 
-    def _indicated(self, name: str) -> Sequence[str]:
-        """The values of a nominal column that have an indicator."""
-        return self.categories[name][1:] if self.recipe.drop_first else self.categories[name]
+    def _num_indicated(self, name: str) -> int:
+        return max(self.categories.count(name) - self.recipe.drop_first, 0)
+
+    def _indexes_of(self, name: str) -> range:
+        """The numbers of a column's indicators, which run from 0 through all nominal columns."""
+        first = sum(map(self._num_indicated, self.recipe.nominals[: self.recipe.nominals.index(name)]))
+        return range(first, first + self._num_indicated(name))
+
+    def _index(self, name: str, place: Column) -> Column:
+        """The number of the indicator of the category at that place, or -1."""
+        own = place - int(self.recipe.drop_first)
+        return F.when(own >= 0, own + self._indexes_of(name).start).otherwise(-1)
+
+    def _with_indexes(self, rows: DataFrame, row_id: str) -> tuple[DataFrame, dict[str, Column]]:
+        for name in self.recipe.nominals:
+            rows = self.categories.with_place(rows, name, self.recipe.category(name), f"_place_{name}", row_id)
+        return rows, {name: self._index(name, F.col(f"_place_{name}")) for name in self.recipe.nominals}
 
     def _ordinals(self) -> dict[str, Column]:
         return {name: ordinal(name, order) for name, order in self.recipe.ordinals.items()}
@@ -204,19 +234,19 @@ class Preprocessor:
         return F.coalesce(F.col(name).cast("int"), F.lit(self.statistics[name, "mode"]).cast("int"))
 
 
-def feature_columns(feature_names: Sequence[str]) -> dict[str, str]:
+def feature_columns(feature_names: Sequence[str]) -> list[str]:
     """The column that holds each feature: its name, with a number added if Spark would take it for an earlier one.
 
     Spark ignores case in column names, so the indicators of 'Retail' and 'retail' can't both keep theirs.
     """
-    columns, taken = {}, set()
+    columns, taken = [], set()
     for name in feature_names:
         candidate, attempt = name, 1
         while candidate.upper().lower() in taken:
             attempt += 1
             candidate = f"{name}__{attempt}"
         taken.add(candidate.upper().lower())
-        columns[name] = candidate
+        columns.append(candidate)
     return columns
 
 

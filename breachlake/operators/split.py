@@ -14,7 +14,7 @@ from typing import Any, NamedTuple
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from breachlake.functions.columns import Scalar, any_of
+from breachlake.functions.columns import ColumnOrName, Scalar, any_of, column
 
 SPLIT = "split"
 TRAIN = "train"
@@ -36,7 +36,7 @@ class _Cut(NamedTuple):
 
 
 def with_split(
-    df: DataFrame, key: str, label: str, test_share: float, seed: int, order: str | None = None
+    df: DataFrame, key: str, label: str, test_share: float, seed: int, order: ColumnOrName | None = None
 ) -> DataFrame:
     """Add ``split`` to a stored table with one row per key: 'test' for ``test_share`` of each class, else 'train'.
 
@@ -44,7 +44,7 @@ def with_split(
     decides between the two, and without it null comes first.
     """
     digest = F.md5(F.concat_ws("", key, F.lit(f":{seed}")))
-    position = _position(digest, F.col(order) if order else F.col(key).isNotNull())
+    position = _position(digest, F.col(key).isNotNull() if order is None else column(order))
     last_rows = _last_test_rows(df.select(F.col(label).alias("class"), position.alias("position")), test_share)
     is_test = any_of(
         F.col(label).eqNullSafe(value) & (position <= _position(F.lit(last.digest), F.lit(last.tie)))

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from breachlake.datasets import (
     ATTACK_VECTORS,
@@ -17,9 +19,12 @@ from breachlake.datasets import (
     SIZE_BANDS,
     VECTOR,
 )
+from breachlake.operators.frames import columns_of_type
 from breachlake.operators.preprocessing import Recipe
 from breachlake.operators.split import with_split
+from breachlake.plans.silver.tables import ML_TABLE, blank_id_positions
 from breachlake.plans.silver.views import SilverViews, with_market
+from breachlake.sources.lake import SILVER, Lake
 
 SEED = 42
 TEST_SHARE = 0.2
@@ -59,9 +64,18 @@ BASELINE_RECIPE = Recipe(
 MARKET_INPUTS = tuple(name for name in GOLD_RECIPE.inputs if name in MARKET.columns)
 
 
-def split_ml_table(ml_table: DataFrame) -> DataFrame:
-    """The stored modelling table with each incident's ``split``."""
-    return with_split(ml_table, KEY, LABEL, TEST_SHARE, SEED)
+def recipe_for(recipe: Recipe, ml_table: DataFrame) -> Recipe:
+    """Follow a modelling table's own columns: skip those that it lacks, and take its other numbers as measures."""
+    numeric = columns_of_type(ml_table, "double", "float", "bigint", "int", "smallint", "tinyint")
+    further = (name for name in numeric if name not in (*recipe.inputs, LABEL))
+    return replace(recipe, numbers=(*recipe.numbers, *further)).restricted_to(ml_table.columns)
+
+
+def split_ml_table(lake: Lake) -> DataFrame:
+    """The stored modelling table with each incident's ``split``, the same as straight from the raw tables."""
+    row_no = blank_id_positions(lake)
+    order = F.when(F.isnull(KEY), row_no.get(None, 0)).otherwise(row_no.get("", 1))
+    return with_split(lake.read(SILVER, ML_TABLE), KEY, LABEL, TEST_SHARE, SEED, order)
 
 
 def split_incidents(spark: SparkSession, source_dir: str, columns: Sequence[str]) -> DataFrame:

@@ -8,15 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from breachlake.datasets import LABEL
-from breachlake.operators.dedup import row_fingerprint
-from breachlake.operators.frames import side_by_side, union_labelled
+from breachlake.operators.frames import union_labelled
 from breachlake.operators.frequencies import top
+from breachlake.operators.metrics import SCORES
 from breachlake.operators.profile import null_count_list
 from breachlake.plans.gold.recipes import split_ml_table
 from breachlake.plans.gold.steps import outlier_summary
 from breachlake.plans.gold.tables import GOLD_TEST, GOLD_TRAIN, build_gold
+from breachlake.plans.modelling.training import METRICS_REPORT
 from breachlake.plans.silver.tables import MASTER, ML_TABLE, master_table, store_ml_table
-from breachlake.session import in_parallel, materialized
+from breachlake.session import in_parallel, materialized, scratch_scope
 from breachlake.sources.lake import GOLD, REPORTS, SILVER, Lake
 from breachlake.sources.markdown import render_report
 from breachlake.sources.tables import read_table
@@ -30,7 +31,8 @@ _LAYER_OF = {MASTER: SILVER, ML_TABLE: SILVER, GOLD_TRAIN: GOLD, GOLD_TEST: GOLD
 def silver_gold_quality_report(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build the master, the modelling table and Gold, and report their size, nulls, duplicates and class balance."""
     lake = Lake(spark, output_dir)
-    store_ml_table(lake, lake.write(master_table(partial(read_table, spark, source_dir)), SILVER, MASTER))
+    read_raw = partial(read_table, spark, source_dir)
+    store_ml_table(lake, lake.write(master_table(read_raw), SILVER, MASTER), read_raw)
     build_gold(lake)
     return report_model_readiness(lake)
 
@@ -38,44 +40,44 @@ def silver_gold_quality_report(spark: SparkSession, source_dir: str, output_dir:
 def report_model_readiness(lake: Lake) -> DataFrame:
     """The size, nulls, duplicates and class balance of the four stored tables, written as a table and as Markdown.
 
-    The document also lists the modelling table's emptiest columns, and what capping does to train and test.
+    The document also lists the modelling table's emptiest columns, what capping does to train and test, and the
+    scores of the models if the lake has any.
     """
-    outliers, *measures = in_parallel(
-        lake.spark,
-        lambda: outlier_summary(split_ml_table(lake.read(SILVER, ML_TABLE))),
-        *(partial(_measure, lake.read(layer, name)) for name, layer in _LAYER_OF.items()),
-    )
-    measured = dict(zip(_LAYER_OF, measures))
-    summary = lake.write(_summarize(union_labelled(measured, "table_name")), REPORTS, REPORT)
-    null_counts = measured[ML_TABLE].select(F.inline("null_counts"))
+    with scratch_scope(lake.spark):
+        outliers, *measures = in_parallel(
+            lake.spark,
+            lambda: outlier_summary(split_ml_table(lake)),
+            *(partial(_measure, lake.read(layer, name)) for name, layer in _LAYER_OF.items()),
+        )
+        summary = lake.write(union_labelled(dict(zip(_LAYER_OF, measures)), "table_name"), REPORTS, REPORT)
+    ml_table = lake.read(SILVER, ML_TABLE)
+    null_counts = ml_table.agg(null_count_list(ml_table.columns).alias("counts")).select(F.inline("counts"))
     sections = {
         "Tables": summary.orderBy(F.desc("num_rows"), "table_name"),
         "Emptiest columns of the modelling table": top(null_counts, EMPTIEST_COLUMNS, F.desc("nulls"), "column_name"),
         "Outlier limits, fitted on train": outliers,
     }
+    if lake.has(REPORTS, METRICS_REPORT):
+        sections["Models, as last trained"] = lake.read_csv(METRICS_REPORT).select("model", "dataset", *SCORES)
     lake.write_document(f"{REPORT}.md", render_report(lake.spark, "Silver and Gold data quality", sections))
     return summary
 
 
 def _measure(table: DataFrame) -> DataFrame:
-    counts = table.agg(
-        F.count("*").alias("num_rows"),
-        null_count_list(table.columns).alias("null_counts"),
-        *(F.count_if(F.col(LABEL) == value).alias(f"class_{value}") for value in (0, 1)),
+    """One stored row about a table, from one scan. The number of aggregates doesn't grow with its columns."""
+    names = [f"c{position}" for position in range(len(table.columns))]
+    is_null = f"array({', '.join(f'{name} IS NULL' for name in names)})"
+    rows = table.toDF(*names).selectExpr(
+        f"{names[table.columns.index(LABEL)]} AS label", f"{is_null} AS is_null", "xxhash64(1, *) AS a", "xxhash64(2, *) AS b"
     )
-    different = table.select(*row_fingerprint(table.columns)).distinct().agg(F.count("*").alias("distinct_rows"))
-    return materialized(side_by_side(counts, different))
-
-
-def _summarize(measured: DataFrame) -> DataFrame:
-    total_nulls = F.aggregate("null_counts.nulls", F.lit(0).cast("bigint"), lambda total, nulls: total + nulls)
-    return measured.select(
-        "table_name",
-        "num_rows",
-        F.size("null_counts").alias("num_columns"),
-        total_nulls.alias("total_nulls"),
-        (F.col("num_rows") - F.col("distinct_rows")).alias("duplicate_rows"),
-        "class_0",
-        "class_1",
-        F.try_divide("class_1", "num_rows").alias("class_1_share"),
+    nulls = F.size(F.array_remove("is_null", False)).alias("nulls")
+    # Hashing skips nulls, so where they stand is hashed as well.
+    copies, count = rows.groupBy("label", nulls, F.xxhash64("a", "is_null"), "b").count(), F.col("count")
+    totals = copies.agg(
+        F.sum(count).alias("num_rows"),
+        F.lit(len(names)).alias("num_columns"),
+        F.sum(F.col("nulls") * count).alias("total_nulls"),
+        F.sum(count - 1).alias("duplicate_rows"),
+        *(F.sum(F.when(F.col("label") == value, count)).alias(f"class_{value}") for value in (0, 1)),
     )
+    return materialized(totals.fillna(0).withColumn("class_1_share", F.try_divide("class_1", "num_rows")))

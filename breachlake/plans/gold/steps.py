@@ -2,15 +2,13 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from breachlake.datasets import KEY, LABEL, NOT_INFORMED
+from breachlake.functions.columns import named
 from breachlake.functions.numeric import ordinal
 from breachlake.operators.frames import per_column
-from breachlake.operators.one_hot import with_indicator_lists
 from breachlake.operators.preprocessing import Preprocessor, Recipe, fit_outlier_limits
 from breachlake.operators.split import SPLIT, TEST, TRAIN, part
 from breachlake.plans.gold.recipes import (
@@ -66,26 +64,27 @@ def ordinal_encoding(spark: SparkSession, source_dir: str) -> DataFrame:
 def one_hot_encoding(spark: SparkSession, source_dir: str) -> DataFrame:
     """The indicators that sector, source type and data type set, by name and by number."""
     recipe = Recipe(nominals=UNORDERED_CATEGORIES, missing_category=NOT_INFORMED, drop_first=True)
-    rows = split_incidents(spark, source_dir, recipe.inputs)
-    encoded = with_indicator_lists(rows, part(rows, TRAIN), recipe, row_id=KEY)
+    rows, fitted = _fit(spark, source_dir, recipe)
+    encoded = fitted.with_indicator_lists(rows, KEY).withColumn("num_features", F.lit(fitted.num_indicators))
     return encoded.select(KEY, SPLIT, "num_features", "feature_names", "feature_indexes")
 
 
 def robust_scaling(spark: SparkSession, source_dir: str) -> DataFrame:
     """The five measures, uncapped, centred on their medians and divided by their interquartile ranges."""
     rows, fitted = _fit(spark, source_dir, Recipe(numbers=MEASURES, scaled=True))
-    return rows.select(KEY, SPLIT, *fitted.features())
+    return rows.select(KEY, SPLIT, *named(fitted.numeric_features()))
 
 
 def baseline_feature_table(spark: SparkSession, source_dir: str) -> DataFrame:
     """The baseline model's features: imputed and fully one-hot encoded, but neither capped nor scaled."""
-    rows, fitted = _fit(spark, source_dir, replace(BASELINE_RECIPE, nominals=()), *BASELINE_RECIPE.nominals)
-    encoded = with_indicator_lists(rows, part(rows, TRAIN), BASELINE_RECIPE, row_id=KEY)
-    features = encoded.select(KEY, SPLIT, F.col("feature_names").alias("one_hot"), *fitted.features(), LABEL)
+    rows, fitted = _fit(spark, source_dir, BASELINE_RECIPE)
+    features = fitted.compact_table(rows, KEY, [SPLIT], [LABEL])
     return features.select(KEY, SPLIT, "one_hot", *BOOLEANS, *FLAGS, *BASELINE_RECIPE.numbers, LABEL)
 
 
 def outlier_summary(rows: DataFrame) -> DataFrame:
+    """The limits of the capped columns and the values beyond them. A column that the rows lack has no limits."""
+    rows = rows.withColumns({name: F.lit(None).cast("double") for name in COMPANY_SIZES if name not in rows.columns})
     limits = fit_outlier_limits(part(rows, TRAIN), COMPANY_SIZES)
 
     def statistics(name: str) -> dict[str, Column]:

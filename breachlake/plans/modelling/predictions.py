@@ -7,13 +7,12 @@ from pyspark.sql import functions as F
 
 from breachlake.datasets import KEY, LABEL, SIZE_BANDS
 from breachlake.functions.numeric import flag
-from breachlake.operators.exact_trees import fit_exact_tree
 from breachlake.operators.metrics import evaluate
 from breachlake.operators.preprocessing import Recipe
-from breachlake.operators.split import SPLIT
-from breachlake.operators.trees import Model, TreeSettings
+from breachlake.operators.split import SPLIT, TRAIN, part
+from breachlake.operators.tree_growth import fit_exact_tree
+from breachlake.operators.trees import Features, Model, TreeSettings
 from breachlake.plans.gold.recipes import BASELINE_RECIPE, GOLD_RECIPE, split_incidents
-from breachlake.plans.gold.tables import FeatureTables
 from breachlake.plans.modelling.training import (
     BASELINE_MODEL,
     BASELINE_TREE,
@@ -47,8 +46,8 @@ def baseline_tree_predictions(spark: SparkSession, source_dir: str, output_dir:
 
 def exact_gini_tree(spark: SparkSession, source_dir: str) -> DataFrame:
     """The nodes of the shallow Gold tree when every possible threshold is weighed, not only those between bins."""
-    gold = FeatureTables.fit(split_incidents(spark, source_dir, GOLD_RECIPE.inputs), GOLD_RECIPE)
-    return fit_exact_tree(gold.train, gold.preprocessor.feature_names, LABEL, GINI_TREE).node_table(spark)
+    train = part(split_incidents(spark, source_dir, GOLD_RECIPE.inputs), TRAIN)
+    return fit_exact_tree(train, Features.of(GOLD_RECIPE.fit(train)), LABEL, GINI_TREE).node_table(spark)
 
 
 def classification_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -67,5 +66,5 @@ def _train_and_predict(
     spark: SparkSession, source_dir: str, recipe: Recipe, settings: TreeSettings
 ) -> tuple[Model, DataFrame]:
     rows = split_incidents(spark, source_dir, recipe.inputs)
-    (model,) = fit_models(FeatureTables.fit(rows, recipe), settings)
+    (model,) = fit_models(rows, recipe.fit(part(rows, TRAIN)), settings)
     return model, model.score(rows, KEY, SPLIT, LABEL)

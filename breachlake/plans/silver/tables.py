@@ -6,8 +6,9 @@ from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from breachlake.datasets import EXTRACTS, FINANCIAL, INCIDENTS, LEAKAGE_CATALOG, MARKET, ROW_ORDER, Dataset
+from breachlake.datasets import EXTRACTS, FINANCIAL, INCIDENTS, KEY, LEAKAGE_CATALOG, MARKET, ROW_ORDER, Dataset
 from breachlake.operators.joins import MATCH_KEY
 from breachlake.operators.quantiles import medians
 from breachlake.plans.silver.cleaning import clean_financial, clean_incidents, clean_market, first_reports
@@ -21,6 +22,7 @@ from breachlake.sources.tables import read_table
 
 MASTER = "silver_master"
 ML_TABLE = "silver_master_ml"
+BLANK_IDS = "silver_master_ml_blank_ids"
 LEAKAGE_CHECKLIST = "anti_leakage_checklist"
 
 # Where a dataset's raw rows come from: a source folder or the Bronze layer.
@@ -55,16 +57,18 @@ def restricted_silver_master(spark: SparkSession, source_dir: str, output_dir: s
 
 def silver_ml_table(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the modelling table: the master without anything learned after the attack or used for the label."""
-    return store_ml_table(Lake(spark, output_dir), master_table(partial(read_table, spark, source_dir)))
+    read_raw = partial(read_table, spark, source_dir)
+    return store_ml_table(Lake(spark, output_dir), master_table(read_raw), read_raw)
 
 
 def leakage_column_audit(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Judge each master column by the catalogue in ``source_dir``, and store the kept ones as the modelling table."""
     lake, catalog = Lake(spark, output_dir), read_table(spark, source_dir, LEAKAGE_CATALOG)
-    master = master_table(partial(read_table, spark, source_dir))
+    read_raw = partial(read_table, spark, source_dir)
+    master = master_table(read_raw)
     audit = judge_columns(master.columns, catalog)
     removed = [row.column_name for row in audit.where(~audit.kept).collect()]
-    _store_with_checklist(lake, master.drop(*removed), catalog)
+    _store_with_checklist(lake, master.drop(*removed), catalog, read_raw)
     return audit
 
 
@@ -91,14 +95,21 @@ def master_table(read_raw: RawReader, conventions: Conventions = STANDARD) -> Da
     return with_market(with_financial(incidents, financial), market).drop(*MATCH_KEY)
 
 
-def store_ml_table(lake: Lake, master: DataFrame) -> DataFrame:
-    return _store_with_checklist(lake, without_leaks(master), known_leak_catalog(lake.spark))
+def store_ml_table(lake: Lake, master: DataFrame, read_raw: RawReader) -> DataFrame:
+    return _store_with_checklist(lake, without_leaks(master), known_leak_catalog(lake.spark), read_raw)
 
 
-def _store_with_checklist(lake: Lake, ml_table: DataFrame, catalog: DataFrame) -> DataFrame:
-    stored, _ = in_parallel(
+def blank_id_positions(lake: Lake) -> dict[str | None, int]:
+    """The ``row_no`` of the modelling table's null id and of its empty one, which the split can't tell apart by hash."""
+    return dict(lake.read(SILVER, BLANK_IDS).collect()) if lake.has(SILVER, BLANK_IDS) else {}
+
+
+def _store_with_checklist(lake: Lake, ml_table: DataFrame, catalog: DataFrame, read_raw: RawReader) -> DataFrame:
+    blank = read_raw(INCIDENTS).where(F.isnull(KEY) | (F.col(KEY) == ""))
+    stored, *_ = in_parallel(
         lake.spark,
         lambda: lake.write(ml_table, SILVER, ML_TABLE),
+        lambda: lake.write(blank.groupBy(KEY).agg(F.min(ROW_ORDER).alias(ROW_ORDER)), SILVER, BLANK_IDS),
         lambda: lake.write_csv(catalog, LEAKAGE_CHECKLIST, "entry_no"),
     )
     return stored

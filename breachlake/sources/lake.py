@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from breachlake.functions.columns import ColumnOrName, as_rows
 from breachlake.operators.frames import union_all
 from breachlake.session import scratch_folder
-from breachlake.sources.files import write_text
+from breachlake.sources.files import exists, write_text
 
 BRONZE = "bronze"
 SILVER = "silver"
@@ -38,6 +38,9 @@ class Lake:
     def path(self, layer: str, name: str) -> str:
         return f"{self.root}/{layer}/{name}"
 
+    def has(self, layer: str, name: str) -> bool:
+        return exists(self.spark, self.path(layer, name))
+
     def write(self, df: DataFrame, layer: str, name: str, partition_by: str | None = None) -> DataFrame:
         """Store a table as Parquet, and return it as stored."""
         path = self.path(layer, name)

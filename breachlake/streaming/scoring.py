@@ -10,7 +10,7 @@ from breachlake.datasets import KEY, UPDATES, Dataset
 from breachlake.operators.dedup import keep_first
 from breachlake.operators.joins import look_up, narrowed_to
 from breachlake.plans.gold.recipes import GOLD_RECIPE, MARKET_INPUTS, split_incidents
-from breachlake.plans.modelling.training import load_best_model, train_best_from
+from breachlake.plans.modelling.training import has_best_model, load_best_model, train_best_from
 from breachlake.plans.silver.cleaning import clean_incidents
 from breachlake.plans.silver.views import SilverViews
 from breachlake.session import cached, in_parallel, materialized
@@ -28,9 +28,13 @@ SCORES = Dataset(
 def stream_incident_scoring(
     spark: SparkSession, source_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Train and save the best Gold model on the extracts, and score each message of the feed with it."""
+    """Train and save the best Gold model on the extracts, and score each message of the feed with it.
+
+    A lake that has a model keeps it, so that all its scores come from the same one.
+    """
     lake = Lake(spark, output_dir)
-    train_best_from(lake, split_incidents(spark, source_dir, GOLD_RECIPE.inputs))
+    if not has_best_model(lake):
+        train_best_from(lake, split_incidents(spark, source_dir, GOLD_RECIPE.inputs))
     return score_feed(lake, source_dir, pace)
 
 

@@ -2,48 +2,107 @@
 
 import random
 from collections import Counter, defaultdict
+from hashlib import md5
+from itertools import islice
 
 import pytest
 from pyspark.sql import functions as F
 
-from breachlake.datasets import LABEL
-from breachlake.operators import preprocessing
-from breachlake.operators.binned_trees import fit_binned_trees
-from breachlake.operators.exact_trees import fit_exact_tree
+from breachlake.datasets import INCIDENTS, LABEL, LEAKAGE_CATALOG
+from breachlake.operators import one_hot
 from breachlake.operators.frames import constant_table
 from breachlake.operators.preprocessing import Recipe
-from breachlake.operators.trees import TreeSettings
+from breachlake.operators.split import part
+from breachlake.operators.tree_growth import fit_binned_trees, fit_exact_tree
+from breachlake.operators.trees import Features, Model, Node, TreeSettings
 from breachlake.plans.gold.recipes import GOLD_RECIPE, MEASURES, split_incidents
-from breachlake.plans.gold.steps import baseline_feature_table, one_hot_encoding
-from breachlake.plans.gold.tables import FeatureTables, load_state, save_state
+from breachlake.plans.gold.report import report_model_readiness
+from breachlake.plans.gold.steps import baseline_feature_table, one_hot_encoding, stratified_split
+from breachlake.plans.gold.tables import (
+    build_gold,
+    gold_feature_tables,
+    load_state,
+    save_state,
+    saved_preprocessor_state,
+    transform_new_incidents,
+)
 from breachlake.plans.modelling import predictions, training
+from breachlake.plans.silver.leakage import known_leak_catalog
+from breachlake.plans.silver.tables import leakage_column_audit
 from breachlake.sources import models
-from breachlake.sources.lake import MODELS, Lake
+from breachlake.sources.lake import GOLD, MODELS, Lake
 from tests.brute_force import feature_rows, grow_tree, impurity, path_through
 from tests.comparison import assert_same_rows, by_definition, records
+from tests.made_up_tables import awkward_tables, write_tables
+
+
+def numbers(*names):
+    return Features({name: F.col(name) for name in names}, {})
 
 
 def test_ties_constants_and_unseen_categories(spark):
     schema = "kind string, flat double, unknown double, listed boolean"
     train = constant_table(spark, [("b", 5.0, None, True), ("B", 5.0, None, False), (None, 5.0, None, None)], schema)
     fitted = Recipe(nominals=["kind"], numbers=["flat", "unknown"], scaled=True, booleans=["listed"]).fit(train)
-    assert fitted.feature_names == ["kind_B", "kind_b", "kind_missing", "flat", "unknown", "listed"]
+    names = ["kind_B", "kind_b", "kind_missing", "flat", "unknown", "listed"]
+    assert sorted(fitted.feature_names().collect()) == list(enumerate(names))
     new = constant_table(spark, [("b", 7.0, 1.0, None), ("unseen", None, None, True)], schema)
-    assert new.select(*fitted.features()).collect() == [(0, 1, 0, 2.0, None, 0), (0, 0, 0, 0.0, None, 1)]
+    assert fitted.wide_table(new, "flat").collect() == [(0, 1, 0, 2.0, None, 0), (0, 0, 0, 0.0, None, 1)]
 
 
 @pytest.mark.parametrize("job", [one_hot_encoding, baseline_feature_table])
-def test_indicator_lists_are_the_same_when_there_are_too_many_categories_for_columns(
-    spark, awkward_dir, either_scale, monkeypatch, job
-):
-    monkeypatch.setattr(preprocessing, "MAX_CATEGORIES", 6)
+def test_indicator_lists_are_the_same_when_categories_are_joined(spark, awkward_dir, either_scale, monkeypatch, job):
+    monkeypatch.setattr(one_hot, "INLINE_CATEGORIES", 6)
+    assert_same_rows(job(spark, awkward_dir), by_definition(job.__name__, awkward_dir))
+
+
+@pytest.mark.parametrize("job", [gold_feature_tables, saved_preprocessor_state, transform_new_incidents])
+def test_gold_is_the_same_when_categories_are_joined(spark, awkward_dir, monkeypatch, job):
+    monkeypatch.setattr(one_hot, "INLINE_CATEGORIES", 6)
     assert_same_rows(job(spark, awkward_dir), by_definition(job.__name__, awkward_dir))
 
 
-def test_too_many_categories_for_columns_are_refused_and_not_cut_off(spark, monkeypatch):
-    monkeypatch.setattr(preprocessing, "MAX_CATEGORIES", 2)
-    with pytest.raises(preprocessing.TooManyCategoriesError):
-        Recipe(nominals=["kind"]).fit(constant_table(spark, [("a",), ("b",), ("c",)], "kind string"))
+def test_a_model_finds_the_one_telling_category_among_very_many(spark, tmp_path):
+    is_special = F.col("id") >= 30_000
+    kind = F.when(is_special, "special").otherwise(F.col("id").cast("string"))
+    rows = spark.range(30_100).withColumns({"kind": kind, "y": is_special.cast("int")})
+    fitted, settings = Recipe(nominals=["kind"], drop_first=True).fit(rows), TreeSettings("tree", "gini", 2, 1)
+    (tree,) = fit_binned_trees(rows, Features.of(fitted), "y", [settings])
+    assert tree.nodes == {1: Node(30_100, 100, "kind_special", 0.5), 2: Node(30_000, 0), 3: Node(100, 100)}
+    assert fit_exact_tree(rows, Features.of(fitted), "y", settings) == tree
+    models.save_model(spark, Model(fitted, tree), str(tmp_path), {})
+    assert models.read_feature_names(spark, f"{tmp_path}/preprocessor").count() == 30_000
+    assert models.load_model(spark, str(tmp_path)).score(rows, "y").where("prediction != y").isEmpty()
+
+
+def test_a_rare_value_among_many_rows_gets_its_split_in_every_layout(spark):
+    is_rare = (F.col("id") % 600_000 == 7).cast("int")
+    for partitions in (3, 4):
+        rows = spark.range(0, 3_000_000, 1, partitions).withColumns({"x": is_rare, "y": is_rare})
+        (tree,) = fit_binned_trees(rows, numbers("x"), "y", [TreeSettings("tree", "entropy", 1, 5)])
+        assert tree.nodes[3] == Node(5, 5)
+
+
+@pytest.mark.parametrize("blank_ids", [(None, ""), ("", None)])
+def test_gold_splits_a_null_and_an_empty_id_by_their_rows(spark, tmp_path, blank_ids):
+    later = (id for id in map(str, range(200)) if md5(f"{id}:42".encode()).digest() > md5(b":42").digest())
+    ids = [*blank_ids, *islice(later, 3)]
+    source_dir = write_tables(tmp_path, {INCIDENTS.name: [{"row_no": n, "incident_id": id} for n, id in enumerate(ids)]})
+    for job in (stratified_split, gold_feature_tables):
+        assert part(job(spark, source_dir), "test").select("incident_id").collect() == [(blank_ids[0],)]
+
+
+def test_gold_and_the_models_follow_the_columns_that_a_catalogue_keeps(spark, tmp_path):
+    catalog = [entry for entry in records(known_leak_catalog(spark)) if entry["column_name"] != "quality_score"]
+    removed = {"confidence_tier", "employee_count", "data_type", "porte_empresa"}
+    catalog += [{**catalog[0], "column_name": name, "leak_action": "remover"} for name in removed]
+    lake = Lake(spark, str(tmp_path / "lake"))
+    leakage_column_audit(spark, write_tables(tmp_path, {**awkward_tables(), LEAKAGE_CATALOG.name: catalog}), lake.root)
+    build_gold(lake)
+    columns = lake.read(GOLD, "gold_train").columns
+    assert "quality_score" in columns and not any(name.startswith(tuple(removed)) for name in columns)
+    assert training.train_models(lake).count() == 3
+    assert report_model_readiness(lake).count() == 4
 
 
 def test_test_rows_never_move_the_fitted_state_and_saving_loses_nothing(spark, awkward_dir, tmp_path):
@@ -51,11 +110,12 @@ def test_test_rows_never_move_the_fitted_state_and_saving_loses_nothing(spark, a
     changes = {**dict.fromkeys(MEASURES, 1e12), "data_type": "only in test", "is_public_company": True}
     is_test = F.col("split") == "test"
     changed = rows.withColumns({name: F.when(is_test, value).otherwise(F.col(name)) for name, value in changes.items()})
-    fitted = FeatureTables.fit(rows, GOLD_RECIPE).preprocessor
+    fitted = GOLD_RECIPE.fit(part(rows, "train"))
     lake = Lake(spark, str(tmp_path))
-    save_state(lake, FeatureTables.fit(changed, GOLD_RECIPE).preprocessor)
+    save_state(lake, GOLD_RECIPE.fit(part(changed, "train")))
     loaded = load_state(lake)
-    assert (loaded.statistics, loaded.feature_names) == (fitted.statistics, fitted.feature_names)
+    assert loaded.statistics == fitted.statistics
+    assert sorted(loaded.feature_names().collect()) == sorted(fitted.feature_names().collect())
 
 
 @pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir"])
@@ -77,7 +137,7 @@ def noisy_rows():
 def test_exact_splits_break_ties_by_name_at_any_scale(spark, noisy_rows, either_scale, criterion):
     names = ["x", "twin", "flag"]
     train = constant_table(spark, noisy_rows, "x double, twin double, flag int, y int")
-    tree = fit_exact_tree(train, names, "y", TreeSettings("tree", criterion, 2, 5))
+    tree = fit_exact_tree(train, numbers(*names), "y", TreeSettings("tree", criterion, 2, 5))
     rows = [{"features": dict(zip(names, row)), LABEL: row[-1]} for row in noisy_rows]
     assert_same_rows(tree.node_table(spark), grow_tree(rows, criterion, 2, 5))
 
@@ -86,7 +146,7 @@ def test_a_binned_tree_does_not_depend_on_the_layout_of_its_rows(spark, noisy_ro
     train = constant_table(spark, noisy_rows, "x double, twin double, flag int, y int")
     settings = [TreeSettings("tree", "entropy", 4, 5)]
     first, second = (
-        fit_binned_trees(layout, ["x", "flag"], "y", settings, 42, {"flag"})[0]
+        fit_binned_trees(layout, numbers("x", "flag"), "y", settings)[0]
         for layout in (train, train.repartition(5).sortWithinPartitions("y"))
     )
     assert len(first.nodes) > 3
