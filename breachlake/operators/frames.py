@@ -57,3 +57,8 @@ def constant_table(spark: SparkSession, records: Iterable[Sequence[Scalar]], sch
     struct = StructType.fromDDL(schema)
     rows = [dict(zip(struct.names, record)) for record in records]
     return spark.createDataFrame(pa.Table.from_pylist(rows, to_arrow_schema(struct)), struct)
+
+
+def with_costly_column(df: DataFrame, name: str, costly: Column) -> DataFrame:
+    """Add a column through a one-element generator. Added plainly, each later filter would get a copy of it."""
+    return df.withColumn(name, F.explode(F.array(costly)))

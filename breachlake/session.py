@@ -7,13 +7,19 @@ from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
+from importlib.resources import files
+from importlib.resources.abc import Traversable
+from io import BytesIO
+from threading import Lock
 from typing import Any
 from uuid import uuid4
+from weakref import WeakSet
+from zipfile import ZipFile
 
-from pyspark import inheritable_thread_target
+from pyspark import SparkContext, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from breachlake.sources.files import make_temporary_folder, temporary_folder
+from breachlake.sources.files import make_temporary_folder, temporary_folder, write_bytes
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -32,6 +38,9 @@ RECOMMENDED_SETTINGS = {
 # The folder of the innermost open ``scratch_scope``.
 _SCOPE: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
+_SHIPPED_TO: WeakSet[SparkContext] = WeakSet()
+_SHIPPING = Lock()
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the recommended settings. No job's result depends on them."""
@@ -82,13 +91,28 @@ def scratch_folder(spark: SparkSession) -> str:
     return make_temporary_folder(spark, shared_folder(spark))
 
 
-def materialized(df: DataFrame) -> DataFrame:
+def ship_library(spark: SparkSession) -> None:
+    """Make the library importable on the executors, whether or not it is installed there."""
+    with _SHIPPING:
+        if spark.sparkContext in _SHIPPED_TO:
+            return
+        content = BytesIO()
+        with ZipFile(content, "w") as archive:
+            for name, source in _sources(files(__package__), __package__):
+                archive.writestr(name, source)
+        path = f"{scratch_folder(spark)}/{__package__}-{uuid4().hex}.zip"
+        write_bytes(spark, path, content.getvalue())
+        spark.sparkContext.addPyFile(path)
+        _SHIPPED_TO.add(spark.sparkContext)
+
+
+def materialized(df: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Compute ``df`` once into a table in the shared folder, where it outlives any executor.
 
     Unlike a checkpoint, the table is columnar: later passes read only their columns, and counting reads none.
     It lasts until the surrounding ``scratch_scope`` ends, or without one until the application does.
     """
-    return _stored(df, _SCOPE.get())
+    return _stored(df, _SCOPE.get(), partition_by)
 
 
 @contextmanager
@@ -106,9 +130,9 @@ def scratch_scope(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFra
             _SCOPE.reset(token)
 
 
-def _stored(df: DataFrame, scope: str | None) -> DataFrame:
+def _stored(df: DataFrame, scope: str | None, partition_by: str | None = None) -> DataFrame:
     folder = f"{scope}/{uuid4().hex}" if scope else scratch_folder(df.sparkSession)
-    df.write.parquet(folder, mode="append")
+    df.write.parquet(folder, mode="append", partitionBy=partition_by)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
@@ -131,3 +155,11 @@ def in_parallel(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
         futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]
+
+
+def _sources(folder: Traversable, path: str) -> Iterator[tuple[str, bytes]]:
+    for entry in folder.iterdir():
+        if entry.is_dir():
+            yield from _sources(entry, f"{path}/{entry.name}")
+        elif entry.name.endswith(".py"):
+            yield f"{path}/{entry.name}", entry.read_bytes()

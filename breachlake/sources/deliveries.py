@@ -16,6 +16,7 @@ from breachlake.datasets import DELIVERIES, ROW_ORDER
 from breachlake.functions import csv_text
 from breachlake.functions.coercion import BOOLEAN_NAMES, coerced, to_boolean
 from breachlake.functions.text import snake_case
+from breachlake.operators.frames import with_costly_column
 from breachlake.operators.joins import broadcast_if_small
 from breachlake.operators.ranks import with_place
 from breachlake.sources.audit import audit_columns
@@ -27,9 +28,9 @@ _RECORDS_PER_FILE = 10**10
 
 
 def read_deliveries(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The deliveries, for parsing. If few files store them, they are first ``dealt_out``."""
+    """The deliveries, ``dealt_out`` for parsing."""
     files = read_table(spark, source_dir, DELIVERIES)
-    return dealt_out(files) if len(files.inputFiles()) < spark.sparkContext.defaultParallelism else files
+    return dealt_out(files, len(files.inputFiles()))
 
 
 def read_landing_folder(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -45,9 +46,10 @@ def read_landing_folder(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
-def dealt_out(files: DataFrame) -> DataFrame:
-    """The files spread evenly over the cores. Moving text costs far less than parsing it in a few tasks."""
-    return files.repartition(files.sparkSession.sparkContext.defaultParallelism, "file_id")
+def dealt_out(files: DataFrame, parts: int) -> DataFrame:
+    """Spread files that come in fewer parts than there are cores. Moving text costs far less than parsing it."""
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    return files.repartition(cores, "file_id") if parts < cores else files
 
 
 def with_fingerprint(files: DataFrame) -> DataFrame:
@@ -64,15 +66,19 @@ def earliest_file() -> Column:
 
 def with_header(files: DataFrame) -> DataFrame:
     """Add the ``header`` as written, and its cleaned ``names`` in the same order."""
-    written = _evaluated_once(files, "header", csv_text.header_fields("csv_text"))
-    return _evaluated_once(written, "names", F.transform("header", snake_case))
+    written = with_costly_column(files, "header", csv_text.header_fields("csv_text"))
+    return with_costly_column(written, "names", F.transform("header", snake_case))
 
 
-def with_record_counts(files: DataFrame) -> DataFrame:
-    """To files ``with_header``, add how many of their records load (``num_rows``) and how many are rejected."""
-    measured = _evaluated_once(files, "widths", F.transform(csv_text.data_records("csv_text"), csv_text.field_count))
-    rejected = F.size(F.filter("widths", lambda width: width > F.size("names"))).cast("bigint")
-    return measured.withColumns({"num_rows": F.size("widths") - rejected, "rejected_rows": rejected}).drop("widths")
+def parsed(files: DataFrame) -> DataFrame:
+    """In place of each file's text: its header ``names``, its ``records`` as lists of fields, and their counts.
+
+    ``num_rows`` of them load, and ``rejected_rows`` don't.
+    """
+    fields = F.transform(csv_text.data_records("csv_text"), csv_text.fields)
+    split = with_costly_column(with_header(files), "records", fields).drop("csv_text", "header")
+    rejected = F.size(F.filter("records", lambda record: F.size(record) > F.size("names"))).cast("bigint")
+    return split.withColumns({"num_rows": F.size("records") - rejected, "rejected_rows": rejected})
 
 
 def rejected_records(files: DataFrame) -> DataFrame:
@@ -83,20 +89,21 @@ def rejected_records(files: DataFrame) -> DataFrame:
 
 
 def bronze_rows(files: DataFrame, columns: Mapping[str, str], loaded_at: datetime) -> DataFrame:
-    """From files ``with_fingerprint``, one row per loaded record, with the declared ``columns`` matched by name.
+    """From ``parsed`` files ``with_fingerprint``, one row per loaded record, with the ``columns`` matched by name.
 
     ``row_no`` orders the rows by file and record. What a file holds beyond the declared columns is kept by name
     in two maps, so that no delivery can change the table's schema: ``extra_flags`` for columns named like
     booleans, and ``extra_text`` for the others. The audit columns and the file's ``dataset`` come last.
     """
     declared = F.lit(list(columns)).cast("array<string>")
-    located = with_header(files).withColumns(
+    located = files.withColumns(
         {"places": F.transform(declared, _place_of), "extras": F.array_except("names", declared)}
     )
-    picked = _records(located).where(_is_loaded()).withColumn("texts", F.transform("places", _text_at))
+    split = located.select("*", F.posexplode("records").alias("earlier", "fields")).drop("records")
+    picked = split.where(_is_loaded()).withColumn("texts", F.transform("places", _text_at))
     texts = F.col("texts")
     return picked.select(
-        (F.col("file_id").cast("decimal(19, 0)") * _RECORDS_PER_FILE + F.col("record_no")).alias(ROW_ORDER),
+        (F.col("file_id").cast("decimal(19, 0)") * _RECORDS_PER_FILE + F.col("earlier") + 1).alias(ROW_ORDER),
         *(coerced(texts[position], sql_type).alias(name) for position, (name, sql_type) in enumerate(columns.items())),
         F.transform_values(_extras(_is_flag), lambda _, text: to_boolean(text)).alias("extra_flags"),
         _extras(lambda name: ~_is_flag(name)).alias("extra_text"),
@@ -113,9 +120,10 @@ def cells(files: DataFrame, *, flags_only: bool = False) -> DataFrame:
     """
     names = F.filter(F.array_distinct("names"), _is_flag) if flags_only else F.array_distinct("names")
     wanted = F.transform(names, lambda name: F.struct(name.alias("column_name"), _place_of(name).alias("place")))
-    chosen = _evaluated_once(with_header(files), "wanted", wanted).where(F.size("wanted") > 0)
+    chosen = with_costly_column(with_header(files), "wanted", wanted).where(F.size("wanted") > 0)
     records = F.array_prepend(csv_text.data_records("csv_text"), F.lit(None).cast("string"))
-    split = _evaluated_once(chosen.withColumn("record", F.explode(records)), "fields", csv_text.fields(F.col("record")))
+    spread = chosen.withColumn("record", F.explode(records))
+    split = with_costly_column(spread, "fields", csv_text.fields(F.col("record")))
     text = F.when(F.col("fields").isNotNull(), F.coalesce(F.get("fields", "place"), F.lit("")))
     listed = split.where(F.col("fields").isNull() | _is_loaded()).select("dataset", "fields", F.inline("wanted"))
     return listed.select("dataset", "column_name", text.alias("text"))
@@ -125,7 +133,7 @@ def _records(files: DataFrame) -> DataFrame:
     """From files ``with_header``, one row per record, rejected or not: ``record_no``, ``record`` and ``fields``."""
     split = files.select("*", F.posexplode(csv_text.data_records("csv_text")).alias("record_no", "record"))
     numbered = split.drop("csv_text").withColumn("record_no", F.col("record_no") + 1)
-    return _evaluated_once(numbered, "fields", csv_text.fields(F.col("record")))
+    return with_costly_column(numbered, "fields", csv_text.fields(F.col("record")))
 
 
 def _is_loaded() -> Column:
@@ -149,8 +157,3 @@ def _text_at(place: Column) -> Column:
 def _extras(is_wanted: Callable[[Column], Column]) -> Column:
     names = F.filter("extras", is_wanted)
     return F.map_from_arrays(names, F.transform(names, lambda name: _text_at(_place_of(name))))
-
-
-def _evaluated_once(df: DataFrame, name: str, costly: Column) -> DataFrame:
-    """Add a column through a one-element generator. Added plainly, each later filter would get a copy of it."""
-    return df.withColumn(name, F.explode(F.array(costly)))

@@ -5,6 +5,7 @@ PySpark has no file-system interface of its own, so this module is where Hadoop'
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
 from uuid import uuid4
@@ -21,6 +22,11 @@ def whole_files(spark: SparkSession, path: str, name_pattern: str = "*") -> Data
     return spark.read.load(path, format="binaryFile", recursiveFileLookup=True, pathGlobFilter=name_pattern)
 
 
+def literal_pattern(path: str) -> str:
+    """Spark's readers take a path for a pattern. This is the pattern that matches just that path."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write one small document, such as a manifest or a report, replacing the last."""
     write_bytes(spark, path, text.encode("utf-8"))
@@ -81,6 +87,26 @@ def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
         file_system.cancelDeleteOnExit(location)
 
 
+class OwnFiles:
+    """Files and folders that this run makes itself, which are the only ones that it may remove."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._paths: set[str] = set()
+
+    def claim(self, *paths: str) -> None:
+        """Note paths that are about to be written. One that exists already is not this run's."""
+        self._paths.update(path for path in paths if not exists(self._spark, path))
+
+    def remove(self, *paths: str) -> None:
+        """Remove the paths in order, provided that all were claimed."""
+        if self._paths.issuperset(paths):
+            for path in paths:
+                file_system, location = _resolve(self._spark, path)
+                file_system.delete(location, True)
+                self._paths.remove(path)
+
+
 def parquet_fields(spark: SparkSession, file_uri: str) -> dict[str, str]:
     """Each top-level field of a Parquet file with its logical type as stored, such as 'TIMESTAMP(NANOS,true)'."""
     parquet = spark._jvm.org.apache.parquet.hadoop

@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
+from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial, reduce
+from urllib.parse import unquote
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from breachlake.functions.columns import column
 from breachlake.session import session_with
-from breachlake.sources.files import overlap, parquet_fields
+from breachlake.sources.files import literal_pattern, overlap, parquet_fields
 
 # Parquet's two nanosecond types, instants and local times, with the Spark type of each.
 _NANOSECOND_TYPES = {"TIMESTAMP(NANOS,true)": "timestamp", "TIMESTAMP(NANOS,false)": "timestamp_ntz"}
@@ -18,23 +24,38 @@ _CONVERSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
 }
 
+_FOOTERS_AT_ONCE = 16
+
 
 def rewrite_with_microseconds(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
     """Copy a Parquet table with its nanosecond columns cut down to microseconds, and return the copy.
 
-    The copy replaces the last one, and the source stays as it is.
+    Files may differ in their units. The copy replaces the last one, and the source stays as it is.
     """
     if overlap(spark, input_dir, output_dir):
         raise ValueError("The copy needs a folder apart from the source.")
-    stored = session_with(spark, _CONVERSION_SETTINGS).read.parquet(input_dir)
+    session, files_by_fields = session_with(spark, _CONVERSION_SETTINGS), defaultdict(list)
+    files = session.read.parquet(input_dir).inputFiles()
+    with ThreadPoolExecutor(_FOOTERS_AT_ONCE) as pool:
+        for file, fields in zip(files, pool.map(partial(parquet_fields, spark), files)):
+            files_by_fields[tuple(fields.items())].append(literal_pattern(unquote(file)))
+    reader = session.read.option("basePath", input_dir) if len(files_by_fields) > 1 else session.read
+    parts = (
+        _in_microseconds(reader.parquet(*(alike if len(alike) < len(files) else [input_dir])), dict(fields))
+        for fields, alike in sorted(files_by_fields.items())
+    )
+    converted = reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), parts)
+    converted.write.parquet(output_dir, mode="overwrite")
+    return spark.read.schema(converted.schema).parquet(output_dir)
+
+
+def _in_microseconds(stored: DataFrame, logical_types: Mapping[str, str]) -> DataFrame:
     conversions = {
         name: F.timestamp_micros(_whole_micros(column(name))).cast(_NANOSECOND_TYPES[logical_type])
-        for name, logical_type in parquet_fields(spark, stored.inputFiles()[0]).items()
+        for name, logical_type in logical_types.items()
         if logical_type in _NANOSECOND_TYPES
     }
-    converted = stored.withColumns(conversions)
-    converted.write.parquet(output_dir, mode="overwrite")
-    return spark.read.schema(converted.schema).parquet(output_dir)
+    return stored.withColumns(conversions)
 
 
 def _whole_micros(nanos: Column) -> Column:

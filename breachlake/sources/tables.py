@@ -2,14 +2,11 @@
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
 
 from breachlake.datasets import Dataset
 from breachlake.operators.frames import without_nan
-
-_GLOB_CHARACTERS = r"[\\*?\[\]{}]"
+from breachlake.sources.files import literal_pattern
 
 # By default a stream silently skips a file that is dated a week before the newest, as a restored one may be.
 _ANY_AGE = "36500d"
@@ -24,7 +21,7 @@ def stream_table(spark: SparkSession, source_dir: str, dataset: Dataset, files_p
     """The same table as a stream, which picks up each file once as it appears."""
     reader = spark.readStream.schema(dataset.schema).options(maxFilesPerTrigger=files_per_batch, maxFileAge=_ANY_AGE)
     # A file stream takes a plain path for a folder, but a pattern may match a single file too.
-    stem = re.sub(_GLOB_CHARACTERS, r"\\\g<0>", table_path(source_dir, dataset).removesuffix(".parquet"))
+    stem = literal_pattern(table_path(source_dir, dataset).removesuffix(".parquet"))
     return without_nan(reader.parquet(stem + "[.]parquet"))
 
 

@@ -70,7 +70,7 @@ def delivery_ledger(lake: Lake) -> KeyedTable:
 
 def read_streamed(lake: Lake, dataset: Dataset) -> DataFrame:
     """The Bronze rows that finished batches have appended for a dataset. Silver can be built from them."""
-    no_files = deliveries.with_fingerprint(constant_table(lake.spark, [], DELIVERIES.schema))
+    no_files = deliveries.parsed(deliveries.with_fingerprint(constant_table(lake.spark, [], DELIVERIES.schema)))
     table = _streamed_table(lake, dataset.name, delivered_rows(no_files, dataset, datetime.now(UTC)).schema)
     return table.read_numbered(table.committed())
 
@@ -88,9 +88,9 @@ def _load_batch(lake: Lake, ledger: KeyedTable, files: DataFrame, version: int)
         counted_again = F.col(STORED).withField("deliveries", earlier + F.col("deliveries")).alias(STORED)
         repeats = compared.where(earlier.isNotNull()).select(counted_again).select(f"{STORED}.*")
         unseen = broadcast_if_small(compared.where(earlier.isNull()).drop(STORED))
-        with cached(deliveries.dealt_out(files.join(unseen, "file_id"))) as new_files:
-            _append_rows(lake, new_files, version)
-            loaded = deliveries.with_record_counts(deliveries.with_header(new_files))
+        new_files = deliveries.dealt_out(files.join(unseen, "file_id"), files.rdd.getNumPartitions())
+        with cached(deliveries.parsed(new_files)) as loaded:
+            _append_rows(lake, loaded, version)
             ledger.upsert(loaded.select(*LEDGER.columns).unionByName(repeats.select(*LEDGER.columns)), version)
 
 
