@@ -78,18 +78,6 @@ def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: s
     return join_null_safe(salted, copied, [*keys, "_salt"], how).drop("_salt")
 
 
-def narrowed_to(batch: DataFrame, table: DataFrame, key: str) -> DataFrame:
-    """Prepare a large stored ``table`` for a join with a cached ``batch``, by dropping rows that can't match.
-
-    Files outside the batch's range of keys are skipped, which for rising ids is nearly all of them. If the keys
-    are few enough to broadcast, only the rows that have them are left. Nothing is shuffled.
-    """
-    keys = batch.select(key)
-    size, lowest, highest = keys.agg(_size_in_bytes(keys), F.min(key), F.max(key)).first()
-    in_range = table.where(F.col(key).between(lowest, highest) | F.col(key).isNull())
-    return join_null_safe(in_range, F.broadcast(keys), [key], "left_semi") if size <= BROADCAST_BYTES else in_range
-
-
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether a table, measured with all its text and its lists of numbers, stays within ``BROADCAST_BYTES``."""
     return table.agg(_size_in_bytes(table)).first()[0] <= BROADCAST_BYTES

@@ -2,18 +2,20 @@
 
 from __future__ import annotations
 
+import json
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from breachlake.operators.dedup import keep_first
-from breachlake.operators.joins import broadcast_if_small, narrowed_to
-from breachlake.sources.files import child_names, exists, write_text
+from breachlake.operators.joins import broadcast_if_small
+from breachlake.sources.clustered import SLOT, narrowed_to, with_slot_field, write_clustered
+from breachlake.sources.files import OwnFiles, child_names, exists, read_text, write_text
 
-# A keyed table gets a new snapshot once this many sets of changes have come after the last.
+# A keyed table folds its changes into a snapshot once this many sets of them have come after the last.
 CHANGES_PER_SNAPSHOT = 100
 
 STORED = "stored"
@@ -25,21 +27,35 @@ class Versions:
     A step that is stopped therefore leaves no trace, and one that is repeated leaves no double.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType):
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, cluster_by: str | None = None):
         self.spark = spark
         self.path = path
         self.schema = schema
+        self._cluster_by = cluster_by
+        self._own = OwnFiles(spark)
 
     def committed(self, before: float = math.inf) -> list[int]:
         numbers = (int(name) for name in child_names(self.spark, f"{self.path}/_commits") if name.isdigit())
         return sorted(number for number in numbers if number < before)
 
-    def write(self, df: DataFrame, version: int) -> None:
+    def write(self, df: DataFrame, version: int, note: str = "") -> None:
         """Store a version, unless an earlier attempt at the same step already did."""
-        marker = f"{self.path}/_commits/{version}"
-        if not exists(self.spark, marker):
+        if exists(self.spark, self._marker(version)):
+            return
+        self._own.claim(self._marker(version), self._folder(version))
+        if self._cluster_by:
+            write_clustered(df.select(*self.schema.names), self._cluster_by, self._folder(version))
+        else:
             df.select(*self.schema.names).write.parquet(self._folder(version), mode="overwrite")
-            write_text(self.spark, marker, "")
+        write_text(self.spark, self._marker(version), note)
+
+    def note(self, version: int) -> str:
+        return read_text(self.spark, self._marker(version))
+
+    def discard(self, versions: Iterable[int]) -> None:
+        """Remove those of the versions that were written through this object. What earlier runs wrote stays."""
+        for version in versions:
+            self._own.remove(self._marker(version), self._folder(version))
 
     def read_latest(self, before: float = math.inf) -> DataFrame:
         """The table, if each version replaces the last."""
@@ -47,60 +63,84 @@ class Versions:
 
     def read_numbered(self, versions: Sequence[int]) -> DataFrame:
         """The rows of those versions, each with its ``version``."""
+        schema = with_slot_field(self.schema) if self._cluster_by else self.schema
         if not versions:
-            return self.spark.createDataFrame([], self.schema).limit(0).withColumn("version", F.lit(0))
-        return self.spark.read.schema(self.schema).option("basePath", self.path).parquet(*map(self._folder, versions))
+            return self.spark.createDataFrame([], schema).limit(0).withColumn("version", F.lit(0))
+        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*map(self._folder, versions))
 
     def _folder(self, version: int) -> str:
         return f"{self.path}/version={version}"
 
+    def _marker(self, version: int) -> str:
+        return f"{self.path}/_commits/{version}"
+
 
 class KeyedTable:
-    """One row per non-null key, stored as a snapshot and the rows changed since, so a step writes only its changes."""
+    """One row per non-null key. A step writes only its changes, and reads only the row groups with its keys.
+
+    Changes are folded into a snapshot now and then. That takes in earlier snapshots only as far as they are no larger
+    than itself, so a small step never causes a large table to be written again.
+    """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType, key: str):
         self.key = key
-        self.snapshots = Versions(spark, f"{path}/snapshots", schema)
-        self.changes = Versions(spark, f"{path}/changes", schema)
+        self.snapshots = Versions(spark, f"{path}/snapshots", schema, key)
+        self.changes = Versions(spark, f"{path}/changes", schema, key)
 
     def start_from(self, rows: DataFrame) -> None:
         """Store the first rows as version 0. A table that has them already is left as it is."""
-        self.snapshots.write(rows, 0)
+        if not self.snapshots.committed():
+            self.snapshots.write(rows, 0)
 
     def next_version(self) -> int:
-        return max([0, *self.changes.committed()]) + 1
+        return max([0, *self.snapshots.committed(), *self.changes.committed()]) + 1
 
     def read(self) -> DataFrame:
-        """The current rows. As long as the changed keys can be broadcast, the snapshot is not shuffled."""
-        snapshot, changes = self._current_versions(math.inf)
-        untouched, changed = self.snapshots.read_numbered(snapshot), self.changes.read_numbered(changes)
-        if snapshot and changes:
+        """The current rows. As long as the changed keys can be broadcast, the oldest snapshot is not shuffled."""
+        snapshots, changes = self._current_versions(math.inf)
+        untouched, changed = self.snapshots.read_numbered(snapshots[:1]), self._history(snapshots[1:], changes)
+        later = len(snapshots[1:] + changes)
+        if snapshots and later:
             untouched = untouched.join(broadcast_if_small(changed.select(self.key)), self.key, "left_anti")
-        latest = self._latest(changed) if len(changes) > 1 else changed
-        return latest.unionByName(untouched).drop("version")
+        return (self._latest(changed) if later > 1 else changed).unionByName(untouched).drop("version", SLOT)
 
     def with_stored(self, rows: DataFrame, version: int) -> DataFrame:
         """Add the struct ``stored``: the key's row as it stood before that version, or null if there was none.
 
         ``rows`` must have one row per key, and should be cached or stored.
         """
-        snapshot, changes = self._current_versions(version)
-        history = self.snapshots.read_numbered(snapshot).unionByName(self.changes.read_numbered(changes))
-        if snapshot or changes:
-            history = narrowed_to(rows, history, self.key)
-        current = self._latest(history) if changes else history
+        snapshots, changes = self._current_versions(version)
+        history = self._history(snapshots, changes)
+        history = narrowed_to(rows, history, self.key) if snapshots or changes else history.drop(SLOT)
+        current = self._latest(history) if len(snapshots + changes) > 1 else history
         return rows.join(current.select(self.key, F.struct("*").alias(STORED)), self.key, "left")
 
     def upsert(self, rows: DataFrame, version: int) -> None:
-        """Insert or replace rows, at most one per key."""
+        """Insert or replace rows, at most one per key, and discard the versions that no repeated step can need."""
         self.changes.write(rows, version)
-        _, changes = self._current_versions(math.inf)
+        for stored, needed in zip((self.snapshots, self.changes), self._current_versions(version)):
+            stored.discard(set(stored.committed(version)) - set(needed))
+        snapshots, changes = self._current_versions(math.inf)
         if len(changes) >= CHANGES_PER_SNAPSHOT:
-            self.snapshots.write(self.read(), changes[-1])
+            self._fold(snapshots, changes)
+
+    def _fold(self, snapshots: list[int], changes: list[int]) -> None:
+        """The new snapshot notes the earlier ones that it lies on."""
+        size, absorbed = self.changes.read_numbered(changes).count(), []
+        while snapshots and (rows := self.snapshots.read_numbered(snapshots[-1:]).count()) <= size:
+            absorbed.append(snapshots.pop())
+            size += rows
+        self.snapshots.write(self._latest(self._history(absorbed, changes)), changes[-1], json.dumps(snapshots))
+
+    def _history(self, snapshots: Sequence[int], changes: Sequence[int]) -> DataFrame:
+        return self.snapshots.read_numbered(snapshots).unionByName(self.changes.read_numbered(changes))
 
     def _latest(self, history: DataFrame) -> DataFrame:
         return keep_first(history, [self.key], F.desc("version"))
 
     def _current_versions(self, before: float) -> tuple[list[int], list[int]]:
-        snapshot = self.snapshots.committed(before)[-1:]
-        return snapshot, [version for version in self.changes.committed(before) if version > max(snapshot, default=0)]
+        snapshots = self.snapshots.committed(before)
+        # Without a note, as after a stop in the middle of one, reading all earlier snapshots gives the same rows.
+        if len(snapshots) > 1 and (note := self.snapshots.note(snapshots[-1])):
+            snapshots = [*json.loads(note), snapshots[-1]]
+        return snapshots, [version for version in self.changes.committed(before) if version > max(snapshots, default=0)]

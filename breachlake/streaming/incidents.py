@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from breachlake.datasets import INCIDENTS, KEY, UPDATES, VECTOR
 from breachlake.functions.columns import as_rows
 from breachlake.operators.dedup import keep_first
-from breachlake.operators.joins import narrowed_to, without_known_keys
+from breachlake.operators.joins import without_known_keys
 from breachlake.plans.silver.cleaning import clean_incidents, first_reports
 from breachlake.plans.silver.revisions import recency
 from breachlake.session import cached, in_parallel
+from breachlake.sources.clustered import clustered, narrowed_to
 from breachlake.sources.lake import REPORTS, SILVER, Lake
 from breachlake.sources.tables import read_table, stream_table
 from breachlake.sources.versions import STORED, KeyedTable, Versions
@@ -48,7 +49,8 @@ def stream_new_incidents(
 
     If an earlier message about an incident arrives late, it replaces the stored one.
     """
-    lake, extract = Lake(spark, output_dir), read_table(spark, source_dir, INCIDENTS)
+    lake = Lake(spark, output_dir)
+    extract = clustered(read_table(spark, source_dir, INCIDENTS).select(KEY).distinct(), KEY)
     feed = stream_table(spark, source_dir, UPDATES, pace.files_per_batch)
     reports = clean_incidents(feed.dropna(subset=[KEY])).select(*NEW_INCIDENT_COLUMNS)
     table = KeyedTable(spark, lake.path(SILVER, NEW_INCIDENTS), reports.schema, KEY)
@@ -71,7 +73,8 @@ def stream_year_vector_counts(
     cells.start_from(start)
     start_counts = cells.snapshots.read_latest().groupBy(*_CELL).agg(F.count("*").alias("incidentes"))
     counts = Versions(spark, lake.path(REPORTS, CELL_COUNTS), start_counts.schema)
-    counts.write(start_counts, 0)
+    if not counts.committed():
+        counts.write(start_counts, 0)
     feed = stream_table(spark, source_dir, UPDATES, pace.files_per_batch)
     follow(_cells(feed.dropna(subset=[KEY])), lake, CELL_COUNTS, pace, partial(_move_incidents, cells, counts))
     return counts.read_latest().dropna().where(F.col("incidentes") > 0)

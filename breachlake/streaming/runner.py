@@ -66,3 +66,5 @@ def add_to_totals(totals: Versions, increments: DataFrame, keys: Sequence[str],
     both = totals.read_latest(before=version).unionByName(increments)
     sums = (F.sum(name).alias(name) for name in both.columns if name not in keys)
     totals.write(both.groupBy(*keys).agg(*sums), version)
+    # A repeat of this batch needs the version before it.
+    totals.discard(totals.committed(before=version)[:-1])

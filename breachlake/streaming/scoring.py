@@ -8,12 +8,13 @@ from pyspark.sql.types import StructType
 
 from breachlake.datasets import KEY, UPDATES, Dataset
 from breachlake.operators.dedup import keep_first
-from breachlake.operators.joins import look_up, narrowed_to
+from breachlake.operators.joins import look_up
 from breachlake.plans.gold.recipes import GOLD_RECIPE, MARKET_INPUTS, split_incidents
 from breachlake.plans.modelling.training import has_best_model, load_best_model, train_best_from
 from breachlake.plans.silver.cleaning import clean_incidents
 from breachlake.plans.silver.views import SilverViews
-from breachlake.session import cached, in_parallel, materialized
+from breachlake.session import cached, in_parallel
+from breachlake.sources.clustered import clustered, narrowed_to
 from breachlake.sources.lake import GOLD, Lake
 from breachlake.sources.tables import stream_table
 from breachlake.sources.versions import STORED, KeyedTable
@@ -42,7 +43,7 @@ def score_feed(lake: Lake, source_dir: str, pace: Pace = CATCH_UP) -> DataFrame:
     """Append one score per message to a stored table, and return that table. Nothing is fitted on the feed."""
     spark = lake.spark
     market_inputs = SilverViews(spark, source_dir).market().select(KEY, *MARKET_INPUTS)
-    model, market = in_parallel(spark, lambda: load_best_model(lake), lambda: materialized(market_inputs))
+    model, market = in_parallel(spark, lambda: load_best_model(lake), lambda: clustered(market_inputs, KEY))
     scores = KeyedTable(spark, lake.path(GOLD, SCORES.name), StructType.fromDDL(SCORES.schema), "update_id")
 
     def score_batch(reports: DataFrame, version: int) -> None:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from breachlake.operators import dedup, joins, ranks, split
 from breachlake.operators.frames import constant_table
+from breachlake.sources.clustered import clustered, narrowed_to
 from tests.comparison import assert_same_rows
 
 
@@ -63,7 +64,8 @@ def test_the_broadcast_check_counts_text(spark, monkeypatch):
 
 def test_narrowing_keeps_every_row_that_could_match(spark, either_scale):
     table = constant_table(spark, [(key,) for key in (None, 1, 2, 3, 4, 5)], "k int")
-    narrowed = {row.k for row in joins.narrowed_to(table.where("k IN (2, 4) OR k IS NULL"), table, "k").collect()}
+    batch = table.where("k IN (2, 4) OR k IS NULL")
+    narrowed = {row.k for row in narrowed_to(batch, clustered(table, "k"), "k").collect()}
     assert {None, 2, 4} <= narrowed <= {None, 2, 3, 4}
 
 

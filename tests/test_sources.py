@@ -1,7 +1,9 @@
 """CSV extracts, nanosecond Parquet, versioned tables and the shared folder."""
 
 import hashlib
+import random
 from datetime import UTC, datetime
+from pathlib import Path
 from types import SimpleNamespace
 
 import pyarrow as pa
@@ -12,6 +14,7 @@ from pyspark.sql import functions as F
 
 from breachlake import session
 from breachlake.datasets import FINANCIAL
+from breachlake.functions import csv_text
 from breachlake.operators.frames import constant_table
 from breachlake.sources import audit, extracts, versions
 from breachlake.sources.nanoseconds import rewrite_with_microseconds
@@ -25,9 +28,7 @@ def read_parts(spark, folder, *texts):
     return extracts.read_extract(parts, str(folder), FINANCIAL, datetime.now(UTC)).orderBy("row_no")
 
 
-@pytest.mark.parametrize("whole_file_bytes", [audit.WHOLE_FILE_BYTES, 10], ids=["read whole", "streamed"])
-def test_an_extract_is_typed_by_its_cleaned_header(spark, tmp_path, monkeypatch, whole_file_bytes):
-    monkeypatch.setattr(audit, "WHOLE_FILE_BYTES", whole_file_bytes)
+def test_an_extract_is_typed_by_its_cleaned_header(spark, tmp_path):
     text = '\ufeff"Incident ID",Direct Loss (USD),Notes,NOTES,Is Final\r\n'
     text += 'A,1.5,"x, ""y""\nz",no,TRUE\r\n\r\nB,n/a,""\r\nC'
     rows = read_parts(spark, tmp_path, text)
@@ -52,9 +53,46 @@ def test_parts_with_different_headers_are_refused(spark, tmp_path):
         read_parts(spark, tmp_path, "incident_id,notes\nA,x\n", "notes,incident_id\ny,B\n")
 
 
-def test_an_overlong_record_stops_the_load_of_an_extract(spark, tmp_path):
-    with pytest.raises(PySparkException, match="more fields than its header"):
-        read_parts(spark, tmp_path, "incident_id,notes\nA,x,y\n").collect()
+@pytest.mark.parametrize("record", ["A,x,y", "A,x,,LOST", "A,x,"])
+def test_an_overlong_record_stops_the_load_of_an_extract(spark, tmp_path, record):
+    with pytest.raises(PySparkException, match="Record 1 of .* has more fields than its header"):
+        read_parts(spark, tmp_path, f"incident_id,notes\n{record}\n").collect()
+
+
+def test_quoted_text_is_kept_byte_for_byte_whatever_ends_the_records_and_however_long_the_header(spark, tmp_path):
+    notes = ["one\r\ntwo", "one\ntwo\r", "\n", ' a ""b"" ']
+    lines = [f"incident_id,{' ' * 300_000}notes", 'A,5" disk', *(f'A,"{note}"' for note in notes), "A, last "]
+    texts = ["\n".join(lines), "\r\n".join(lines) + "\r\n", lines[0] + "\n" + "\r\n".join(lines[1:])]
+    expected = ['5" disk', *(note.replace('""', '"') for note in notes), " last "]
+    assert [row.notes for row in read_parts(spark, tmp_path, *texts).collect()] == expected * 3
+
+
+def test_records_are_the_same_wherever_the_chunks_end():
+    expected = [b'a,"b\r\n""c"",\n",', b'"",5" disk', b'"x"y,"']
+    text = expected[0] + b"\r\n\n" + expected[1] + b"\n" + expected[2]
+    for size in range(1, len(text) + 1):
+        chunks = (text[start : start + size] for start in range(0, len(text), size))
+        assert [record for some in csv_text.split_records(chunks) for record in some] == expected
+
+
+def test_any_file_is_hashed_exactly(spark, tmp_path):
+    mark = b"\xef\xbb\xbf"
+    noise = random.Random(0).randbytes(10**6)
+    contents = [mark, b"\n", mark + b"\n", b"a\r\n\n", mark * 2 + b"a", b"x\n" * 25_000, noise]
+    for number, content in enumerate(contents):
+        (tmp_path / f"{number}.csv").write_bytes(content)
+    found = audit.fingerprints(spark, str(tmp_path)).orderBy("file_name").select("file_size_bytes", "file_hash_sha256")
+    assert found.collect() == [(len(content), hashlib.sha256(content).hexdigest()) for content in contents]
+
+
+@pytest.mark.parametrize("units", [("ns", "us", "ms"), ("us", "ns", "ns")])
+def test_a_folder_of_mixed_units_is_converted_file_by_file(spark, tmp_path, units):
+    time = datetime(2026, 3, 1, 0, 0, 0, 123_000)
+    for number, unit in enumerate(units):
+        (folder := tmp_path / "in put" / f"batch={number}").mkdir(parents=True)
+        pq.write_table(pa.table({"at": pa.array([time], pa.timestamp(unit, "UTC"))}), folder / "part[1].parquet")
+    copy = rewrite_with_microseconds(spark, str(tmp_path / "in put"), str(tmp_path / "copy"))
+    assert records(copy.orderBy("batch")) == [{"at": time, "batch": number} for number in range(3)]
 
 
 def test_nanoseconds_are_cut_down_exactly_and_the_source_is_kept(spark, tmp_path):
@@ -94,9 +132,35 @@ def test_a_keyed_table_is_the_same_before_and_after_a_snapshot(spark, pairs, tmp
         table.upsert(pairs(**changes), table.next_version())
         expected |= changes
         assert sorted(table.read().collect()) == sorted(expected.items())
-    assert table.snapshots.committed() == [0, 3]
-    as_of_two = table.with_stored(pairs(a=9, z=9), version=2).select("k", "stored.v")
-    assert sorted(as_of_two.collect()) == [("a", 1), ("z", None)]
+    assert (table.snapshots.committed(), table.changes.committed()) == ([3], [4])
+    assert sorted(folder.name for folder in tmp_path.glob("*/version=*")) == ["version=3", "version=4"]
+    for_a_repeat = table.with_stored(pairs(c=9, z=9), version=4).select("k", "stored.v")
+    assert sorted(for_a_repeat.collect()) == [("c", 1), ("z", None)]
+
+
+def test_small_changes_leave_a_large_snapshot_and_the_files_of_earlier_runs_alone(spark, pairs, tmp_path, monkeypatch):
+    monkeypatch.setattr(versions, "CHANGES_PER_SNAPSHOT", 1)
+    expected = dict.fromkeys("abcdef", 0)
+    for version, changes in enumerate(({"a": 1}, {"a": 2, "z": 2}, {"b": 3}), 1):
+        table = versions.KeyedTable(spark, str(tmp_path), pairs().schema, "k")
+        table.start_from(pairs(**expected))
+        table.upsert(pairs(**changes), version)
+        expected |= changes
+    assert sorted(table.read().collect()) == sorted(expected.items())
+    assert [table.snapshots.read_numbered([version]).count() for version in range(4)] == [6, 1, 2, 1]
+
+
+def test_a_small_batch_of_scattered_keys_reads_a_small_part_of_a_large_table(spark, tmp_path):
+    def bytes_read():
+        return spark._jvm.org.apache.hadoop.fs.FileSystem.getGlobalStorageStatistics().get("file").getLong("bytesRead")
+
+    rows = spark.range(1_000_000).select(F.col("id").cast("string").alias("k")).withColumn("v", F.sha2("k", 512))
+    table = versions.KeyedTable(spark, str(tmp_path), rows.schema, "k")
+    table.start_from(rows)
+    keys, before = [str(key) for key in range(0, 1_000_000, 199_999)], bytes_read()
+    found = table.with_stored(constant_table(spark, zip(keys), "k string"), 1).select("k", "stored.v").collect()
+    assert bytes_read() - before < sum(file.stat().st_size for file in tmp_path.rglob("*.parquet")) / 5
+    assert dict(found) == {key: hashlib.sha512(key.encode()).hexdigest() for key in keys}
 
 
 def test_a_failed_write_leaves_the_old_table_and_a_repeated_one_no_double(spark, pairs, tmp_path):
@@ -116,6 +180,14 @@ def test_intermediate_tables_lie_in_the_shared_folder(spark):
     assert session.shared_folder(spark).removeprefix("file:") in file
 
 
+def test_a_scope_frees_its_tables_but_not_its_results(spark):
+    with session.scratch_scope(spark) as keep:
+        (inner,) = session.in_parallel(spark, lambda: session.materialized(spark.range(3).coalesce(1)))
+        result = keep(inner)
+    assert not Path(inner.inputFiles()[0].removeprefix("file:")).exists()
+    assert result.count() == 3
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):

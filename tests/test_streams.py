@@ -6,7 +6,7 @@ from unittest import mock
 
 import pytest
 
-from breachlake.datasets import EXTRACTS, UPDATES
+from breachlake.datasets import EXTRACTS, INCIDENTS, UPDATES
 from breachlake.plans.modelling.training import BEST_MODEL
 from breachlake.plans.silver.revisions import current_incidents, incident_revision_upsert
 from breachlake.sources import files, models, versions
@@ -15,7 +15,7 @@ from breachlake.streaming.bronze import read_streamed, stream_bronze_ingest
 from breachlake.streaming.incidents import stream_new_incidents, stream_year_vector_counts
 from breachlake.streaming.quality import stream_quality_rules
 from breachlake.streaming.runner import Pace
-from breachlake.streaming.scoring import score_feed, stream_incident_scoring
+from breachlake.streaming.scoring import stream_incident_scoring
 from tests.brute_force import feature_rows, path_through, read_deliveries
 from tests.comparison import assert_same_rows, by_definition, records
 from tests.made_up_tables import awkward_tables, write_part, write_tables
@@ -101,9 +101,9 @@ def test_each_distinct_file_is_loaded_once_across_stops(spark, awkward_dir, tmp_
         assert read_streamed(Lake(spark, str(tmp_path)), dataset).count() == expected[dataset.name]["num_rows"]
 
 
-def test_every_message_is_scored_once_as_the_saved_tree_would(spark, awkward_dir, tmp_path):
-    stop_at(lambda: stream_incident_scoring(spark, awkward_dir, str(tmp_path), FILE_BY_FILE), 2, committed=True)
-    lake = Lake(spark, str(tmp_path))
+def test_every_message_is_scored_once_as_the_first_saved_tree_would(spark, awkward_dir, tmp_path):
+    lake, source_dir = Lake(spark, str(tmp_path / "lake")), write_tables(tmp_path / "raw", awkward_tables())
+    stop_at(lambda: stream_incident_scoring(spark, source_dir, lake.root, FILE_BY_FILE), 2, committed=True)
     nodes = records(models.read_tree_nodes(spark, lake.path(MODELS, BEST_MODEL)))
     model = models.read_manifest(spark, lake.path(MODELS, BEST_MODEL))["settings"]["name"]
     expected = []
@@ -111,4 +111,5 @@ def test_every_message_is_scored_once_as_the_saved_tree_would(spark, awkward_dir
         leaf = path_through(nodes, row)[-1]
         score = {"probability": leaf["train_positives"] / leaf["train_rows"], "prediction": leaf["prediction"]}
         expected.append({"update_id": row["update_id"], "incident_id": row["incident_id"], "model": model, **score})
-    assert_same_rows(score_feed(lake, awkward_dir, FILE_BY_FILE), expected)
+    write_part(tmp_path / "raw", INCIDENTS, awkward_tables(seed=8)[INCIDENTS.name], number=0)
+    assert_same_rows(stream_incident_scoring(spark, source_dir, lake.root, FILE_BY_FILE), expected)
