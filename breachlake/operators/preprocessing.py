@@ -84,7 +84,8 @@ class Recipe:
         """The same recipe for a table that has only those columns."""
         groups = ("nominals", "numbers", "capped", "booleans", "unchanged")
         present = {group: tuple(name for name in getattr(self, group) if name in columns) for group in groups}
-        return replace(self, ordinals={name: self.ordinals[name] for name in self.ordinals if name in columns}, **present)
+        ordinals = {name: order for name, order in self.ordinals.items() if name in columns}
+        return replace(self, ordinals=ordinals, **present)
 
     def fit(self, train: DataFrame) -> Preprocessor:
         """Learn the statistics in a few scans of ``train`` that shuffle only counts and distinct categories."""
@@ -172,7 +173,9 @@ class Preprocessor:
             }
         )
 
-    def compact_table(self, rows: DataFrame, row_id: str, before: Sequence[str], after: Sequence[str] = ()) -> DataFrame:
+    def compact_table(
+        self, rows: DataFrame, row_id: str, before: Sequence[str], after: Sequence[str] = ()
+    ) -> DataFrame:
         """The id, ``before``, the features and ``after``. ``one_hot`` lists the names of the indicators that are 1."""
         features = named({**self._ordinals(), "one_hot": F.col("feature_names"), **self._measures()})
         return self.with_indicator_lists(rows, row_id).select(row_id, *before, *features, *after)

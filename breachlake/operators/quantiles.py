@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from breachlake.functions.columns import any_of, column
 from breachlake.functions.numeric import DOUBLE_BITS, leading_bits, nan_to_null
+from breachlake.session import materialized, scratch_scope
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
@@ -127,7 +128,12 @@ def medians_from_guess(df: DataFrame, guesses: Mapping[str, float | None]) -> di
         return 2 * F.least(F.count_if(value <= guess), F.count_if(value >= guess)) > F.count(value)
 
     confirmed = df.agg(*map(is_median, guesses)).first()
-    return {**guesses, **medians(df, [name for name, is_right in zip(guesses, confirmed) if not is_right])}
+    missed = [name for name, is_right in zip(guesses, confirmed) if not is_right]
+    if not missed:
+        return dict(guesses)
+    # The search takes several scans, and ``df`` may be costly to compute.
+    with scratch_scope(df.sparkSession):
+        return {**guesses, **medians(materialized(df.select(*map(column, missed))), missed)}
 
 
 def bin_thresholds(df: DataFrame, columns: Sequence[str], bins: int) -> dict[str, list[float]]:

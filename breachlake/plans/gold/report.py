@@ -67,9 +67,8 @@ def _measure(table: DataFrame) -> DataFrame:
     """One stored row about a table, from one scan. The number of aggregates doesn't grow with its columns."""
     names = [f"c{position}" for position in range(len(table.columns))]
     is_null = f"array({', '.join(f'{name} IS NULL' for name in names)})"
-    rows = table.toDF(*names).selectExpr(
-        f"{names[table.columns.index(LABEL)]} AS label", f"{is_null} AS is_null", "xxhash64(1, *) AS a", "xxhash64(2, *) AS b"
-    )
+    label, hashes = names[table.columns.index(LABEL)], ("xxhash64(1, *) AS a", "xxhash64(2, *) AS b")
+    rows = table.toDF(*names).selectExpr(f"{label} AS label", f"{is_null} AS is_null", *hashes)
     nulls = F.size(F.array_remove("is_null", False)).alias("nulls")
     # Hashing skips nulls, so where they stand is hashed as well.
     copies, count = rows.groupBy("label", nulls, F.xxhash64("a", "is_null"), "b").count(), F.col("count")

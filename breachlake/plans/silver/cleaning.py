@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from breachlake.datasets import KEY, ROW_ORDER, SIZE_BAND_LIMITS, SIZE_BANDS, VECTOR, Dataset
+from breachlake.datasets import KEY, NOT_INFORMED, ROW_ORDER, SIZE_BAND_LIMITS, SIZE_BANDS, VECTOR, Dataset
 from breachlake.functions.dates import elapsed_days, parsed_timestamp, utc_date, weekday_name
 from breachlake.functions.numeric import band, flag, ratio_or_zero
 from breachlake.functions.text import standardized
@@ -37,7 +37,7 @@ def clean_incidents(rows: DataFrame, conventions: Conventions = STANDARD) -> Dat
         {
             **calendar_features(weekday=conventions.weekday),
             "flag_ransomware": flag(F.col(VECTOR) == "ransomware"),
-            "porte_empresa": band("employee_count", SIZE_BAND_LIMITS, SIZE_BANDS, conventions.unknown_size),
+            "porte_empresa": band("employee_count", SIZE_BAND_LIMITS, SIZE_BANDS, NOT_INFORMED),
             "flag_atribuicao_conhecida": flag(F.col("attribution_confidence").isin(*KNOWN_ATTRIBUTION)),
         }
     )

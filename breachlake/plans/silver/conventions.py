@@ -25,13 +25,13 @@ class Cleaning:
 
 @dataclass(frozen=True)
 class Conventions:
-    """``unknown_size`` is the size band of a company without a head count; ``weekday`` adds the day's name."""
+    """``weekday`` adds the day's name; ``keep_undeclared`` lets source columns that no dataset declares pass."""
 
     incidents: Cleaning
     financial: Cleaning
     market: Cleaning
-    unknown_size: str = NOT_INFORMED
     weekday: bool = False
+    keep_undeclared: bool = False
 
 
 # Keeps every column for analysis. Those that would leak are removed later, from the modelling table only.
@@ -76,13 +76,20 @@ STANDARD = Conventions(
     market=Cleaning(MARKET, categories=(), fills={"days_to_price_recovery": -1.0, "notes": NOT_INFORMED}),
 )
 
-# A narrower layer that never stores what is settled only once a case is closed. It also lower-cases codes and
-# names, and tells an attribution that is missing from one that is reported as unknown.
+# A narrower layer that never stores what is settled only once a case is closed, nor what is derived from that. It
+# also lower-cases codes and names, and tells an attribution that is missing from one that is reported as unknown.
 RESTRICTED = Conventions(
     incidents=STANDARD.incidents.extended(
         categories=("country_hq", "industry_primary", "industry_secondary", "attributed_group"),
         fills={"attribution_confidence": NOT_INFORMED},
-        withheld=("disclosure_date", "quality_score", "quality_grade", "review_flag", "updated_at"),
+        withheld=(
+            "disclosure_date",
+            "quality_score",
+            "quality_grade",
+            "review_flag",
+            "updated_at",
+            "dias_ate_divulgacao",
+        ),
     ),
     financial=STANDARD.financial.extended(
         categories=("ransom_source",),
@@ -96,6 +103,8 @@ RESTRICTED = Conventions(
             "total_loss_upper_bound",
             "inflation_adjusted_usd",
             "updated_at",
+            "proporcao_seguro",
+            "flag_resgate_pago",
         ),
     ),
     market=STANDARD.market.extended(
@@ -112,6 +121,5 @@ RESTRICTED = Conventions(
             "updated_at",
         ),
     ),
-    unknown_size="grande",
     weekday=True,
 )

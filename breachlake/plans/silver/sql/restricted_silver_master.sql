@@ -10,8 +10,7 @@ ransom_sources AS (
 refilled AS (
     SELECT silver_master.* REPLACE (
         if(confidences.raw IS NULL, 'nao_informado', attribution_confidence) AS attribution_confidence,
-        ransom_sources.filled AS ransom_source,
-        replace(porte_empresa, 'nao_informado', 'grande') AS porte_empresa
+        ransom_sources.filled AS ransom_source
     )
     FROM silver_master
     JOIN confidences ON confidences.id IS NOT DISTINCT FROM incident_id
@@ -20,9 +19,9 @@ refilled AS (
 SELECT
     * EXCLUDE (
         country_hq, industry_primary, industry_secondary, attributed_group, ransom_source, sector_index,
-        disclosure_date, quality_score, quality_grade, review_flag, updated_at,
+        disclosure_date, quality_score, quality_grade, review_flag, updated_at, dias_ate_divulgacao,
         ransom_paid_usd, insurance_payout_usd, total_loss_usd, total_loss_method, total_loss_lower_bound,
-        total_loss_upper_bound, inflation_adjusted_usd, updated_at_fin,
+        total_loss_upper_bound, inflation_adjusted_usd, updated_at_fin, proporcao_seguro, flag_resgate_pago,
         price_30d_after, abnormal_return_30d, car_0_to_30, car_0_to_90, t_statistic_30d, p_value_30d,
         days_to_price_recovery, updated_at_mkt
     ),

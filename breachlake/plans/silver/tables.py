@@ -3,12 +3,23 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from contextlib import ExitStack
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from breachlake.datasets import EXTRACTS, FINANCIAL, INCIDENTS, KEY, LEAKAGE_CATALOG, MARKET, ROW_ORDER, Dataset
+from breachlake.datasets import (
+    AUDIT_COLUMNS,
+    EXTRACTS,
+    FINANCIAL,
+    INCIDENTS,
+    KEY,
+    LEAKAGE_CATALOG,
+    MARKET,
+    ROW_ORDER,
+    Dataset,
+)
 from breachlake.operators.joins import MATCH_KEY
 from breachlake.operators.quantiles import medians
 from breachlake.plans.silver.cleaning import clean_financial, clean_incidents, clean_market, first_reports
@@ -16,7 +27,7 @@ from breachlake.plans.silver.conventions import RESTRICTED, STANDARD, Convention
 from breachlake.plans.silver.label import IMPACT_MEASURES, ImpactLabel
 from breachlake.plans.silver.leakage import judge_columns, known_leak_catalog, without_leaks
 from breachlake.plans.silver.views import with_financial, with_market
-from breachlake.session import in_parallel
+from breachlake.session import cached, in_parallel
 from breachlake.sources.lake import BRONZE, SILVER, Lake
 from breachlake.sources.tables import read_table
 
@@ -73,9 +84,21 @@ def leakage_column_audit(spark: SparkSession, source_dir: str, output_dir: str |
 
 
 def build_silver(lake: Lake, conventions: Conventions = STANDARD) -> DataFrame:
-    """Build the whole layer from the Bronze tables stored in the lake, and return the modelling table."""
-    incidents, financial, market = store_tables(lake, lambda each: lake.read(BRONZE, each.name), EXTRACTS, conventions)
-    return store_ml_table(lake, lake.write(with_market(with_financial(incidents, financial), market), SILVER, MASTER))
+    """Build the whole layer from the Bronze tables stored in the lake, and return the modelling table.
+
+    Each table is shuffled once. Its cached rows keep that partitioning, for its own write and for the join.
+    """
+
+    def read_raw(dataset: Dataset) -> DataFrame:
+        return lake.read(BRONZE, dataset.name)
+
+    with ExitStack() as stack:
+        built = in_parallel(lake.spark, *(partial(_silver_rows, read_raw, each, conventions) for each in EXTRACTS))
+        tables = {each.name: stack.enter_context(cached(rows)) for each, rows in zip(EXTRACTS, built)}
+        writes = (partial(lake.write, rows.drop(*MATCH_KEY), SILVER, name) for name, rows in tables.items())
+        in_parallel(lake.spark, *writes)
+        master = lake.write(_joined(*tables.values()), SILVER, MASTER)
+    return store_ml_table(lake, master, read_raw)
 
 
 def store_tables(
@@ -90,9 +113,11 @@ def store_tables(
 
 
 def master_table(read_raw: RawReader, conventions: Conventions = STANDARD) -> DataFrame:
-    """The three Silver tables joined, straight from raw rows. Each is shuffled once, to deduplicate and to join."""
-    incidents, financial, market = (_silver_rows(read_raw, dataset, conventions) for dataset in EXTRACTS)
-    return with_market(with_financial(incidents, financial), market).drop(*MATCH_KEY)
+    """The three Silver tables joined, straight from raw rows.
+
+    Whole rows are shuffled once, to deduplicate and to join. Fitting the label shuffles its two measures beforehand.
+    """
+    return _joined(*(_silver_rows(read_raw, dataset, conventions) for dataset in EXTRACTS))
 
 
 def store_ml_table(lake: Lake, master: DataFrame, read_raw: RawReader) -> DataFrame:
@@ -100,7 +125,7 @@ def store_ml_table(lake: Lake, master: DataFrame, read_raw: RawReader) -> DataFr
 
 
 def blank_id_positions(lake: Lake) -> dict[str | None, int]:
-    """The ``row_no`` of the modelling table's null id and of its empty one, which the split can't tell apart by hash."""
+    """The ``row_no`` of the modelling table's null id and of its empty one, which have the same hash in the split."""
     return dict(lake.read(SILVER, BLANK_IDS).collect()) if lake.has(SILVER, BLANK_IDS) else {}
 
 
@@ -115,9 +140,15 @@ def _store_with_checklist(lake: Lake, ml_table: DataFrame, catalog: DataFrame, r
     return stored
 
 
+def _joined(incidents: DataFrame, financial: DataFrame, market: DataFrame) -> DataFrame:
+    return with_market(with_financial(incidents, financial), market).drop(*MATCH_KEY)
+
+
 def _silver_rows(read_raw: RawReader, dataset: Dataset, conventions: Conventions) -> DataFrame:
-    """A dataset's Silver rows with their match key. Audit columns and undeclared columns stay behind in Bronze."""
-    raw = read_raw(dataset).select(ROW_ORDER, *dataset.columns)
+    """A dataset's Silver rows with their match key. The audit columns stay behind in Bronze."""
+    raw, declared = read_raw(dataset), [ROW_ORDER, *dataset.columns]
+    undeclared = [name for name in raw.columns if name not in (*declared, *AUDIT_COLUMNS)]
+    raw = raw.select(declared + undeclared if conventions.keep_undeclared else declared)
     kept = first_reports(raw).drop(ROW_ORDER)
     if dataset is FINANCIAL:
         return clean_financial(kept, conventions).drop(*conventions.financial.withheld)

@@ -28,7 +28,7 @@ from breachlake.plans.gold.tables import (
 )
 from breachlake.plans.modelling import predictions, training
 from breachlake.plans.silver.leakage import known_leak_catalog
-from breachlake.plans.silver.tables import leakage_column_audit
+from breachlake.plans.silver.tables import leakage_column_audit, silver_master
 from breachlake.sources import models
 from breachlake.sources.lake import GOLD, MODELS, Lake
 from tests.brute_force import feature_rows, grow_tree, impurity, path_through
@@ -87,7 +87,8 @@ def test_a_rare_value_among_many_rows_gets_its_split_in_every_layout(spark):
 def test_gold_splits_a_null_and_an_empty_id_by_their_rows(spark, tmp_path, blank_ids):
     later = (id for id in map(str, range(200)) if md5(f"{id}:42".encode()).digest() > md5(b":42").digest())
     ids = [*blank_ids, *islice(later, 3)]
-    source_dir = write_tables(tmp_path, {INCIDENTS.name: [{"row_no": n, "incident_id": id} for n, id in enumerate(ids)]})
+    incidents = [{"row_no": position, "incident_id": id} for position, id in enumerate(ids)]
+    source_dir = write_tables(tmp_path, {INCIDENTS.name: incidents})
     for job in (stratified_split, gold_feature_tables):
         assert part(job(spark, source_dir), "test").select("incident_id").collect() == [(blank_ids[0],)]
 
@@ -97,7 +98,9 @@ def test_gold_and_the_models_follow_the_columns_that_a_catalogue_keeps(spark, tm
     removed = {"confidence_tier", "employee_count", "data_type", "porte_empresa"}
     catalog += [{**catalog[0], "column_name": name, "leak_action": "remover"} for name in removed]
     lake = Lake(spark, str(tmp_path / "lake"))
-    leakage_column_audit(spark, write_tables(tmp_path, {**awkward_tables(), LEAKAGE_CATALOG.name: catalog}), lake.root)
+    source_dir = write_tables(tmp_path, {**awkward_tables(), LEAKAGE_CATALOG.name: catalog})
+    for job in (silver_master, leakage_column_audit):
+        job(spark, source_dir, lake.root)
     build_gold(lake)
     columns = lake.read(GOLD, "gold_train").columns
     assert "quality_score" in columns and not any(name.startswith(tuple(removed)) for name in columns)

@@ -1,14 +1,23 @@
 """What makes the jobs scale must show in their plans."""
 
 import re
+from dataclasses import replace
 
 import pytest
+from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
+from breachlake.datasets import EXTRACTS
+from breachlake.plans.bronze.ingest import bronze_ingest_files
 from breachlake.plans.exploration.overview import top_countries
 from breachlake.plans.gold.steps import robust_scaling
 from breachlake.plans.quality.checks import financial_quality_rules
 from breachlake.plans.silver.audits import incident_calendar_features
+from breachlake.plans.silver.conventions import STANDARD
+from breachlake.plans.silver.tables import MASTER, build_silver
 from breachlake.plans.silver.views import SilverViews, with_market
+from breachlake.sources.lake import BRONZE, SILVER, Lake
+from breachlake.sources.tables import read_table
 
 
 @pytest.fixture
@@ -20,6 +29,39 @@ def plan_of(capsys, no_broadcasts):
     return explained
 
 
+@pytest.fixture
+def written_plans(monkeypatch, no_broadcasts):
+    """The physical plan of each Parquet table that is written, by the name of its folder."""
+    plans, write = {}, DataFrameWriter.parquet
+
+    def record(writer, path, *arguments, **options):
+        plans[path.rpartition("/")[2]] = writer._df._jdf.queryExecution().executedPlan().toString()
+        write(writer, path, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record)
+    return plans
+
+
+def test_deliveries_are_read_hashed_and_parsed_once(spark, awkward_dir, written_plans):
+    bronze_ingest_files(spark, awkward_dir)
+    (parsing,) = (plan for plan in written_plans.values() if "csv_text" in plan)
+    assert parsing.count("FileScan") == parsing.count("sha2(") == 1
+    assert re.search(r"PartitionFilters: .*target#\d+ = market_impact", written_plans["market_impact"])
+
+
+def test_the_master_reuses_the_shuffles_of_its_tables_and_may_keep_new_columns(spark, awkward_dir, written_plans):
+    lake = Lake(spark)
+    for dataset in EXTRACTS:
+        added = {"desk": F.lit("a"), "_source_file": F.lit("b")}
+        lake.write(read_table(spark, awkward_dir, dataset).withColumns(added), BRONZE, dataset.name)
+    build_silver(lake, replace(STANDARD, keep_undeclared=True))
+    plan = written_plans[MASTER]
+    assert plan.count("InMemoryTableScan") == 3
+    assert not re.search(r"Exchange.*\n(?:.*(?:Project|Filter).*\n)*.*(?:InMemoryTableScan|Join)", plan)
+    columns = lake.read(SILVER, MASTER).columns
+    assert len(columns) == 96 and {"desk", "desk_fin", "desk_mkt"} < set(columns)
+
+
 def test_deduplicating_and_joining_share_one_shuffle_per_table(spark, sample_dir, plan_of):
     silver = SilverViews(spark, sample_dir)
     plan = plan_of(with_market(silver.incident_costs(), silver.market()))
