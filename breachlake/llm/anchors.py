@@ -53,7 +53,7 @@ def anchor_runs(texts: pa.Array | pa.ChunkedArray, width: int, num_shards: int)
 
 
 def sightings(block: pa.Table, runs: AnchorRuns) -> tuple[pa.Array, pa.Array]:
-    """Per shard, the distinct anchors of a block of ``doc_id``, ``offset`` and ``text`` that is sorted by the first two."""
+    """Per shard, the distinct anchors of a block that is sorted by ``doc_id`` and ``offset``."""
     order = np.argsort(runs.anchor)
     groups = np.flatnonzero(changes(runs.anchor[order]))
     first, last = np.minimum.reduceat(order, groups), np.maximum.reduceat(order, groups)
@@ -77,7 +77,8 @@ def routes(shard: pa.Table) -> tuple[pa.Array, pa.Array]:
     groups = np.flatnonzero(changes(seen["key"]))
     sizes = np.diff(groups, append=len(seen))
     doc_ids = np.repeat(np.minimum.reduceat(seen["doc_id"], groups), sizes)
-    sections = np.repeat(np.minimum.reduceat(np.where(seen["doc_id"] == doc_ids, seen["section"], 0xFFFF), groups), sizes)
+    in_first_document = np.where(seen["doc_id"] == doc_ids, seen["section"], 0xFFFF)
+    sections = np.repeat(np.minimum.reduceat(in_first_document, groups), sizes)
     records = np.empty(len(seen), ROUTE)
     records["key"], records["route"] = seen["key"], scrambled(scrambled(doc_ids.view(np.uint64)) + sections)
     return packed(blocks, records)

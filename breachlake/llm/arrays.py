@@ -84,7 +84,8 @@ def word_hashes(texts: Ragged) -> tuple[Ragged, np.ndarray]:
     hashes = scrambled(eight_bytes(texts.values, starts, sizes))
     for done in (8, 16):
         longer = np.flatnonzero(sizes > done)
-        hashes[longer] = scrambled(hashes[longer] + eight_bytes(texts.values, starts[longer] + done, sizes[longer] - done))
+        further = eight_bytes(texts.values, starts[longer] + done, sizes[longer] - done)
+        hashes[longer] = scrambled(hashes[longer] + further)
     for word in np.flatnonzero(sizes > 24):
         hashes[word] = xxh3_64_intdigest(texts.values[starts[word] : ends[word]])
     return Ragged(hashes, bounds.offsets), sizes

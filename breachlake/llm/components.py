@@ -12,7 +12,7 @@ from breachlake.session import materialized, scratch_scope
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """For links between ``id`` and ``partner``: a stored table of ``id`` and the smallest id linked to it, ``component``.
+    """From links between ``id`` and ``partner``: a stored table of each ``id`` and its ``component``, the smallest.
 
     An id that is the smallest of its component has no row. This is the alternating large-star and small-star
     algorithm (Kiveris et al., 2014). It needs few rounds even for long chains, and the links never grow in number.
@@ -23,7 +23,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         while not _are_stars(links):
             jumped = _with_lowest(links, "partner").select("id", F.coalesce("lowest", "partner").alias("partner"))
             moved = F.when(F.col("partner") == F.col("lowest"), F.col("id")).otherwise(F.col("partner"))
-            gathered = _with_lowest(materialized(jumped), "id").select(moved.alias("id"), F.col("lowest").alias("partner"))
+            gathered = _with_lowest(materialized(jumped), "id").select(moved, "lowest").toDF("id", "partner")
             links = materialized(_downwards(gathered))
         return keep(links.withColumnRenamed("partner", "component"))
 

@@ -25,10 +25,10 @@ from pyspark.sql import functions as F
 
 from breachlake.llm.arrays import as_numpy, whole
 from breachlake.llm.components import connected_components, merge_labels
-from breachlake.llm.tasks import ship_library, with_looked_up
+from breachlake.llm.tasks import with_looked_up
 from breachlake.llm.tiles import TILE, heavy_cells, with_tiles
 from breachlake.operators.joins import look_up
-from breachlake.session import materialized, parallelism, scratch_scope
+from breachlake.session import materialized, parallelism, scratch_scope, ship_library
 
 # Rotated unit vectors are rounded to integers at this scale. Block distances are then exact, so that all tasks agree
 # on which block is the first to find a pair.
@@ -119,7 +119,7 @@ def _linked(distinct: DataFrame, join: CosineJoin) -> DataFrame:
 
 
 def _placed(batch: pa.RecordBatch, carried: Sequence[str], join: CosineJoin) -> Iterator[pa.RecordBatch]:
-    """The ``carried`` columns of each row, once for every ``block`` and ``cell`` that it is at ``home`` in or visits."""
+    """Each row's ``carried`` columns, once for every ``block`` and ``cell`` that is its ``home`` or that it visits."""
     depths = np.ceil(np.log2(np.maximum(as_numpy(batch["count"]) / join.cell_rows, 1))).astype(int)
     shapes = np.stack([as_numpy(batch["dimensions"]), depths], axis=1)
     for dimensions, depth in np.unique(shapes, axis=0).tolist():
@@ -193,7 +193,8 @@ def _range_join(
         ahead = 1 if is_resident[probes].all() else reach
         low, high = np.searchsorted(line, [points[probes[0], 0] - reach, points[probes[-1], 0] + ahead])
         residents = all_residents[low:high]
-        probes, residents, near = _without_empty_lines(probes, residents, _within(points[probes], points[residents], budget))
+        near = _within(points[probes], points[residents], budget)
+        probes, residents, near = _without_empty_lines(probes, residents, near)
         # Of two residents, the later one probes.
         near &= ~is_resident[probes, None] | (rank[probes, None] > rank[residents])
         yield _without_empty_lines(probes, residents, near)

@@ -57,7 +57,8 @@ class FactorisationMachine:
         seen = np.flatnonzero(np.bincount(rows.features.values))
         parameters[seen, 1:] = random.normal(0, 0.01, (len(seen), training.rank))
         # Starting the squares at one keeps a rare feature from taking a full step on a single row.
-        squares, rates = np.ones_like(parameters), np.float32([training.learning_rate] + [training.factor_learning_rate] * training.rank)
+        squares = np.ones_like(parameters)
+        rates = np.float32([training.learning_rate] + [training.factor_learning_rate] * training.rank)
         steps = math.ceil(len(labels) / training.batch_rows)
         for _ in range(max(training.passes, math.ceil(training.min_steps / steps)) if steps else 0):
             for chosen in np.array_split(random.permutation(len(labels)), steps):

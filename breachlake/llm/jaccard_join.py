@@ -32,7 +32,6 @@ from breachlake.llm.components import connected_components, merge_labels
 from breachlake.llm.shingles import ShingleOrder, Signatures, bitmap_signatures, overlap, overlap_needed, shingle_sets
 from breachlake.llm.tasks import (
     id_and_text,
-    ship_library,
     text_slices,
     unused_name,
     whole_groups,
@@ -41,7 +40,7 @@ from breachlake.llm.tasks import (
 )
 from breachlake.llm.tiles import TILE, heavy_cells, with_tiles
 from breachlake.operators.joins import look_up
-from breachlake.session import materialized, parallelism, scratch_scope
+from breachlake.session import materialized, parallelism, scratch_scope, ship_library
 
 _CELL = ("group", "band")
 
@@ -89,13 +88,15 @@ def without_near_duplicates(docs: DataFrame, join: JaccardJoin = JaccardJoin())
     sizes, components = _sizes_and_components(docs, join)
     component, repeats, copy = unused_name(), unused_name(), unused_name()
     doc_id, absent = F.col("doc_id").cast("long"), F.lit(None)
-    firsts = with_looked_up(docs, component, doc_id, components, absent, "text").where(F.isnull(component)).drop(component)
+    classified = with_looked_up(docs, component, doc_id, components, absent, "text")
+    firsts = classified.where(F.isnull(component)).drop(component)
     repeated_ids = materialized(sizes.dropna().groupBy("doc_id").count().where(F.col("count") > 1))
     if repeated_ids.isEmpty():
         return firsts
     # Only the rows of a repeated id are shuffled to choose among them.
     marked = with_looked_up(firsts, repeats, doc_id, repeated_ids, absent, "text")
-    numbered = marked.dropna(subset=repeats).withColumn(copy, F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("text"))))
+    place = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("text")))
+    numbered = marked.where(F.isnotnull(repeats)).withColumn(copy, place)
     return marked.where(F.isnull(repeats)).union(numbered.where(F.col(copy) == 1).drop(copy)).drop(repeats)
 
 
@@ -110,7 +111,8 @@ def _sizes_and_components(docs: DataFrame, join: JaccardJoin) -> tuple[DataFrame
         copied = look_up(linkable, materialized(copies.where(F.col("copies") > 1).drop("copies")), ["digest"], "id")
         sets = copied.where(F.coalesce("partner", "id") == F.col("id")).withColumn("set", F.xxhash64("digest"))
         candidates = materialized(_candidate_groups(sets, num_hot, join))
-        links = _links_within(materialized(look_up(texts, candidates, ["id", "version"], "text", "inner")), "text", join)
+        candidate_texts = materialized(look_up(texts, candidates, ["id", "version"], "text", "inner"))
+        links = _links_within(candidate_texts, "text", join)
         components = connected_components(links.union(copied.select("id", "partner")))
         return keep(summaries.select(F.col("id").alias("doc_id"), F.col("size").alias("n_shingles"))), keep(components)
 
@@ -120,12 +122,14 @@ def _common_shingles(texts: DataFrame, join: JaccardJoin) -> tuple[np.ndarray, i
 
     def repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for slices in batched(text_slices(batches), _COMMON_SLICES):
-            ordered = np.sort(np.concatenate([shingle_sets(each["text"], join.shingle_words).values for each in slices]))
+            sets = [shingle_sets(each["text"], join.shingle_words).values for each in slices]
+            ordered = np.sort(np.concatenate(sets))
             later = ordered[_COMMON_DOCUMENTS - 1 :]
             shingles, counts = np.unique(later[later == ordered[: len(later)]], return_counts=True)
             yield pa.record_batch({"shingle": shingles.view(np.int64), "n": counts + _COMMON_DOCUMENTS - 1})
 
-    totals = texts.select("text").mapInArrow(repeated, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
+    reported = texts.select("text").mapInArrow(repeated, "shingle long, n long")
+    totals = reported.groupBy("shingle").agg(F.sum("n").alias("n"))
     top = totals.orderBy(F.desc("n"), "shingle").limit(join.common_shingles).toArrow()
     return as_numpy(top["shingle"]).view(np.uint64), int((as_numpy(top["n"]) >= join.hot_documents).sum())
 
@@ -164,10 +168,12 @@ def _candidate_groups(sets: DataFrame, num_hot: int, join: JaccardJoin) -> DataF
 
 def _links_within(rows: DataFrame, evidence: str, join: JaccardJoin) -> DataFrame:
     """Links that connect the similar rows of each ``group`` of a stored table, judged by the column ``evidence``."""
-    weighed = rows.groupBy("group").agg(F.min_by("id", F.xxhash64("id")).alias("pivot"), F.sum(_weight()).alias("weight"))
+    pivot = F.min_by("id", F.xxhash64("id")).alias("pivot")
+    weighed = rows.groupBy("group").agg(pivot, F.sum(_weight()).alias("weight"))
     crowded = materialized(weighed.where(F.col("weight") > join.tile_shingles).drop("weight"))
     if crowded.isEmpty():
-        return _compared(rows.withColumns({"tile": F.col("group"), "resident": F.lit(True)}), evidence, join).drop("group")
+        single_tiles = rows.withColumns({"tile": F.col("group"), "resident": F.lit(True)})
+        return _compared(single_tiles, evidence, join).drop("group")
     marked = look_up(rows, crowded, ["group"], "id")
     around_pivots = marked.dropna(subset="pivot").withColumns({"band": F.lit(0), "home": F.col("id") == F.col("pivot")})
     to_pivots = materialized(_compared(_tiled(around_pivots, join), evidence, join))
@@ -209,7 +215,8 @@ def _compared(tiles: DataFrame, evidence: str, join: JaccardJoin) -> DataFrame:
                 links = rows.select(["group", "id"]).append_column("partner", rows["id"].take(labels))
                 yield from links.filter(np.bincount(labels)[labels] > 1).to_batches()
 
-    dealt = tiles.select("tile", "group", "id", "size", "resident", evidence).repartition(parallelism(tiles.sparkSession), "tile")
+    needed = tiles.select("tile", "group", "id", "size", "resident", evidence)
+    dealt = needed.repartition(parallelism(tiles.sparkSession), "tile")
     return dealt.sortWithinPartitions("tile", "size", "id").mapInArrow(compare, "group long, id long, partner long")
 
 
@@ -217,7 +224,8 @@ def _tile_labels(rows: pa.Table, join: JaccardJoin) -> np.ndarray:
     """Label the connected rows of some tiles alike: exactly if they have their ``text``, and else by signature."""
     sizes, is_resident, labels = as_numpy(rows["size"]), as_numpy(rows["resident"]), np.arange(len(rows))
     sets = shingle_sets(rows["text"], join.shingle_words) if "text" in rows.column_names else None
-    signatures = Signatures(bitmap_signatures(sets, join.threshold) if sets else Ragged.of_bytes(rows["signature"], np.uint64))
+    bitmaps = bitmap_signatures(sets, join.threshold) if sets else Ragged.of_bytes(rows["signature"], np.uint64)
+    signatures = Signatures(bitmaps)
     tiles = np.cumsum(changes(as_numpy(rows["tile"]))) << 40
     largest_partner = sizes * join.threshold.denominator // join.threshold.numerator
     partners = np.searchsorted(tiles + sizes, tiles + largest_partner, "right") - labels - 1
@@ -233,7 +241,9 @@ def _tile_labels(rows: pa.Table, join: JaccardJoin) -> np.ndarray:
     return labels
 
 
-def _merge_verified(labels: np.ndarray, left: np.ndarray, right: np.ndarray, sets: Ragged, join: JaccardJoin) -> np.ndarray:
+def _merge_verified(
+    labels: np.ndarray, left: np.ndarray, right: np.ndarray, sets: Ragged, join: JaccardJoin
+) -> np.ndarray:
     """Intersect one pair per row at a time, and drop the pairs that have become connected meanwhile."""
     sizes = sets.lengths
     while len(left):

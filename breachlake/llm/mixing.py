@@ -24,10 +24,10 @@ from pyspark.sql import functions as F
 
 from breachlake.functions.columns import column
 from breachlake.llm.arrays import WORD_PATTERN, Ragged, ranges, scrambled, word_bounds
-from breachlake.llm.tasks import ship_library, unused_name, with_computed
+from breachlake.llm.tasks import unused_name, with_computed
 from breachlake.operators.frames import constant_table
 from breachlake.operators.joins import join_null_safe, look_up
-from breachlake.session import materialized, parallelism, scratch_scope
+from breachlake.session import materialized, parallelism, scratch_scope, ship_library
 
 Source = str | None
 
@@ -91,7 +91,8 @@ class Mix:
     def _pieces(self) -> DataFrame:
         """Each document's part in each slot, as its ``first`` word and a ``length``, which is 0 if nothing is taken."""
         start, end = F.col("start"), F.col("start") + F.col("size")
-        first_block, last_block = (_whole_division(word, self.block_words) for word in (start, F.greatest(start, end - 1)))
+        first_block = _whole_division(start, self.block_words)
+        last_block = _whole_division(F.greatest(start, end - 1), self.block_words)
         spread = self.placed.withColumn("block", F.explode(F.sequence(first_block, last_block)))
         block_start = F.col("block") * self.block_words
         low, high = F.greatest(start, block_start), F.least(end, block_start + F.zeroifnull("words"))
@@ -102,7 +103,8 @@ class Mix:
         """Per row of ``wanted``, its document cut down to its ``spans``; and the column that holds that row."""
         key, copy, request = unused_name(), unused_name(), unused_name()
         keyed = self.docs.withColumn(key, _document_key())
-        single = keyed.withColumn(copy, F.row_number().over(Window.partitionBy(key).orderBy(key))).where(F.col(copy) == 1)
+        place = F.row_number().over(Window.partitionBy(key).orderBy(key))
+        single = keyed.withColumn(copy, place).where(F.col(copy) == 1)
         joined = single.join(wanted.select(F.col("key").alias(key), F.struct("*").alias(request)), key)
         return with_computed(joined, _cut_to_spans, "text string", "text", F.col(request)["spans"]), F.col(request)
 
@@ -175,7 +177,7 @@ def draw_counts(owed: np.ndarray, slots: int, random: np.random.Generator) -> np
     return counts
 
 
-def _slots(spark: SparkSession, source_sizes: Sequence[int], source_targets: Sequence[int], mixing: Mixing) -> DataFrame:
+def _slots(spark: SparkSession, source_sizes: list[int], source_targets: list[int], mixing: Mixing) -> DataFrame:
     """Each slot of each shard, with the source, pass and block that fill it, and how many of the block's words do."""
     sizes, targets, width = np.array(source_sizes, np.int64), np.array(source_targets, np.int64), mixing.block_words
     num_blocks = -(-sizes // width)
@@ -218,7 +220,8 @@ def _laid_end_to_end(sized: DataFrame, seed: int) -> DataFrame:
     stretched = sized.withColumn("stretch", F.shiftright(rank, 64 - stretch_bits))
     sums = stretched.groupBy("source", "stretch").agg(F.sum("size").alias("words"))
     earlier = F.sum("words").over(Window.partitionBy("source").orderBy("stretch")) - F.col("words")
-    joined = join_null_safe(stretched, sums.select("source", "stretch", earlier.alias("start")), sums.columns[:2], "inner")
+    starts = sums.select("source", "stretch", earlier.alias("start"))
+    joined = join_null_safe(stretched, starts, ["source", "stretch"], "inner")
     so_far = Window.partitionBy("source", "stretch").orderBy(rank, "key").rowsBetween(Window.unboundedPreceding, 0)
     start = F.col("start") + F.sum("size").over(so_far) - F.col("size")
     return joined.withColumns({"start": start, "row": F.row_number().over(so_far)})

@@ -25,9 +25,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from breachlake.llm.arrays import Ragged, portions, whole
-from breachlake.llm.tasks import id_and_text, ship_library, text_slices, total_bytes
+from breachlake.llm.tasks import id_and_text, text_slices, total_bytes
 from breachlake.llm.vocabularies import TOKEN_ID, load_vocabulary
-from breachlake.session import parallelism
+from breachlake.session import parallelism, ship_library
 
 PIECE_SCHEMA = (
     "doc_id long, doc_no long, doc_tokens long, start long, length long, "

@@ -71,13 +71,15 @@ def fit_quality_model(
     known = labels.select("doc_id", "label").dropna().groupBy("doc_id").agg(F.avg("label").alias("label"))
     sample = known.orderBy(F.xxhash64("doc_id")).limit(max_rows)
     described = docs.select("doc_id", "text", _metadata_features(metadata).alias("metadata"))
-    labelled = with_computed(described.join(F.broadcast(sample), "doc_id"), featurise, "features binary, values binary", "text", "metadata")
+    chosen = described.join(F.broadcast(sample), "doc_id")
+    labelled = with_computed(chosen, featurise, "features binary, values binary", "text", "metadata")
     # Of the rows that share an id, one is used.
     examples = labelled.groupBy("doc_id", "label").agg(F.min(F.struct("features", "values")).alias("row"))
     table = examples.select("doc_id", "label", "row.*").toArrow().sort_by("doc_id")
     rows = SparseRows(Ragged.of_bytes(table["features"], np.int32), Ragged.of_bytes(table["values"], np.float32).values)
     num_features = HASHED_FEATURES + _NUM_STATISTICS * len(_LEVELS)
-    return QualityModel(FactorisationMachine.fit(rows, as_numpy(table["label"]), num_features, training), tuple(metadata))
+    machine = FactorisationMachine.fit(rows, as_numpy(table["label"]), num_features, training)
+    return QualityModel(machine, tuple(metadata))
 
 
 def document_features(texts: pa.Array, metadata: pa.Array) -> SparseRows:
@@ -103,8 +105,9 @@ def document_features(texts: pa.Array, metadata: pa.Array) -> SparseRows:
 def _statistics(texts: Ragged, words: Ragged, word_sizes: np.ndarray, distinct_words: np.ndarray) -> np.ndarray:
     """A row of ``_NUM_STATISTICS`` numbers between 0 and 1 for each text."""
     counts = structure_counts(texts, words)
-    by_byte = np.bincount(np.repeat(np.arange(len(texts)) * 256, texts.lengths) + texts.values, minlength=256 * len(texts))
-    of_bytes = [by_byte.reshape(-1, 256)[:, list(members.encode())].sum(axis=1) for members in _CHARACTER_CLASSES]
+    cells = np.repeat(np.arange(len(texts)) * 256, texts.lengths) + texts.values
+    by_byte = np.bincount(cells, minlength=256 * len(texts)).reshape(-1, 256)
+    of_bytes = [by_byte[:, list(members.encode())].sum(axis=1) for members in _CHARACTER_CLASSES]
     of_words = [
         counts["n_repeat_words"],
         distinct_words,
@@ -115,7 +118,7 @@ def _statistics(texts: Ragged, words: Ragged, word_sizes: np.ndarray, distinct_w
         [
             *(count / np.maximum(texts.lengths, 1) for count in (*of_bytes, counts["n_symbols"], words.lengths)),
             *(count / np.maximum(words.lengths, 1) for count in of_words),
-            counts["n_dup_lines"] / (by_byte[ord("\n") :: 256] + 1),
+            counts["n_dup_lines"] / (by_byte[:, ord("\n")] + 1),
             np.log1p(words.lengths) / 10,
         ]
     )

@@ -75,7 +75,9 @@ class QualityRules:
     language_bands: Mapping[tuple[str, str], Band] = field(default_factory=LANGUAGE_BANDS.copy)
 
 
-def with_quality_verdicts(docs: DataFrame, vocabularies: Sequence[str], rules: QualityRules = QualityRules()) -> DataFrame:
+def with_quality_verdicts(
+    docs: DataFrame, vocabularies: Sequence[str], rules: QualityRules = QualityRules()
+) -> DataFrame:
     """Add the ``structure_counts`` of each whole ``text``, its ``script``, its three token measures, and a verdict.
 
     ``base_failed`` says that it has too few or too many repeated words, ``reasons`` lists every rule that it breaks,
@@ -100,10 +102,13 @@ def with_quality_verdicts(docs: DataFrame, vocabularies: Sequence[str], rules: Q
         "low_entropy": F.col("token_entropy") < band.min_token_entropy,
     }
     verdict = {"base_failed": base["few_words"] | base["repeated_words"], "reasons": names_where(base | by_tokens)}
-    return with_computed(docs, measure, _MEASURES, "text").withColumns(verdict).withColumn("kept", F.size("reasons") == 0)
+    judged = with_computed(docs, measure, _MEASURES, "text").withColumns(verdict)
+    return judged.withColumn("kept", F.size("reasons") == 0)
 
 
-def without_low_quality(docs: DataFrame, vocabularies: Sequence[str], rules: QualityRules = QualityRules()) -> DataFrame:
+def without_low_quality(
+    docs: DataFrame, vocabularies: Sequence[str], rules: QualityRules = QualityRules()
+) -> DataFrame:
     """The rows that the rules keep, unchanged."""
     inputs = [name for name in ("text", "lang") if name in docs.columns]
     judged = with_quality_verdicts(docs.select(*inputs, F.struct("*").alias("row")), vocabularies, rules)
@@ -134,10 +139,9 @@ def _splits_character(path: str) -> np.ndarray:
 
 def _band(language: Column, rules: QualityRules) -> Band:
     """The limits for each row, as columns. They are null for a script without a band."""
-    choices = [
-        F.when((F.col("script") == script) & (language == name), F.lit([*map(float, band)]))
-        for (script, name), band in rules.language_bands.items()
-    ]
-    choices += [F.when(F.col("script") == script, F.lit([*map(float, band)])) for script, band in rules.script_bands.items()]
+    script = F.col("script")
+    cases = [((script == own) & (language == name), band) for (own, name), band in rules.language_bands.items()]
+    cases += [(script == own, band) for own, band in rules.script_bands.items()]
+    choices = (F.when(applies, F.lit([*map(float, band)])) for applies, band in cases)
     chosen = F.coalesce(*choices, F.lit(None).cast("array<double>"))
     return Band(*(chosen[place] for place in range(len(Band._fields))))

@@ -102,7 +102,8 @@ def document_quality_verdicts(spark: SparkSession, source_dir: str) -> DataFrame
     judged = with_quality_verdicts(read_corpus_table(spark, source_dir), fertility_vocabularies())
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     measures = ["script", "chars_per_token", "byte_fallback_share", "token_entropy"]
-    return judged.select("doc_id", *counts, "base_failed", "kept", *measures, F.array_join("reasons", ",").alias("reasons"))
+    reasons = F.array_join("reasons", ",").alias("reasons")
+    return judged.select("doc_id", *counts, "base_failed", "kept", *measures, reasons)
 
 
 def fertility_vocabularies() -> list[str]:

@@ -9,7 +9,7 @@ from breachlake.llm.arrays import Ragged, as_numpy, changes
 
 
 def packed(receivers: np.ndarray, records: np.ndarray) -> tuple[pa.Array, pa.Array]:
-    """The distinct receivers, and the records of each: all first bytes, all second bytes and so on, to compress well."""
+    """The distinct receivers, and the records of each: all first bytes, all second and so on, to compress well."""
     order = np.argsort(receivers.astype(np.min_scalar_type(receivers.max(initial=0))), kind="stable")
     firsts = np.flatnonzero(changes(receivers[order]))
     table = records.take(order).view(np.uint8).reshape(-1, records.itemsize)

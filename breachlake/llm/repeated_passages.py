@@ -44,7 +44,6 @@ from breachlake.llm.records import packed, unpacked
 from breachlake.llm.run_length_index import MAX_BYTES, seen_earlier
 from breachlake.llm.tasks import (
     id_and_text,
-    ship_library,
     text_slices,
     total_bytes,
     unused_name,
@@ -53,7 +52,7 @@ from breachlake.llm.tasks import (
     with_looked_up,
 )
 from breachlake.operators.joins import look_up
-from breachlake.session import materialized, parallelism, scratch_scope
+from breachlake.session import materialized, parallelism, scratch_scope, ship_library
 
 _MESSAGES = pa.schema({"block": pa.int64(), "shard": pa.int64(), "records": pa.binary()})
 
@@ -144,7 +143,8 @@ def _shared_stretches(docs: DataFrame, passages: Passages) -> DataFrame:
     blocks = _segments(docs, passages, num_blocks).repartition(tasks, "block").groupBy("block")
     reports = blocks.applyInArrow(report, from_arrow_schema(_MESSAGES))
     answers = reports.repartition(tasks, "shard").groupBy("shard").applyInArrow(answer, reports.schema)
-    return blocks.cogroup(answers.repartition(tasks, "block").groupBy("block")).applyInArrow(cut, from_arrow_schema(_STRETCHES))
+    answered = blocks.cogroup(answers.repartition(tasks, "block").groupBy("block"))
+    return answered.applyInArrow(cut, from_arrow_schema(_STRETCHES))
 
 
 def _segments(docs: DataFrame, passages: Passages, num_blocks: int) -> DataFrame:
@@ -162,7 +162,8 @@ def _marked(stretches: DataFrame, passages: Passages) -> DataFrame:
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, "unit"):
             firsts = np.flatnonzero(changes(as_numpy(table["unit"])) | as_numpy(table["is_spread"]))
-            sizes, bounds = np.add.reduceat(as_numpy(pc.binary_length(table["text"])) + 1, firsts), [*firsts, len(table)]
+            sizes = np.add.reduceat(as_numpy(pc.binary_length(table["text"])) + 1, firsts)
+            bounds = [*firsts, len(table)]
             for part in portions(sizes, passages.shard_bytes):
                 yield from _shard_marks(table[bounds[part.start] : bounds[part.stop]], passages.width)
 
@@ -183,7 +184,8 @@ def _shard_marks(shard: pa.Table, width: int) -> Iterator[pa.RecordBatch]:
         rows, lengths = firsts.rows, ends - firsts.values + width - 1
         doc_ids, versions, starts = (as_numpy(shard[name])[rows] for name in _PLACE)
         starts += firsts.values - texts.offsets[rows]
-        text = pa.nulls(len(rows), pa.binary()) if windows is repeated else texts.stretches(firsts.values, lengths).to_binary()
+        is_marked = windows is repeated
+        text = pa.nulls(len(rows), pa.binary()) if is_marked else texts.stretches(firsts.values, lengths).to_binary()
         yield pa.record_batch([doc_ids, versions, starts, starts + lengths, text], schema=_MARKS)
 
 

@@ -97,7 +97,8 @@ def suffix_array(text: np.ndarray) -> np.ndarray:
         # Suffixes that agree up to their separators are already in the order of their positions.
         is_first = changes(keys) | (to_separator.take(active) < known)
         firsts = np.flatnonzero(is_first)
-        suffixes[places], ranks[active] = active, (rank := np.repeat(places[firsts], np.diff(firsts, append=len(active))))
+        rank = np.repeat(places[firsts], np.diff(firsts, append=len(active)))
+        suffixes[places], ranks[active] = active, rank
         tied = np.flatnonzero(~(is_first & np.append(is_first[1:], True)))
         places, active = places.take(tied), active.take(tied)
         keys = rank.take(tied) << _PLACE_BITS | ranks[known:].take(active)

@@ -45,7 +45,7 @@ class ShingleOrder:
         self._may_be_common[common % self._FILTER_SIZE] = True
 
     def prefixes(self, sets: Ragged, threshold: Fraction) -> Ragged:
-        """So many of each set's first shingles that any two similar sets share one. A common one is given by its rank."""
+        """So many of each set's first shingles that similar sets share one. A common one is given by its rank."""
         suspects = np.flatnonzero(self._may_be_common[sets.values & (self._FILTER_SIZE - 1)])
         places = self._common.searchsorted(sets.values[suspects])
         is_hit = self._common.take(places, mode="clip") == sets.values[suspects]
@@ -66,7 +66,8 @@ def bitmap_signatures(sets: Ragged, threshold: Fraction) -> Ragged:
     """
     words = 2 ** np.ceil(np.log2(np.maximum(sets.lengths * float(1 / threshold - 1) / 16, 1))).astype(np.int64)
     offsets = offsets_of(words)
-    bits = np.repeat(64 * offsets[:-1], sets.lengths) + (sets.values.view(np.int64) & np.repeat(64 * words - 1, sets.lengths))
+    own_bits = sets.values.view(np.int64) & np.repeat(64 * words - 1, sets.lengths)
+    bits = np.repeat(64 * offsets[:-1], sets.lengths) + own_bits
     flipped = np.bincount(bits, minlength=64 * offsets[-1]).astype(np.uint8) & 1
     return Ragged(np.packbits(flipped, bitorder="little").view(np.uint64), offsets)
 

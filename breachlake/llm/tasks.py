@@ -3,19 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Mapping
-from importlib.resources import files
-from importlib.resources.abc import Traversable
-from io import BytesIO
 from typing import Any
 from uuid import uuid4
-from weakref import WeakSet
-from zipfile import ZipFile
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import SparkContext
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -23,29 +17,11 @@ from pyspark.sql.types import StructType
 from breachlake.functions.columns import ColumnOrName
 from breachlake.llm.arrays import as_numpy, portions
 from breachlake.operators.joins import look_up
-from breachlake.session import scratch_folder
-from breachlake.sources.files import write_bytes
+from breachlake.session import ship_library
 
 # How much text is worked on at once. Intermediate arrays take some tens of times as much.
 SLICE_BYTES = 2 * 1024 * 1024
 
-_LIBRARY = __name__.partition(".")[0]
-_SUPPLIED: WeakSet[SparkContext] = WeakSet()
-
-
-def ship_library(spark: SparkSession) -> None:
-    """Make the library importable on the executors, whether or not it is installed there."""
-    if spark.sparkContext in _SUPPLIED:
-        return
-    content = BytesIO()
-    with ZipFile(content, "w") as archive:
-        for name, source in _sources(files(_LIBRARY), _LIBRARY):
-            archive.writestr(name, source)
-    path = f"{scratch_folder(spark)}/{_LIBRARY}-{uuid4().hex}.zip"
-    write_bytes(spark, path, content.getvalue())
-    spark.sparkContext.addPyFile(path)
-    _SUPPLIED.add(spark.sparkContext)
-
 
 def with_computed(
     df: DataFrame, compute: Callable[..., Mapping[str, Any]], schema: str, text: ColumnOrName, *others: ColumnOrName
@@ -70,7 +46,9 @@ def with_computed(
     return computed.withColumns({name: F.col(result)[name] for name in struct.names}).drop(result)
 
 
-def with_looked_up(df: DataFrame, name: str, key: Column, table: DataFrame, default: Column, spread_by: str) -> DataFrame:
+def with_looked_up(
+    df: DataFrame, name: str, key: Column, table: DataFrame, default: Column, spread_by: str
+) -> DataFrame:
     """Add or replace ``name`` with what a stored ``table`` of keys and values has for ``key``, or else ``default``."""
     key_name, value_name = unused_name(), unused_name()
     joined = look_up(df.withColumn(key_name, key), table.toDF(key_name, value_name), [key_name], spread_by)
@@ -117,11 +95,3 @@ def total_bytes(docs: DataFrame) -> int:
 def unused_name() -> str:
     """A name for a working column that can't clash with a column of the caller."""
     return f"_{uuid4().hex}"
-
-
-def _sources(folder: Traversable, path: str) -> Iterator[tuple[str, bytes]]:
-    for entry in folder.iterdir():
-        if entry.is_dir():
-            yield from _sources(entry, f"{path}/{entry.name}")
-        elif entry.name.endswith(".py"):
-            yield f"{path}/{entry.name}", entry.read_bytes()

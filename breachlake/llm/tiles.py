@@ -23,7 +23,7 @@ _VISITOR_FACTOR = 2
 
 
 def heavy_cells(placed: DataFrame, cell: Sequence[str], weight: Column, limit: int) -> DataFrame:
-    """A stored table of the cells that must be split, with their numbers of ``resident_parts`` and ``visitor_parts``."""
+    """A stored table of the cells that must be split, with their ``resident_parts`` and ``visitor_parts``."""
     parts = placed.groupBy(*cell).agg(
         F.ceil(F.sum(F.when(F.col("home"), weight).otherwise(0)) / limit).alias("resident_parts"),
         F.ceil(F.sum(weight) / (_VISITOR_FACTOR * limit)).alias("visitor_parts"),
@@ -41,11 +41,12 @@ def with_tiles(placed: DataFrame, cell: Sequence[str], heavy: DataFrame, row_key
     own_part = F.when(F.col("home"), F.pmod(F.xxhash64(row_key, F.lit(1)), resident_parts))
     is_resident = own_part.eqNullSafe(F.col("resident_part"))
     visited = F.array(F.pmod(F.xxhash64(row_key, F.lit(2)), visitor_parts))
+    all_visited = F.sequence(F.lit(0), visitor_parts - 1)
     return (
         look_up(placed, heavy, cell, row_key)
         .where(resident_parts > 0)
         .withColumn("resident_part", F.explode(F.sequence(F.zeroifnull(own_part), resident_parts - 1)))
         .withColumn("resident", is_resident)
-        .withColumn("visitor_part", F.explode(F.when(is_resident, F.sequence(F.lit(0), visitor_parts - 1)).otherwise(visited)))
+        .withColumn("visitor_part", F.explode(F.when(is_resident, all_visited).otherwise(visited)))
         .drop("home", "resident_parts", "visitor_parts")
     )

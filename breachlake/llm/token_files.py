@@ -28,11 +28,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from breachlake.llm.arrays import Ragged, as_numpy, offsets_of
-from breachlake.llm.tasks import id_and_text, ship_library, text_slices
+from breachlake.llm.tasks import id_and_text, text_slices
 from breachlake.llm.vocabularies import TOKEN_ID, load_vocabulary
 from breachlake.operators.joins import broadcast_if_small
 from breachlake.operators.ranks import running_totals
-from breachlake.session import materialized, parallelism, scratch_scope
+from breachlake.session import materialized, parallelism, scratch_scope, ship_library
 from breachlake.sources.files import read_text, whole_files, write_text
 
 # Magic, shard number, documents, tokens and value bytes.
@@ -162,7 +162,8 @@ def _write_index(spark: SparkSession, path: str) -> None:
                 yield pa.RecordBatch.from_pylist([row])
 
     with scratch_scope(spark):
-        sizes = _shard_files(spark, path).mapInArrow(shard_sizes, "file string, shard long, documents long, tokens long")
+        schema = "file string, shard long, documents long, tokens long"
+        sizes = _shard_files(spark, path).mapInArrow(shard_sizes, schema)
         placed = running_totals(materialized(sizes), [], ["shard"], ["tokens"])
         placed.select(*sizes.columns, F.col("tokens_before").alias("start")).write.parquet(f"{path}/index")
 

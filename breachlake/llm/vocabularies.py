@@ -21,7 +21,17 @@ import pyarrow.compute as pc
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from breachlake.llm.arrays import Ragged, as_objects, byte_set, eight_bytes, encoded, is_space, offsets_of, scrambled, whole
+from breachlake.llm.arrays import (
+    Ragged,
+    as_objects,
+    byte_set,
+    eight_bytes,
+    encoded,
+    is_space,
+    offsets_of,
+    scrambled,
+    whole,
+)
 
 TOKEN_ID = np.dtype("<u4")
 
@@ -187,7 +197,7 @@ class JsonVocabulary(Vocabulary):
         cuts[1:-1] |= found > 1
 
     def _encoded(self, texts: list[str]) -> Ragged:
-        encodings = (self._model.encode_batch_fast(list(group), add_special_tokens=False) for group in batched(texts, 16))
+        encodings = (self._model.encode_batch_fast(group, add_special_tokens=False) for group in batched(texts, 16))
         return Ragged.of_lists([encoding.ids for group in encodings for encoding in group], TOKEN_ID)
 
 
@@ -213,7 +223,8 @@ class _Memory:
         entries = self._entries.take(self._slots(keys))
         is_known = (entries["key"] == keys).all(axis=1) & self._is_whole(keys)
         counts = entries["count"] * is_known
-        return is_known, Ragged(entries["ids"][np.arange(self._MAX_IDS) < counts[:, None]], offsets_of(counts[is_known]))
+        ids = entries["ids"][np.arange(self._MAX_IDS) < counts[:, None]]
+        return is_known, Ragged(ids, offsets_of(counts[is_known]))
 
     def keep(self, keys: np.ndarray, ids: Ragged) -> None:
         fits = self._is_whole(keys) & (ids.lengths <= self._MAX_IDS)
@@ -247,8 +258,8 @@ def _splits_at_words(description: dict) -> bool:
     """Whether a tokenizer is of the byte-level or the word-end kind, with no step that looks across words."""
     normaliser, splitter = description["normalizer"], description["pre_tokenizer"] or {}
     for token in description["added_tokens"]:
-        needs_context = token["lstrip"] or token["rstrip"] or token["single_word"] or (normaliser and token["normalized"])
-        if needs_context or token["content"].split() != [token["content"]]:
+        needs_context = token["lstrip"] or token["rstrip"] or token["single_word"]
+        if needs_context or (normaliser and token["normalized"]) or token["content"].split() != [token["content"]]:
             return False
     first, *later = splitter.get("pretokenizers", [splitter])
     if any(step.get("add_prefix_space") for step in (first, *later)):

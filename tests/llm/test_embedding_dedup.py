@@ -22,8 +22,8 @@ def brute_force(rows, threshold):
     for group in units.values():
         members, matrix = list(group), np.array(list(group.values()))
         links += [(members[a], members[b]) for a, b in np.argwhere(matrix @ matrix.T >= threshold) if a != b]
-    counts, components = Counter(row for row, _ in links), smallest_reachable((rows[a][0], rows[b][0]) for a, b in links)
-    return [(id, counts[row], components.get(id, id), components.get(id, id) == id) for row, (id, *_) in enumerate(rows)]
+    counts, roots = Counter(row for row, _ in links), smallest_reachable((rows[a][0], rows[b][0]) for a, b in links)
+    return [(id, counts[row], roots.get(id, id), roots.get(id, id) == id) for row, (id, *_) in enumerate(rows)]
 
 
 def clustered_rows():
@@ -32,7 +32,8 @@ def clustered_rows():
     centres = rng.normal(size=(12, 20))
     vectors = (centres[rng.integers(0, 12, 400) // rng.integers(1, 4, 400)] + rng.normal(0, 0.3, (400, 20))).tolist()
     first = vectors[0]
-    odd = [None, [], [0.0] * 20, *([value, *first[1:]] for value in (None, math.nan, math.inf, -math.inf)), first[:3], [2.0]]
+    broken = [[value, *first[1:]] for value in (None, math.nan, math.inf, -math.inf)]
+    odd = [None, [], [0.0] * 20, *broken, first[:3], [2.0]]
     scaled = [[value * factor for value in first] for factor in (1, 1, 1e-200, 1e200, -1)]
     rows = [(id, vector, id % 2) for id, vector in enumerate(vectors)]
     rows += [(id, vector, 0) for id, vector in enumerate(odd * 2 + scaled, 1000)]

@@ -24,11 +24,11 @@ def brute_force(rows, join):
         words = [word.encode().lower() for word in words_of(text)]
         starts = range(max(len(words) - join.shingle_words + 1, bool(words)))
         sets.append((id, {tuple(words[start : start + join.shingle_words]) for start in starts}))
-    linkable = sorted(((id, shingles) for id, shingles in sets if shingles and id is not None), key=lambda row: len(row[1]))
+    linkable = sorted((row for row in sets if row[0] is not None and row[1]), key=lambda row: len(row[1]))
     components = smallest_reachable(
         (id, other_id)
         for (id, small), (other_id, large) in combinations(linkable, 2)
-        if 2 * len(small) >= len(large) and (shared := len(small & large)) >= join.threshold * (len(small) + len(large) - shared)
+        if 2 * len(small) >= len(large) and len(small & large) >= join.threshold * len(small | large)
     )
     return [(id, len(shingles), components.get(id, id)) for id, shingles in sets]
 
@@ -47,7 +47,7 @@ def similar_rows():
         texts += map(" ".join, versions)
     texts += [" ".join(f"w{word}" for word in range(length)) for length in (67, 84, 92, 102, 104, 114, 130, 170)]
     texts += [prose(300, 80) + prose(seed, seed % 25) for seed in range(400, 440)]
-    texts += [prose(500, 40), prose(500, 40).upper(), "ONE", "two words", "words two", "a a a a a a a", "A a a a a a"] * 3
+    texts += [prose(500, 40), prose(500, 40).upper(), "ONE", "two words", "words two", "a " * 7, "A " * 6] * 3
     rng.shuffle(texts)
     return [*odd_rows(3000), *enumerate(texts, 100), (None, texts[0]), (100, texts[1])]
 

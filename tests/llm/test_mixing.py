@@ -44,7 +44,8 @@ def test_counts_documents_and_blocks_tell_of_the_same_words(spark):
     words = Counter(word for row in mixed.collect() for word in words_of(row.text))
     assert mixed.dtypes == docs.dtypes
     assert words == Counter(word for block in blocks for text in block.texts for word in words_of(text))
-    assert Counter(int(word.partition(":")[0]) for word in words.elements()) == Counter({r.doc_id: r.taken for r in taken})
+    per_document = Counter(int(word.partition(":")[0]) for word in words.elements())
+    assert per_document == Counter({row.doc_id: row.taken for row in taken})
     assert max(words.values()) == 3 and all(row.taken == 3 * row.size for row in taken if row.source == "a")
     for source, target in {row.source: row.target for row in taken}.items():
         assert sum(row.taken for row in taken if row.source == source) == round(target)

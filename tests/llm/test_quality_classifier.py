@@ -22,7 +22,8 @@ def test_the_linear_time_score_equals_the_sum_over_pairs():
 
 
 def test_interactions_learn_what_no_linear_model_can():
-    rows, labels = SparseRows(Ragged.of_lists([[0, 2], [0, 3], [1, 2], [1, 3]] * 16, np.int32), np.ones(128)), [0, 1, 1, 0] * 16
+    rows = SparseRows(Ragged.of_lists([[0, 2], [0, 3], [1, 2], [1, 3]] * 16, np.int32), np.ones(128))
+    labels = [0, 1, 1, 0] * 16
     machine = FactorisationMachine.fit(rows, np.array(labels), 4, Training())
     assert np.abs(machine.probabilities(rows) - labels).max() < 0.3
 
@@ -32,7 +33,8 @@ def test_odd_rows_and_labels(spark):
     training = [(id, prose(id, 60).replace(" ", "$$$ " if id % 2 else " ")) for id in range(100, 160)]
     rows = [*odd_rows(), *training, training[0]]
     docs = documents(spark, rows).withColumns({"score": F.lit("x"), "label": F.lit(0), "tier": F.lit(None).cast("int")})
-    labels = constant_table(spark, [*((id, 1 - id % 2) for id in range(100, 140)), (100, 1), (5, None), (None, 1), (999, 0)], LABELS)
+    odd_labels = [(100, 1), (5, None), (None, 1), (999, 0)]
+    labels = constant_table(spark, [(id, 1 - id % 2) for id in range(100, 140)] + odd_labels, LABELS)
     model = fit_quality_model(docs, labels, ["tier"], max_rows=35)
     found = model.with_scores(docs).collect()
     scores = {row.text: row.score for row in found}

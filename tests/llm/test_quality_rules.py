@@ -17,21 +17,22 @@ COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
 
 # Sentences made up for the test, by language and script.
 PROSE = {
-    ("en", "latin"): "The old bridge was closed for repairs last spring, so people from the village had to take the ferry "
-    "whenever they wanted to reach the market.",
+    ("en", "latin"): "The old bridge was closed for repairs last spring, so people from the village had to take the "
+    "ferry whenever they wanted to reach the market.",
     ("de", "latin"): "Die alte Brücke war im letzten Frühjahr gesperrt, deshalb mussten die Leute aus dem Dorf mit der "
     "Fähre fahren, wenn sie zum Markt wollten.",
-    ("fr", "latin"): "Le vieux pont était fermé pour travaux au printemps dernier, et les gens du village devaient prendre "
-    "le bac pour se rendre au marché.",
-    ("pl", "latin"): "Stary most był zamknięty zeszłej wiosny, więc ludzie ze wsi musieli płynąć promem za każdym razem, "
-    "gdy chcieli dostać się na targ w mieście.",
-    ("ru", "cyrillic"): "Прошлой весной старый мост закрыли на ремонт, поэтому жителям деревни приходилось плыть на пароме "
-    "каждый раз, когда они хотели попасть на рынок в городе.",
+    ("fr", "latin"): "Le vieux pont était fermé pour travaux au printemps dernier, et les gens du village devaient "
+    "prendre le bac pour se rendre au marché.",
+    ("pl", "latin"): "Stary most był zamknięty zeszłej wiosny, więc ludzie ze wsi musieli płynąć promem za każdym "
+    "razem, gdy chcieli dostać się na targ w mieście.",
+    ("ru", "cyrillic"): "Прошлой весной старый мост закрыли на ремонт, поэтому жителям деревни приходилось плыть на "
+    "пароме каждый раз, когда они хотели попасть на рынок в городе.",
     ("el", "greek"): "Η παλιά γέφυρα έκλεισε για επισκευές την περασμένη άνοιξη, και οι κάτοικοι του χωριού έπρεπε να "
     "παίρνουν το πλοίο για να πάνε στην αγορά.",
-    ("ar", "arabic"): "أغلق الجسر القديم في الربيع الماضي من أجل الإصلاح، ولذلك كان على أهل القرية أن يركبوا القارب كلما "
-    "أرادوا الذهاب إلى السوق في المدينة.",
-    ("hi", "brahmic"): "पिछले वसंत में पुराना पुल मरम्मत के लिए बंद था, इसलिए गाँव के लोगों को बाज़ार जाने के लिए हर बार नाव लेनी पड़ती थी।",
+    ("ar", "arabic"): "أغلق الجسر القديم في الربيع الماضي من أجل الإصلاح، ولذلك كان على أهل القرية أن يركبوا "
+    "القارب كلما أرادوا الذهاب إلى السوق في المدينة.",
+    ("hi", "brahmic"): "पिछले वसंत में पुराना पुल मरम्मत के लिए बंद था, इसलिए गाँव के लोगों को बाज़ार जाने के लिए "
+    "हर बार नाव लेनी पड़ती थी।",
     ("en", "cjk"): "去年 春天 那座 老桥 因为 维修 而 关闭 了， 所以 村里 的 人 每次 想 去 市场 都 只能 坐 渡船 过河。",
     (None, "hangul"): "지난 봄에 오래된 다리가 수리 때문에 문을 닫아서 마을 사람들은 강 건너 시장에 가고 싶을 때마다 작은 배를 타고 가야 했다.",
 }
@@ -70,7 +71,8 @@ def test_token_measures_equal_brute_force():
     ids = library_ids(PIECE_VOCABULARY, "a 🦩, a b 🦩")
     entropy = sum(count / len(ids) * math.log2(len(ids) / count) for count in Counter(ids).values())
     found = fertility(pa.array(["a 🦩, a b 🦩", None]), [vocabulary_path(PIECE_VOCABULARY)])
-    assert [each[0] for each in found.values()] == pytest.approx([5 / len(ids), 8 / len(ids), entropy / math.log2(len(ids))])
+    expected = [5 / len(ids), 8 / len(ids), entropy / math.log2(len(ids))]
+    assert [each[0] for each in found.values()] == pytest.approx(expected)
     assert [each[1] for each in found.values()] == [0, 0, 0]
 
 

@@ -37,7 +37,8 @@ def repetitive_rows():
     for id in range(100, 220):
         copied = rng.choice(rows)[1] or ""
         start = rng.randint(0, len(copied))
-        parts = [prose(id, rng.randint(0, 30)), copied[start : start + rng.choice([30, 49, 50, 51, 400])], passage[: id * 5 % 600]]
+        excerpt = copied[start : start + rng.choice([30, 49, 50, 51, 400])]
+        parts = [prose(id, rng.randint(0, 30)), excerpt, passage[: id * 5 % 600]]
         rows.append((id, "".join(rng.sample(parts, 3))))
     return [*rows, *((id, rows[25][1]) for id in range(300, 330)), (400, "x" * 50), (401, "x" * 49), (None, passage)]
 

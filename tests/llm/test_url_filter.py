@@ -31,7 +31,8 @@ CASES = [
 
 
 def test_odd_urls(spark):
-    pages = constant_table(spark, [case[:1] for case in CASES], "url string").withColumns({"host": F.lit(1), "rule": F.lit(2)})
+    urls = constant_table(spark, [case[:1] for case in CASES], "url string")
+    pages = urls.withColumns({"host": F.lit(1), "rule": F.lit(2)})
     expected = [dict(zip(("url", "host", "path", "rule", "verdict"), case)) for case in CASES]
     assert_same_rows(with_url_verdicts(pages, URL_RULES), expected)
 
