@@ -1,7 +1,7 @@
 """Allowing and blocking URLs by host and path, with rule lists of many millions of entries.
 
-The rules become one file: their sorted 64-bit xxhash digests, and beside each the full rule. Every executor fetches
-the file once and its workers map it into memory, so they share one copy and load only the pages that they touch.
+The rules become files with their sorted 64-bit xxhash digests, and beside each the full rule. Every executor fetches
+the files to its disk once. Its workers map them, so they share one copy and load only the pages that they touch.
 A batch of URLs is probed by one vectorised binary search, and each hit is confirmed against the stored string, so
 that colliding digests can't change a verdict. The URLs are never shuffled.
 """
@@ -11,6 +11,7 @@ from __future__ import annotations
 import string
 from collections.abc import Iterable, Iterator, Sequence
 from functools import lru_cache
+from itertools import batched
 from typing import Literal, NamedTuple
 from uuid import uuid4
 
@@ -18,7 +19,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import SparkFiles
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -29,8 +30,8 @@ from breachlake.sources.files import write_bytes
 
 Verdict = Literal["allow", "block"]
 
-# The largest rule file that is sent to every executor's disk: some 25 million rules.
-MAX_INDEX_BYTES = 2**30
+# The application holds this many rules at a time, as it reads a list and writes a file for them.
+RULES_PER_FILE = 1_000_000
 
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 _LOWER_CASE = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
@@ -52,17 +53,15 @@ def with_url_verdicts(pages: DataFrame, rules: Iterable[UrlRule], default: Verdi
     verdict is ``default``. Of equally long rules, the one with the longer host wins, and a rule that is listed with
     both verdicts blocks. Every row is judged on its own, and columns of the same names are replaced.
     """
-    spark, content = pages.sparkSession, build_index(rules)
-    if len(content) > MAX_INDEX_BYTES:
-        raise ValueError(f"The rules take {len(content)} bytes; at most {MAX_INDEX_BYTES} go to every executor.")
-    name = f"url-rules-{uuid4().hex}.arrow"
-    location = f"{scratch_folder(spark)}/{name}"
-    write_bytes(spark, location, content)
-    spark.sparkContext.addFile(location)
+    names = [_publish(pages.sparkSession, build_index(some)) for some in batched(rules, RULES_PER_FILE)]
 
-    def judge(hosts: pa.Array, paths: pa.Array) -> dict[str, pa.Array]:
-        rule, blocks = _mapped_index(SparkFiles.get(name)).longest_rules(as_objects(hosts), as_objects(paths))
-        return {"rule": rule, "verdict": pc.if_else(blocks, "block", "allow").fill_null(default)}
+    def judge(hosts: pa.Array, paths: pa.Array) -> dict[str, list[str | None]]:
+        indexes = [_mapped_index(SparkFiles.get(name)) for name in names]
+        found = longest_rules(indexes, as_objects(hosts), as_objects(paths))
+        return {
+            "rule": [rule.host + rule.path if rule else None for rule in found],
+            "verdict": [rule.verdict if rule else default for rule in found],
+        }
 
     host = F.translate(_url_part(1), string.ascii_uppercase, string.ascii_lowercase)
     parsed = pages.withColumns({"host": host, "path": _url_part(2)})
@@ -122,20 +121,20 @@ class RuleIndex:
             unsettled = collided[places[collided] < ends[collided]]
         return pa.array(places, mask=places == ends)
 
-    def longest_rules(self, hosts: Sequence[str], paths: Sequence[str]) -> tuple[pa.Array, pa.Array]:
-        """For each URL, the longest rule that fits and whether it blocks; both null if there is none."""
+    def fitting_rules(self, hosts: Sequence[str], paths: Sequence[str]) -> Iterator[tuple[int, UrlRule]]:
+        """Every rule that fits one of the URLs, with that URL's place."""
         domains = [(url, domain) for url, host in enumerate(hosts) for domain in self._domains(host)]
         listed = self._table["path_lengths"].take(self.find([domain for _, domain in domains])).to_pylist()
-        candidates = sorted(
-            (len(domain) + length, len(domain), url, domain + paths[url][:length])
+        candidates = [
+            (url, domain, paths[url][:length])
             for (url, domain), lengths in zip(domains, listed)
             for length in lengths or ()
             if length <= len(paths[url])
-        )
-        places = self.find([rule for *_, rule in candidates]).to_pylist()
-        longest = {url: place for (_, _, url, _), place in zip(candidates, places) if place is not None}
-        chosen = pa.array(map(longest.get, range(len(hosts))), pa.int64())
-        return self._table["entry"].take(chosen), self._table["blocks"].take(chosen)
+        ]
+        verdicts = self._table["blocks"].take(self.find([domain + path for _, domain, path in candidates]))
+        for (url, domain, path), blocks in zip(candidates, verdicts.to_pylist()):
+            if blocks is not None:
+                yield url, UrlRule("block" if blocks else "allow", domain, path)
 
     def _domains(self, host: str) -> Iterator[str]:
         """The host and the domains above it, as far as they are short enough to have a rule."""
@@ -147,7 +146,25 @@ class RuleIndex:
             yield rest
 
 
-@lru_cache(maxsize=4)
+def longest_rules(indexes: Sequence[RuleIndex], hosts: Sequence[str], paths: Sequence[str]) -> list[UrlRule | None]:
+    def precedence(match: tuple[int, UrlRule]) -> tuple[int, int, bool]:
+        _, rule = match
+        return len(rule.host) + len(rule.path), len(rule.host), rule.verdict == "block"
+
+    winners = dict(sorted((match for index in indexes for match in index.fitting_rules(hosts, paths)), key=precedence))
+    return [winners.get(url) for url in range(len(hosts))]
+
+
+def _publish(spark: SparkSession, index: bytes) -> str:
+    """Send a file to the executors, and return its name."""
+    name = f"url-rules-{uuid4().hex}.arrow"
+    location = f"{scratch_folder(spark)}/{name}"
+    write_bytes(spark, location, index)
+    spark.sparkContext.addFile(location)
+    return name
+
+
+@lru_cache
 def _mapped_index(path: str) -> RuleIndex:
     return RuleIndex(path)
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from breachlake.llm import url_filter
 from breachlake.llm.queries import URL_RULES
-from breachlake.llm.url_filter import RuleIndex, UrlRule, build_index, with_url_verdicts
+from breachlake.llm.url_filter import RuleIndex, UrlRule, build_index, longest_rules, with_url_verdicts
 from breachlake.operators.frames import constant_table
 from tests.comparison import assert_same_rows
 
@@ -30,7 +30,9 @@ CASES = [
 ]
 
 
-def test_odd_urls(spark):
+@pytest.mark.parametrize("rules_per_file", [url_filter.RULES_PER_FILE, 2])
+def test_odd_urls(spark, monkeypatch, rules_per_file):
+    monkeypatch.setattr(url_filter, "RULES_PER_FILE", rules_per_file)
     urls = constant_table(spark, [case[:1] for case in CASES], "url string")
     pages = urls.withColumns({"host": F.lit(1), "rule": F.lit(2)})
     expected = [dict(zip(("url", "host", "path", "rule", "verdict"), case)) for case in CASES]
@@ -51,11 +53,10 @@ def test_many_rules_against_a_scan_even_if_digests_collide(tmp_path, monkeypatch
     paths = ["".join(rng.choices(["/x", "/y", "/xy", "/"], k=rng.randint(0, 3))) for _ in hosts]
     rules = [UrlRule(rng.choice(["allow", "block"]), host, path) for host, path in zip(hosts[:200], paths)]
     (tmp_path / "rules").write_bytes(build_index(rules))
-    found = RuleIndex(str(tmp_path / "rules")).longest_rules(hosts, paths)
-    for host, path, *outcome in zip(hosts, paths, *(column.to_pylist() for column in found)):
+    for host, path, found in zip(hosts, paths, longest_rules([RuleIndex(str(tmp_path / "rules"))], hosts, paths)):
         fitting = [rule for rule in rules if f".{host}".endswith(f".{rule.host}") and path.startswith(rule.path)]
         best = max(fitting, key=lambda rule: (len(rule.host + rule.path), len(rule.host), rule.verdict), default=None)
-        assert outcome == ([best.host + best.path, best.verdict == "block"] if best else [None, None])
+        assert found == best
 
 
 def test_a_malformed_rule_is_refused():
