@@ -16,7 +16,7 @@ in linear time; only what remains is spread over bands of sizes.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 from itertools import batched
@@ -27,9 +27,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from breachlake.llm.arrays import Ragged, as_numpy, changes, portions, ranges
-from breachlake.llm.components import connected_components, merge_labels
-from breachlake.llm.shingles import ShingleOrder, Signatures, bitmap_signatures, overlap, overlap_needed, shingle_sets
+from breachlake.llm.arrays import as_numpy, changes, portions
+from breachlake.llm.components import connected_components
+from breachlake.llm.jaccard_tiles import TileRows
+from breachlake.llm.shingles import ShingleOrder, bitmap_signatures, shingle_sets
 from breachlake.llm.tasks import (
     id_and_text,
     text_slices,
@@ -39,6 +40,7 @@ from breachlake.llm.tasks import (
     with_looked_up,
 )
 from breachlake.llm.tiles import TILE, heavy_cells, with_tiles
+from breachlake.operators.dedup import keep_first
 from breachlake.operators.joins import look_up
 from breachlake.session import materialized, parallelism, scratch_scope, ship_library
 
@@ -50,12 +52,11 @@ _LEAST_WEIGHT = 512
 # A shingle is reported as common if this many documents have it in so many slices of text.
 _COMMON_DOCUMENTS, _COMMON_SLICES = 3, 8
 
-_SIGNATURE_WORDS_AT_ONCE = 2**17
-
 
 @dataclass(frozen=True)
 class JaccardJoin:
-    """shingle_words, threshold: what makes two documents similar. No other setting changes the result.
+    """shingle_words, threshold: what makes two documents similar. No other setting changes the links.
+    count_links: whether to count each document's links. That intersects every pair within a family of near copies.
     tile_shingles: about how many shingles the residents of a tile have together.
     common_shingles: how many of the commonest shingles every task is told to avoid as join keys.
     hot_documents: a join key that this many documents have is never gathered in one task.
@@ -63,6 +64,7 @@ class JaccardJoin:
 
     shingle_words: int = 5
     threshold: Fraction = Fraction(4, 5)
+    count_links: bool = False
     tile_shingles: int = 2**19
     common_shingles: int = 2**19
     hot_documents: int = 1000
@@ -77,7 +79,8 @@ def near_duplicate_classes(docs: DataFrame, join: JaccardJoin = JaccardJoin()) -
 
     Two documents link if the Jaccard similarity of their shingle sets reaches the threshold. A null or blank text has
     no shingles and links with nothing. Rows that share an id share a component, and a row without an id links with
-    nothing and has a null component. Other columns are ignored.
+    nothing and has a null component. Other columns are ignored. With ``count_links``, ``n_links`` counts the other
+    rows that are linked directly.
     """
     sizes, components = _sizes_and_components(docs, join)
     return with_looked_up(sizes, "component_id", F.col("doc_id"), components, F.col("doc_id"), "n_shingles")
@@ -101,20 +104,38 @@ def without_near_duplicates(docs: DataFrame, join: JaccardJoin = JaccardJoin())
 
 
 def _sizes_and_components(docs: DataFrame, join: JaccardJoin) -> tuple[DataFrame, DataFrame]:
+    """Two stored tables: each row's ``doc_id`` with its counts, and the component of each id that isn't its own."""
     ship_library(docs.sparkSession)
+    # The hash of the text tells rows with the same id apart.
     texts = id_and_text(docs).select(F.col("doc_id").alias("id"), F.xxhash64("text").alias("version"), "text")
     with scratch_scope(docs.sparkSession) as keep:
         common, num_hot = _common_shingles(texts, join)
         summaries = materialized(_summaries(texts, common, join))
-        linkable = summaries.where(F.isnotnull("id") & (F.col("size") > 0))
-        copies = linkable.groupBy("digest").agg(F.min("id").alias("partner"), F.count("*").alias("copies"))
-        copied = look_up(linkable, materialized(copies.where(F.col("copies") > 1).drop("copies")), ["digest"], "id")
+        is_linkable = F.isnotnull("id") & (F.col("size") > 0)
+        alike = summaries.where(is_linkable).groupBy("digest")
+        copies = materialized(alike.agg(F.min("id").alias("partner"), F.count("*").alias("copies")).where("copies > 1"))
+        copied = look_up(summaries.where(is_linkable), copies, ["digest"], "id")
         sets = copied.where(F.coalesce("partner", "id") == F.col("id")).withColumn("set", F.xxhash64("digest"))
         candidates = materialized(_candidate_groups(sets, num_hot, join))
         candidate_texts = materialized(look_up(texts, candidates, ["id", "version"], "text", "inner"))
-        links = _links_within(candidate_texts, "text", join)
-        components = connected_components(links.union(copied.select("id", "partner")))
-        return keep(summaries.select(F.col("id").alias("doc_id"), F.col("size").alias("n_shingles"))), keep(components)
+        links = _links_within(candidate_texts, "text", join).union(copied.select("id", "partner"))
+        results = [F.col("id").alias("doc_id"), F.col("size").alias("n_shingles")]
+        if join.count_links:
+            counts, digest = materialized(_link_counts(candidate_texts, copies, join)), F.col("digest")
+            summaries = with_looked_up(summaries, "n_links", F.when(is_linkable, digest), counts, F.lit(0), "id")
+            results.append(F.col("n_links"))
+        return keep(summaries.select(*results)), keep(connected_components(links))
+
+
+def _link_counts(candidates: DataFrame, copies: DataFrame, join: JaccardJoin) -> DataFrame:
+    """Per ``digest``, the other rows with that set or a similar one. Every pair of sets meets in exactly one tile."""
+    sets = keep_first(candidates, ["digest"], "id").withColumn("id", F.col("digest")).fillna({"copies": 1})
+    is_crowded = F.sum(_weight()) > join.tile_shingles
+    crowded = candidates.groupBy("group").agg(is_crowded.alias("is_crowded")).where("is_crowded")
+    marked = look_up(sets, materialized(crowded), ["group"], "id")
+    tiles = _tiled(_in_bands(marked, F.isnull("is_crowded"), F.lit(True), join), join)
+    found = _per_tile(tiles, ["text", "copies", "visitor_part"], TileRows.link_counts, "id binary, n_links long", join)
+    return found.union(copies.select("digest", F.col("copies") - 1)).groupBy("id").agg(F.sum("n_links").alias("n"))
 
 
 def _common_shingles(texts: DataFrame, join: JaccardJoin) -> tuple[np.ndarray, int]:
@@ -152,7 +173,7 @@ def _summaries(texts: DataFrame, common: np.ndarray, join: JaccardJoin) -> DataF
 
 
 def _candidate_groups(sets: DataFrame, num_hot: int, join: JaccardJoin) -> DataFrame:
-    """The ``id``, ``version``, ``size`` and ``group`` of the sets that may have a link. No link leaves its group."""
+    """The sets that may have a link, each with its ``group``. No link leaves its group."""
     postings = sets.select("set", F.explode("prefix").alias("key"))
     is_hot = F.col("key").between(0, num_hot - 1)
     sharing = Window.partitionBy("key")
@@ -163,7 +184,7 @@ def _candidate_groups(sets: DataFrame, num_hot: int, join: JaccardJoin) -> DataF
     signed = buckets.join(sets, "set").select("group", F.col("set").alias("id"), "size", "signature")
     groups = connected_components(_links_within(materialized(signed), "signature", join)).toDF("set", "group")
     with_roots = groups.union(groups.select("group").distinct().select("group", "group"))
-    return sets.join(with_roots, "set").select("id", "version", "size", "group").distinct()
+    return sets.join(with_roots, "set").select("id", "version", "size", "digest", "copies", "group").distinct()
 
 
 def _links_within(rows: DataFrame, evidence: str, join: JaccardJoin) -> DataFrame:
@@ -178,17 +199,17 @@ def _links_within(rows: DataFrame, evidence: str, join: JaccardJoin) -> DataFram
     around_pivots = marked.dropna(subset="pivot").withColumns({"band": F.lit(0), "home": F.col("id") == F.col("pivot")})
     to_pivots = materialized(_compared(_tiled(around_pivots, join), evidence, join))
     settled = to_pivots.select("group", "id").distinct().withColumn("is_settled", F.lit(True))
-    banded = _in_bands(look_up(marked, materialized(settled), ["group", "id"], "size"), join)
+    remaining = look_up(marked, materialized(settled), ["group", "id"], "size")
+    banded = _in_bands(remaining, F.isnull("pivot"), F.isnull("is_settled"), join)
     return to_pivots.union(_compared(_tiled(banded, join), evidence, join)).drop("group")
 
 
-def _in_bands(rows: DataFrame, join: JaccardJoin) -> DataFrame:
-    """Similar sets lie in the same or in neighbouring bands of sizes. A group without a pivot is a single band.
+def _in_bands(rows: DataFrame, is_whole: Column, is_open: Column, join: JaccardJoin) -> DataFrame:
+    """Similar sets lie in the same or in neighbouring bands of sizes. A group that stays whole is a single band.
 
-    A row is at home in its band and visits the next. Settled rows are connected already, so they only visit.
+    An open row is at home in its band and visits the next. The others are connected already, so they only visit.
     """
     own = F.floor(F.log("size") / math.log(1.01 / join.threshold))
-    is_open, is_whole = F.isnull("is_settled"), F.isnull("pivot")
     bands = F.when(is_whole, F.array(F.lit(0))).otherwise(F.sequence(F.when(is_open, own).otherwise(own - 1), own + 1))
     return rows.withColumn("band", F.explode(bands)).withColumn("home", is_whole | (is_open & (F.col("band") == own)))
 
@@ -203,55 +224,22 @@ def _weight() -> Column:
 
 
 def _compared(tiles: DataFrame, evidence: str, join: JaccardJoin) -> DataFrame:
-    """For each row that its tile links with any other: its ``group``, its ``id`` and a ``partner`` to connect it."""
+    return _per_tile(tiles, ["group", evidence], TileRows.connections, "group long, id long, partner long", join)
+
+
+def _per_tile(
+    tiles: DataFrame, columns: Sequence[str], work: Callable[[TileRows], pa.Table], schema: str, join: JaccardJoin
+) -> DataFrame:
+    """Bring each tile's rows together, and apply ``work`` to as many whole tiles at a time as one large tile weighs."""
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, "tile"):
             firsts = np.flatnonzero(changes(as_numpy(table["tile"])))
             bounds = [*firsts, len(table)]
             for part in portions(np.add.reduceat(as_numpy(table["size"]), firsts), join.tile_shingles):
                 rows = table[bounds[part.start] : bounds[part.stop]]
-                labels = _tile_labels(rows, join)
-                links = rows.select(["group", "id"]).append_column("partner", rows["id"].take(labels))
-                yield from links.filter(np.bincount(labels)[labels] > 1).to_batches()
+                yield from work(TileRows(rows, join.shingle_words, join.threshold)).to_batches()
 
-    needed = tiles.select("tile", "group", "id", "size", "resident", evidence)
+    needed = tiles.select("tile", "size", "id", "resident", *columns)
     dealt = needed.repartition(parallelism(tiles.sparkSession), "tile")
-    return dealt.sortWithinPartitions("tile", "size", "id").mapInArrow(compare, "group long, id long, partner long")
-
-
-def _tile_labels(rows: pa.Table, join: JaccardJoin) -> np.ndarray:
-    """Label the connected rows of some tiles alike: exactly if they have their ``text``, and else by signature."""
-    sizes, is_resident, labels = as_numpy(rows["size"]), as_numpy(rows["resident"]), np.arange(len(rows))
-    sets = shingle_sets(rows["text"], join.shingle_words) if "text" in rows.column_names else None
-    bitmaps = bitmap_signatures(sets, join.threshold) if sets else Ragged.of_bytes(rows["signature"], np.uint64)
-    signatures = Signatures(bitmaps)
-    tiles = np.cumsum(changes(as_numpy(rows["tile"]))) << 40
-    largest_partner = sizes * join.threshold.denominator // join.threshold.numerator
-    partners = np.searchsorted(tiles + sizes, tiles + largest_partner, "right") - labels - 1
-    for part in portions(partners * signatures.widths, _SIGNATURE_WORDS_AT_ONCE):
-        own = np.arange(part.start, part.stop)
-        left, right = np.repeat(own, partners[part]), ranges(own + 1, partners[part])
-        is_open = (labels[left] != labels[right]) & (is_resident[left] | is_resident[right])
-        left, right = left[is_open], right[is_open]
-        most_shared = (sizes[left] + sizes[right] - signatures.differing_bits(left, right)) // 2
-        passes = most_shared >= overlap_needed(sizes[left], sizes[right], join.threshold)
-        left, right = left[passes], right[passes]
-        labels = _merge_verified(labels, left, right, sets, join) if sets else merge_labels(labels, left, right)
-    return labels
-
-
-def _merge_verified(
-    labels: np.ndarray, left: np.ndarray, right: np.ndarray, sets: Ragged, join: JaccardJoin
-) -> np.ndarray:
-    """Intersect one pair per row at a time, and drop the pairs that have become connected meanwhile."""
-    sizes = sets.lengths
-    while len(left):
-        _, tried = np.unique(right, return_index=True)
-        shared = np.array([overlap(sets[first], sets[second]) for first, second in zip(left[tried], right[tried])])
-        linked = tried[shared >= overlap_needed(sizes[left[tried]], sizes[right[tried]], join.threshold)]
-        labels = merge_labels(labels, left[linked], right[linked])
-        is_open = labels[left] != labels[right]
-        is_open[tried] = False
-        left, right = left[is_open], right[is_open]
-    return labels
+    return dealt.sortWithinPartitions("tile", "size", "id").mapInArrow(apply, schema)

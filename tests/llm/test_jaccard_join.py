@@ -1,8 +1,7 @@
 import random
 from collections import Counter
-from dataclasses import replace
 from fractions import Fraction
-from itertools import combinations
+from itertools import chain, combinations
 
 import numpy as np
 import pyarrow as pa
@@ -18,19 +17,19 @@ from tests.llm.corpus import documents, odd_rows, prose, smallest_reachable, wor
 
 
 def brute_force(rows, join):
-    """For each row: its id, its number of shingles and its component."""
-    sets = []
-    for id, text in rows:
+    """For each row: its id, its number of shingles, its number of links if they are counted, and its component."""
+    ids, sets = [id for id, _ in rows], []
+    for _, text in rows:
         words = [word.encode().lower() for word in words_of(text)]
         starts = range(max(len(words) - join.shingle_words + 1, bool(words)))
-        sets.append((id, {tuple(words[start : start + join.shingle_words]) for start in starts}))
-    linkable = sorted((row for row in sets if row[0] is not None and row[1]), key=lambda row: len(row[1]))
-    components = smallest_reachable(
-        (id, other_id)
-        for (id, small), (other_id, large) in combinations(linkable, 2)
-        if 2 * len(small) >= len(large) and len(small & large) >= join.threshold * len(small | large)
-    )
-    return [(id, len(shingles), components.get(id, id)) for id, shingles in sets]
+        sets.append({tuple(words[start : start + join.shingle_words]) for start in starts})
+    links = [
+        (a, b)
+        for a, b in combinations((row for row, id in enumerate(ids) if id is not None), 2)
+        if (shared := len(sets[a] & sets[b])) and shared >= join.threshold * len(sets[a] | sets[b])
+    ]
+    counts, roots = Counter(chain(*links)), smallest_reachable((ids[a], ids[b]) for a, b in links)
+    return [(id, len(sets[row]), *[counts[row]] * join.count_links, roots.get(id, id)) for row, id in enumerate(ids)]
 
 
 def similar_rows():
@@ -62,7 +61,7 @@ def test_signatures_bound_the_overlap_from_above():
 
 @pytest.mark.parametrize(
     "join",
-    [CLOSE_COPIES, replace(JaccardJoin(), tile_shingles=3000, common_shingles=200, hot_documents=30)],
+    [CLOSE_COPIES, JaccardJoin(count_links=True, tile_shingles=3000, common_shingles=200, hot_documents=30)],
     ids=["production", "crowded tiles"],
 )
 def test_classes_equal_brute_force(spark, join):
