@@ -25,10 +25,10 @@ from pyspark.sql import functions as F
 
 from breachlake.llm.arrays import as_numpy, whole
 from breachlake.llm.components import connected_components, merge_labels
-from breachlake.llm.tasks import with_looked_up
+from breachlake.llm.tasks import prepare_workers, with_looked_up
 from breachlake.llm.tiles import TILE, heavy_cells, with_tiles
 from breachlake.operators.joins import look_up
-from breachlake.session import materialized, parallelism, scratch_scope, ship_library
+from breachlake.session import materialized, parallelism, scratch_scope
 
 # Rotated unit vectors are rounded to integers at this scale. Block distances are then exact, so that all tasks agree
 # on which block is the first to find a pair.
@@ -73,7 +73,7 @@ def with_embedding_classes(vectors: DataFrame, join: CosineJoin = CosineJoin())
     share an id share a component. A row without an id has a null component and is kept.
     """
     spark = vectors.sparkSession
-    ship_library(spark)
+    prepare_workers(spark)
     with scratch_scope(spark) as keep:
         usable = vectors.where(_is_usable()).select(
             _copy_key().alias("key"), F.col("vec_id").cast("long").alias("id"), "label", "embedding"

@@ -2,7 +2,7 @@
 
 Within a tile, only sets of compatible sizes are paired. The bits in which their signatures differ bound their overlap
 from above, and only pairs that pass have their sorted shingles intersected. Tiles are drawn from small groups and not
-from the whole corpus, in two rounds that lose no link:
+from the whole corpus, in two phases that lose no link:
 
 1. Similar sets share one of their rarest shingles. The documents that share one are compared by signature alone, which
    joins them into candidate groups.
@@ -33,6 +33,7 @@ from breachlake.llm.jaccard_tiles import TileRows
 from breachlake.llm.shingles import ShingleOrder, bitmap_signatures, shingle_sets
 from breachlake.llm.tasks import (
     id_and_text,
+    prepare_workers,
     text_slices,
     unused_name,
     whole_groups,
@@ -42,7 +43,7 @@ from breachlake.llm.tasks import (
 from breachlake.llm.tiles import TILE, heavy_cells, with_tiles
 from breachlake.operators.dedup import keep_first
 from breachlake.operators.joins import look_up
-from breachlake.session import materialized, parallelism, scratch_scope, ship_library
+from breachlake.session import materialized, parallelism, scratch_scope
 
 _CELL = ("group", "band")
 
@@ -105,7 +106,7 @@ def without_near_duplicates(docs: DataFrame, join: JaccardJoin = JaccardJoin())
 
 def _sizes_and_components(docs: DataFrame, join: JaccardJoin) -> tuple[DataFrame, DataFrame]:
     """Two stored tables: each row's ``doc_id`` with its counts, and the component of each id that isn't its own."""
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     # The hash of the text tells rows with the same id apart.
     texts = id_and_text(docs).select(F.col("doc_id").alias("id"), F.xxhash64("text").alias("version"), "text")
     with scratch_scope(docs.sparkSession) as keep:

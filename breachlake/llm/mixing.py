@@ -24,10 +24,10 @@ from pyspark.sql import functions as F
 
 from breachlake.functions.columns import column
 from breachlake.llm.arrays import WORD_PATTERN, Ragged, ranges, scrambled, word_bounds
-from breachlake.llm.tasks import unused_name, with_computed
+from breachlake.llm.tasks import prepare_workers, unused_name, with_computed
 from breachlake.operators.frames import constant_table
 from breachlake.operators.joins import join_null_safe, look_up
-from breachlake.session import materialized, parallelism, scratch_scope, ship_library
+from breachlake.session import materialized, parallelism, scratch_scope
 
 Source = str | None
 
@@ -117,7 +117,7 @@ def plan_mix(docs: DataFrame, weights: Weights, mixing: Mixing = Mixing()) -> Mi
     An empty table gives an empty mix. The application holds one number per source, like the weights themselves.
     """
     spark = docs.sparkSession
-    ship_library(spark)
+    prepare_workers(spark)
     size = F.zeroifnull(F.regexp_count("text", F.lit(WORD_PATTERN))).cast("long")
     with scratch_scope(spark) as keep:
         sized = materialized(docs.select("doc_id", "source", _document_key().alias("key"), size.alias("size")))

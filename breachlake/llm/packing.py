@@ -25,9 +25,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from breachlake.llm.arrays import Ragged, portions, whole
-from breachlake.llm.tasks import id_and_text, text_slices, total_bytes
+from breachlake.llm.tasks import id_and_text, prepare_workers, text_slices, total_bytes
 from breachlake.llm.vocabularies import TOKEN_ID, load_vocabulary
-from breachlake.session import parallelism, ship_library
+from breachlake.session import parallelism
 
 PIECE_SCHEMA = (
     "doc_id long, doc_no long, doc_tokens long, start long, length long, "
@@ -71,7 +71,7 @@ def pack_documents(docs: DataFrame, vocabulary: str, end_id: int, packing: Packi
     ``doc_no`` tells them apart. Other columns are ignored, and an empty table gives no pieces.
     """
     spark = docs.sparkSession
-    ship_library(spark)
+    prepare_workers(spark)
 
     def pack_pool(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first_number = key[0].as_py() * _NUMBERS_PER_POOL

@@ -44,6 +44,7 @@ from breachlake.llm.records import packed, unpacked
 from breachlake.llm.run_length_index import MAX_BYTES, seen_earlier
 from breachlake.llm.tasks import (
     id_and_text,
+    prepare_workers,
     text_slices,
     total_bytes,
     unused_name,
@@ -52,7 +53,7 @@ from breachlake.llm.tasks import (
     with_looked_up,
 )
 from breachlake.operators.joins import look_up
-from breachlake.session import materialized, parallelism, scratch_scope, ship_library
+from breachlake.session import materialized, parallelism, scratch_scope
 
 _MESSAGES = pa.schema({"block": pa.int64(), "shard": pa.int64(), "records": pa.binary()})
 
@@ -111,7 +112,7 @@ def without_repeated_passages(docs: DataFrame, passages: Passages = Passages())
 
 def _with_spans(docs: DataFrame, name: str, passages: Passages) -> DataFrame:
     """Add a list of each document's repeated spans, which may overlap."""
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     with scratch_scope(docs.sparkSession) as keep:
         marks = materialized(_marked(materialized(_shared_stretches(docs, passages)), passages))
         repeats = marks.where(F.isnull("text")).drop("text").union(_settled(marks.where(F.isnotnull("text")), passages))

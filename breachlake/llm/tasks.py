@@ -9,7 +9,7 @@ from uuid import uuid4
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -22,6 +22,19 @@ from breachlake.session import ship_library
 # How much text is worked on at once. Intermediate arrays take some tens of times as much.
 SLICE_BYTES = 2 * 1024 * 1024
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def prepare_workers(spark: SparkSession) -> None:
+    """Send the library to the executors, and bound Arrow batches by a slice unless the session has chosen a size.
+
+    At Spark's default, the JVM and a worker would each hold several copies of 64 MB of text.
+    """
+    ship_library(spark)
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        # Spark ends a batch with the row that passes the limit.
+        spark.conf.set(_BATCH_BYTES_SETTING, SLICE_BYTES * 15 // 16)
+
 
 def with_computed(
     df: DataFrame, compute: Callable[..., Mapping[str, Any]], schema: str, text: ColumnOrName, *others: ColumnOrName
@@ -30,7 +43,7 @@ def with_computed(
 
     ``compute`` gets slices of ``text`` and ``others`` as Arrow arrays, and returns the new columns by name.
     """
-    ship_library(df.sparkSession)
+    prepare_workers(df.sparkSession)
     struct = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(struct)
 
@@ -62,7 +75,7 @@ def text_slices(batches: Iterable[pa.RecordBatch], limit: int = SLICE_BYTES) ->
 
 
 def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
-    """Rows that are sorted by ``key``, in tables that split no group. Many small groups so share one round of work."""
+    """Rows that are sorted by ``key``, in tables that split no group. Many small groups are so worked on together."""
     held: list[pa.RecordBatch] = []
     for batch in filter(len, batches):
         keys = as_numpy(batch[key])

@@ -28,11 +28,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from breachlake.llm.arrays import Ragged, as_numpy, offsets_of
-from breachlake.llm.tasks import id_and_text, text_slices
+from breachlake.llm.tasks import id_and_text, prepare_workers, text_slices
 from breachlake.llm.vocabularies import TOKEN_ID, load_vocabulary
 from breachlake.operators.joins import broadcast_if_small
 from breachlake.operators.ranks import running_totals
-from breachlake.session import materialized, parallelism, scratch_scope, ship_library
+from breachlake.session import materialized, parallelism, scratch_scope
 from breachlake.sources.files import read_text, whole_files, write_text
 
 # Magic, shard number, documents, tokens and value bytes.
@@ -62,7 +62,7 @@ def write_token_files(docs: DataFrame, path: str, vocabulary: str, end_id: int,
     ignored, and an empty table gives an empty corpus.
     """
     spark, texts = docs.sparkSession, id_and_text(docs)
-    ship_library(spark)
+    prepare_workers(spark)
     counts = _id_counts(texts, vocabulary, end_id)
     ids_by_rank = np.argsort(-counts, kind="stable")
     ranks = np.argsort(ids_by_rank).astype(TOKEN_ID)
@@ -86,7 +86,7 @@ def write_token_files(docs: DataFrame, path: str, vocabulary: str, end_id: int,
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     """Per document: ``doc_id``, the ids before it as ``start``, ``n_tokens``, and ``ids`` as little-endian uint32."""
-    ship_library(spark)
+    prepare_workers(spark)
     ids_by_rank = np.array(json.loads(read_text(spark, f"{path}/manifest.json"))["ids_by_rank"], TOKEN_ID)
 
     def documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

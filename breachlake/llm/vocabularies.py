@@ -12,8 +12,8 @@ import json
 import os
 import string
 from abc import ABC, abstractmethod
-from functools import lru_cache
 from itertools import batched
+from threading import Timer
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +35,10 @@ from breachlake.llm.arrays import (
 
 TOKEN_ID = np.dtype("<u4")
 
+# Workers outlive a stage, and the next one may need the memory that a vocabulary takes.
+_IDLE_SECONDS = 10
+_LOADED: dict[str, tuple[Vocabulary, Timer]] = {}
+
 _SPACE_MARK = "▁"
 
 # The protocol buffer field ``normalizer_spec { add_dummy_prefix: false }``. Appended to a model, it overrides its own.
@@ -59,10 +63,16 @@ def vocabulary_path(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-@lru_cache(maxsize=2)
 def load_vocabulary(path: str) -> Vocabulary:
-    """A sentencepiece ``.model`` or a tokenizers ``.json`` file, loaded once per process."""
-    return PieceVocabulary(path) if path.endswith(".model") else JsonVocabulary(path)
+    """A sentencepiece ``.model`` or a tokenizers ``.json`` file. A process keeps it while it goes on asking for it."""
+    vocabulary, expiry = _LOADED.pop(path, (None, None))
+    if expiry:
+        expiry.cancel()
+    vocabulary = vocabulary or (PieceVocabulary(path) if path.endswith(".model") else JsonVocabulary(path))
+    expiry = Timer(_IDLE_SECONDS, _LOADED.pop, (path, None))
+    _LOADED[path], expiry.daemon = (vocabulary, expiry), True
+    expiry.start()
+    return vocabulary
 
 
 class Vocabulary(ABC):
