@@ -46,9 +46,15 @@ def read_corpus_table(spark: SparkSession, source_dir: str, name: str = "documen
     return spark.read.parquet(f"{source_dir.rstrip('/')}/{name}.parquet")
 
 
+def read_spread_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The documents, dealt over all cores if they come in fewer parts. Moving text costs less than the work."""
+    docs, cores = read_corpus_table(spark, source_dir), spark.sparkContext.defaultParallelism
+    return docs.repartition(cores) if docs.rdd.getNumPartitions() < cores else docs
+
+
 def document_token_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each document's bytes and tokens, and whether it exceeds the context."""
-    counted = with_token_counts(read_corpus_table(spark, source_dir), vocabulary_path(PIECE_VOCABULARY))
+    counted = with_token_counts(read_spread_documents(spark, source_dir), vocabulary_path(PIECE_VOCABULARY))
     return counted.select(
         "doc_id",
         F.octet_length(text_or_empty()).cast("long").alias("n_bytes"),
@@ -99,7 +105,7 @@ def repeated_passage_removal(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def document_quality_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each document's structure and token measures, whether it is kept, and why not."""
-    judged = with_quality_verdicts(read_corpus_table(spark, source_dir), fertility_vocabularies())
+    judged = with_quality_verdicts(read_spread_documents(spark, source_dir), fertility_vocabularies())
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     measures = ["script", "chars_per_token", "byte_fallback_share", "token_entropy"]
     reasons = F.array_join("reasons", ",").alias("reasons")
@@ -112,13 +118,13 @@ def fertility_vocabularies() -> list[str]:
 
 def near_duplicate_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each document's class of close copies, by shingles of three words and a similarity of 0.9."""
-    return near_duplicate_classes(read_corpus_table(spark, source_dir), CLOSE_COPIES)
+    return near_duplicate_classes(read_spread_documents(spark, source_dir), CLOSE_COPIES)
 
 
 def document_quality_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each document's learned quality. A fifth of the labels is held out, so that the scores can be judged on it."""
     declared_size = F.floor(F.log2(F.coalesce("n_chars", F.length("text"))))
-    docs = read_corpus_table(spark, source_dir).withColumn("size_class", declared_size)
+    docs = read_spread_documents(spark, source_dir).withColumn("size_class", declared_size)
     labels = read_corpus_table(spark, source_dir, "labels").where(~_is_held_out()).withColumn("label", F.col("quality"))
     scored = fit_quality_model(docs, labels, metadata=["size_class"]).with_scores(docs)
     predicted = (F.col("score") >= MIN_QUALITY_SCORE).cast("int")
@@ -128,7 +134,7 @@ def document_quality_scores(spark: SparkSession, source_dir: str) -> DataFrame:
 def exported_token_ids(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write all documents as token files, and list from those files each one's place, length and checksum."""
     folder = output_dir or scratch_folder(spark)
-    write_token_files(read_corpus_table(spark, source_dir), folder, vocabulary_path(BYTE_VOCABULARY), end_id=0)
+    write_token_files(read_spread_documents(spark, source_dir), folder, vocabulary_path(BYTE_VOCABULARY), end_id=0)
     return read_token_files(spark, folder).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
