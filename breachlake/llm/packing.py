@@ -81,8 +81,9 @@ def pack_documents(docs: DataFrame, vocabulary: str, end_id: int, packing: Packi
             first_number += len(ids.values)
 
     num_pools = max(1, math.ceil(total_bytes(docs) / packing.pool_bytes))
-    pooled = id_and_text(docs).withColumn("pool", F.pmod(F.xxhash64("doc_id", "text"), F.lit(num_pools)))
-    ordered = pooled.repartition(parallelism(spark), "pool").sortWithinPartitions("pool", "doc_id", "text")
+    pool = F.pmod(F.xxhash64("doc_id", "text"), F.lit(num_pools)).cast("int")
+    pooled = id_and_text(docs).withColumn("pool", pool).repartitionById(min(num_pools, parallelism(spark)), "pool")
+    ordered = pooled.sortWithinPartitions("pool", "doc_id", "text")
     return ordered.groupBy("pool").applyInArrow(pack_pool, PIECE_SCHEMA)
 
 
