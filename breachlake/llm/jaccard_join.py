@@ -32,6 +32,7 @@ from breachlake.llm.components import connected_components
 from breachlake.llm.jaccard_tiles import TileRows
 from breachlake.llm.shingles import ShingleOrder, bitmap_signatures, shingle_sets
 from breachlake.llm.tasks import (
+    distinct_texts,
     id_and_text,
     prepare_workers,
     text_slices,
@@ -108,7 +109,8 @@ def _sizes_and_components(docs: DataFrame, join: JaccardJoin) -> tuple[DataFrame
     """Two stored tables: each row's ``doc_id`` with its counts, and the component of each id that isn't its own."""
     prepare_workers(docs.sparkSession)
     # The hash of the text tells rows with the same id apart.
-    texts = id_and_text(docs).select(F.col("doc_id").alias("id"), F.xxhash64("text").alias("version"), "text")
+    versioned = [F.col("doc_id").alias("id"), F.xxhash64("text").alias("version"), "text"]
+    texts, distinct = id_and_text(docs).select(versioned), distinct_texts(docs).select(versioned)
     with scratch_scope(docs.sparkSession) as keep:
         common, num_hot = _common_shingles(texts, join)
         summaries = materialized(_summaries(texts, common, join))
@@ -118,7 +120,7 @@ def _sizes_and_components(docs: DataFrame, join: JaccardJoin) -> tuple[DataFrame
         copied = look_up(summaries.where(is_linkable), copies, ["digest"], "id")
         sets = copied.where(F.coalesce("partner", "id") == F.col("id")).withColumn("set", F.xxhash64("digest"))
         candidates = materialized(_candidate_groups(sets, num_hot, join))
-        candidate_texts = materialized(look_up(texts, candidates, ["id", "version"], "text", "inner"))
+        candidate_texts = materialized(look_up(distinct, candidates, ["id", "version"], "text", "inner"))
         links = _links_within(candidate_texts, "text", join).union(copied.select("id", "partner"))
         results = [F.col("id").alias("doc_id"), F.col("size").alias("n_shingles")]
         if join.count_links:
@@ -182,7 +184,7 @@ def _candidate_groups(sets: DataFrame, num_hot: int, join: JaccardJoin) -> DataF
     members = F.when(F.count("*").over(sharing) > 1, F.sum(F.shiftright("set", 24)).over(sharing))
     named = postings.where(~is_hot).select("set", members.alias("group")).dropna()
     buckets = named.union(postings.where(is_hot)).distinct()
-    signed = buckets.join(sets, "set").select("group", F.col("set").alias("id"), "size", "signature")
+    signed = buckets.join(sets, "set").select("group", F.col("set").alias("id"), "size", "signature").distinct()
     groups = connected_components(_links_within(materialized(signed), "signature", join)).toDF("set", "group")
     with_roots = groups.union(groups.select("group").distinct().select("group", "group"))
     return sets.join(with_roots, "set").select("id", "version", "size", "digest", "copies", "group").distinct()

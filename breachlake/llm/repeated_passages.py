@@ -43,7 +43,7 @@ from breachlake.llm.arrays import (
 from breachlake.llm.records import packed, unpacked
 from breachlake.llm.run_length_index import MAX_BYTES, seen_earlier
 from breachlake.llm.tasks import (
-    id_and_text,
+    distinct_texts,
     prepare_workers,
     text_slices,
     total_bytes,
@@ -150,7 +150,7 @@ def _shared_stretches(docs: DataFrame, passages: Passages) -> DataFrame:
 
 def _segments(docs: DataFrame, passages: Passages, num_blocks: int) -> DataFrame:
     """Every window of every document lies in exactly one segment, and each segment in a pseudorandom ``block``."""
-    texts = id_and_text(docs).select("doc_id", F.xxhash64("text").alias("version"), F.col("text").cast("binary"))
+    texts = distinct_texts(docs).select("doc_id", F.xxhash64("text").alias("version"), F.col("text").cast("binary"))
     last_window = F.length("text") - passages.width
     offsets = F.explode(F.sequence(F.lit(0), last_window, F.lit(passages.segment_bytes)))
     segment = F.substring("text", F.col("offset") + 1, passages.segment_bytes + passages.width - 1)

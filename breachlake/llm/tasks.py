@@ -97,6 +97,12 @@ def id_and_text(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_or_empty().alias("text"))
 
 
+def distinct_texts(docs: DataFrame) -> DataFrame:
+    """``id_and_text`` without repeated rows, which no hash could spread. Texts are shuffled only if an id repeats."""
+    repeated_ids = docs.groupBy("doc_id").count().where(F.col("count") > 1)
+    return id_and_text(docs).distinct() if repeated_ids.count() else id_and_text(docs)
+
+
 def text_or_empty() -> Column:
     return F.coalesce("text", F.lit(""))
 

@@ -35,6 +35,9 @@ from breachlake.operators.ranks import running_totals
 from breachlake.session import materialized, parallelism, scratch_scope
 from breachlake.sources.files import read_text, whole_files, write_text
 
+# A shard that turns out far larger than planned goes on in further files, as a reader holds a whole one.
+BLOCKS_PER_FILE = 128
+
 # Magic, shard number, documents, tokens and value bytes.
 _HEADER = Struct("<4sIQQQ")
 _MAGIC = b"TOK1"
@@ -78,7 +81,8 @@ def write_token_files(docs: DataFrame, path: str, vocabulary: str, end_id: int,
     ordered = texts.repartitionByRange(num_shards, *order).sortWithinPartitions(*order)
     blocks = ordered.withColumn("shard", F.spark_partition_id()).mapInArrow(coded_blocks, "block binary")
     # The text sink copies bytes as they are. It reaches any file system, and commits a repeated task only once.
-    blocks.select(F.col("block").cast("string")).write.text(f"{path}/shards", "none", _BLOCK_END)
+    writer = blocks.select(F.col("block").cast("string")).write.option("maxRecordsPerFile", BLOCKS_PER_FILE)
+    writer.text(f"{path}/shards", "none", _BLOCK_END)
     _write_index(spark, path)
     manifest = {"vocabulary": os.path.basename(vocabulary), "end_id": end_id, "ids_by_rank": ids_by_rank.tolist()}
     write_text(spark, f"{path}/manifest.json", json.dumps(manifest))
@@ -164,7 +168,7 @@ def _write_index(spark: SparkSession, path: str) -> None:
     with scratch_scope(spark):
         schema = "file string, shard long, documents long, tokens long"
         sizes = _shard_files(spark, path).mapInArrow(shard_sizes, schema)
-        placed = running_totals(materialized(sizes), [], ["shard"], ["tokens"])
+        placed = running_totals(materialized(sizes), [], ["shard", F.length("file"), "file"], ["tokens"])
         placed.select(*sizes.columns, F.col("tokens_before").alias("start")).write.parquet(f"{path}/index")
 
 

@@ -43,7 +43,7 @@ def clustered_rows():
 @pytest.mark.parametrize(
     "join", [CosineJoin(), CosineJoin(block_dimensions=3, cell_rows=8)], ids=["production", "crowded cells"]
 )
-def test_links_equal_brute_force(spark, join):
+def test_links_equal_brute_force(spark, no_broadcasts, join):
     rows = clustered_rows()
     vectors = constant_table(spark, rows, SCHEMA).withColumns({"kept": F.lit("x"), "key": F.lit(1), "id": F.lit(2)})
     found = with_embedding_classes(vectors, join).select("vec_id", "n_links", "component_id", "kept")

@@ -64,7 +64,7 @@ def test_signatures_bound_the_overlap_from_above():
     [CLOSE_COPIES, JaccardJoin(count_links=True, tile_shingles=3000, common_shingles=200, hot_documents=30)],
     ids=["production", "crowded tiles"],
 )
-def test_classes_equal_brute_force(spark, join):
+def test_classes_equal_brute_force(spark, no_broadcasts, join):
     rows = similar_rows()
     docs = documents(spark, rows).withColumns({"component_id": F.lit("x"), "id": F.lit(0)})
     assert Counter(near_duplicate_classes(docs, join).collect()) == Counter(brute_force(rows, join))

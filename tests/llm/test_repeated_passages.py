@@ -74,7 +74,7 @@ def test_copies_hardly_add_runs():
     [Passages(), Passages(50, 300, 20_000, 1500), Passages(5, 1000, 50_000, 4000)],
     ids=["production", "crowded shards", "short passages"],
 )
-def test_removal_equals_brute_force(spark, passages):
+def test_removal_equals_brute_force(spark, no_broadcasts, passages):
     rows = repetitive_rows()
     docs = documents(spark, rows).withColumns({"removed_spans": F.lit(1), "version": F.lit("x"), "start": F.lit(2)})
     found = with_repeats_removed(docs, passages).collect()

@@ -7,6 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from breachlake.llm import token_files
 from breachlake.llm.queries import BYTE_VOCABULARY
 from breachlake.llm.token_files import decode_values, encode_values, read_blocks, read_token_files, write_token_files
 from breachlake.llm.vocabularies import vocabulary_path
@@ -43,6 +44,14 @@ def test_odd_rows_come_back_in_order(spark, tmp_path):
         list(read_blocks(max(shards, key=len)[:-5]))
 
 
+def test_a_shard_that_grows_too_large_goes_on_in_further_files(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(token_files, "BLOCKS_PER_FILE", 1)
+    docs = documents(spark, [(1, " word" * 250_000)] * 3)
+    write_token_files(docs, str(tmp_path), vocabulary_path(BYTE_VOCABULARY), 0)
+    assert spark.read.parquet(str(tmp_path / "index")).count() == 3
+    assert sorted(read_token_files(spark, str(tmp_path)).select("start").collect()) == [(0,), (250_001,), (500_002,)]
+
+
 def test_an_empty_table(spark, tmp_path):
     write_token_files(documents(spark, []), str(tmp_path), vocabulary_path(BYTE_VOCABULARY), end_id=0)
     assert read_token_files(spark, str(tmp_path)).collect() == []
