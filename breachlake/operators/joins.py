@@ -38,12 +38,23 @@ def with_match_key(df: DataFrame, key: str) -> DataFrame:
 def join_one_to_one(left: DataFrame, right: DataFrame, key: str, suffix: str, how: str = "left") -> DataFrame:
     """Join tables that have one row per text key. Right-hand columns whose names are taken get ``suffix``."""
     additions = with_match_key(right, key).drop(key)
-    taken = [name for name in additions.columns if name in left.columns and name not in MATCH_KEY]
-    additions = additions.withColumnsRenamed({name: name + suffix for name in taken})
+    names = joined_names(left.columns, [name for name in additions.columns if name not in MATCH_KEY], suffix)
+    additions = additions.toDF(*(names.get(name, name) for name in additions.columns))
     joined = with_match_key(left, key).join(additions, list(MATCH_KEY), how)
     return joined if MATCH_KEY[0] in left.columns else joined.drop(*MATCH_KEY)
 
 
+def joined_names(left: Sequence[str], right: Sequence[str], suffix: str) -> dict[str, str]:
+    """Each right-hand column's name after a join. A name that is taken gets the suffix until it is free."""
+    names, used = {}, {*left, *right}
+    for name in right:
+        names[name] = name
+        while name in left and names[name] in used:
+            names[name] += suffix
+        used.add(names[name])
+    return names
+
+
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """Like joining on a list of names, except that null matches null."""
     renamed = {key: f"_right_{key}" for key in keys}

@@ -137,15 +137,17 @@ class Preprocessor:
     def num_indicators(self) -> int:
         return sum(map(self._num_indicated, self.recipe.nominals))
 
+    @property
+    def num_features(self) -> int:
+        return len(self._positions()) + self.num_indicators
+
     def feature_names(self) -> DataFrame:
         """Each ``feature`` with its ``position``, from 0."""
-        leading, trailing = self.recipe.ordinals, (*self.recipe.numbers, *self.recipe.booleans, *self.recipe.unchanged)
-        plain = [*enumerate(leading), *enumerate(trailing, len(leading) + self.num_indicators)]
-        names = constant_table(self.categories.table.sparkSession, plain, "position int, feature string")
+        names = constant_table(self.categories.table.sparkSession, self._positions(), "position int, feature string")
         for name in self.recipe.nominals:
             index, feature = self._index(name, F.col("place")), F.concat(F.lit(f"{name}_"), "category")
             own = self.categories.table.where((F.col("column_name") == name) & (index >= 0))
-            names = names.union(own.select(index + len(leading), feature))
+            names = names.union(own.select(index + len(self.recipe.ordinals), feature))
         return names
 
     def numeric_features(self) -> dict[str, Column]:
@@ -180,6 +182,18 @@ class Preprocessor:
         features = named({**self._ordinals(), "one_hot": F.col("feature_names"), **self._measures()})
         return self.with_indicator_lists(rows, row_id).select(row_id, *before, *features, *after)
 
+    def long_table(self, rows: DataFrame, row_id: str, before: Sequence[str]) -> DataFrame:
+        """The id and ``before``, once for each feature but the indicators that are 0."""
+        values = self.numeric_features()
+        shifted = F.transform("feature_indexes", lambda index: index + len(self.recipe.ordinals))
+        lists = (
+            F.concat(F.lit([position for position, _ in self._positions()]), shifted),
+            F.concat(F.lit(list(values)), "feature_names"),
+            F.concat(F.array(*values.values()), F.array_repeat(F.lit(1.0), F.size("feature_names"))),
+        )
+        features = F.inline(F.arrays_zip(*lists)).alias("feature_index", "feature", "feature_value")
+        return self.with_indicator_lists(rows, row_id).select(row_id, *before, features)
+
     def wide_table(self, rows: DataFrame, row_id: str, after: Sequence[str] = ()) -> DataFrame:
         """One column per feature, and ``after``. As a schema lives in the application, so must these names."""
         rows, indexes = self._with_indexes(rows, row_id)
@@ -198,6 +212,11 @@ class Preprocessor:
         numbers = {name: F.coalesce(name, F.lit(self.statistics[name, "median"])) for name in self.recipe.numbers}
         return named({**numbers, **{name: self._boolean(name).cast("boolean") for name in self.recipe.booleans}})
 
+    def _positions(self) -> list[tuple[int, str]]:
+        """The features other than indicators, each after its position among all."""
+        leading, trailing = self.recipe.ordinals, (*self.recipe.numbers, *self.recipe.booleans, *self.recipe.unchanged)
+        return [*enumerate(leading), *enumerate(trailing, len(leading) + self.num_indicators)]
+
     def _num_indicated(self, name: str) -> int:
         return max(self.categories.count(name) - self.recipe.drop_first, 0)
 

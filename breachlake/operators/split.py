@@ -15,10 +15,12 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from breachlake.functions.columns import ColumnOrName, Scalar, any_of, column
+from breachlake.operators.ranks import running_totals
 
 SPLIT = "split"
 TRAIN = "train"
 TEST = "test"
+FOLD = "fold"
 
 # Once no more rows than this share the prefix of a class's last test row, they are compared one by one.
 FEW_ROWS = 10_000
@@ -43,7 +45,7 @@ def with_split(
     The hash is the MD5 of ``<key>:<seed>``. A null key hashes like an empty one; the integer column ``order``
     decides between the two, and without it null comes first.
     """
-    digest = F.md5(F.concat_ws("", key, F.lit(f":{seed}")))
+    digest = _digest(key, seed)
     position = _position(digest, F.col(key).isNotNull() if order is None else column(order))
     last_rows = _last_test_rows(df.select(F.col(label).alias("class"), position.alias("position")), test_share)
     is_test = any_of(
@@ -58,6 +60,17 @@ def part(df: DataFrame, name: str) -> DataFrame:
     return df.where(F.col(SPLIT) == name)
 
 
+def with_folds(df: DataFrame, key: str, label: str, folds: int, seed: int, order: str) -> DataFrame:
+    """Add ``fold`` to a stored table, by dealing each class's rows out in the order that the split uses."""
+    hashed = df.withColumns({"_digest": _digest(key, seed), "_row": F.lit(1)})
+    numbered = running_totals(hashed, [label], ["_digest", order], ["_row"])
+    return numbered.select(*df.columns, (F.col("_row_before") % folds).cast("int").alias(FOLD))
+
+
+def _digest(key: str, seed: int) -> Column:
+    return F.md5(F.concat_ws("", key, F.lit(f":{seed}")))
+
+
 def _position(digest: Column, tie: Column) -> Column:
     return F.struct(digest.alias("digest"), tie.cast("bigint").alias("tie"))
 

@@ -67,8 +67,8 @@ MARKET_INPUTS = tuple(name for name in GOLD_RECIPE.inputs if name in MARKET.colu
 def recipe_for(recipe: Recipe, ml_table: DataFrame) -> Recipe:
     """Follow a modelling table's own columns: skip those that it lacks, and take its other numbers as measures."""
     numeric = columns_of_type(ml_table, "double", "float", "bigint", "int", "smallint", "tinyint")
-    further = (name for name in numeric if name not in (*recipe.inputs, LABEL))
-    return replace(recipe, numbers=(*recipe.numbers, *further)).restricted_to(ml_table.columns)
+    numbers = tuple(name for name in numeric if name in recipe.numbers or name not in (*recipe.inputs, LABEL))
+    return replace(recipe, numbers=numbers).restricted_to(ml_table.columns)
 
 
 def split_ml_table(lake: Lake) -> DataFrame:

@@ -79,19 +79,20 @@ def leakage_column_audit(spark: SparkSession, source_dir: str, output_dir: str |
     master = master_table(read_raw)
     audit = judge_columns(master.columns, catalog)
     removed = [row.column_name for row in audit.where(~audit.kept).collect()]
-    _store_with_checklist(lake, master.drop(*removed), catalog, read_raw)
+    store_with_checklist(lake, master.drop(*removed), catalog, read_raw)
     return audit
 
 
 def build_silver(lake: Lake, conventions: Conventions = STANDARD) -> DataFrame:
-    """Build the whole layer from the Bronze tables stored in the lake, and return the modelling table.
+    """Build the whole layer from the Bronze tables stored in the lake, and return the modelling table."""
+    return store_layer(lake, lambda dataset: lake.read(BRONZE, dataset.name), conventions)
 
-    Each table is shuffled once. Its cached rows keep that partitioning, for its own write and for the join.
-    """
 
-    def read_raw(dataset: Dataset) -> DataFrame:
-        return lake.read(BRONZE, dataset.name)
+def store_layer(lake: Lake, read_raw: RawReader, conventions: Conventions = STANDARD) -> DataFrame:
+    """Write the three tables, the master and the modelling table, and return the last.
 
+    Each table is shuffled once. Its cached rows keep that partitioning, for its own write and for the join.
+    """
     with ExitStack() as stack:
         built = in_parallel(lake.spark, *(partial(_silver_rows, read_raw, each, conventions) for each in EXTRACTS))
         tables = {each.name: stack.enter_context(cached(rows)) for each, rows in zip(EXTRACTS, built)}
@@ -121,7 +122,7 @@ def master_table(read_raw: RawReader, conventions: Conventions = STANDARD) -> Da
 
 
 def store_ml_table(lake: Lake, master: DataFrame, read_raw: RawReader) -> DataFrame:
-    return _store_with_checklist(lake, without_leaks(master), known_leak_catalog(lake.spark), read_raw)
+    return store_with_checklist(lake, without_leaks(master), known_leak_catalog(lake.spark), read_raw)
 
 
 def blank_id_positions(lake: Lake) -> dict[str | None, int]:
@@ -129,7 +130,7 @@ def blank_id_positions(lake: Lake) -> dict[str | None, int]:
     return dict(lake.read(SILVER, BLANK_IDS).collect()) if lake.has(SILVER, BLANK_IDS) else {}
 
 
-def _store_with_checklist(lake: Lake, ml_table: DataFrame, catalog: DataFrame, read_raw: RawReader) -> DataFrame:
+def store_with_checklist(lake: Lake, ml_table: DataFrame, catalog: DataFrame, read_raw: RawReader) -> DataFrame:
     blank = read_raw(INCIDENTS).where(F.isnull(KEY) | (F.col(KEY) == ""))
     stored, *_ = in_parallel(
         lake.spark,

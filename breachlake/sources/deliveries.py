@@ -19,6 +19,7 @@ from breachlake.functions.text import snake_case
 from breachlake.operators.frames import with_costly_column
 from breachlake.operators.joins import broadcast_if_small
 from breachlake.operators.ranks import with_place
+from breachlake.session import materialized
 from breachlake.sources.audit import audit_columns
 from breachlake.sources.files import whole_files
 from breachlake.sources.tables import read_table
@@ -46,6 +47,13 @@ def read_landing_folder(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
+def in_arrival_order(files: DataFrame) -> DataFrame:
+    """Add ``file_no``, each file's place by time of delivery and then id, by which its rows are then ordered."""
+    placed = with_place(files.select("file_id", "delivered_at"), [], "delivered_at", "file_id")
+    numbers = materialized(placed.select("file_id", F.col("place").alias("file_no")))
+    return files.join(broadcast_if_small(numbers), "file_id")
+
+
 def dealt_out(files: DataFrame, parts: int) -> DataFrame:
     """Spread files that come in fewer parts than there are cores. Moving text costs far less than parsing it."""
     cores = files.sparkSession.sparkContext.defaultParallelism
@@ -88,13 +96,13 @@ def rejected_records(files: DataFrame) -> DataFrame:
     return rejected.select("file_id", "dataset", "file_name", "record_no", *widths, "record")
 
 
-def bronze_rows(files: DataFrame, columns: Mapping[str, str], loaded_at: datetime) -> DataFrame:
+def bronze_rows(files: DataFrame, columns: Mapping[str, str], loaded_at: datetime, *further: Column) -> DataFrame:
     """From ``parsed`` files ``with_fingerprint``, one row per loaded record, with the ``columns`` matched by name.
 
-    ``row_no`` orders the rows by file and record. What a file holds beyond the declared columns is kept by name
-    in two maps, so that no delivery can change the table's schema: ``extra_flags`` for columns named like
-    booleans, and ``extra_text`` for the others. The audit columns and the file's ``dataset`` come last.
+    ``row_no`` orders the rows by file and record. Any ``further`` columns, such as ``extra_maps``, come before the
+    audit columns.
     """
+    file_no = F.col("file_no" if "file_no" in files.columns else "file_id")
     declared = F.lit(list(columns)).cast("array<string>")
     located = files.withColumns(
         {"places": F.transform(declared, _place_of), "extras": F.array_except("names", declared)}
@@ -103,15 +111,24 @@ def bronze_rows(files: DataFrame, columns: Mapping[str, str], loaded_at: datetim
     picked = split.where(_is_loaded()).withColumn("texts", F.transform("places", _text_at))
     texts = F.col("texts")
     return picked.select(
-        (F.col("file_id").cast("decimal(19, 0)") * _RECORDS_PER_FILE + F.col("earlier") + 1).alias(ROW_ORDER),
+        (file_no.cast("decimal(19, 0)") * _RECORDS_PER_FILE + F.col("earlier") + 1).alias(ROW_ORDER),
         *(coerced(texts[position], sql_type).alias(name) for position, (name, sql_type) in enumerate(columns.items())),
-        F.transform_values(_extras(_is_flag), lambda _, text: to_boolean(text)).alias("extra_flags"),
-        _extras(lambda name: ~_is_flag(name)).alias("extra_text"),
+        *further,
         *audit_columns(loaded_at),
-        "dataset",
     )
 
 
+def extra_maps() -> list[Column]:
+    """For ``bronze_rows``: what a file holds beyond the given columns, so that no delivery can change the schema.
+
+    ``extra_flags`` has the columns that are named like booleans, and ``extra_text`` the others.
+    """
+    return [
+        F.transform_values(_extras(_is_flag), lambda _, text: to_boolean(text)).alias("extra_flags"),
+        _extras(lambda name: ~_is_flag(name)).alias("extra_text"),
+    ]
+
+
 def cells(files: DataFrame, *, flags_only: bool = False) -> DataFrame:
     """One row per loaded record and column: ``dataset``, ``column_name`` and ``text``, which is empty if absent.
 

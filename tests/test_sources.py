@@ -77,7 +77,7 @@ def test_records_are_the_same_wherever_the_chunks_end():
 
 def test_any_file_is_hashed_exactly(spark, tmp_path):
     mark = b"\xef\xbb\xbf"
-    noise = random.Random(0).randbytes(10**6)
+    noise = random.Random(0).randbytes(20 * 2**20)
     contents = [mark, b"\n", mark + b"\n", b"a\r\n\n", mark * 2 + b"a", b"x\n" * 25_000, noise]
     for number, content in enumerate(contents):
         (tmp_path / f"{number}.csv").write_bytes(content)
