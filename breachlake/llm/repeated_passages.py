@@ -111,13 +111,13 @@ def without_repeated_passages(docs: DataFrame, passages: Passages = Passages())
 
 
 def _with_spans(docs: DataFrame, name: str, passages: Passages) -> DataFrame:
-    """Add a list of each document's repeated spans, which may overlap."""
+    """Add a list of each document's repeated spans, which may overlap. Each is one number: its start, then its end."""
     prepare_workers(docs.sparkSession)
     with scratch_scope(docs.sparkSession) as keep:
         marks = materialized(_marked(materialized(_shared_stretches(docs, passages)), passages))
         repeats = marks.where(F.isnull("text")).drop("text").union(_settled(marks.where(F.isnotnull("text")), passages))
         by_document = repeats.groupBy(F.struct("doc_id", "version").alias("document"))
-        spans = keep(by_document.agg(F.collect_set(F.struct("start", "end")).alias("spans")))
+        spans = keep(by_document.agg(F.collect_set(F.shiftleft("start", 32) + F.col("end")).alias("spans")))
     document = F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("version"))
     return with_looked_up(docs, name, document, spans, F.array(), "text")
 
@@ -238,8 +238,7 @@ def _kept_text(texts: pa.Array, spans: pa.Array) -> dict[str, list[str]]:
 
 def _covered(texts: pa.Array, spans: pa.Array) -> tuple[Ragged, np.ndarray]:
     """The bytes of the texts, and which of them lie in any of their text's spans."""
-    data, listed = Ragged.of_bytes(texts), spans.flatten()
-    starts, ends = (as_numpy(listed.field(name)) for name in ("start", "end"))
+    data, (starts, ends) = Ragged.of_bytes(texts), np.divmod(as_numpy(spans.flatten()), 2**32)
     is_covered = np.zeros(len(data.values), bool)
     is_covered[ranges(np.repeat(data.offsets[:-1], as_numpy(spans.value_lengths())) + starts, ends - starts)] = True
     return data, is_covered
