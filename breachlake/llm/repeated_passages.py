@@ -22,7 +22,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -55,7 +55,7 @@ from breachlake.llm.tasks import (
 from breachlake.operators.joins import look_up
 from breachlake.session import materialized, parallelism, scratch_scope
 
-_MESSAGES = pa.schema({"block": pa.int64(), "shard": pa.int64(), "records": pa.binary()})
+_MESSAGES = pa.schema({"block": pa.int32(), "shard": pa.int32(), "records": pa.binary()})
 
 # ``version`` is the hash of a document's text, which tells rows with the same id apart.
 _PLACE = {"doc_id": pa.int64(), "version": pa.int64(), "start": pa.int64()}
@@ -124,7 +124,7 @@ def _with_spans(docs: DataFrame, name: str, passages: Passages) -> DataFrame:
 
 def _shared_stretches(docs: DataFrame, passages: Passages) -> DataFrame:
     """The stretches of windows whose anchors several documents have, each with its route."""
-    width, tasks = passages.width, parallelism(docs.sparkSession)
+    width = passages.width
     num_blocks = num_shards = max(1, math.ceil(total_bytes(docs) / passages.block_bytes))
 
     def report(key: tuple[pa.Scalar, ...], block: pa.Table) -> pa.Table:
@@ -141,11 +141,13 @@ def _shared_stretches(docs: DataFrame, passages: Passages) -> DataFrame:
             return _STRETCHES.empty_table()
         return routed_stretches(block, anchor_runs(block["text"], width, num_shards), answers, width)
 
-    blocks = _segments(docs, passages, num_blocks).repartition(tasks, "block").groupBy("block")
+    def dealt_by(rows: DataFrame, number: str) -> GroupedData:
+        return rows.repartitionById(min(num_blocks, parallelism(docs.sparkSession)), number).groupBy(number)
+
+    blocks = dealt_by(_segments(docs, passages, num_blocks), "block")
     reports = blocks.applyInArrow(report, from_arrow_schema(_MESSAGES))
-    answers = reports.repartition(tasks, "shard").groupBy("shard").applyInArrow(answer, reports.schema)
-    answered = blocks.cogroup(answers.repartition(tasks, "block").groupBy("block"))
-    return answered.applyInArrow(cut, from_arrow_schema(_STRETCHES))
+    answers = dealt_by(reports, "shard").applyInArrow(answer, reports.schema)
+    return blocks.cogroup(dealt_by(answers, "block")).applyInArrow(cut, from_arrow_schema(_STRETCHES))
 
 
 def _segments(docs: DataFrame, passages: Passages, num_blocks: int) -> DataFrame:
@@ -154,7 +156,7 @@ def _segments(docs: DataFrame, passages: Passages, num_blocks: int) -> DataFrame
     last_window = F.length("text") - passages.width
     offsets = F.explode(F.sequence(F.lit(0), last_window, F.lit(passages.segment_bytes)))
     segment = F.substring("text", F.col("offset") + 1, passages.segment_bytes + passages.width - 1)
-    block = F.pmod(F.xxhash64("doc_id", "version", "offset"), F.lit(num_blocks))
+    block = F.pmod(F.xxhash64("doc_id", "version", "offset"), F.lit(num_blocks)).cast("int")
     long_enough = texts.where(F.isnotnull("doc_id") & (last_window >= 0))
     return long_enough.withColumn("offset", offsets).withColumns({"text": segment, "block": block})
 
