@@ -74,6 +74,8 @@ class JaccardJoin:
     def __post_init__(self) -> None:
         if not 0 < self.threshold <= 1 or self.shingle_words < 1:
             raise ValueError("The threshold lies above 0 and up to 1, and a shingle has at least one word.")
+        # A float such as 0.8 stands for its decimal value, so that a similarity of exactly that much links.
+        object.__setattr__(self, "threshold", Fraction(self.threshold).limit_denominator())
 
 
 def near_duplicate_classes(docs: DataFrame, join: JaccardJoin = JaccardJoin()) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from breachlake.llm import queries
 from tests.comparison import assert_same_rows, by_definition, run_sql
-from tests.llm.corpus import checksum, library_ids
+from tests.llm.corpus import checksum, documents, library_ids
 from tests.llm.test_repeated_passages import brute_force
 
 
@@ -81,3 +81,23 @@ def test_held_out_quality_is_predicted(spark, sample_dir):
     labelled = scores.join(queries.read_corpus_table(spark, sample_dir, "labels"), "doc_id")
     predicted = dict(labelled.groupBy("quality").avg("predicted").collect())
     assert predicted[1] > 0.97 and predicted[0] < 0.1
+
+
+@pytest.mark.parametrize("text", [None, "é" * 300_000 + " word" * 400_000], ids=["null", "very long"])
+def test_a_corpus_of_one_odd_document(spark, tmp_path, text):
+    docs = documents(spark, [(1, text, None, None, None, 1)], ", lang string, source string, n_chars long, quality int")
+    for name in ("documents", "labels"):
+        docs.write.parquet(str(tmp_path / f"{name}.parquet"))
+    per_document = [
+        queries.document_token_counts,
+        queries.source_mix,
+        queries.repeated_passage_removal,
+        queries.document_quality_verdicts,
+        queries.near_duplicate_documents,
+        queries.document_quality_scores,
+        queries.exported_token_ids,
+        queries.packed_sequences,
+    ]
+    for query in per_document:
+        rows = query(spark, str(tmp_path)).collect()
+        assert {row.doc_id for row in rows} == {1} and None not in rows[0], query.__name__
