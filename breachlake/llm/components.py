@@ -2,30 +2,40 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from breachlake.functions.columns import as_rows
+from breachlake.llm.tasks import prepare_workers
 from breachlake.operators.joins import look_up
 from breachlake.session import materialized, scratch_scope
 
+# No more links than this, 16 bytes each, are finished by one task in place of further iterations.
+FEW_LINKS = 200_000
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """From links between ``id`` and ``partner``: a stored table of each ``id`` and its ``component``, the smallest.
 
     An id that is the smallest of its component has no row. This is the alternating large-star and small-star
-    algorithm (Kiveris et al., 2014). It needs few rounds even for long chains, and the links never grow in number.
+    algorithm (Kiveris et al., 2014). It needs few iterations even for long chains, and links never grow in number.
     A node's neighbours are only ever reduced to their minimum, so a node may have any number of them.
     """
+    prepare_workers(links.sparkSession)
     with scratch_scope(links.sparkSession) as keep:
         links = materialized(_downwards(links))
-        while not _are_stars(links):
+        while links.count() > FEW_LINKS:
+            if _are_stars(links):
+                return keep(links.withColumnRenamed("partner", "component"))
             jumped = _with_lowest(links, "partner").select("id", F.coalesce("lowest", "partner").alias("partner"))
             moved = F.when(F.col("partner") == F.col("lowest"), F.col("id")).otherwise(F.col("partner"))
             gathered = _with_lowest(materialized(jumped), "id").select(moved, "lowest").toDF("id", "partner")
             links = materialized(_downwards(gathered))
-        return keep(links.withColumnRenamed("partner", "component"))
+        return keep(links.coalesce(1).mapInArrow(_finished, "id long, component long"))
 
 
 def merge_labels(labels: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -38,6 +48,13 @@ def merge_labels(labels: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.
     return labels
 
 
+def _finished(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    if links := [np.column_stack(batch.columns) for batch in batches]:
+        ids, places = np.unique(np.concatenate(links), return_inverse=True)
+        components = ids[merge_labels(np.arange(len(ids)), *places.reshape(-1, 2).T)]
+        yield pa.record_batch({"id": ids, "component": components}).filter(ids != components)
+
+
 def _downwards(links: DataFrame) -> DataFrame:
     """Each link once, from its larger ``id`` to its smaller ``partner``."""
     proper = links.where(F.col("id") != F.col("partner"))

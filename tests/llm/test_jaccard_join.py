@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from breachlake.llm.components import connected_components
+from breachlake.llm import components
 from breachlake.llm.jaccard_join import JaccardJoin, near_duplicate_classes, without_near_duplicates
 from breachlake.llm.queries import CLOSE_COPIES
 from breachlake.llm.shingles import Signatures, bitmap_signatures, overlap, shingle_sets
@@ -77,10 +77,12 @@ def test_one_row_of_each_class_stays(spark):
     assert Counter(kept.collect()) == Counter((*row, 1) for row in [rows[0], *rows[3:]])
 
 
-def test_components_of_a_long_chain_and_a_large_star(spark, either_scale):
+@pytest.mark.parametrize("few_links", [components.FEW_LINKS, 0])
+def test_components_of_a_long_chain_and_a_large_star(spark, either_scale, monkeypatch, few_links):
+    monkeypatch.setattr(components, "FEW_LINKS", few_links)
     chain = random.Random(0).sample(range(60), 60)
     links = [*zip(chain, chain[1:]), *((500, leaf) for leaf in range(100, 400)), (7000, 7000)]
-    found = connected_components(constant_table(spark, links, "id long, partner long")).collect()
+    found = components.connected_components(constant_table(spark, links, "id long, partner long")).collect()
     assert sorted(found) == sorted((node, root) for node, root in smallest_reachable(links).items() if node != root)
 
 
