@@ -102,7 +102,8 @@ class Mix:
     def _excerpts(self, wanted: DataFrame) -> tuple[DataFrame, Column]:
         """Per row of ``wanted``, its document cut down to its ``spans``; and the column that holds that row."""
         key, copy, request = unused_name(), unused_name(), unused_name()
-        keyed = self.docs.withColumn(key, _document_key())
+        # With the stored key's very type, choosing among copies and joining share one shuffle.
+        keyed = self.docs.withColumn(key, _document_key().cast(wanted.schema["key"].dataType))
         place = F.row_number().over(Window.partitionBy(key).orderBy(key))
         single = keyed.withColumn(copy, place).where(F.col(copy) == 1)
         joined = single.join(wanted.select(F.col("key").alias(key), F.struct("*").alias(request)), key)

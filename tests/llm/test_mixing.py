@@ -1,3 +1,4 @@
+import re
 from collections import Counter
 from dataclasses import replace
 
@@ -6,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from breachlake.llm.mixing import Mixing, capped_targets, draw_counts, permuted, plan_mix, repeating_weights
+from breachlake.llm.queries import read_corpus_table
 from tests.llm.corpus import documents, odd_rows, words_of
 
 SMALL = Mixing(block_words=16, shard_blocks=3)
@@ -55,6 +57,11 @@ def test_counts_documents_and_blocks_tell_of_the_same_words(spark):
     assert Counter(plan_mix(docs, WEIGHTS, replace(SMALL, seed=1)).taken().collect()) != Counter(taken)
 
 
+def test_texts_are_shuffled_once(spark, sample_dir, no_broadcasts, capsys):
+    plan_mix(read_corpus_table(spark, sample_dir), WEIGHTS).documents().explain("formatted")
+    assert len(re.findall(r"\) Exchange\nInput.* text#", capsys.readouterr().out)) == 1
+
+
 def test_odd_rows_that_are_taken_whole_keep_their_texts(spark):
     rows = odd_rows()
     mix = plan_mix(documents(spark, rows).withColumn("source", F.lit(None).cast("string")), WEIGHTS, Mixing(share=2))
