@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from breachlake.functions.columns import column
+from breachlake.functions.columns import column, named
 from breachlake.operators.frames import constant_table, per_column
 from breachlake.operators.quantiles import QUARTILES, sorted_columns
 from breachlake.session import in_parallel
@@ -44,30 +44,26 @@ def missingness(counts: DataFrame) -> DataFrame:
 
 
 def exact_profile(df: DataFrame, columns: Sequence[str], order: str) -> DataFrame:
-    """Per column: type, rows, nulls, distinct values and, for text, the first value by ``order``."""
+    """Per column, from one scan: type, rows, nulls, distinct values and, for text, the first value by ``order``."""
+    is_null = F.isnull("text") & F.isnull("number")
+    counts = {
+        "num_rows": F.sum("rows"),
+        "nulls": F.sum(F.when(is_null, F.col("rows"))),
+        "distinct_values": F.count_if(~is_null),
+    }
+    example = F.min_by("text", F.when(F.isnotnull("text"), F.col("first"))).alias("example")
+    measured = _distinct_cells(df, columns, order).groupBy("position").agg(*named(counts), example)
     types = dict(df.dtypes)
-    num_rows, position, no_text = F.count("*"), F.col(order), F.lit(None).cast("string")
-
-    def statistics(name: str) -> dict[str, Column]:
-        value = column(name)
-        return {
-            "column_type": F.lit(types[name]),
-            "num_rows": num_rows,
-            "nulls": num_rows - F.count(value),
-            "example": F.min_by(value, F.when(value.isNotNull(), position)) if types[name] == "string" else no_text,
-        }
-
-    profile = per_column(df, columns, statistics).join(distinct_counts(df, columns), "column_name", "left")
-    return profile.fillna({"distinct_values": 0}).select(
-        "column_name", "column_type", "num_rows", "nulls", "distinct_values", "example"
-    )
+    listed = [(position, name, types[name]) for position, name in enumerate(columns)]
+    names = constant_table(df.sparkSession, listed, "position int, column_name string, column_type string")
+    return names.join(measured, "position", "left").drop("position").fillna(0, list(counts))
 
 
-def distinct_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The exact number of ``distinct_values`` of each column that has any.
+def _distinct_cells(df: DataFrame, columns: Sequence[str], order: str) -> DataFrame:
+    """Each value of the column at each ``position``, null included, with its ``rows`` and its ``first`` by ``order``.
 
     Several ``count_distinct`` in one aggregation would shuffle a slot for every column along with each value.
-    Here a value travels with two slots, one for text and one for numbers.
+    Here a value travels with two slots, ``text`` and ``number``.
     """
     types = dict(df.dtypes)
     no_text, no_number = F.lit(None).cast("string").alias("text"), F.lit(None).cast("double").alias("number")
@@ -77,10 +73,9 @@ def distinct_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
             return F.struct(no_text, column(name).cast("double").alias("number"))
         return F.struct(column(name).cast("string").alias("text"), no_number)
 
-    cells = df.select(F.posexplode(F.array(*map(cell, columns))).alias("position", "cell")).select("position", "cell.*")
-    counts = cells.dropna(how="all", subset=["text", "number"]).distinct().groupBy("position").count()
-    names = F.lit(list(columns))
-    return counts.select(names[F.col("position")].alias("column_name"), F.col("count").alias("distinct_values"))
+    cells = F.posexplode(F.array(*map(cell, columns))).alias("position", "cell")
+    by_value = df.select(column(order).alias("first"), cells).groupBy("position", "cell.text", "cell.number")
+    return by_value.agg(F.count("*").alias("rows"), F.min("first").alias("first"))
 
 
 def approximate_profile(df: DataFrame, columns: Sequence[str]) -> DataFrame:

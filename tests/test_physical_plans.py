@@ -12,6 +12,7 @@ from breachlake.plans.bronze.ingest import bronze_ingest_files
 from breachlake.plans.exploration.overview import top_countries
 from breachlake.plans.gold.steps import robust_scaling
 from breachlake.plans.quality.checks import financial_quality_rules
+from breachlake.plans.quality.profiling import column_profile
 from breachlake.plans.silver.audits import incident_calendar_features
 from breachlake.plans.silver.conventions import STANDARD
 from breachlake.plans.silver.tables import MASTER, build_silver
@@ -78,6 +79,10 @@ def test_a_job_reads_only_the_columns_that_it_needs(spark, sample_dir, plan_of):
     assert schemas == ["struct<row_no:bigint,incident_id:string,country_hq:string>"]
 
 
+def test_the_profile_scans_each_table_once(spark, sample_dir, plan_of):
+    assert plan_of(column_profile(spark, sample_dir)).count("FileScan") == len(EXTRACTS)
+
+
 def test_quality_rules_shuffle_fingerprints_and_not_rows(spark, sample_dir, plan_of):
     shuffled = re.findall(r"\) Exchange\nInput.*", plan_of(financial_quality_rules(spark, sample_dir), "formatted"))
     assert any("incident_id" in columns for columns in shuffled)
