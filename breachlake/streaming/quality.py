@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -45,7 +49,7 @@ def stream_quality_rules(
             add_to_totals(totals, messages.drop("update_id").withColumn("messages", F.lit(1)), ["sent_day"], version)
 
     feed = stream_table(spark, source_dir, UPDATES, pace.files_per_batch)
-    follow(_first_arrivals(_judged(feed)), lake, DAILY_TOTALS, pace, add_batch, output_mode="update")
+    follow(_first_arrivals(_judged(feed)), lake, DAILY_TOTALS, pace, add_batch)
     by_rule = totals.read_latest().unpivot(["sent_day", "messages"], MONITORED_RULES, "rule_id", "affected_records")
     outcome = status(F.col("affected_records"), F.lit(CRITICAL)).alias("status")
     return by_rule.select("sent_day", "rule_id", "messages", "affected_records", outcome)
@@ -58,17 +62,14 @@ def _judged(feed: DataFrame) -> DataFrame:
 
 
 def _first_arrivals(messages: DataFrame) -> DataFrame:
-    """In update mode, each message in the batch in which it first arrives, and never again.
+    """Each message in the batch in which it first arrives, and never again.
 
-    ``dropDuplicates`` would send all copies of a message to one task. An aggregation merges them before the
-    shuffle. A message is new if all its arrivals so far have the same batch time, which a repeated batch keeps.
-    A repeat may come at any time, so the state keeps one small entry per message for good.
+    A repeat may come at any time, so the state keeps every id for good, and nothing else. All copies of a message go
+    to one task and Spark doesn't merge them before that shuffle, so each Arrow batch passes on only one of them.
     """
-    content = (F.max(name).alias(name) for name in messages.columns if name != "update_id")
-    return (
-        messages.withColumn("_batch_time", F.current_timestamp())
-        .groupBy("update_id")
-        .agg(*content, (F.min("_batch_time") == F.max("_batch_time")).alias("_is_new"))
-        .where("_is_new")
-        .drop("_is_new")
-    )
+
+    def one_per_id(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(pc.index_in(batch["update_id"].unique(), batch["update_id"]))
+
+    return messages.mapInArrow(one_per_id, messages.schema).dropDuplicates(["update_id"])

@@ -32,14 +32,7 @@ class Pace:
 CATCH_UP = Pace()
 
 
-def follow(
-    stream: DataFrame,
-    lake: Lake,
-    name: str,
-    pace: Pace,
-    handle: Callable[[DataFrame, int], None],
-    output_mode: str = "append",
-) -> None:
+def follow(stream: DataFrame, lake: Lake, name: str, pace: Pace, handle: Callable[[DataFrame, int], None]) -> None:
     """Pass each micro-batch to ``handle``, with the version under which it is to store its results.
 
     Versions count from 1. After a stop Spark repeats the last batch with the same rows and the same version,
@@ -48,7 +41,6 @@ def follow(
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     writer = (
         stream.writeStream.foreachBatch(lambda batch, batch_id: handle(batch, batch_id + 1))
-        .outputMode(output_mode)
         .option("checkpointLocation", lake.path(META, f"streams/{name}"))
         .trigger(**trigger)
     )

@@ -10,10 +10,10 @@ from breachlake.datasets import EXTRACTS, INCIDENTS, UPDATES
 from breachlake.plans.modelling.training import BEST_MODEL
 from breachlake.plans.silver.revisions import current_incidents, incident_revision_upsert
 from breachlake.sources import files, models, versions
-from breachlake.sources.lake import MODELS, Lake
+from breachlake.sources.lake import META, MODELS, Lake
 from breachlake.streaming.bronze import read_streamed, stream_bronze_ingest
 from breachlake.streaming.incidents import stream_new_incidents, stream_year_vector_counts
-from breachlake.streaming.quality import stream_quality_rules
+from breachlake.streaming.quality import DAILY_TOTALS, stream_quality_rules
 from breachlake.streaming.runner import Pace
 from breachlake.streaming.scoring import stream_incident_scoring
 from tests.brute_force import feature_rows, path_through, read_deliveries
@@ -68,6 +68,17 @@ def test_state_is_kept_in_rocksdb_and_the_session_is_left_as_it_was(spark, awkwa
     assert spark.conf.getAll == settings
 
 
+def test_a_message_sent_very_often_counts_once_and_only_ids_are_remembered(spark, tmp_path):
+    tables = awkward_tables()
+    feed, lake = tables[UPDATES.name], Lake(spark, str(tmp_path / "lake"))
+    source_dir = write_tables(tmp_path / "raw", {**tables, UPDATES.name: feed + feed[:1] * 3000})
+    result = stream_quality_rules(spark, source_dir, lake.root)
+    assert_same_rows(result, by_definition("stream_quality_rules", source_dir))
+    state = spark.read.load(lake.path(META, f"streams/{DAILY_TOTALS}"), format="statestore")
+    assert state.select("key.*").columns == ["update_id"]
+    assert {kind for _, kind in state.select("value.*").dtypes} == {"void"}
+
+
 def test_a_stopped_merge_leaves_the_old_table_and_a_repeated_one_changes_nothing(spark, awkward_dir, tmp_path):
     def merge():
         return incident_revision_upsert(spark, awkward_dir, str(tmp_path))
