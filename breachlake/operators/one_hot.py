@@ -48,6 +48,11 @@ class Categories:
         records = [(name, value, place) for name, values in inline.items() for place, value in enumerate(values)]
         return cls(constant_table(spark, records, _SCHEMA), inline)
 
+    def restricted_to(self, names: Sequence[str]) -> Categories:
+        if self.inline is None:
+            return Categories(self.table.where(F.col("column_name").isin(list(names))), None)
+        return self.listed(self.table.sparkSession, {name: self.inline[name] for name in self.inline if name in names})
+
     def count(self, name: str) -> int:
         return self._summary.get(name, (0, None))[0]
 

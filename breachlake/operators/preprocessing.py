@@ -7,9 +7,9 @@ encoder drops the last category, not the first.
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
-from functools import partial
+from itertools import chain
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -89,37 +89,30 @@ class Recipe:
 
     def fit(self, train: DataFrame) -> Preprocessor:
         """Learn the statistics in a few scans of ``train`` that shuffle only counts and distinct categories."""
-        fits = (partial(fit, train) for fit in (self._fit_numbers, self._fit_modes, self._fit_categories))
-        numeric, modes, categories = in_parallel(train.sparkSession, *fits)
-        return Preprocessor(self, {**numeric, **modes}, categories)
+        return fit_recipes(train, self)[0]
 
     def category(self, name: str) -> Column:
         return F.coalesce(name, F.lit(self.missing_category))
 
-    def _fit_numbers(self, train: DataFrame) -> Statistics:
-        """Each step is fitted on the output of the one before, yet all share the same scans."""
-        fitted: Statistics = {}
-        fractions = QUARTILES.values() if self.capped or self.scaled else [0.5]
-        for name, ordered in sorted_columns(train, self.numbers, fractions, fillable=self.scaled).items():
-            if name in self.capped:
-                limits = OutlierLimits.of(ordered)
-                fitted[name, "lower_cap"], fitted[name, "upper_cap"] = limits.lower_cap, limits.upper_cap
-                ordered = ordered.clipped(limits.lower_cap, limits.upper_cap)
-            median = fitted[name, "median"] = ordered.quantile(0.5)
-            if self.scaled:
-                fitted[name, "scale"] = None if median is None else _divisor(ordered.filled(median))
-        return fitted
-
-    def _fit_modes(self, train: DataFrame) -> Statistics:
-        majorities = (2 * F.sum(F.col(name).cast("int")) > F.count(name) for name in self.booleans)
-        modes = train.agg(*(majority.cast("double") for majority in majorities)).first() if self.booleans else ()
-        return {(name, "mode"): mode for name, mode in zip(self.booleans, modes)}
-
-    def _fit_categories(self, train: DataFrame) -> Categories:
-        if not self.nominals:
-            return Categories.listed(train.sparkSession, {})
-        values = train.select(*named({name: self.category(name) for name in self.nominals}))
-        return Categories.of(values.unpivot([], list(self.nominals), "column_name", "category").distinct())
+
+def fit_recipes(train: DataFrame, *recipes: Recipe) -> list[Preprocessor]:
+    """Fit several recipes with the scans that one would take. They must agree on the ``missing_category``."""
+    if len({recipe.missing_category for recipe in recipes}) != 1:
+        raise ValueError("Recipes that are fitted together must have the same missing_category.")
+    numbers = _union(recipe.numbers for recipe in recipes)
+    scaled = any(recipe.scaled for recipe in recipes)
+    fractions = QUARTILES.values() if scaled or any(recipe.capped for recipe in recipes) else [0.5]
+    nominals = {name: recipe.category(name) for recipe in recipes for name in recipe.nominals}
+    ordered, modes, categories = in_parallel(
+        train.sparkSession,
+        lambda: sorted_columns(train, numbers, fractions, fillable=scaled),
+        lambda: _fit_modes(train, _union(recipe.booleans for recipe in recipes)),
+        lambda: _fit_categories(train, nominals),
+    )
+    return [
+        Preprocessor(recipe, _statistics(recipe, ordered, modes), categories.restricted_to(recipe.nominals))
+        for recipe in recipes
+    ]
 
 
 @dataclass(frozen=True)
@@ -272,6 +265,37 @@ def feature_columns(feature_names: Sequence[str]) -> list[str]:
     return columns
 
 
+def _union(groups: Iterable[Sequence[str]]) -> list[str]:
+    return list(dict.fromkeys(chain.from_iterable(groups)))
+
+
+def _fit_modes(train: DataFrame, booleans: Sequence[str]) -> dict[str, float | None]:
+    majorities = ((2 * F.sum(F.col(name).cast("int")) > F.count(name)).cast("double") for name in booleans)
+    return dict(zip(booleans, train.agg(*majorities).first())) if booleans else {}
+
+
+def _fit_categories(train: DataFrame, nominals: Mapping[str, Column]) -> Categories:
+    if not nominals:
+        return Categories.listed(train.sparkSession, {})
+    cells = train.select(*named(nominals)).unpivot([], list(nominals), "column_name", "category")
+    return Categories.of(cells.distinct())
+
+
+def _statistics(recipe: Recipe, columns: Mapping[str, SortedColumn], modes: Mapping[str, float | None]) -> Statistics:
+    """Each step is fitted on the output of the one before, without a further scan."""
+    fitted: Statistics = {}
+    for name in recipe.numbers:
+        ordered = columns[name]
+        if name in recipe.capped:
+            limits = OutlierLimits.of(ordered)
+            fitted[name, "lower_cap"], fitted[name, "upper_cap"] = limits.lower_cap, limits.upper_cap
+            ordered = ordered.clipped(limits.lower_cap, limits.upper_cap)
+        median = fitted[name, "median"] = ordered.quantile(0.5)
+        if recipe.scaled:
+            fitted[name, "scale"] = None if median is None else _divisor(ordered.filled(median))
+    return fitted | {(name, "mode"): modes[name] for name in recipe.booleans}
+
+
 def _divisor(ordered: SortedColumn) -> float:
     """The interquartile range, or 1 if that is zero."""
     return (ordered.quantile(0.75) - ordered.quantile(0.25)) or 1.0

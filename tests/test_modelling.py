@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 from breachlake.datasets import INCIDENTS, LABEL, LEAKAGE_CATALOG
 from breachlake.operators import one_hot
 from breachlake.operators.frames import constant_table
-from breachlake.operators.preprocessing import Recipe
+from breachlake.operators.preprocessing import Recipe, fit_recipes
 from breachlake.operators.split import part
 from breachlake.operators.tree_growth import fit_binned_trees, fit_exact_tree
 from breachlake.operators.trees import Features, Model, Node, TreeSettings
-from breachlake.plans.gold.recipes import GOLD_RECIPE, MEASURES, split_incidents
+from breachlake.plans.gold.recipes import BASELINE_RECIPE, GOLD_RECIPE, MEASURES, split_incidents
 from breachlake.plans.gold.report import report_model_readiness
 from breachlake.plans.gold.steps import baseline_feature_table, one_hot_encoding, stratified_split
 from breachlake.plans.gold.tables import (
@@ -121,6 +121,26 @@ def test_test_rows_never_move_the_fitted_state_and_saving_loses_nothing(spark, a
     assert sorted(loaded.feature_names().collect()) == sorted(fitted.feature_names().collect())
 
 
+@pytest.mark.parametrize("inline_categories", [6, one_hot.INLINE_CATEGORIES])
+def test_recipes_fitted_together_learn_what_each_learns_alone(spark, awkward_dir, monkeypatch, inline_categories):
+    train = part(split_incidents(spark, awkward_dir, GOLD_RECIPE.inputs), "train")
+    alone = [recipe.fit(train) for recipe in (GOLD_RECIPE, BASELINE_RECIPE)]
+    monkeypatch.setattr(one_hot, "INLINE_CATEGORIES", inline_categories)
+    for single, shared in zip(alone, fit_recipes(train, GOLD_RECIPE, BASELINE_RECIPE), strict=True):
+        assert shared.statistics == single.statistics
+        assert sorted(shared.categories.table.collect()) == sorted(single.categories.table.collect())
+    with pytest.raises(ValueError, match="missing_category"):
+        fit_recipes(train, GOLD_RECIPE, Recipe())
+
+
+def test_trees_are_the_same_whether_all_indicators_are_fetched_or_only_the_best(spark, awkward_dir):
+    train = part(split_incidents(spark, awkward_dir, GOLD_RECIPE.inputs), "train")
+    fitted, settings = GOLD_RECIPE.fit(train), [TreeSettings("tree", kind, 4, 2) for kind in ("gini", "entropy")]
+    trees = fit_binned_trees(train, Features.of(fitted), LABEL, settings)
+    assert any((node.feature or "").startswith(GOLD_RECIPE.nominals) for tree in trees for node in tree.nodes.values())
+    assert fit_binned_trees(train, Features.of(fitted), LABEL, settings, fitted.num_indicators) == trees
+
+
 @pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir"])
 def test_the_exact_tree_is_the_brute_force_tree(spark, request, tables):
     source_dir = request.getfixturevalue(tables)
