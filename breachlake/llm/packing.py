@@ -87,6 +87,21 @@ def pack_documents(docs: DataFrame, vocabulary: str, end_id: int, packing: Packi
     return ordered.groupBy("pool").applyInArrow(pack_pool, PIECE_SCHEMA)
 
 
+def padded_sequences(pieces: DataFrame, pad_id: int) -> DataFrame:
+    """From ``pack_documents``, one row per sequence as a trainer reads it, with its ``ids`` padded to its ``tier``.
+
+    ``doc_ids`` and ``lengths`` list its pieces in order, so that attention can be kept inside each. A group has at
+    most as many pieces as its tier has ids. A null ``doc_id`` stays in the list, and no pieces give no sequences.
+    """
+    place = ["step_id", "device", "sequence_id", "tier"]
+    parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "length", "ids")))
+    ids = F.aggregate("parts.ids", F.lit(b""), lambda before, own: F.concat(before, own))
+    size, padding = (F.col("tier") * TOKEN_ID.itemsize).cast("int"), F.lit(np.array(pad_id, TOKEN_ID).tobytes())
+    sequences = pieces.groupBy(*place).agg(parts.alias("parts"))
+    listed = sequences.withColumns({"doc_ids": F.col("parts.doc_id"), "lengths": F.col("parts.length")})
+    return listed.withColumn("ids", F.rpad(ids, size, padding)).drop("parts")
+
+
 def pack_tiers(lengths: Sequence[int], tiers: Sequence[int]) -> dict[int, list[list[Piece]]]:
     """The sequences of each tier, for documents of the given lengths."""
     waiting = [Piece(length, document, 0) for document, length in enumerate(lengths)]

@@ -5,7 +5,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from breachlake.llm.packing import Packing, Piece, balanced_steps, pack_documents, pack_tiers
+from breachlake.llm.packing import Packing, Piece, balanced_steps, pack_documents, pack_tiers, padded_sequences
 from breachlake.llm.queries import WORD_VOCABULARY
 from breachlake.llm.vocabularies import vocabulary_path
 from tests.llm.corpus import documents, library_ids, odd_rows, prose
@@ -60,3 +60,16 @@ def test_odd_rows_can_be_put_together_again(spark):
 
 def test_an_empty_table(spark):
     assert pack_documents(documents(spark, []), vocabulary_path(WORD_VOCABULARY), 2).collect() == []
+
+
+def test_padded_sequences_hold_their_pieces_in_order_and_then_padding(spark):
+    pieces = pack_documents(documents(spark, odd_rows(3000)), vocabulary_path(WORD_VOCABULARY), end_id=2)
+    placed, sequences = pieces.orderBy("offset").collect(), padded_sequences(pieces, pad_id=70_000).collect()
+    assert sorted(row.sequence_id for row in sequences) == sorted({piece.sequence_id for piece in placed})
+    assert any(sum(row.lengths) < row.tier for row in sequences)
+    for row in sequences:
+        own = [piece for piece in placed if piece.sequence_id == row.sequence_id]
+        assert list(zip(row.doc_ids, row.lengths)) == [(piece.doc_id, piece.length) for piece in own]
+        padding = (70_000).to_bytes(4, "little") * (row.tier - sum(row.lengths))
+        assert row.ids == b"".join(piece.ids for piece in own) + padding
+    assert padded_sequences(pieces.limit(0), pad_id=0).collect() == []
