@@ -35,6 +35,9 @@ _CONTENT = byte_set((string.ascii_letters + string.digits).encode() + bytes(rang
 # The entropy of prose grows with its length up to about this many tokens, and then levels off.
 _ENTROPY_TOKENS = 128
 
+# A worker holds several vocabularies here, which leaves less room for intermediate arrays.
+_SLICE_BYTES = 512 * 1024
+
 
 class Band(NamedTuple):
     """What a kept document may measure, as the mean over the vocabularies. See ``fertility``."""
@@ -102,7 +105,7 @@ def with_quality_verdicts(
         "low_entropy": F.col("token_entropy") < band.min_token_entropy,
     }
     verdict = {"base_failed": base["few_words"] | base["repeated_words"], "reasons": names_where(base | by_tokens)}
-    judged = with_computed(docs, measure, _MEASURES, "text").withColumns(verdict)
+    judged = with_computed(docs, measure, _MEASURES, "text", slice_bytes=_SLICE_BYTES).withColumns(verdict)
     return judged.withColumn("kept", F.size("reasons") == 0)
 
 

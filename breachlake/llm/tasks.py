@@ -37,7 +37,12 @@ def prepare_workers(spark: SparkSession) -> None:
 
 
 def with_computed(
-    df: DataFrame, compute: Callable[..., Mapping[str, Any]], schema: str, text: ColumnOrName, *others: ColumnOrName
+    df: DataFrame,
+    compute: Callable[..., Mapping[str, Any]],
+    schema: str,
+    text: ColumnOrName,
+    *others: ColumnOrName,
+    slice_bytes: int = SLICE_BYTES,
 ) -> DataFrame:
     """Add the columns of ``schema``, replacing any of the same name. No other column leaves the JVM.
 
@@ -48,7 +53,7 @@ def with_computed(
     arrow_schema = to_arrow_schema(struct)
 
     def in_slices(*columns: pa.Array) -> pa.Array:
-        results = (compute(*(column[part] for column in columns)) for part in text_portions(columns[0]))
+        results = (compute(*(column[part] for column in columns)) for part in text_portions(columns[0], slice_bytes))
         batches = [pa.RecordBatch.from_pydict(dict(result), arrow_schema) for result in results]
         return pa.concat_batches(batches or [pa.RecordBatch.from_pylist([], arrow_schema)]).to_struct_array()
 

@@ -8,16 +8,20 @@ be merged. A tokenizer for which no such places are known gets each text whole.
 
 from __future__ import annotations
 
+import ctypes
 import json
 import os
 import string
+import sys
 from abc import ABC, abstractmethod
 from itertools import batched
 from threading import Timer
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
@@ -37,7 +41,7 @@ TOKEN_ID = np.dtype("<u4")
 
 # Workers outlive a stage, and the next one may need the memory that a vocabulary takes.
 _IDLE_SECONDS = 10
-_LOADED: dict[str, tuple[Vocabulary, Timer]] = {}
+_LOADED: dict[str, _Loaded] = {}
 
 _SPACE_MARK = "▁"
 
@@ -65,16 +69,41 @@ def vocabulary_path(name: str, folder: str | None = None) -> str:
 
 def load_vocabulary(path: str) -> Vocabulary:
     """A sentencepiece ``.model`` or a tokenizers ``.json`` file. A process keeps it while it goes on asking for it."""
-    vocabulary, expiry = _LOADED.pop(path, (None, None))
-    if expiry:
-        expiry.cancel()
-    vocabulary = vocabulary or (PieceVocabulary(path) if path.endswith(".model") else JsonVocabulary(path))
+    task, held = TaskContext.get(), _LOADED.pop(path, None)
+    stage = task.stageId() if task else None
+    if held:
+        held.expiry.cancel()
+        vocabulary = held.vocabulary
+    else:
+        _make_room(stage)
+        vocabulary = PieceVocabulary(path) if path.endswith(".model") else JsonVocabulary(path)
     expiry = Timer(_IDLE_SECONDS, _LOADED.pop, (path, None))
-    _LOADED[path], expiry.daemon = (vocabulary, expiry), True
+    _LOADED[path], expiry.daemon = _Loaded(vocabulary, stage, expiry), True
     expiry.start()
     return vocabulary
 
 
+class _Loaded(NamedTuple):
+    vocabulary: Vocabulary
+    last_stage: int | None
+    expiry: Timer
+
+
+def _make_room(stage: int | None) -> None:
+    """Drop the vocabularies that only other stages have used, and hand the memory that those left behind back."""
+    for path in [path for path, held in _LOADED.copy().items() if held.last_stage != stage]:
+        _unload(path)
+    # Arrow's allocator and glibc's each keep freed pages, which the other can't use.
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
+def _unload(path: str) -> None:
+    if held := _LOADED.pop(path, None):
+        held.expiry.cancel()
+
+
 class Vocabulary(ABC):
     def __init__(self, size: int) -> None:
         self.size = size

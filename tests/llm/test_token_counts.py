@@ -1,5 +1,6 @@
 import json
 from pathlib import Path
+from unittest import mock
 
 import pyarrow as pa
 import pytest
@@ -8,6 +9,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from breachlake.llm import vocabularies
 from breachlake.llm.queries import BYTE_VOCABULARY, PIECE_VOCABULARY, WORD_VOCABULARY
 from breachlake.llm.token_counts import count_tokens, whole_tokens, with_token_counts
 from breachlake.llm.vocabularies import PieceVocabulary, load_vocabulary, vocabulary_path
@@ -53,5 +55,17 @@ def test_a_tokenizer_of_unknown_kind_gets_whole_texts(tmp_path):
     assert [ids[row].tolist() for row in range(len(ids))] == [tokenizer.encode(text or "").ids for text in ODD_TEXTS]
 
 
+def test_a_worker_gives_up_an_earlier_stages_vocabulary_only_for_another(monkeypatch):
+    monkeypatch.setattr(vocabularies, "_LOADED", {})
+
+    def load_in(stage, name):
+        with mock.patch.object(vocabularies.TaskContext, "get", return_value=mock.Mock(stageId=lambda: stage)):
+            return load_vocabulary(vocabulary_path(name))
+
+    assert load_in(1, WORD_VOCABULARY) is load_in(2, WORD_VOCABULARY)
+    together = [load_in(3, name) for name in (PIECE_VOCABULARY, BYTE_VOCABULARY)]
+    assert [held.vocabulary for held in vocabularies._LOADED.values()] == together
+
+
 def test_an_empty_table(spark):
     assert with_token_counts(documents(spark, []), vocabulary_path(PIECE_VOCABULARY)).collect() == []
