@@ -17,7 +17,7 @@ from breachlake.llm.repeated_passages import with_repeats_removed
 from breachlake.llm.tasks import text_or_empty
 from breachlake.llm.token_counts import with_token_counts
 from breachlake.llm.token_files import read_token_files, write_token_files
-from breachlake.llm.url_filter import UrlRule, with_url_verdicts
+from breachlake.llm.url_filter import UrlRule, rule_table, with_url_verdicts
 from breachlake.llm.vocabularies import vocabulary_path
 from breachlake.session import scratch_folder
 
@@ -82,7 +82,7 @@ def packed_pieces(docs: DataFrame) -> DataFrame:
 
 def page_url_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each page's host and path, the rule that fits it best, and whether it is allowed."""
-    judged = with_url_verdicts(read_corpus_table(spark, source_dir, "pages"), URL_RULES)
+    judged = with_url_verdicts(read_corpus_table(spark, source_dir, "pages"), rule_table(spark, URL_RULES))
     return judged.select("page_id", "host", "path", "rule", "verdict")
 
 

@@ -1,19 +1,20 @@
-"""Allowing and blocking URLs by host and path, with rule lists of many millions of entries.
+"""Allowing and blocking URLs by host and path, with rule tables of many millions of rows.
 
-The rules become files with their sorted 64-bit xxhash digests, and beside each the full rule. Every executor fetches
-the files to its disk once. Its workers map them, so they share one copy and load only the pages that they touch.
-A batch of URLs is probed by one vectorised binary search, and each hit is confirmed against the stored string, so
-that colliding digests can't change a verdict. The URLs are never shuffled.
+Spark deals the rules into files by their 64-bit xxhash digests. Each file has its digests sorted, and beside each the
+full rule. Every executor fetches the files to its disk once. Its workers map them, so they share one copy and load only
+the pages that they touch. A batch of URLs is probed by vectorised binary search, each key in its one file, and every
+hit is confirmed against the stored string, so that colliding digests can't change a verdict. The URLs are never
+shuffled.
 """
 
 from __future__ import annotations
 
+import math
+import os
 import string
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable
 from functools import lru_cache
-from itertools import batched
 from typing import Literal, NamedTuple
-from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
@@ -23,18 +24,23 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from breachlake.llm.arrays import as_numpy, as_objects
-from breachlake.llm.tasks import with_computed
+from breachlake.functions.columns import as_rows
+from breachlake.llm.arrays import Ragged, as_numpy, as_objects, ranges, whole
+from breachlake.llm.tasks import prepare_workers, with_computed
+from breachlake.operators.frames import constant_table
 from breachlake.session import scratch_folder
-from breachlake.sources.files import write_bytes
+from breachlake.sources.files import child_names
 
 Verdict = Literal["allow", "block"]
 
-# The application holds this many rules at a time, as it reads a list and writes a file for them.
-RULES_PER_FILE = 1_000_000
+# One task sorts the entries of about this many rules.
+RULES_PER_FILE = 250_000
+
+# The seed of Spark's ``xxhash64``, so that a worker finds a key in the file to which Spark has dealt it.
+_SEED = 42
 
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
-_LOWER_CASE = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
+_ENTRIES = pa.schema({"entry": pa.string(), "verdict": pa.string(), "path_lengths": pa.list_(pa.int32())})
 
 
 class UrlRule(NamedTuple):
@@ -45,128 +51,148 @@ class UrlRule(NamedTuple):
     path: str = ""
 
 
-def with_url_verdicts(pages: DataFrame, rules: Iterable[UrlRule], default: Verdict = "allow") -> DataFrame:
+def rule_table(spark: SparkSession, rules: Iterable[UrlRule]) -> DataFrame:
+    """A few rules that are given in code, as a table for ``with_url_verdicts``."""
+    return constant_table(spark, rules, "verdict string, host string, path string")
+
+
+def with_url_verdicts(pages: DataFrame, rules: DataFrame, default: Verdict = "allow") -> DataFrame:
     """Add the ``host`` and ``path`` of each ``url``, the longest ``rule`` that fits, and its ``verdict``.
 
     The host runs from the first '://' to a '/', '?' or '#', with A-Z in lower case, and the path from there to a '?'
     or '#'. Both are empty for a null URL and for one without '://'. Where no rule fits, ``rule`` is null and the
     verdict is ``default``. Of equally long rules, the one with the longer host wins, and a rule that is listed with
     both verdicts blocks. Every row is judged on its own, and columns of the same names are replaced.
+
+    ``rules`` has the columns of a ``UrlRule``, and any others. A null path is empty, a row with a null verdict or host
+    is ignored, and any other row that is no rule is refused.
     """
-    names = [_publish(pages.sparkSession, build_index(some)) for some in batched(rules, RULES_PER_FILE)]
-
-    def judge(hosts: pa.Array, paths: pa.Array) -> dict[str, list[str | None]]:
-        indexes = [_mapped_index(SparkFiles.get(name)) for name in names]
-        found = longest_rules(indexes, as_objects(hosts), as_objects(paths))
-        return {
-            "rule": [rule.host + rule.path if rule else None for rule in found],
-            "verdict": [rule.verdict if rule else default for rule in found],
-        }
-
-    host = F.translate(_url_part(1), string.ascii_uppercase, string.ascii_lowercase)
-    parsed = pages.withColumns({"host": host, "path": _url_part(2)})
+    published = _published(_normalised(rules))
+
+    def judge(hosts: pa.Array, paths: pa.Array) -> dict[str, pa.Array]:
+        found = _mapped_index(*published).longest_rules(hosts, paths)
+        return {"rule": whole(found["entry"]), "verdict": whole(found["verdict"]).fill_null(default)}
+
+    parsed = pages.withColumns({"host": _lower_cased(_url_part(1)), "path": _url_part(2)})
     return with_computed(parsed, judge, "rule string, verdict string", "host", "path")
 
 
-def build_index(rules: Iterable[UrlRule]) -> bytes:
-    """An Arrow file, sorted by ``digest``, with an ``entry`` for each rule and for each host that has rules.
+def index_entries(rules: DataFrame) -> DataFrame:
+    """An ``entry`` for each rule and for each host that has rules. ``verdict`` is null where the entry is no rule.
 
-    ``blocks`` is null where the entry is no rule. A host lists the lengths of its rules' paths, so that a URL has to
-    try only those beginnings of its own path.
+    A host lists the ``path_lengths`` of its rules in bytes, so that a URL has to try only those beginnings of its path.
     """
-    blocks: dict[str, bool] = {}
-    path_lengths: dict[str, set[int]] = {}
-    for verdict, host, path in rules:
-        if verdict not in ("allow", "block") or not host or "/" in host or path[:1] not in ("", "/"):
-            raise ValueError(f"Not a URL rule: {(verdict, host, path)}")
-        host = host.translate(_LOWER_CASE)
-        blocks[host + path] = blocks.get(host + path, False) or verdict == "block"
-        path_lengths.setdefault(host, set()).add(len(path))
-    entries = sorted({*blocks, *path_lengths})
-    columns = {
-        "digest": digests(entries),
-        "entry": pa.array(entries, pa.string()),
-        "blocks": pa.array(map(blocks.get, entries), pa.bool_()),
-        "path_lengths": pa.array((sorted(path_lengths.get(entry, ())) for entry in entries), pa.list_(pa.int32())),
-    }
-    longest_host = str(max(map(len, path_lengths), default=0))
-    batch = pa.record_batch(columns, metadata={"longest_host": longest_host}).sort_by("digest")
+    listed = as_rows(
+        entry=[F.concat("host", "path"), F.col("host")],
+        verdict=[F.col("verdict"), None],
+        path_length=[None, F.octet_length("path")],
+    )
+    # 'block' sorts after 'allow'.
+    merged = F.max("verdict").alias("verdict"), F.collect_set("path_length").alias("path_lengths")
+    return rules.select(listed).groupBy("entry").agg(*merged)
+
+
+def index_file(entries: pa.Table) -> bytes:
+    """An Arrow stream of a single batch, with the entries sorted by their ``digest``."""
+    table = entries.select(_ENTRIES.names).cast(_ENTRIES).append_column("digest", pa.array(digests(entries["entry"])))
     content = pa.BufferOutputStream()
-    with pa.ipc.new_file(content, batch.schema) as writer:
-        writer.write_batch(batch)
+    with pa.ipc.new_stream(content, table.schema) as writer:
+        writer.write_table(table.sort_by("digest").combine_chunks())
     return content.getvalue().to_pybytes()
 
 
-def digests(strings: Sequence[str]) -> np.ndarray:
-    return np.fromiter((xxh64_intdigest(text.encode()) for text in strings), np.uint64, len(strings))
+def digests(strings: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    hashes = (xxh64_intdigest(data, _SEED) for data in as_objects(strings.cast(pa.binary())))
+    return np.fromiter(hashes, np.uint64, len(strings)).view(np.int64)
 
 
 class RuleIndex:
-    """A file from ``build_index``, mapped into memory."""
-
-    def __init__(self, path: str) -> None:
-        self._table = pa.ipc.open_file(pa.memory_map(path)).get_batch(0)
-        self._digests = self._table["digest"].to_numpy()
-        self._longest_host = int(self._table.schema.metadata[b"longest_host"])
-
-    def find(self, strings: Sequence[str]) -> pa.Array:
-        """The place of each string in the file, or null."""
-        wanted, texts = digests(strings), pa.array(strings, pa.string())
-        places, ends = (np.searchsorted(self._digests, wanted, side) for side in ("left", "right"))
-        unsettled = np.flatnonzero(places < ends)
-        while len(unsettled):
-            differs = pc.not_equal(self._table["entry"].take(places[unsettled]), texts.take(unsettled))
-            collided = unsettled[as_numpy(differs)]
-            places[collided] += 1
-            unsettled = collided[places[collided] < ends[collided]]
-        return pa.array(places, mask=places == ends)
-
-    def fitting_rules(self, hosts: Sequence[str], paths: Sequence[str]) -> Iterator[tuple[int, UrlRule]]:
-        """Every rule that fits one of the URLs, with that URL's place."""
-        domains = [(url, domain) for url, host in enumerate(hosts) for domain in self._domains(host)]
-        listed = self._table["path_lengths"].take(self.find([domain for _, domain in domains])).to_pylist()
-        candidates = [
-            (url, domain, paths[url][:length])
-            for (url, domain), lengths in zip(domains, listed)
-            for length in lengths or ()
-            if length <= len(paths[url])
-        ]
-        verdicts = self._table["blocks"].take(self.find([domain + path for _, domain, path in candidates]))
-        for (url, domain, path), blocks in zip(candidates, verdicts.to_pylist()):
-            if blocks is not None:
-                yield url, UrlRule("block" if blocks else "allow", domain, path)
-
-    def _domains(self, host: str) -> Iterator[str]:
-        """The host and the domains above it, as far as they are short enough to have a rule."""
-        if len(host) <= self._longest_host:
-            yield host
-        rest = host[-self._longest_host - 1 :]
-        while "." in rest:
-            rest = rest.partition(".")[2]
-            yield rest
-
-
-def longest_rules(indexes: Sequence[RuleIndex], hosts: Sequence[str], paths: Sequence[str]) -> list[UrlRule | None]:
-    def precedence(match: tuple[int, UrlRule]) -> tuple[int, int, bool]:
-        _, rule = match
-        return len(rule.host) + len(rule.path), len(rule.host), rule.verdict == "block"
-
-    winners = dict(sorted((match for index in indexes for match in index.fitting_rules(hosts, paths)), key=precedence))
-    return [winners.get(url) for url in range(len(hosts))]
-
-
-def _publish(spark: SparkSession, index: bytes) -> str:
-    """Send a file to the executors, and return its name."""
-    name = f"url-rules-{uuid4().hex}.arrow"
-    location = f"{scratch_folder(spark)}/{name}"
-    write_bytes(spark, location, index)
-    spark.sparkContext.addFile(location)
-    return name
+    """Files from ``index_file``, mapped into memory. Each has the digests of one remainder modulo ``num_files``."""
+
+    def __init__(self, paths: Iterable[str], num_files: int, longest_host: int) -> None:
+        parts = [pa.ipc.open_stream(pa.memory_map(path)).read_next_batch() for path in paths if os.path.getsize(path)]
+        self._parts = {part["digest"][0].as_py() % num_files: part for part in parts}
+        self._num_files, self._longest_host = num_files, longest_host
+
+    def find(self, keys: pa.BinaryArray) -> pa.Table:
+        """The entry of each key that has one, with that key's place as ``probe``."""
+        wanted, found = digests(keys), []
+        numbers = wanted % self._num_files
+        for number, part in self._parts.items():
+            own, stored = np.flatnonzero(numbers == number), part["digest"].to_numpy()
+            firsts, ends = (np.searchsorted(stored, wanted[own], side) for side in ("left", "right"))
+            probes = pa.array(np.repeat(own, ends - firsts))
+            hits = part.select(_ENTRIES.names).take(ranges(firsts, ends - firsts)).append_column("probe", probes)
+            found.append(hits.filter(pc.equal(hits["entry"].cast(pa.binary()), keys.take(probes))))
+        return pa.Table.from_batches(found, _ENTRIES.append(pa.field("probe", pa.int64())))
+
+    def longest_rules(self, hosts: pa.Array, paths: pa.Array) -> pa.Table:
+        """For each URL, the entry of the rule that wins, or nulls."""
+        rules = self._fitting_rules(Ragged.of_bytes(hosts), Ragged.of_bytes(paths))
+        weakest_first = rules.take(np.lexsort([rules["host_bytes"], pc.utf8_length(rules["entry"])]))
+        winners = np.full(len(hosts), -1)
+        np.maximum.at(winners, as_numpy(weakest_first["url"]), np.arange(len(rules)))
+        return weakest_first.take(pa.array(winners, mask=winners < 0))
+
+    def _fitting_rules(self, hosts: Ragged, paths: Ragged) -> pa.Table:
+        """The entry of every rule that fits a URL, with that URL's place as ``url`` and the rule's ``host_bytes``."""
+        urls, domains = self._domains(hosts)
+        known = self.find(domains.to_binary())
+        listed = whole(known["path_lengths"])
+        tried, lengths = as_numpy(known["probe"].take(listed.value_parent_indices())), as_numpy(listed.flatten())
+        fits = lengths <= paths.lengths[urls[tried]]
+        tried, lengths = tried[fits], lengths[fits]
+        beginnings = paths.stretches(paths.offsets[urls[tried]], lengths)
+        rules = self.find(pc.binary_join_element_wise(domains.to_binary().take(tried), beginnings.to_binary(), b""))
+        matched = tried[as_numpy(rules["probe"])]
+        return rules.append_column("url", [urls[matched]]).append_column("host_bytes", [domains.lengths[matched]])
+
+    def _domains(self, hosts: Ragged) -> tuple[np.ndarray, Ragged]:
+        """Each host and the domains above it, as far as they are short enough to have a rule, after their URLs."""
+        dots = np.flatnonzero(hosts.values == ord("."))
+        urls, starts = np.append(np.arange(len(hosts)), hosts.rows[dots]), np.append(hosts.offsets[:-1], dots + 1)
+        sizes = hosts.offsets[urls + 1] - starts
+        short = sizes <= self._longest_host
+        return urls[short], hosts.stretches(starts[short], sizes[short])
+
+
+def _normalised(rules: DataFrame) -> DataFrame:
+    host, path = _lower_cased(F.col("host")), F.coalesce("path", F.lit(""))
+    return rules.select("verdict", host.alias("host"), path.alias("path")).dropna()
+
+
+def _published(rules: DataFrame) -> tuple[tuple[str, ...], int, int]:
+    """Have tasks write the index, and send it to the executors. Returns the arguments of ``_mapped_index``."""
+    spark = rules.sparkSession
+    is_rule = rules.verdict.isin("allow", "block") & rules.host.rlike(r"^[^/]+\z") & rules.path.rlike(r"^(/|\z)")
+    totals = F.count("*"), F.zeroifnull(F.max(F.octet_length("host"))), F.min(F.when(~is_rule, F.struct("*")))
+    num_rules, longest_host, malformed = rules.agg(*totals).first()
+    if malformed:
+        raise ValueError(f"Not a URL rule: {tuple(malformed)}")
+
+    def as_file(entries: pa.Table) -> pa.Table:
+        return pa.table({"content": [index_file(entries)]})
+
+    prepare_workers(spark)
+    num_files, folder = max(1, math.ceil(num_rules / RULES_PER_FILE)), scratch_folder(spark)
+    dealt = index_entries(rules).withColumn("file", F.pmod(F.xxhash64("entry"), F.lit(num_files)).cast("int"))
+    contents = dealt.repartitionById(num_files, "file").groupBy("file").applyInArrow(as_file, "content binary")
+    # The text sink copies bytes as they are, and the line feed that it adds comes after the stream's end.
+    writer = contents.select(F.col("content").cast("string")).write.option("maxRecordsPerFile", 1)
+    writer.mode("append").text(folder, "none")
+    names = tuple(name for name in child_names(spark, folder) if name.startswith("part-"))
+    for name in names:
+        spark.sparkContext.addFile(f"{folder}/{name}")
+    return names, num_files, longest_host
 
 
 @lru_cache
-def _mapped_index(path: str) -> RuleIndex:
-    return RuleIndex(path)
+def _mapped_index(names: tuple[str, ...], num_files: int, longest_host: int) -> RuleIndex:
+    return RuleIndex(map(SparkFiles.get, names), num_files, longest_host)
+
+
+def _lower_cased(text: Column) -> Column:
+    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
 
 
 def _url_part(group: int) -> Column:

@@ -1,12 +1,14 @@
 import random
+from pathlib import Path
 
-import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark import SparkFiles
 from pyspark.sql import functions as F
 
 from breachlake.llm import url_filter
 from breachlake.llm.queries import URL_RULES
-from breachlake.llm.url_filter import RuleIndex, UrlRule, build_index, longest_rules, with_url_verdicts
+from breachlake.llm.url_filter import RuleIndex, UrlRule, index_entries, index_file, rule_table, with_url_verdicts
 from breachlake.operators.frames import constant_table
 from tests.comparison import assert_same_rows
 
@@ -36,29 +38,52 @@ def test_odd_urls(spark, monkeypatch, rules_per_file):
     urls = constant_table(spark, [case[:1] for case in CASES], "url string")
     pages = urls.withColumns({"host": F.lit(1), "rule": F.lit(2)})
     expected = [dict(zip(("url", "host", "path", "rule", "verdict"), case)) for case in CASES]
-    assert_same_rows(with_url_verdicts(pages, URL_RULES), expected)
+    assert_same_rows(with_url_verdicts(pages, rule_table(spark, URL_RULES)), expected)
 
 
 def test_no_rules_and_no_pages(spark):
     pages = constant_table(spark, [("http://example.com/",)], "url string")
-    assert with_url_verdicts(pages, [], default="block").first().verdict == "block"
-    assert with_url_verdicts(pages.limit(0), URL_RULES).collect() == []
+    assert with_url_verdicts(pages, rule_table(spark, []), default="block").first().verdict == "block"
+    assert with_url_verdicts(pages.limit(0), rule_table(spark, URL_RULES)).collect() == []
 
 
-@pytest.mark.parametrize("digest_values", [2**63, 7])
-def test_many_rules_against_a_scan_even_if_digests_collide(tmp_path, monkeypatch, digest_values):
+def test_odd_rules(spark):
+    rules = [("block", "A.org", None), ("allow", "a.org", ""), (None, "b.org", "/"), ("block", None, "/")]
+    rules += [("block", "c.org", "/é"), ("allow", "x.c.org", "")] * 2
+    pages = constant_table(spark, [("://a.org",), ("://b.org/",), ("://c.org/éa",), ("://x.c.org/é",)], "url string")
+    found = with_url_verdicts(pages, rule_table(spark, rules).withColumn("entry", F.lit(1))).orderBy("url")
+    expected = [("a.org", "block"), (None, "allow"), ("c.org/é", "block"), ("x.c.org", "allow")]
+    assert found.select("rule", "verdict").collect() == expected
+
+
+@pytest.mark.parametrize("digest_values", [2**62, 7])
+def test_many_rules_against_a_scan_even_if_digests_collide(spark, tmp_path, monkeypatch, digest_values):
     digests, rng = url_filter.digests, random.Random(0)
-    monkeypatch.setattr(url_filter, "digests", lambda strings: digests(strings) % np.uint64(digest_values))
+    monkeypatch.setattr(url_filter, "digests", lambda strings: digests(strings) % digest_values)
     hosts = [".".join(rng.choices(["a", "b", "ab", "c"], k=rng.randint(1, 4))) for _ in range(700)]
-    paths = ["".join(rng.choices(["/x", "/y", "/xy", "/"], k=rng.randint(0, 3))) for _ in hosts]
+    paths = ["".join(rng.choices(["/x", "/y", "/xy", "/é", "/"], k=rng.randint(0, 3))) for _ in hosts]
     rules = [UrlRule(rng.choice(["allow", "block"]), host, path) for host, path in zip(hosts[:200], paths)]
-    (tmp_path / "rules").write_bytes(build_index(rules))
-    for host, path, found in zip(hosts, paths, longest_rules([RuleIndex(str(tmp_path / "rules"))], hosts, paths)):
+    (tmp_path / "rules").write_bytes(index_file(index_entries(rule_table(spark, rules)).toArrow()))
+    index = RuleIndex([str(tmp_path / "rules")], 1, max(len(rule.host) for rule in rules))
+    for host, path, found in zip(hosts, paths, index.longest_rules(pa.array(hosts), pa.array(paths)).to_pylist()):
         fitting = [rule for rule in rules if f".{host}".endswith(f".{rule.host}") and path.startswith(rule.path)]
         best = max(fitting, key=lambda rule: (len(rule.host + rule.path), len(rule.host), rule.verdict), default=None)
-        assert found == best
+        assert (found["entry"], found["verdict"]) == ((best.host + best.path, best.verdict) if best else (None, None))
+
+
+def test_the_rules_of_one_host_are_dealt_evenly_over_the_files(spark, monkeypatch):
+    monkeypatch.setattr(url_filter, "RULES_PER_FILE", 1000)
+    path = F.format_string("/%d/", "id")
+    rules = spark.range(0, 16_000, 2).select(F.lit("block"), F.lit("a.org"), path).toDF(*UrlRule._fields)
+    pages = spark.range(16_000).withColumn("url", F.concat(F.lit("http://www.a.org"), path, F.lit("page")))
+    before = set(Path(SparkFiles.getRootDirectory()).glob("part-*"))
+    blocked = with_url_verdicts(pages, rules).where("verdict = 'block'")
+    assert sorted(row.id for row in blocked.collect()) == list(range(0, 16_000, 2))
+    sizes = [file.stat().st_size for file in set(Path(SparkFiles.getRootDirectory()).glob("part-*")) - before]
+    assert len(sizes) == 8 and max(sizes) < 1.3 * min(sizes)
 
 
-def test_a_malformed_rule_is_refused():
+@pytest.mark.parametrize("rule", [("block", "a.org", "en/"), ("deny", "a.org"), ("block", ""), ("block", "a.org/en")])
+def test_a_malformed_rule_is_refused(spark, rule):
     with pytest.raises(ValueError, match="Not a URL rule"):
-        build_index([UrlRule("block", "example.com", "en/")])
+        with_url_verdicts(constant_table(spark, [], "url string"), rule_table(spark, [*URL_RULES, UrlRule(*rule)]))
