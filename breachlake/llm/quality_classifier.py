@@ -6,20 +6,22 @@ documents without a shuffle.
 
 from __future__ import annotations
 
+import json
 import string
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from breachlake.functions.columns import column
-from breachlake.llm.arrays import Ragged, as_numpy, changes, lower_cased, offsets_of, ranges, word_hashes
+from breachlake.llm.arrays import Ragged, as_numpy, changes, lower_cased, offsets_of, ranges, whole, word_hashes
 from breachlake.llm.factorisation_machine import FactorisationMachine, SparseRows, Training
 from breachlake.llm.tasks import with_computed
 from breachlake.llm.text_statistics import structure_counts, value_counts
+from breachlake.sources.files import read_text, write_text
 
 # Words and metadata values are hashed to this many features. The structure features follow.
 HASHED_FEATURES = 2**17
@@ -30,6 +32,7 @@ _LEVEL_VALUE = 0.5
 
 _CHARACTER_CLASSES = (string.ascii_uppercase, string.digits, string.punctuation, "\n")
 _NUM_STATISTICS = len(_CHARACTER_CLASSES) + 8
+_NUM_FEATURES = HASHED_FEATURES + _NUM_STATISTICS * len(_LEVELS)
 
 
 @dataclass(frozen=True)
@@ -77,11 +80,28 @@ def fit_quality_model(
     examples = labelled.groupBy("doc_id", "label").agg(F.min(F.struct("features", "values")).alias("row"))
     table = examples.select("doc_id", "label", "row.*").toArrow().sort_by("doc_id")
     rows = SparseRows(Ragged.of_bytes(table["features"], np.int32), Ragged.of_bytes(table["values"], np.float32).values)
-    num_features = HASHED_FEATURES + _NUM_STATISTICS * len(_LEVELS)
-    machine = FactorisationMachine.fit(rows, as_numpy(table["label"]), num_features, training)
+    machine = FactorisationMachine.fit(rows, as_numpy(table["label"]), _NUM_FEATURES, training)
     return QualityModel(machine, tuple(metadata))
 
 
+def save_quality_model(spark: SparkSession, model: QualityModel, path: str) -> None:
+    """Write a new folder with a Parquet table of the parameters and then a manifest, to score later crawls alike."""
+    features, factors = np.arange(_NUM_FEATURES), model.machine.factors
+    lists = Ragged(factors.ravel(), np.arange(_NUM_FEATURES + 1) * factors.shape[1]).to_lists()
+    parameters = pa.table({"feature": features, "weight": model.machine.weights, "factors": lists})
+    spark.createDataFrame(parameters).write.parquet(f"{path}/parameters")
+    write_text(spark, f"{path}/manifest.json", json.dumps({"metadata": list(model.metadata)}))
+
+
+def load_quality_model(spark: SparkSession, path: str) -> QualityModel:
+    manifest = json.loads(read_text(spark, f"{path}/manifest.json"))
+    parameters = spark.read.parquet(f"{path}/parameters").toArrow().sort_by("feature")
+    if len(parameters) != _NUM_FEATURES:
+        raise ValueError(f"The model in {path} has {len(parameters)} features, not {_NUM_FEATURES}.")
+    factors = as_numpy(whole(parameters["factors"]).flatten()).reshape(_NUM_FEATURES, -1)
+    return QualityModel(FactorisationMachine(as_numpy(parameters["weight"]), factors), tuple(manifest["metadata"]))
+
+
 def document_features(texts: pa.Array, metadata: pa.Array) -> SparseRows:
     """Hashed words by the logarithm of their count, scaled to unit length; levels of structure; and the metadata."""
     data = Ragged.of_bytes(texts)

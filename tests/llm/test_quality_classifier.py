@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from breachlake.llm.arrays import Ragged
 from breachlake.llm.factorisation_machine import FactorisationMachine, SparseRows, Training
-from breachlake.llm.quality_classifier import fit_quality_model
+from breachlake.llm.quality_classifier import fit_quality_model, load_quality_model, save_quality_model
 from breachlake.operators.frames import constant_table
 from tests.llm.corpus import documents, odd_rows, prose
 
@@ -45,6 +45,14 @@ def test_odd_rows_and_labels(spark):
     assert (again.machine.factors == model.machine.factors).all()
 
 
+def test_a_saved_model_gives_the_same_scores(spark, tmp_path):
+    docs = documents(spark, [(id, prose(id, 20 + 40 * (id % 2)), id % 3) for id in range(30)], ", tier int")
+    model = fit_quality_model(docs, constant_table(spark, [(id, id % 2) for id in range(20)], LABELS), ["tier"])
+    save_quality_model(spark, model, str(tmp_path))
+    scored = load_quality_model(spark, str(tmp_path)).with_scores(docs).collect()
+    assert scored == model.with_scores(docs).collect() and len({row.score for row in scored}) == 30
+
+
 def test_empty_tables(spark):
     model = fit_quality_model(documents(spark, []), constant_table(spark, [], LABELS))
     assert model.with_scores(documents(spark, [])).collect() == []
