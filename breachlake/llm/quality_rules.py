@@ -38,6 +38,9 @@ _ENTROPY_TOKENS = 128
 # A worker holds several vocabularies here, which leaves less room for intermediate arrays.
 _SLICE_BYTES = 512 * 1024
 
+# Fitted limits are multiples of one over this. A group then shuffles a few thousand counts, however large it is.
+_LIMIT_STEPS = 1000
+
 
 class Band(NamedTuple):
     """What a kept document may measure, as the mean over the vocabularies. See ``fertility``."""
@@ -118,6 +121,33 @@ def without_low_quality(
     return judged.where("kept").select("row.*")
 
 
+def fit_language_bands(
+    trusted: DataFrame,
+    vocabularies: Sequence[str],
+    languages: Sequence[str],
+    tail: float = 0.001,
+    min_documents: int = 1000,
+) -> dict[tuple[str, str], Band]:
+    """The ``language_bands`` for a corpus or a set of vocabularies, from all documents that are known to be good.
+
+    Each limit cuts off about the share ``tail`` of those with its script and ``lang``. Documents that fail the default
+    base rules, such as null and empty ones, don't count. A group with fewer than ``min_documents`` gets no band, and so
+    keeps that of its script.
+    """
+
+    def lowest(measure: str) -> Column:
+        return F.floor(F.percentile(F.floor(F.col(measure) * _LIMIT_STEPS), tail)) / _LIMIT_STEPS
+
+    def highest(measure: str) -> Column:
+        return F.ceil(F.percentile(F.ceil(F.col(measure) * _LIMIT_STEPS), 1 - tail)) / _LIMIT_STEPS
+
+    listed = trusted.select("text", "lang").where(F.col("lang").isin(*languages))
+    groups = with_quality_verdicts(listed, vocabularies).where(~F.col("base_failed")).groupBy("script", "lang")
+    limits = lowest("chars_per_token"), highest("chars_per_token"), highest("byte_fallback_share")
+    fitted = groups.agg(F.count("*"), *limits, lowest("token_entropy")).collect()
+    return {(script, lang): Band(*band) for script, lang, count, *band in fitted if count >= min_documents}
+
+
 def fertility(texts: pa.Array, vocabularies: Sequence[str]) -> dict[str, np.ndarray]:
     """chars_per_token: the characters other than ASCII white space and punctuation, per token.
     byte_fallback_share: the share of tokens that hold only a part of a character.

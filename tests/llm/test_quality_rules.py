@@ -4,11 +4,18 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from breachlake.llm.quality_rules import fertility, with_quality_verdicts, without_low_quality
+from breachlake.llm.quality_rules import (
+    QualityRules,
+    fertility,
+    fit_language_bands,
+    with_quality_verdicts,
+    without_low_quality,
+)
 from breachlake.llm.queries import PIECE_VOCABULARY, fertility_vocabularies
 from breachlake.llm.vocabularies import vocabulary_path
 from tests.llm.corpus import documents, library_ids, odd_rows, prose, words_of
@@ -90,5 +97,19 @@ def test_junk_goes_for_its_reason(spark):
     assert without_low_quality(docs, fertility_vocabularies()).collect() == [(*rows[-1], 1, 2)]
 
 
+def test_fitted_bands_are_quantiles_that_keep_held_out_prose(spark):
+    texts, vocabularies = [prose(seed, 150) for seed in range(400)], fertility_vocabularies()
+    ignored = [(0, None, "xx"), (0, "", "xx"), (0, ENGLISH, "en"), (0, ENGLISH, None), *[(0, ENGLISH, "yy")] * 20]
+    trusted = documents(spark, [*((0, text, "xx") for text in texts[:300]), *ignored], ", lang string")
+    bands = fit_language_bands(trusted, vocabularies, ["xx", "en"], tail=0.01, min_documents=10)
+    sizes, fallback, entropy = fertility(pa.array(texts[:300]), vocabularies).values()
+    expected = (*np.quantile(sizes, [0.01, 0.99]), np.quantile(fallback, 0.99), np.quantile(entropy, 0.01))
+    assert bands == {("latin", "xx"): pytest.approx(expected, abs=0.002)}
+    held_out = documents(spark, [(0, text, "xx") for text in (*texts[300:], ENGLISH)], ", lang string")
+    kept = without_low_quality(held_out, vocabularies, QualityRules(language_bands=bands)).collect()
+    assert len(kept) >= 90 and ENGLISH not in {row.text for row in kept}
+
+
 def test_an_empty_table(spark):
+    assert fit_language_bands(documents(spark, [], ", lang string"), fertility_vocabularies(), ["en"]) == {}
     assert with_quality_verdicts(documents(spark, []), fertility_vocabularies()).collect() == []
