@@ -8,13 +8,15 @@ be merged. A tokenizer for which no such places are known gets each text whole.
 
 from __future__ import annotations
 
+import codecs
 import ctypes
 import json
 import os
+import re
 import string
 import sys
 from abc import ABC, abstractmethod
-from itertools import batched
+from itertools import batched, compress
 from threading import Timer
 from typing import NamedTuple
 
@@ -61,6 +63,13 @@ _LOCAL_NORMALISERS = (
 # The first bytes of all control and white-space characters in UTF-8.
 _SPACE_LEADS = bytes([*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
 
+# A word that the split pattern of byte-level vocabularies leaves whole.
+_PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ÿ]+")
+
+# Byte-level vocabularies write the bytes that Latin-1 can't print as the characters from U+0100 on.
+_UNPRINTABLE = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+_BYTE_ALPHABET = "".join(chr(0x100 + _UNPRINTABLE.index(byte) if byte in _UNPRINTABLE else byte) for byte in range(256))
+
 
 def vocabulary_path(name: str, folder: str | None = None) -> str:
     """The path of a vocabulary file, by default in ``TOKENIZER_DIR``. Every executor must have it there."""
@@ -213,8 +222,25 @@ class JsonVocabulary(Vocabulary):
         # For each pair of bytes: bit 0 says to cut before it, and bit 1 to cut inside it.
         self._cuts = ((before + 2 * inside) * _splits_at_words(description)).astype(np.uint8)
         self._separator = min(specials, key=len, default=None) if self._cuts.any() else None
+        is_byte_level = self._cuts.any() and description["pre_tokenizer"]["type"] == "ByteLevel"
+        self._has_plain_words = is_byte_level and not any(map(_PLAIN_WORD.fullmatch, specials))
 
     def merge(self, pre_tokens: list[str]) -> Ragged:
+        """A plain word goes straight to the tokenizer's merges, past the steps that would leave it as it is."""
+        if not self._has_plain_words:
+            return self._merged_together(pre_tokens)
+        is_plain = np.fromiter(map(bool, map(_PLAIN_WORD.fullmatch, pre_tokens)), bool, len(pre_tokens))
+        tokenize, ids, ends = self._model.model.tokenize, [], [0]
+        spelled, _ = codecs.charmap_decode("|".join(compress(pre_tokens, is_plain)).encode(), "strict", _BYTE_ALPHABET)
+        for word in filter(None, spelled.split("|")):
+            ids += [token.id for token in tokenize(word)]
+            ends.append(len(ids))
+        plain, others = Ragged(np.array(ids, TOKEN_ID), np.array(ends)), list(compress(pre_tokens, ~is_plain))
+        both = pa.concat_arrays([self._merged_together(others).to_binary(), plain.to_binary()])
+        places = np.where(is_plain, len(others) + np.cumsum(is_plain), np.cumsum(~is_plain)) - 1
+        return Ragged.of_bytes(both.take(places), TOKEN_ID)
+
+    def _merged_together(self, pre_tokens: list[str]) -> Ragged:
         """Text between special tokens is encoded on its own, so one call can take many pre-tokens."""
         if self._separator and not any(self._separator in text for text in pre_tokens):
             ids = self._encoded([self._separator.join((*group, "")) for group in batched(pre_tokens, 128)]).values
