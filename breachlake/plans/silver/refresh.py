@@ -8,24 +8,38 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from breachlake.datasets import EXTRACTS, FINANCIAL, INCIDENTS, KEY, LABEL, MARKET, ROW_ORDER, VECTOR, Dataset
-from breachlake.functions.columns import names_where
+from breachlake.datasets import EXTRACTS, FINANCIAL, INCIDENTS, KEY, LABEL, MARKET, ROW_ORDER, UPDATES, VECTOR, Dataset
+from breachlake.functions.columns import named, names_where
 from breachlake.operators.frames import constant_table
-from breachlake.operators.joins import join_one_to_one, joined_names, with_match_key
+from breachlake.operators.joins import MATCH_KEY, join_one_to_one, joined_names, with_match_key
 from breachlake.plans.bronze.ingest import load_deliveries
-from breachlake.plans.silver.cleaning import clean_financial, clean_incidents, clean_market
+from breachlake.plans.silver.cleaning import clean_financial, clean_incidents, clean_market, first_reports
 from breachlake.plans.silver.conventions import STANDARD
 from breachlake.plans.silver.label import IMPACT_MEASURES
-from breachlake.plans.silver.revisions import incident_revision_upsert
-from breachlake.plans.silver.tables import MASTER, build_silver, master_table, store_layer
+from breachlake.plans.silver.revisions import CURRENT_INCIDENTS, merged_incidents
+from breachlake.plans.silver.tables import (
+    MASTER,
+    build_silver,
+    keyed_master,
+    silver_rows,
+    store_ml_table,
+    stored_master,
+)
 from breachlake.plans.silver.views import FINANCIAL_SUFFIX, MARKET_SUFFIX, with_financial, with_market
-from breachlake.session import in_parallel, materialized, scratch_scope
+from breachlake.session import cached, default_settings, scratch_scope
 from breachlake.sources import deliveries
 from breachlake.sources.lake import REPORTS, SILVER, Lake
 from breachlake.sources.tables import read_table
 
 CHANGES_REPORT = "silver_changes"
 
+_SPARING_DISK = {
+    # A task sorts the rows that it reads, which take over ten times their stored size and would otherwise spill.
+    "spark.sql.files.maxPartitionBytes": "32m",
+    # Each incident is stored in five tables.
+    "spark.sql.parquet.compression.codec": "zstd",
+}
+
 _KEY_FIGURES = {
     FINANCIAL.name: ("direct_loss_usd", "proporcao_seguro", "flag_resgate_pago"),
     MARKET.name: ("abnormal_return_1d", "flag_queda_acentuada", "aumento_volatilidade"),
@@ -36,32 +50,26 @@ def silver_revision_refresh(spark: SparkSession, source_dir: str, output_dir: st
     """Merge the feed, build Silver again from the merged incidents, and list what that changes in the master.
 
     Medians and the label are fitted anew on the reported values, so an incident can change without being revised.
+    Both masters come from the same shuffle of each extract, so comparing them needs no further one.
     """
     lake, read_raw = Lake(spark, output_dir), partial(read_table, spark, source_dir)
-    with scratch_scope(spark):
-        merged = materialized(incident_revision_upsert(spark, source_dir, lake.root).withColumn(ROW_ORDER, F.lit(0)))
+    starts_here = not lake.has(SILVER, CURRENT_INCIDENTS.name)
+    with (
+        default_settings(spark, _SPARING_DISK),
+        scratch_scope(spark),
+        cached(first_reports(read_raw(INCIDENTS))) as extract,
+    ):
+        merged = merged_incidents(lake, extract.dropna(subset=[KEY]), read_raw(UPDATES))
 
         def read_merged(dataset: Dataset) -> DataFrame:
-            return merged if dataset is INCIDENTS else read_raw(dataset)
-
-        old, _ = in_parallel(spark, partial(master_table, read_raw), partial(store_layer, lake, read_merged))
-        new = lake.read(SILVER, MASTER)
-        # With the match key kept, both joins share one shuffle of the new master.
-        outcomes = join_one_to_one(with_match_key(new, KEY), merged.select(KEY, "outcome"), KEY, "_merged")
-        was_there = F.col("outcome") != "inserted"
-        differs = {name: was_there & ~F.col(name).eqNullSafe(F.col(f"{name}_old")) for name in new.drop(KEY).columns}
-        changes = join_one_to_one(outcomes, old, KEY, "_old").select(
-            KEY,
-            "outcome",
-            names_where(differs).alias("changed_columns"),
-            F.col(f"{LABEL}_old").alias("previous_label"),
-            LABEL,
-            VECTOR,
-            *IMPACT_MEASURES,
-            "direct_loss_usd",
-            "abnormal_return_1d",
-        )
-        return lake.write(changes, REPORTS, CHANGES_REPORT)
+            return merged.withColumn(ROW_ORDER, F.lit(0)) if dataset is INCIDENTS else read_raw(dataset)
+
+        # A table that an earlier run left may have started from another extract.
+        aligned = _beside_extract(merged, extract) if starts_here else None
+        with stored_master(lake, read_merged, first_incidents=aligned) as (incidents, *impacts):
+            old = keyed_master(silver_rows(read_raw, INCIDENTS, first=extract), *impacts)
+            store_ml_table(lake, lake.read(SILVER, MASTER), read_merged)
+            return lake.write(_changes(old, keyed_master(incidents, *impacts), merged), REPORTS, CHANGES_REPORT)
 
 
 def silver_from_deliveries(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -81,6 +89,35 @@ def silver_from_deliveries(spark: SparkSession, source_dir: str, output_dir: str
     return _with_extra_values(lake.read(SILVER, MASTER), in_master, added)
 
 
+def _beside_extract(merged: DataFrame, extract: DataFrame) -> DataFrame:
+    """The merged rows, partitioned like the extract that they started from. Of unchanged ones only the id moves."""
+    is_unchanged = F.col("outcome") == "unchanged"
+    ids = merged.where(is_unchanged).select(KEY, "outcome")
+    moved = with_match_key(merged.where(~is_unchanged).unionByName(ids, allowMissingColumns=True), KEY)
+    names = (name for name in INCIDENTS.columns if name != KEY)
+    values = {name: F.when(is_unchanged, F.col(f"{name}_old")).otherwise(F.col(name)) for name in names}
+    return join_one_to_one(moved, extract, KEY, "_old").select(KEY, *named(values), *MATCH_KEY)
+
+
+def _changes(old: DataFrame, new: DataFrame, merged: DataFrame) -> DataFrame:
+    """Each incident of the new master, with its outcome in the merge and the columns that differ in the old one."""
+    revised = merged.where(F.col("outcome") != "unchanged").select(KEY, "outcome")
+    outcomes = join_one_to_one(new, revised, KEY, "_merged").fillna({"outcome": "unchanged"})
+    was_there, compared = F.col("outcome") != "inserted", new.drop(KEY, *MATCH_KEY).columns
+    differs = {name: was_there & ~F.col(name).eqNullSafe(F.col(f"{name}_old")) for name in compared}
+    return join_one_to_one(outcomes, old, KEY, "_old").select(
+        KEY,
+        "outcome",
+        names_where(differs).alias("changed_columns"),
+        F.col(f"{LABEL}_old").alias("previous_label"),
+        LABEL,
+        VECTOR,
+        *IMPACT_MEASURES,
+        "direct_loss_usd",
+        "abnormal_return_1d",
+    )
+
+
 def _with_extra_values(master: DataFrame, in_master: dict[str, dict[str, str]], added: set[str]) -> DataFrame:
     """``in_master`` gives, per dataset, the name that each of its columns has in the master."""
     extras = [

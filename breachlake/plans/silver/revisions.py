@@ -25,10 +25,15 @@ def incident_revision_upsert(spark: SparkSession, source_dir: str, output_dir: s
     A merge writes only the rows that change, and counts only once it is complete. So a stop leaves the old
     table, and running again, with the same reports or with more, gives the right new one.
     """
-    table = current_incidents(Lake(spark, output_dir))
     extract = first_reports(read_table(spark, source_dir, INCIDENTS).dropna(subset=[KEY]))
+    return merged_incidents(Lake(spark, output_dir), extract, read_table(spark, source_dir, UPDATES))
+
+
+def merged_incidents(lake: Lake, extract: DataFrame, reports: DataFrame) -> DataFrame:
+    """The stored table after merging the reports. A new one starts from ``extract``, one row per non-null id."""
+    table = current_incidents(lake)
     table.start_from(extract.withColumns({"update_id": F.lit(None).cast("bigint"), "outcome": F.lit("unchanged")}))
-    merge_reports(table, read_table(spark, source_dir, UPDATES))
+    merge_reports(table, reports)
     return table.read()
 
 

@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from contextlib import ExitStack
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import ExitStack, contextmanager
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -89,17 +89,32 @@ def build_silver(lake: Lake, conventions: Conventions = STANDARD) -> DataFrame:
 
 
 def store_layer(lake: Lake, read_raw: RawReader, conventions: Conventions = STANDARD) -> DataFrame:
-    """Write the three tables, the master and the modelling table, and return the last.
+    """Write the three tables, the master and the modelling table, and return the last."""
+    with stored_master(lake, read_raw, conventions):
+        master = lake.read(SILVER, MASTER)
+    return store_ml_table(lake, master, read_raw)
+
+
+@contextmanager
+def stored_master(
+    lake: Lake, read_raw: RawReader, conventions: Conventions = STANDARD, first_incidents: DataFrame | None = None
+) -> Iterator[list[DataFrame]]:
+    """Write the three tables and the master, and keep the three cached for the length of a block.
 
-    Each table is shuffled once. Its cached rows keep that partitioning, for its own write and for the join.
+    Each table is shuffled once. Its cached rows keep that partitioning, for its own write and for joins.
+    ``first_incidents`` spares that shuffle if the ``first_reports`` of the incidents are at hand.
     """
+
+    def build(dataset: Dataset) -> DataFrame:
+        return silver_rows(read_raw, dataset, conventions, first_incidents if dataset is INCIDENTS else None)
+
     with ExitStack() as stack:
-        built = in_parallel(lake.spark, *(partial(_silver_rows, read_raw, each, conventions) for each in EXTRACTS))
+        built = in_parallel(lake.spark, *(partial(build, each) for each in EXTRACTS))
         tables = {each.name: stack.enter_context(cached(rows)) for each, rows in zip(EXTRACTS, built)}
         writes = (partial(lake.write, rows.drop(*MATCH_KEY), SILVER, name) for name, rows in tables.items())
         in_parallel(lake.spark, *writes)
-        master = lake.write(_joined(*tables.values()), SILVER, MASTER)
-    return store_ml_table(lake, master, read_raw)
+        lake.write(_joined(*tables.values()), SILVER, MASTER)
+        yield list(tables.values())
 
 
 def store_tables(
@@ -108,7 +123,7 @@ def store_tables(
     """Write the Silver tables of those datasets, replacing the last ones, and return them as stored."""
 
     def store(dataset: Dataset) -> DataFrame:
-        return lake.write(_silver_rows(read_raw, dataset, conventions).drop(*MATCH_KEY), SILVER, dataset.name)
+        return lake.write(silver_rows(read_raw, dataset, conventions).drop(*MATCH_KEY), SILVER, dataset.name)
 
     return in_parallel(lake.spark, *(partial(store, dataset) for dataset in datasets))
 
@@ -118,7 +133,7 @@ def master_table(read_raw: RawReader, conventions: Conventions = STANDARD) -> Da
 
     Whole rows are shuffled once, to deduplicate and to join. Fitting the label shuffles its two measures beforehand.
     """
-    return _joined(*(_silver_rows(read_raw, dataset, conventions) for dataset in EXTRACTS))
+    return _joined(*(silver_rows(read_raw, dataset, conventions) for dataset in EXTRACTS))
 
 
 def store_ml_table(lake: Lake, master: DataFrame, read_raw: RawReader) -> DataFrame:
@@ -141,16 +156,26 @@ def store_with_checklist(lake: Lake, ml_table: DataFrame, catalog: DataFrame, re
     return stored
 
 
+def keyed_master(incidents: DataFrame, financial: DataFrame, market: DataFrame) -> DataFrame:
+    """The master of three tables of ``silver_rows``, still with its match key."""
+    return with_market(with_financial(incidents, financial), market)
+
+
 def _joined(incidents: DataFrame, financial: DataFrame, market: DataFrame) -> DataFrame:
-    return with_market(with_financial(incidents, financial), market).drop(*MATCH_KEY)
+    return keyed_master(incidents, financial, market).drop(*MATCH_KEY)
 
 
-def _silver_rows(read_raw: RawReader, dataset: Dataset, conventions: Conventions) -> DataFrame:
-    """A dataset's Silver rows with their match key. The audit columns stay behind in Bronze."""
+def silver_rows(
+    read_raw: RawReader, dataset: Dataset, conventions: Conventions = STANDARD, first: DataFrame | None = None
+) -> DataFrame:
+    """A dataset's Silver rows with their match key. The audit columns stay behind in Bronze.
+
+    ``first`` is the dataset's ``first_reports``, if they are at hand.
+    """
     raw, declared = read_raw(dataset), [ROW_ORDER, *dataset.columns]
     undeclared = [name for name in raw.columns if name not in (*declared, *AUDIT_COLUMNS)]
     raw = raw.select(declared + undeclared if conventions.keep_undeclared else declared)
-    kept = first_reports(raw).drop(ROW_ORDER)
+    kept = (first_reports(raw) if first is None else first).drop(ROW_ORDER)
     if dataset is FINANCIAL:
         return clean_financial(kept, conventions).drop(*conventions.financial.withheld)
     if dataset is MARKET:
