@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from breachlake.datasets import KEY, LABEL, LEAKAGE_CATALOG
 from breachlake.operators.split import SPLIT
-from breachlake.plans.gold.recipes import split_ml_table
+from breachlake.plans.gold.recipes import modelling_rows
 from breachlake.plans.gold.tables import store_gold
 from breachlake.plans.modelling.training import train_all
 from breachlake.plans.silver.leakage import judge_columns
@@ -39,7 +39,7 @@ def schema_driven_gold(
     allowed = {row.column_name for row in judge_columns(master.columns, catalog).where("kept").collect()}
     kept = allowed.difference(removed).union(admitted, [KEY, LABEL])
     store_with_checklist(lake, master.select([name for name in master.columns if name in kept]), catalog, read_raw)
-    rows = split_ml_table(lake)
+    rows = modelling_rows(lake)
     fitted = store_gold(lake, rows)
     train_all(lake, rows, fitted)
     return fitted.long_table(rows, KEY, [SPLIT, LABEL])

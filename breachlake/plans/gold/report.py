@@ -43,10 +43,15 @@ def report_model_readiness(lake: Lake) -> DataFrame:
     The document also lists the modelling table's emptiest columns, what capping does to train and test, and the
     scores of the models if the lake has any.
     """
+    return report_on_split(lake, split_ml_table(lake))
+
+
+def report_on_split(lake: Lake, rows: DataFrame) -> DataFrame:
+    """``report_model_readiness`` for a lake whose modelling table is already split into those ``rows``."""
     with scratch_scope(lake.spark):
         outliers, *measures = in_parallel(
             lake.spark,
-            lambda: outlier_summary(split_ml_table(lake)),
+            lambda: outlier_summary(rows),
             *(partial(_measure, lake.read(layer, name)) for name, layer in _LAYER_OF.items()),
         )
         summary = lake.write(union_labelled(dict(zip(_LAYER_OF, measures)), "table_name"), REPORTS, REPORT)

@@ -12,9 +12,17 @@ from breachlake.datasets import KEY, LABEL, ROW_ORDER, VECTOR
 from breachlake.functions.columns import as_rows
 from breachlake.operators.frames import constant_table, union_labelled
 from breachlake.operators.metrics import OUTCOMES, SCORES, class_totals
+from breachlake.operators.preprocessing import fit_recipes
 from breachlake.operators.split import FOLD, TEST, TRAIN, part, with_folds
-from breachlake.plans.gold.recipes import GOLD_RECIPE, SEED, split_incidents, split_ml_table
-from breachlake.plans.gold.report import report_model_readiness
+from breachlake.plans.gold.recipes import (
+    BASELINE_RECIPE,
+    GOLD_RECIPE,
+    SEED,
+    modelling_rows,
+    recipe_for,
+    split_incidents,
+)
+from breachlake.plans.gold.report import report_on_split
 from breachlake.plans.gold.tables import store_gold
 from breachlake.plans.modelling.training import GOLD_TREES, fit_models, scores_of, train_all
 from breachlake.plans.silver.tables import MASTER, master_table, store_ml_table
@@ -40,15 +48,20 @@ def model_evaluation_report(spark: SparkSession, source_dir: str, output_dir: st
     """Build Gold and the three models, report on both, and store the test scores overall and per segment."""
     lake, read_raw = Lake(spark, output_dir), partial(read_table, spark, source_dir)
     store_ml_table(lake, lake.write(master_table(read_raw), SILVER, MASTER), read_raw)
-    rows = split_ml_table(lake)
-    models, _ = train_all(lake, rows, store_gold(lake, rows))
-    segments = as_rows(dimension=["all", *DIMENSIONS], segment=["all", *map(F.col, DIMENSIONS)])
-    tested = part(rows, TEST).select("*", segments)
-    scores = {dataset: scores_of(alike, tested, ["dimension", "segment"]) for dataset, alike in models.items()}
-    columns = ["model", "dataset", "dimension", "segment", *class_totals("test"), *OUTCOMES, *SCORES]
-    by_segment = union_labelled(scores, "dataset").select(columns)
-    store = partial(lake.write, by_segment, REPORTS, SEGMENT_REPORT)
-    return in_parallel(spark, store, partial(report_model_readiness, lake))[0]
+    with scratch_scope(spark):
+        rows = modelling_rows(lake)
+        recipes = (recipe_for(recipe, rows) for recipe in (GOLD_RECIPE, BASELINE_RECIPE))
+        gold, baseline = fit_recipes(part(rows, TRAIN), *recipes)
+        (models, _), _ = in_parallel(
+            spark, partial(train_all, lake, rows, gold, baseline), partial(store_gold, lake, rows, gold)
+        )
+        segments = as_rows(dimension=["all", *DIMENSIONS], segment=["all", *map(F.col, DIMENSIONS)])
+        tested = part(rows, TEST).select("*", segments)
+        scores = {dataset: scores_of(alike, tested, ["dimension", "segment"]) for dataset, alike in models.items()}
+        columns = ["model", "dataset", "dimension", "segment", *class_totals("test"), *OUTCOMES, *SCORES]
+        by_segment = union_labelled(scores, "dataset").select(columns)
+        store = partial(lake.write, by_segment, REPORTS, SEGMENT_REPORT)
+        return in_parallel(spark, store, partial(report_on_split, lake, rows))[0]
 
 
 def tree_cross_validation(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
